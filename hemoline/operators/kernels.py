@@ -1,0 +1,17 @@
+"""Support for the few NumPy routines that run inside tasks."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark import cloudpickle
+
+Kernel = TypeVar("Kernel", bound=Callable)
+
+
+def runs_in_tasks(kernel: Kernel) -> Kernel:
+    """Send ``kernel`` and its module's helpers with each job, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[kernel.__module__])
+    return kernel

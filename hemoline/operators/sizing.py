@@ -1,0 +1,39 @@
+"""Decisions that follow from how large a table is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from hemoline.sources.workspace import materialize
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, which comes from the sizes of the files that ``rows`` read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Store an aggregate whose estimate is too large to broadcast, so that its true size shows.
+
+    Spark assumes that an aggregate is as large as its input. Writing it out first is much cheaper
+    than shuffling a large table to meet it.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for work that must not be coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to split but costly to process."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    too_small = estimated_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes() // 2
+    return rows.repartition(cores) if too_small else rows
