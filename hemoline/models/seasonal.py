@@ -107,9 +107,10 @@ def _robust_poisson(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The coefficients of the log mean, and which days were ignored (Tukey's biweight).
 
-    ``penalty`` is in units of one ordinary day's evidence. Negative totals are never trusted.
+    ``penalty`` is in units of one ordinary day's evidence. Negative totals are ignored, or taken
+    as 0 where there are no others.
     """
-    counts, possible = np.maximum(totals, 0), totals >= 0
+    counts, possible = np.maximum(totals, 0), (totals >= 0) | (totals.max() < 0)
 
     def solve(weight: np.ndarray, target: np.ndarray, day_weight: float) -> np.ndarray:
         weighted = design.T * weight

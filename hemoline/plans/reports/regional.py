@@ -13,7 +13,7 @@ from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.facilities.counts import in_states
 from hemoline.plans.geography.shapes import group_bounds
 from hemoline.rules import STATE_MAP, WINDOW_DAYS, MapLayout
-from hemoline.sources.store import publish
+from hemoline.sources.store import publish_all
 from hemoline.sources.tables import load_all
 
 MAP_INPUTS = ("facility_daily", "facility_state", "state_shapes")
@@ -107,12 +107,14 @@ def regional_totals_query(
 ) -> DataFrame:
     """The state map: each state's donations in the last 49 days, ready to draw.
 
-    The frames of the panels go to ``output_dir``, if one is given.
+    Given an ``output_dir``, it is stored there together with the frames of its panels.
     """
     counts, lookup, shapes = load_all(spark, data_dir, *MAP_INPUTS)
-    if output_dir:
-        publish(panel_bounds(shapes), output_dir, "panel_bounds")
-    return regional_totals(counts, lookup, shapes)
+    state_map = {
+        "regional_totals": regional_totals(counts, lookup, shapes),
+        "panel_bounds": panel_bounds(shapes),
+    }
+    return (publish_all(state_map, output_dir) if output_dir else state_map)["regional_totals"]
 
 
 def map_panels_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def read_facility_csv(spark: SparkSession, path: str, multiline: bool = False) -
     whose header differs from the others, fails the job that reads it. ``multiline`` allows line
     breaks inside quotes, at the price of one task per file.
     """
-    reader = spark.read.options(**_DIALECT)
+    # With column pruning on, the parser would not notice a line that is too short or too long.
+    reader = spark.read.options(**_DIALECT, columnPruning=False)
     try:
         text = reader.csv(
             path, mode="FAILFAST", enforceSchema=False, multiLine=multiline, nullValue=_NULL_MARKER

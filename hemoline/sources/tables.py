@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,13 +73,17 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
 def read_delivery(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read delivered Parquet after checking it, by column name, against ``schema``.
 
-    Further columns are left out. Raises ``DeliveryError`` if the delivery or a column is missing,
-    or a column has a type that does not convert safely.
+    Further columns are left out. Raises ``DeliveryError`` if the delivery is missing or
+    unreadable, or a column is missing or has a type that does not convert safely.
     """
     try:
         delivered = spark.read.parquet(path)
     except AnalysisException as error:
         raise DeliveryError(f"no Parquet delivery at {path}") from error
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        raise DeliveryError(f"{path} is not readable as Parquet") from error
     found = dict(delivered.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     require_columns(path, found, wanted)

@@ -113,7 +113,7 @@ LISTED = {
 UNLISTED = [" GENERAL ", "Genral", "Harbor Clinik", "Far too different", "x", "\N{HOSPITAL}", None]
 
 
-def awkward_tables(seed):
+def awkward_tables(seed=1):
     """Rows for every table, the same for the same ``seed``."""
     chance = random.Random(seed)
 

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from hemoline.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,11 @@ def small_data(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
     """A session in which nothing is small enough to broadcast and no shuffle is coalesced."""

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from hemoline.catalog import all_queries, plain_sql
-from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
@@ -13,15 +12,14 @@ STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, cramped_spark, small_data, tmp_path_factory):
+def comparisons(request, spark, cramped_spark, small_data, awkward_data, tmp_path_factory):
     """The selected comparisons, started side by side since each keeps only one core busy.
 
     The awkward tables are read without broadcasts, which takes the paths meant for large data.
     """
-    awkward = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
     settings = {
         "sample": (spark, small_data),
-        "awkward": (cramped_spark, awkward),
+        "awkward": (cramped_spark, awkward_data),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
     }
 
