@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoline.catalog import all_queries, keeps_tables
 from hemoline.jobs.daily_run import run_daily_reports
+from hemoline.rules import STATE_MAP, MapLayout
 from hemoline.session import build_session
 from hemoline.sources.store import publish
 
@@ -25,7 +28,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     if options.command == "daily":
         result = run_daily_reports(
-            spark, options.input, options.output, options.counts_csv, options.multiline_csv
+            spark,
+            options.input,
+            options.output,
+            counts_csv=options.counts_csv,
+            multiline_csv=options.multiline_csv,
+            layout=options.layout,
         )
     else:
         result = _run(spark, options.query, options.data, options.output)
@@ -59,4 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="folder of snapshots and reports")
     daily.add_argument("--counts-csv", help="the counts, if not INPUT/facility_daily.csv")
     daily.add_argument("--multiline-csv", action="store_true", help="allow quoted line breaks")
+    daily.add_argument(
+        "--layout", type=_read_layout, default=STATE_MAP, help="JSON file with a MapLayout's fields"
+    )
     return parser
+
+
+def _read_layout(path: str) -> MapLayout:
+    fields = json.loads(Path(path).read_text(encoding="utf-8"))
+    renamed = {int(position): name for position, name in fields.pop("renamed", {}).items()}
+    return MapLayout(renamed=renamed, **fields)

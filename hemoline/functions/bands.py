@@ -55,6 +55,14 @@ class Bands:
         """The label of the band that holds ``value``; null outside all bands."""
         return first_match((test, label) for label, test in self.conditions(value).items())
 
+    def position(self, value: Column) -> Column:
+        """The place of that band from 0, which is cheaper to group by than its label."""
+        return first_match(zip(self.conditions(value).values(), range(len(self.labels))))
+
+    def label_at(self, position: Column | str) -> Column:
+        """The label of the band at ``position``."""
+        return F.get(F.lit(list(self.labels)), position)
+
     def relabel(self, *labels: str) -> Bands:
         """The same intervals under other names."""
         return replace(self, labels=labels)

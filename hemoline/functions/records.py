@@ -17,3 +17,12 @@ def record(**fields: Any) -> Column:
 def as_rows(records: Iterable[Column]) -> Column:
     """One output row for each of ``records``, with its fields as columns."""
     return F.inline(F.array(*records))
+
+
+def computed_once(**fields: Column) -> Column:
+    """``fields`` as columns that later filters cannot be pushed into.
+
+    Spark moves a filter below a projection by copying the projected expression into it, which
+    repeats a costly parse for every mention. It never moves one below a generator.
+    """
+    return as_rows([record(**fields)])

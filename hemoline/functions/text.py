@@ -38,6 +38,11 @@ def normal_id(identifier: Column) -> Column:
     return F.translate(F.trim(identifier), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def is_irregular_id(identifier: Column) -> Column:
+    """Whether an id differs from its ``normal_id``, which is much quicker to test than to make."""
+    return identifier.startswith(" ") | identifier.endswith(" ") | identifier.rlike("[a-z]")
+
+
 def normal_name(name: Column) -> Column:
     """A name in lower case, with single spaces between its words and none around them."""
     return F.regexp_replace(F.trim(F.lower(name)), " +", " ")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,24 @@ from hemoline.functions.numbers import add_up, total
 from hemoline.operators.series import latest
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.reports.latest_day import FREQUENCY_COLUMNS, latest_day_crosstab
-from hemoline.plans.reports.regional import regional_totals
+from hemoline.plans.reports.regional import MAP_INPUTS, regional_totals
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.plans.reports.trend import monthly_trend
 from hemoline.rules import STATE_MAP, MapLayout
 from hemoline.sources.facility_csv import read_facility_csv
-from hemoline.sources.store import Table, concurrently, publish_all
-from hemoline.sources.tables import SCHEMAS, DeliveryError, load_all, read_delivery, table_path
+from hemoline.sources.files import list_names
+from hemoline.sources.geojson import read_boundaries
+from hemoline.sources.store import Staged, Table, commit_all, concurrently, publish_all, stage_all
+from hemoline.sources.tables import (
+    GEOMETRY,
+    SCHEMAS,
+    DeliveryError,
+    load_all,
+    read_delivery,
+    table_path,
+)
 
-REPORT_INPUTS = ("facility_daily", "visits", "facility_state", "state_shapes")
+_GEOJSON_MAP = "state_shapes.geojson"
 
 
 def run_daily_reports(
@@ -33,47 +43,59 @@ def run_daily_reports(
 ) -> DataFrame:
     """Replace both snapshots and the four reports in ``output_dir``, and return a summary.
 
-    ``input_dir`` holds ``visits``, ``facility_state`` and ``state_shapes`` as Parquet, and the
-    counts as ``facility_daily.csv`` unless ``counts_csv`` points elsewhere. A missing or
-    malformed input stops the run before any table changes. The summary is also added to the
-    table ``runs``, with the date and time. A stopped run is repaired by running again.
+    ``input_dir`` holds ``visits.parquet``, ``facility_state.parquet``, the map as
+    ``state_shapes.parquet`` or ``state_shapes.geojson``, and the counts as ``facility_daily.csv``
+    unless ``counts_csv`` points elsewhere. No table changes until all six are written, so a
+    missing or malformed input changes nothing, and a stopped run is repaired by running again.
+    The summary is also added to the table ``runs``, with the date and time.
     """
-
-    def parquet(name: str) -> DataFrame:
-        return read_delivery(spark, table_path(input_dir, name), SCHEMAS[name])
-
     csv_path = counts_csv or f"{input_dir}/facility_daily.csv"
     counts, visits, lookup, shapes = concurrently(
         spark,
         lambda: read_facility_csv(spark, csv_path, multiline_csv),
-        lambda: parquet("visits"),
-        lambda: _checked_lookup(parquet("facility_state")),
-        lambda: parquet("state_shapes"),
+        lambda: read_delivery(spark, table_path(input_dir, "visits"), SCHEMAS["visits"]),
+        lambda: _read_lookup(spark, input_dir),
+        lambda: _read_map(spark, input_dir),
     )
-    stored = publish_all({"facility_daily": counts, "visits": visits}, f"{output_dir}/snapshots")
-    summary = publish_reports(
-        stored["facility_daily"], stored["visits"], lookup, shapes, f"{output_dir}/reports", layout
+
+    def stage(name: str, rows: DataFrame, reports: Callable) -> tuple[Staged, dict[str, Staged]]:
+        snapshot = Table(spark, f"{output_dir}/snapshots/{name}").stage(rows)
+        return snapshot, stage_all(reports(snapshot.read()), f"{output_dir}/reports")
+
+    from_counts = partial(facility_reports, lookup=lookup, shapes=shapes, layout=layout)
+    (new_counts, count_reports), (new_visits, visit_reports) = concurrently(
+        spark,
+        lambda: stage("facility_daily", counts, from_counts),
+        lambda: stage("visits", visits, donor_reports),
     )
+    new_counts.commit()
+    new_visits.commit()
+    summary = summarise(commit_all(count_reports | visit_reports), new_counts.read())
     now = datetime.now()
     stamp = {"run_date": F.lit(f"{now:%Y-%m-%d}"), "run_time": F.lit(f"{now:%H:%M}")}
     return Table(spark, f"{output_dir}/runs").append(summary.withColumns(stamp)).drop(*stamp)
 
 
-def publish_reports(
-    counts: DataFrame,
-    visits: DataFrame,
-    lookup: DataFrame,
-    shapes: DataFrame,
-    output_dir: str | None,
-    layout: MapLayout = STATE_MAP,
-) -> DataFrame:
-    """Replace one table per report. Gives each one's size, date and a total to check it by."""
-    facility_reports = {
+def facility_reports(
+    counts: DataFrame, lookup: DataFrame, shapes: DataFrame, layout: MapLayout = STATE_MAP
+) -> dict[str, DataFrame]:
+    """The two reports that come from the facility counts, by the names they are published under."""
+    return {
         "regional_totals": regional_totals(counts, lookup, shapes, layout=layout),
         "monthly_trend": monthly_trend(counts),
     }
-    published = publish_all(facility_reports | donor_reports(visits), output_dir)
 
+
+def donor_reports(visits: DataFrame) -> dict[str, DataFrame]:
+    """The two reports that come from the visit log, by the names they are published under."""
+    return {
+        "retention_mix": retention_mix(visit_frequency(visits)),
+        "latest_day_crosstab": latest_day_crosstab(visits),
+    }
+
+
+def summarise(published: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
+    """Each of the four reports' size, the date it describes and a total to check it by."""
     counts_date = latest(counts, "report_date")
     visits_date = latest(published["latest_day_crosstab"], "visit_date")
     controls = {
@@ -86,16 +108,17 @@ def publish_reports(
     return reduce(DataFrame.unionByName, rows)
 
 
-def donor_reports(visits: DataFrame) -> dict[str, DataFrame]:
-    """The two reports that come from the visit log, by the names they are published under."""
-    return {
-        "retention_mix": retention_mix(visit_frequency(visits)),
-        "latest_day_crosstab": latest_day_crosstab(visits),
-    }
+def _read_map(spark: SparkSession, input_dir: str) -> DataFrame:
+    if _GEOJSON_MAP in list_names(spark, input_dir):
+        return read_boundaries(spark, f"{input_dir}/{_GEOJSON_MAP}")
+    used_columns = f"feature_pos bigint, name string, geometry {GEOMETRY}"
+    return read_delivery(spark, table_path(input_dir, "state_shapes"), used_columns)
 
 
-def _checked_lookup(lookup: DataFrame) -> DataFrame:
-    """A hospital listed twice would have its donations counted twice."""
+def _read_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Refuses a hospital listed twice, whose donations would be counted twice."""
+    path = table_path(input_dir, "facility_state")
+    lookup = read_delivery(spark, path, SCHEMAS["facility_state"])
     repeated = lookup.groupBy("hospital").count().where(F.col("count") > 1).first()
     if repeated:
         raise DeliveryError(f"the lookup lists {repeated['hospital']!r} more than once")
@@ -115,4 +138,6 @@ def publish_reports_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the four daily reports from tables that are already stored."""
-    return publish_reports(*load_all(spark, data_dir, *REPORT_INPUTS), output_dir)
+    counts, lookup, shapes, visits = load_all(spark, data_dir, *MAP_INPUTS, "visits")
+    reports = facility_reports(counts, lookup, shapes) | donor_reports(visits)
+    return summarise(publish_all(reports, output_dir), counts)

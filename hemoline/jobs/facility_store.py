@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.jobs.quarantine import set_aside
-from hemoline.operators.summaries import with_keys
+from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
 from hemoline.rules import CORE_COUNTS
 from hemoline.sources.incremental import DatedTable, Period, fitting_period
-from hemoline.sources.store import Table, concurrently, replace_together
+from hemoline.sources.store import Table, concurrently
 from hemoline.sources.tables import load_all
 from hemoline.sources.workspace import new_folder
 
@@ -19,9 +22,9 @@ REPORT_KEY = ("report_date", "hospital")
 
 _SCHEMA = ", ".join(
     [
-        "report_date date, hospital string, update_id bigint",
+        "report_date date, hospital string",
         *(f"{name} bigint" for name in CORE_COUNTS),
-        "in_snapshot boolean",
+        "update_id bigint, in_snapshot boolean",
     ]
 )
 
@@ -31,22 +34,33 @@ class FacilityStore:
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
         self.spark = spark
-        self.reports = DatedTable(spark, f"{folder}/facility_counts", "report_date", period, _SCHEMA)
+        self.reports = DatedTable(
+            spark, f"{folder}/facility_counts", "report_date", period, _SCHEMA
+        )
         self.keyless = Table(spark, f"{folder}/keyless_facility_reports")
         self.quarantine = Table(spark, f"{folder}/facility_update_quarantine")
 
-    def start(self, snapshot: DataFrame) -> None:
-        """Make ``snapshot`` the stored counts. Of several rows for one key, the greatest stays."""
+    def start(self, snapshot: DataFrame, repeats: Literal["greatest", "sum"] = "greatest") -> None:
+        """Make ``snapshot`` the stored counts, keeping the greatest or the sum of ``repeats``."""
         keyless = snapshot.where(F.isnull("report_date") | F.isnull("hospital"))
-        candidates = with_keys(snapshot, *REPORT_KEY).withColumns(
-            {"update_id": F.lit(None).cast("bigint"), "in_snapshot": F.lit(True)}
-        )
-        replace_together({self.keyless: keyless, self.reports: _winners(candidates)})
+        keyed = with_keys(snapshot, *REPORT_KEY)
+        if repeats == "sum":
+            reports = sum_by_key(keyed, REPORT_KEY, CORE_COUNTS)
+        else:
+            reports = _greatest(keyed, CORE_COUNTS).select(*REPORT_KEY, "greatest.*")
+        origin = {"update_id": F.lit(None).cast("bigint"), "in_snapshot": F.lit(True)}
+        # The reports come last, since their presence is what marks the store as started.
+        for staged in concurrently(
+            self.spark,
+            lambda: self.keyless.stage(keyless),
+            lambda: self.reports.stage(reports.withColumns(origin)),
+        ):
+            staged.commit()
 
     def upsert(self, updates: DataFrame, deliveries: DataFrame) -> list[str]:
         """Let the accepted update with the highest id win each key, and name the parts rewritten.
 
-        Stored rows compete on the same terms, so replays and stale updates change nothing.
+        Stored rows remember their update, so replays and stale updates change nothing.
         """
         accepted = accepted_rows(updates, deliveries, *REPORT_KEY)
         rejected = rejected_rows(updates, deliveries, *REPORT_KEY)
@@ -64,20 +78,23 @@ class FacilityStore:
         return self.reports.read().select(*REPORT_KEY, *CORE_COUNTS, "update_id", action)
 
     def _apply(self, accepted: DataFrame) -> list[str]:
-        parts = self.reports.parts_around(accepted)
-        stored = self.reports.read(parts)
-        offered = accepted.withColumn("in_snapshot", F.lit(False)).select(*stored.columns)
-        self.reports.replace_parts(_winners(stored.union(offered)))
+        parts = self.reports.parts_of(accepted)
+        ranked = ("update_id", *CORE_COUNTS)
+        both = self.reports.read(parts).join(_greatest(accepted, ranked), list(REPORT_KEY), "full")
+        newer = F.col("greatest.update_id") > F.col("update_id")
+        wins = F.isnotnull("greatest") & (F.isnull("update_id") | newer)
+        values = [
+            F.when(wins, F.col(f"greatest.{name}")).otherwise(F.col(name)).alias(name)
+            for name in (*CORE_COUNTS, "update_id")
+        ]
+        merged = both.select(*REPORT_KEY, *values, "in_snapshot").fillna({"in_snapshot": False})
+        self.reports.replace_parts(merged)
         return parts
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
+def _greatest(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An aggregate and not a window, so that each task thins out a much repeated key itself."""
-    best = candidates.groupBy(*REPORT_KEY).agg(
-        F.max(F.struct("update_id", *CORE_COUNTS)).alias("winner"),
-        F.bool_or("in_snapshot").alias("in_snapshot"),
-    )
-    return best.select(*REPORT_KEY, "winner.*", "in_snapshot")
+    return reports.groupBy(*REPORT_KEY).agg(F.max(F.struct(*columns)).alias("greatest"))
 
 
 def upsert_facility_counts_query(

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hemoline.operators.joins import join_lookup
-from hemoline.operators.sizing import measured
+from hemoline.operators.joins import without_known
 from hemoline.sources.store import Table
 
 
 def set_aside(quarantine: Table, rejected: DataFrame, key: str) -> None:
     """Add the ``rejected`` rows whose ``key`` is not in quarantine yet, so replays add nothing."""
     if quarantine.exists():
-        known = measured(quarantine.read().select(key).distinct())
-        rejected = join_lookup(rejected, known, key, how="left_anti").select(*rejected.columns)
+        rejected = without_known(rejected, quarantine.read(), key)
     quarantine.append(rejected)

@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.jobs.facility_store import REPORT_KEY
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.neighbours import largest_group, with_neighbours
+from hemoline.operators.neighbours import even_cuts, with_neighbours
+from hemoline.operators.sizing import shuffle_width
 from hemoline.operators.summaries import with_keys
 from hemoline.rules import ACCEPTED_STATUS, CORE_COUNTS
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load_all
 from hemoline.sources.workspace import materialize
 
+_MAX_SLICES = 10_000
+
 
 def facility_revision_history(
-    updates: DataFrame, deliveries: DataFrame, task_rows: int = 100_000
+    updates: DataFrame, deliveries: DataFrame, task_rows: int = 20_000
 ) -> DataFrame:
     """One row per accepted update that changed a report, with when it began and ceased to hold.
 
-    If some report has more than ``task_rows`` updates, histories are followed in slices of that
-    many update ids, so that no task has to sort one of them whole.
+    The history of a report with more than ``task_rows`` updates is followed in slices, so that no
+    task has to sort it whole.
     """
     landings = deliveries.where(F.col("http_status") == ACCEPTED_STATUS)
-    accepted = join_lookup(with_keys(updates, *REPORT_KEY), landings, "delivery_id")
-    span = task_rows if largest_group(accepted, REPORT_KEY) > task_rows else None
+    sent = join_lookup(with_keys(updates, *REPORT_KEY), landings, "delivery_id").select(
+        *REPORT_KEY, "update_id", "landed_at", F.struct(*CORE_COUNTS).alias("counts")
+    )
+    hashed = sent.withColumn("report", F.xxhash64(*REPORT_KEY))
+    busy = hashed.groupBy("report").count().where(F.col("count") > task_rows).select("report")
+    if busy.isEmpty():
+        return _versions(sent.distinct())
+
+    busy = materialize(busy)
+    usual, long = (
+        join_lookup(hashed, busy, "report", how=how).drop("report").distinct()
+        for how in ("left_anti", "left_semi")
+    )
+    long = materialize(long)
+    cuts = even_cuts(long, "update_id", min(4 * shuffle_width(long), _MAX_SLICES))
+    return _versions(usual).union(_versions(long, cuts))
 
-    def in_sequence(rows: DataFrame, value: str) -> DataFrame:
-        source = materialize(rows) if span else rows
-        return with_neighbours(source, REPORT_KEY, "update_id", value, span)
 
-    counts = F.struct(*CORE_COUNTS).alias("counts")
-    sent = accepted.select(*REPORT_KEY, "update_id", "landed_at", counts).distinct()
+def _versions(sent: DataFrame, cuts: Sequence[float] = ()) -> DataFrame:
     changes = (
-        in_sequence(sent, "counts")
+        with_neighbours(sent, REPORT_KEY, "update_id", "counts", cuts)
         .where(~F.col("counts").eqNullSafe(F.col("previous")))
         .select(
             *REPORT_KEY,
@@ -44,7 +59,9 @@ def facility_revision_history(
             (F.col("counts.daily") - F.col("previous.daily")).alias("daily_change"),
         )
     )
-    return in_sequence(changes, "landed_at").select(
+    if cuts:
+        changes = materialize(changes)
+    return with_neighbours(changes, REPORT_KEY, "update_id", "landed_at", cuts).select(
         *REPORT_KEY,
         F.col("position").cast("int").alias("version_no"),
         "update_id",

@@ -7,7 +7,8 @@ WITH files AS (
     FROM boundary_files
 ), features AS (
     SELECT file_id, unnest(members) AS feature, generate_subscripts(members, 1) - 1 AS feature_pos
-    FROM (SELECT file_id, json_extract(document, '$.features[*]') AS members FROM files WHERE readable)
+    FROM (SELECT file_id, json_extract(document, '$.features[*]') AS members
+        FROM files WHERE readable)
 ), nested AS (
     SELECT file_id, feature_pos::INT AS feature_pos, feature ->> '$.properties.name' AS name,
         CASE feature ->> '$.geometry.type'

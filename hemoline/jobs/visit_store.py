@@ -63,12 +63,12 @@ class VisitStore:
     def _replace_dates(self, accepted: DataFrame) -> None:
         log = self._log()
         offers = accepted.groupBy("visit_date").agg(F.max("delivery_id").alias("delivery_id"))
-        stored = with_keys(log.read(log.parts_around(accepted)), "delivery_id")
+        stored = with_keys(log.read(log.parts_of(accepted)), "delivery_id")
         held = stored.groupBy("visit_date").agg(F.max("delivery_id").alias("held"))
         newer = F.isnull("held") | (F.col("delivery_id") > F.col("held"))
         winners = materialize(offers.join(held, "visit_date", "left").where(newer).drop("held"))
 
-        changed = log.read(log.parts_around(winners))
+        changed = log.read(log.parts_of(winners))
         staying = join_lookup(changed, winners.select("visit_date"), "visit_date", how="left_anti")
         arriving = join_lookup(accepted, winners, "visit_date", "delivery_id", how="left_semi")
         log.replace_parts(staying.unionByName(arriving).select(*changed.columns))

@@ -179,7 +179,7 @@ def donor_return_model_query(
 def donor_visit_forecast_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn how often each donor comes in a year, test it on the last year and store the figures."""
+    """Learn each donor's visits per year, test that on the last year and store the figures."""
     _, tested = backtest(load(spark, data_dir, "visits"), "poisson")
     forecasts = tested.select(
         "donor_id", "prior_days", "actual_days", F.col("predicted").alias("expected_days")

@@ -68,7 +68,8 @@ def backtest(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 def forecast_ahead(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """What each hospital is expected to report, if it reports, on the days after the data ends."""
     dates = F.sequence(F.date_add("origin", 1), F.date_add("origin", horizon))
-    ahead = fit_profiles(days, latest(days, "report_date")).withColumn("report_date", F.explode(dates))
+    profiles = fit_profiles(days, latest(days, "report_date"))
+    ahead = profiles.withColumn("report_date", F.explode(dates))
     return ahead.select("hospital", "report_date", _forecast().alias("forecast"))
 
 

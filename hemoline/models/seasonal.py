@@ -26,7 +26,8 @@ _COMPONENTS = (
 _YEAR = 365.25
 _KNOT_DAYS = 182
 _HARMONICS = 3
-_STEPS = 8
+_MAX_STEPS = 10
+_SETTLED = 2e-3
 _OUTLIER_SPREADS = 4.685
 
 # A yearly pattern can only be told from the trend when most months have been seen twice.
@@ -59,7 +60,8 @@ def _decompose(series: pa.Table) -> pa.Table:
     penalty = np.eye(design.shape[1])
     penalty[: len(knots), : len(knots)] = _bending(knots)
 
-    weights, outlier = _robust_poisson(design, penalty, series["day_total"].to_numpy().astype(float))
+    totals = series["day_total"].to_numpy().astype(float)
+    weights, outlier = _robust_poisson(design, penalty, totals)
     per_block = np.split(weights, np.cumsum([block.shape[1] for block in blocks])[:-1])
     level, week, year = (np.exp(block @ part) for block, part in zip(blocks, per_block))
     trend = level * week.mean() * year.mean()
@@ -117,7 +119,7 @@ def _robust_poisson(
         return np.linalg.solve(weighted @ design + day_weight * penalty, weighted @ target)
 
     coefficients = solve(possible, np.log(counts + 0.5), 1.0)
-    for _ in range(_STEPS):
+    for _ in range(_MAX_STEPS):
         link = np.clip(design @ coefficients, -20, 45)
         mean = np.exp(link)
         # On the square root scale, Poisson noise has a spread of 1 whatever the mean.
@@ -125,7 +127,9 @@ def _robust_poisson(
         spread = max(1.4826 * np.median(np.abs(residual)), 1.0)
         trust = possible * np.maximum(1 - (residual / (_OUTLIER_SPREADS * spread)) ** 2, 0) ** 2
         step = np.minimum(counts / mean - 1, 1 + 4 / np.sqrt(mean + 0.01))
-        coefficients = solve(trust * mean, link + step, np.median(mean))
+        before, coefficients = coefficients, solve(trust * mean, link + step, mean.mean())
+        if np.abs(coefficients - before).max() < _SETTLED:
+            break
     return coefficients, trust == 0
 
 

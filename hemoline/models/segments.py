@@ -46,7 +46,8 @@ def donor_segments(
     scaled = donors.withColumn("point", F.array(*features))
     distances = F.array(*(_squared_distance(F.col("point"), centre) for centre in centres))
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return scaled.withColumn("distances", distances).select(*donors.columns, nearest.alias("segment"))
+    compared = scaled.withColumn("distances", distances)
+    return compared.select(*donors.columns, nearest.alias("segment"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from hemoline.operators.summaries import conditional_counts, sum_by_key
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.plans.facilities.counts import with_state
 from hemoline.rules import AGE_BANDS, NEW_DONOR_COLUMNS
+from hemoline.sources.store import concurrently
 from hemoline.sources.tables import load_all
+from hemoline.sources.workspace import materialize
 
 
 def state_age_estimate(
@@ -30,7 +34,8 @@ def state_age_estimate(
         .join(newcomers, "state", "left")
         .select("state", F.col("daily").alias("target"), seed.alias("seed"))
     )
-    by_age = conditional_counts(with_age(visits), AGE_BANDS.conditions(F.col("donor_age"))).first()
+    age_mix = conditional_counts(with_age(visits), AGE_BANDS.conditions(F.col("donor_age")))
+    states, by_age = concurrently(counts.sparkSession, partial(materialize, states), age_mix.first)
     if any(by_age):
         fitted = rake(states, by_age)
     else:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemoline.operators.sizing import fits_broadcast, shuffle_width
+from hemoline.sources.workspace import materialize
 
 _SALT = "_salt"
 
@@ -27,6 +28,15 @@ def join_lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def without_known(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``stored``.
+
+    The few shared keys are found from the keys alone, which spares the rows a shuffle.
+    """
+    known = rows.select(key).distinct().join(stored.select(key).distinct(), key)
+    return join_lookup(rows, materialize(known), key, how="left_anti").select(*rows.columns)
+
+
 def prefilter(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the ``facts`` whose key is not ``wanted``, if that can be done without a shuffle."""
     keys = wanted.select(key)

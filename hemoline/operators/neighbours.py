@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoline.operators.series import running
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """An upper bound on the rows that share their ``keys``, shuffling only a hash of them."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return sizes.agg(F.max("count")).first()[0] or 0
+def even_cuts(rows: DataFrame, order: str, slices: int) -> list[float]:
+    """Values of the numeric column ``order`` that cut ``rows`` into about equal ``slices``."""
+    fractions = F.lit(np.linspace(0, 1, slices, endpoint=False))
+    quantiles = F.percentile_approx(F.col(order).cast("double"), fractions, 4 * slices)
+    return sorted(set(rows.agg(quantiles).first()[0] or [0.0]))
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, span: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, cuts: Sequence[float] = ()
 ) -> DataFrame:
-    """Add each row's ``position`` in its group from 1, and the ``previous`` and ``following`` value.
+    """Add each row's ``position`` from 1, and the ``previous`` and ``following`` row's ``value``.
 
-    ``order`` is an integer that is unique within a group. With a ``span``, groups are cut into
-    slices that many values of ``order`` wide and each slice is windowed alone. A second window
-    over one row per slice then supplies what lies across the cuts.
+    ``order`` is a number that is unique within a group. Given rising ``cuts``, groups are sliced at
+    those values and each slice is windowed alone. A second window, over one row per slice, then
+    supplies what lies across the cuts.
     """
-    if span is None:
+    if not cuts:
         in_order = Window.partitionBy(*keys).orderBy(order)
         return rows.withColumns(
             {
@@ -36,7 +40,8 @@ def with_neighbours(
         )
 
     slice_key = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", F.call_function("div", order, F.lit(span)))
+    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_slice")
+    sliced = slicer.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
     slices = sliced.groupBy(*slice_key).agg(
         F.count("*").alias("_size"),
         F.min_by(value, order).alias("_first"),

@@ -8,10 +8,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoline.operators.sizing import estimated_bytes, shuffle_width
 from hemoline.sources.workspace import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_LEAST_RANGE_BYTES = 2**12
 
 
 def ascending(*names: str) -> list[Column]:
@@ -19,16 +21,20 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column], name: str, start: int = 0) -> DataFrame:
+def with_positions(
+    rows: DataFrame, order: Sequence[Column], name: str, start: int = 0
+) -> DataFrame:
     """Sort any number of rows and number them consecutively from ``start``.
 
     Each range of the sort numbers its own rows and adds the sizes of the ranges before it. The
     input partition breaks ties, so that a mass of identical rows spreads over several ranges.
     Ranges come from sampling, so they are checkpointed before they are counted.
     """
+    ranges = min(shuffle_width(rows), estimated_bytes(rows) // _LEAST_RANGE_BYTES + 1)
     ranged = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
+        .repartitionByRange(ranges, *order, "_origin")
+        .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
     range_no = F.shiftright("_id", _ROW_BITS).cast("int")

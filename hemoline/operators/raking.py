@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.sources.workspace import materialize
-
 
 def rake(
     rows: DataFrame, column_shares: Sequence[float], tolerance: float = 1e-12, max_steps: int = 200
@@ -21,41 +19,51 @@ def rake(
 
     Given a factor per column, scaling a row to its target needs nothing but that row. So only the
     column factors are searched for, by Newton's method, at one aggregation per step. That takes a
-    handful of steps where alternating between rows and columns can take thousands.
+    handful of steps where alternating between rows and columns can take thousands. Each reads
+    ``rows`` again, so they should be stored.
     """
-    rows = materialize(rows)
     shares = np.array(column_shares, dtype=float) / sum(column_shares)
     live = np.flatnonzero(shares)
     factors = shares.copy()
-    for _ in range(max_steps):
-        overlap = _overlap(_mix(rows, factors), len(shares))[np.ix_(live, live)]
-        sums = overlap.sum(axis=1)
-        shortfall = shares[live] * sums.sum() - sums
-        # Scaling all factors alike changes nothing, so the first is held still.
-        slope = (np.diag(sums) - overlap)[1:, 1:]
-        step = np.append(0.0, np.linalg.lstsq(slope, shortfall[1:])[0])
-        reach = 2 * np.ptp(step)
-        factors[live] *= np.exp(step * (np.log1p(reach) / reach if reach else 1))
+    scaled = F.zip_with("seed", "factors", lambda seed, factor: seed * factor)
+    whole = F.aggregate(scaled, F.lit(0.0), lambda a, b: a + b)
+    mix = F.transform(scaled, lambda value: value / F.col("whole"))
+    products = F.flatten(F.transform("mix", lambda a: F.transform("mix", lambda b: a * b)))
+
+    def mixed() -> DataFrame:
+        """Each row's seed times the current factors, scaled to add up to 1."""
+        with_factors = rows.withColumn("factors", F.lit(factors))
+        return with_factors.withColumn("whole", whole).withColumn("mix", mix)
+
+    for number in range(max_steps):
+        overlap = _weighted_sum(mixed(), products, len(shares))[np.ix_(live, live)]
+        step = _newton_step(overlap, shares[live]) if number else _plain_step(overlap, shares[live])
+        factors[live] *= np.exp(step)
         # The error left by a Newton step is about the square of the step.
-        if reach**2 <= tolerance:
+        if number and np.ptp(step) ** 2 <= tolerance:
             fitted = F.transform("mix", lambda share: share * F.col("target"))
-            return _mix(rows, factors).select(*rows.columns, fitted.alias("fitted"))
+            return mixed().select(*rows.columns, fitted.alias("fitted"))
     raise ArithmeticError(f"the margins were not met within {max_steps} steps")
 
 
-def _mix(rows: DataFrame, factors: np.ndarray) -> DataFrame:
-    """Add each row's ``mix``: its seed times the column factors, scaled to add up to 1."""
-    scaled = F.zip_with("seed", F.lit(factors.tolist()), lambda seed, factor: seed * factor)
-    return (
-        rows.withColumn("scaled", scaled)
-        .withColumn("whole", F.aggregate("scaled", F.lit(0.0), lambda a, b: a + b))
-        .withColumn("mix", F.transform("scaled", lambda value: value / F.col("whole")))
-    )
+def _weighted_sum(rows: DataFrame, matrix: Column, size: int) -> np.ndarray:
+    """The sum over all rows of a flattened square ``matrix`` times the row's target."""
+    cells = rows.select("target", F.posexplode(matrix).alias("cell", "value"))
+    sums = dict(cells.groupBy("cell").agg(F.sum(F.col("target") * F.col("value"))).collect())
+    return np.array([sums.get(cell, 0.0) for cell in range(size**2)]).reshape(size, size)
 
 
-def _overlap(mixed: DataFrame, columns: int) -> np.ndarray:
-    """The target-weighted sum over all rows of the outer product of a row's mix with itself."""
-    products = F.flatten(F.transform("mix", lambda a: F.transform("mix", lambda b: a * b)))
-    cells = mixed.select("target", F.posexplode(products).alias("cell", "product"))
-    sums = dict(cells.groupBy("cell").agg(F.sum(F.col("target") * F.col("product"))).collect())
-    return np.array([sums.get(cell, 0.0) for cell in range(columns**2)]).reshape(columns, columns)
+def _plain_step(overlap: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The change of the log factors that would be exact if all rows had the same mix."""
+    sums = overlap.sum(axis=1)
+    return np.log(shares * sums.sum() / sums) if sums.all() else np.zeros_like(shares)
+
+
+def _newton_step(overlap: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Newton's change of the log factors, shortened when large so that it cannot overshoot."""
+    sums = overlap.sum(axis=1)
+    # Scaling all factors alike changes nothing, so the first is held still.
+    slope, shortfall = (np.diag(sums) - overlap)[1:, 1:], (shares * sums.sum() - sums)[1:]
+    step = np.append(0.0, np.linalg.lstsq(slope, shortfall)[0])
+    reach = np.ptp(step)
+    return step * np.log1p(reach) / reach if reach else step

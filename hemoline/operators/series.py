@@ -21,9 +21,24 @@ def latest_slice(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) == latest(rows, column))
 
 
+def trailing_days_start(rows: DataFrame, column: str, days: int) -> Column:
+    """The date ``days`` before the latest one.
+
+    Derive other dates from this one instead of asking for ``latest`` too: Spark would merge the
+    two subqueries, and a filter on a merged subquery no longer reaches the scan.
+    """
+    return rows.agg(F.date_sub(F.max(column), days)).scalar()
+
+
 def trailing_days(rows: DataFrame, column: str, days: int) -> DataFrame:
     """The rows from ``days`` before the latest date onward, which spans ``days`` + 1 dates."""
-    return rows.where(F.col(column) >= rows.agg(F.date_sub(F.max(column), days)).scalar())
+    return rows.where(F.col(column) >= trailing_days_start(rows, column, days))
+
+
+def trailing_months_start(rows: DataFrame, column: str, months: int) -> Column:
+    """The first day of the latest ``months`` calendar months, or of the data if that is later."""
+    start = F.add_months(F.trunc(F.max(column), "month"), 1 - months)
+    return rows.agg(F.greatest(start, F.min(column))).scalar()
 
 
 def running(order: Column | str, *keys: str) -> WindowSpec:
@@ -66,21 +81,15 @@ def fill_gaps(
     )
 
 
-def monthly_means(days: DataFrame, column: str, measures: Sequence[str]) -> DataFrame:
-    """The mean of each measure per ``month`` number, over the rows present."""
-    by_month = days.groupBy(month_number(column).alias("month"))
-    return by_month.agg(*(F.avg(name).alias(name) for name in measures))
-
-
-def month_series(by_month: DataFrame, months: int | None = None) -> DataFrame:
-    """Lay rows keyed by ``month`` number on an unbroken run of ``month_end`` dates.
+def monthly_means(days: DataFrame, column: str, since: Column | None = None) -> DataFrame:
+    """Average a table of one row per date into an unbroken run of ``month_end`` dates.
 
-    Months without a row hold nulls. With ``months``, only that many of the latest are kept.
+    Means are over the dates present, and a month without any holds nulls. The run starts with
+    the month of the earliest date, or of ``since``.
     """
-    series = fill_gaps(by_month, "month")
-    if months is not None:
-        age = F.max("month").over(Window.partitionBy()) - F.col("month")
-        series = series.withColumn("_age", age).where(F.col("_age") < months).drop("_age")
+    means = (F.avg(name).alias(name) for name in days.columns if name != column)
+    by_month = days.groupBy(month_number(column).alias("month")).agg(*means)
+    series = fill_gaps(by_month, "month", first=None if since is None else month_number(since))
     return series.select(month_end("month").alias("month_end"), "*").drop("month")
 
 

@@ -27,7 +27,11 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for work that must not be coalesced."""
+    """The session's number of shuffle partitions, to ask for when work depends on rows, not bytes.
+
+    Left to itself, adaptive execution merges partitions by their compressed size, and so gathers
+    a mass of copies in one task again.
+    """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -12,7 +12,9 @@ from hemoline.rules import STATE_MAP, MapLayout
 from hemoline.sources.tables import load_all
 
 
-def with_map_names(districts: DataFrame, shapes: DataFrame, layout: MapLayout = STATE_MAP) -> DataFrame:
+def with_map_names(
+    districts: DataFrame, shapes: DataFrame, layout: MapLayout = STATE_MAP
+) -> DataFrame:
     """Where the map renames a state, rename it for the districts filed under it too."""
     renamed = shapes.where(F.col("feature_pos").isin(list(layout.renamed)))
     corrections = renamed.groupBy(F.col("name").alias("state")).agg(

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import fixed_text, percent, round_fixed, scale_between, total
+from hemoline.functions.records import record
 from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.series import month_series, trailing_days
+from hemoline.operators.series import monthly_means, trailing_days
 from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.facilities.counts import blood_type_long, in_states, with_state
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions, state_totals
-from hemoline.plans.reports.trend import TREND_MEASURES, daily_totals, mean_daily_totals
+from hemoline.plans.reports.trend import TREND_MEASURES, daily_totals
 from hemoline.rules import BLOOD_COLUMNS, DONOR_TYPE_COLUMNS, WINDOW_DAYS
 from hemoline.sources.tables import load, load_all
 
@@ -21,7 +22,7 @@ from hemoline.sources.tables import load, load_all
 def hospital_shares(counts: DataFrame) -> DataFrame:
     """Each hospital's all-time total, as a ``pct`` of all and as an ``intensity`` from 0 to 1."""
     hospitals = sum_by_key(counts, ["hospital"], ["daily"])
-    extent = F.struct(*(f("daily").alias(f.__name__) for f in (F.min, F.max, F.sum)))
+    extent = record(min=F.min("daily"), max=F.max("daily"), sum=F.sum("daily"))
     return hospitals.withColumn("all", hospitals.agg(extent).scalar()).select(
         "hospital",
         F.col("daily").alias("total_donation"),
@@ -66,7 +67,9 @@ def join_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest and the busiest day's donations, and those of all days."""
     return daily_totals(load(spark, data_dir, "facility_daily")).agg(
-        F.min("daily").alias("lowest"), F.max("daily").alias("highest"), total("daily").alias("total")
+        F.min("daily").alias("lowest"),
+        F.max("daily").alias("highest"),
+        total("daily").alias("total"),
     )
 
 
@@ -108,7 +111,7 @@ def daily_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_monthly_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend report over the whole history."""
-    return month_series(mean_daily_totals(load(spark, data_dir, "facility_daily")))
+    return monthly_means(daily_totals(load(spark, data_dir, "facility_daily")), "report_date")
 
 
 def round_fixed_query(spark: SparkSession, data_dir: str) -> DataFrame:

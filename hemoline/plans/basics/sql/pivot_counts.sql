@@ -8,7 +8,8 @@ WITH donors AS (
         ('40-44', 40, 44), ('45-49', 45, 49), ('50-54', 50, 54), ('55-59', 55, 59),
         ('60-65', 60, 65)
 )
-SELECT age_band, count(*) FILTER (n = 1) AS new_donor, count(*) FILTER (n IN (2, 3)) AS donations_2_3,
+SELECT age_band, count(*) FILTER (n = 1) AS new_donor,
+    count(*) FILTER (n IN (2, 3)) AS donations_2_3,
     count(*) FILTER (n IN (4, 5, 6)) AS donations_4_7, count(*) FILTER (n >= 7) AS donations_8_plus
 FROM age_bands LEFT JOIN donors ON age BETWEEN youngest AND oldest
 GROUP BY age_band

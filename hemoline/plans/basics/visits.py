@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.ordering import ascending, with_positions
-from hemoline.operators.series import latest_slice, month_series, monthly_means
+from hemoline.operators.series import latest_slice, monthly_means, trailing_months_start
 from hemoline.operators.summaries import conditional_counts, count_by_key, crosstab, histogram
 from hemoline.plans.donors.visit_log import donor_visits, eligible_visits, visit_frequency, with_age
 from hemoline.plans.reports.latest_day import FREQUENCY_COLUMNS
@@ -48,8 +48,10 @@ def latest_slice_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_months_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean eligible visits per day in each of the last 15 months."""
-    days = count_by_key(eligible_visits(load(spark, data_dir, "visits")), "visit_date", "visits")
-    return month_series(monthly_means(days, "visit_date", ["visits"]), TREND_MONTHS)
+    eligible = eligible_visits(load(spark, data_dir, "visits"))
+    start = trailing_months_start(eligible, "visit_date", TREND_MONTHS)
+    days = count_by_key(eligible.where(F.col("visit_date") >= start), "visit_date", "visits")
+    return monthly_means(days, "visit_date", since=start)
 
 
 def join_entity_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,8 @@ def dense_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All donors by age band, with one column per frequency band."""
-    return donor_base_crosstab(load(spark, data_dir, "visits")).withColumnsRenamed(FREQUENCY_COLUMNS)
+    cells = donor_base_crosstab(load(spark, data_dir, "visits"))
+    return cells.withColumnsRenamed(FREQUENCY_COLUMNS)
 
 
 def histogram_query(spark: SparkSession, data_dir: str) -> DataFrame:

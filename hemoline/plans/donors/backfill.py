@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemoline.functions.dates import month_end, month_number
-from hemoline.functions.numbers import percent
+from hemoline.functions.numbers import add_up, or_zero, percent
 from hemoline.functions.records import as_rows, record
 from hemoline.functions.sequences import calendar_set
 from hemoline.operators.series import explode_steps, fill_gaps, running
-from hemoline.operators.summaries import sum_by_key
+from hemoline.operators.summaries import with_keys
 from hemoline.plans.donors.visit_log import donor_visits, log_end
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS
 from hemoline.sources.tables import load
@@ -74,25 +74,31 @@ def retention_mix_history(visits: DataFrame) -> DataFrame:
 def crosstab_history(visits: DataFrame) -> DataFrame:
     """Every day's visits by age band and by the donor's frequency band at the end of that day.
 
-    Only a donor's first few visits can fall below the top band. So all visits start out in the
-    top band, which takes no shuffle by donor, and the early ones are then moved down.
+    Only a donor's first few visits can fall below the top band, so only those are followed. The
+    top band is the rest of each day's visits, which takes no shuffle by donor.
     """
-    top_band = FREQUENCY_BANDS.labels[-1]
-    age_band = AGE_BANDS.label(F.col("donor_age")).alias("age_band")
-    everyone = donor_visits(visits).select(
-        "visit_date", age_band, F.lit(top_band).alias("frequency_band"), F.lit(1).alias("visits")
-    )
+    cell = ("visit_date", AGE_BANDS.position(F.col("donor_age")).alias("age"))
+    *lower, _ = FREQUENCY_BANDS.conditions(F.col("so_far")).values()
     through_day = F.count("*").over(Window.partitionBy("donor_id").orderBy("visit_date"))
-    own_band = FREQUENCY_BANDS.label(F.col("so_far"))
-    move = [record(frequency_band=top_band, visits=-1), record(frequency_band=own_band, visits=1)]
-    moves = (
+    early = (
         _early_visits(visits)
         .withColumn("so_far", through_day)
-        .where(own_band != top_band)
-        .select("visit_date", age_band, as_rows(move))
+        .groupBy(*cell)
+        .agg(F.array(*map(F.count_if, lower)).alias("lower"))
+    )
+    everyone = donor_visits(visits).groupBy(*cell).count()
+    counts = [or_zero(F.col("lower")[band]) for band in range(len(lower))]
+    bands = zip(FREQUENCY_BANDS.labels, [*counts, F.col("count") - add_up(counts)])
+    return (
+        with_keys(everyone, "age")
+        .join(early, ["visit_date", "age"], "left")
+        .select(
+            "visit_date",
+            AGE_BANDS.label_at("age").alias("age_band"),
+            as_rows(record(frequency_band=label, visits=count) for label, count in bands),
+        )
+        .where(F.col("visits") > 0)
     )
-    keys = ["visit_date", "age_band", "frequency_band"]
-    return sum_by_key(everyone.unionByName(moves), keys, ["visits"]).where(F.col("visits") > 0)
 
 
 def _early_visits(visits: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ WITH used AS (
 )
 SELECT month_end,
     count(DISTINCT donor_id) FILTER (date_diff('month', visit_date, month_end) = 0) AS month_donors,
-    count(DISTINCT donor_id) FILTER (date_diff('month', visit_date, month_end) < 12) AS active_donors,
+    count(DISTINCT donor_id) FILTER (date_diff('month', visit_date, month_end) < 12)
+        AS active_donors,
     count(DISTINCT donor_id) AS ever_donors
 FROM months JOIN used ON visit_date <= month_end
 GROUP BY month_end

@@ -5,7 +5,8 @@ WITH RECURSIVE active AS (
 ), base AS (
     SELECT max(y) - 1 AS base_year FROM active HAVING count(*) > 0
 ), followed AS (
-    SELECT donor_id, base_year, min(y) AS first_year, unnest(generate_series(min(y), base_year)) AS y
+    SELECT donor_id, base_year, min(y) AS first_year,
+        unnest(generate_series(min(y), base_year)) AS y
     FROM active, base
     GROUP BY donor_id, base_year
 ), states AS (

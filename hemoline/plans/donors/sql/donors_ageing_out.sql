@@ -8,10 +8,12 @@ WITH used AS (
     WHERE visit_date >= (SELECT max(visit_date) - 730 FROM used)
     GROUP BY donor_id
 ), years AS (
-    SELECT unnest(generate_series(year(max(visit_date)) + 1, year(max(visit_date)) + 10)) AS exit_year
+    SELECT unnest(generate_series(year(max(visit_date)) + 1, year(max(visit_date)) + 10))
+        AS exit_year
     FROM used
 )
-SELECT exit_year::INT AS exit_year, count(n) AS donors, coalesce(sum(n), 0)::BIGINT AS recent_visits,
+SELECT exit_year::INT AS exit_year, count(n) AS donors,
+    coalesce(sum(n), 0)::BIGINT AS recent_visits,
     100 * sum(coalesce(sum(n), 0)) OVER (ORDER BY exit_year) / (SELECT sum(n) FROM recent)
         AS cumulative_pct
 FROM years LEFT JOIN recent USING (exit_year)

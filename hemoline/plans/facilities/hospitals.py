@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import add_up, percent, total, totals
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.series import latest, trailing_days
+from hemoline.operators.series import trailing_days, trailing_days_start
 from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.rules import (
@@ -95,16 +95,21 @@ def unexpired_supply(
 
     ``expiring`` is the part of the ``ageing`` blood that has a week or less left.
     """
-    usable = with_keys(trailing_days(counts, "report_date", shelf_days), "hospital")
+    oldest = trailing_days_start(counts, "report_date", shelf_days)
+    usable = with_keys(counts, "hospital").where(F.col("report_date") >= oldest)
     age = F.datediff("as_of", "report_date")
-    stages = {"fresh": age <= fresh_days, "ageing": age > fresh_days, "expiring": age > shelf_days - 7}
+    stages = {
+        "fresh": age <= fresh_days,
+        "ageing": age > fresh_days,
+        "expiring": age > shelf_days - 7,
+    }
 
     def stock(blood_type: str, column: str) -> Column:
         sums = {stage: total(F.when(test, F.col(column))) for stage, test in stages.items()}
         return record(blood_type=blood_type, **sums).alias(column)
 
     return (
-        usable.withColumn("as_of", latest(counts, "report_date"))
+        usable.withColumn("as_of", F.date_add(oldest, shelf_days))
         .groupBy("hospital", "as_of")
         .agg(*map(stock, BLOOD_TYPES, BLOOD_COLUMNS))
         .select("hospital", "as_of", as_rows(map(F.col, BLOOD_COLUMNS)))

@@ -9,7 +9,8 @@ WITH days AS (
     WINDOW same_weekday AS (PARTITION BY hospital, isodow(report_date))
     QUALIFY count(*) OVER same_weekday >= 8
 )
-SELECT *, median(abs(day_total - usual)) OVER (PARTITION BY hospital, isodow(report_date)) AS spread,
+SELECT *,
+    median(abs(day_total - usual)) OVER (PARTITION BY hospital, isodow(report_date)) AS spread,
     (day_total - usual) / greatest(spread, 1) AS score
 FROM levels
 QUALIFY abs(score) > 6

@@ -4,7 +4,8 @@ WITH days AS (
     WHERE hospital IS NOT NULL AND report_date IS NOT NULL AND daily IS NOT NULL
     GROUP BY ALL
 ), points AS (
-    SELECT hospital, day_total AS y, report_date - max(report_date) OVER (PARTITION BY hospital) AS x
+    SELECT hospital, day_total AS y,
+        report_date - max(report_date) OVER (PARTITION BY hospital) AS x
     FROM days
 )
 SELECT hospital, count(*)::INT AS dates, regr_slope(y, x) * 365 AS yearly_change,

@@ -14,6 +14,7 @@ WITH located AS (
     LEFT JOIN days ON days.state = g.state AND report_date BETWEEN window_end - 49 AND window_end
     GROUP BY ALL
 )
-SELECT *, 100 * total_donation / nullif(sum(total_donation) OVER (PARTITION BY window_end), 0) AS pct,
+SELECT *,
+    100 * total_donation / nullif(sum(total_donation) OVER (PARTITION BY window_end), 0) AS pct,
     (rank() OVER (PARTITION BY window_end ORDER BY total_donation DESC))::INT AS state_rank
 FROM totals

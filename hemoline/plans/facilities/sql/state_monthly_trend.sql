@@ -4,7 +4,8 @@ WITH located AS (
     WHERE report_date IS NOT NULL AND state IS NOT NULL
 ), months AS (
     SELECT state, last_day(unnest(generate_series(
-        date_trunc('month', min(report_date)), date_trunc('month', max(report_date)), INTERVAL 1 MONTH
+        date_trunc('month', min(report_date)), date_trunc('month', max(report_date)),
+        INTERVAL 1 MONTH
     ))) AS month_end
     FROM located
     GROUP BY state

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hemoline.functions.dates import iso_weekday, month_end, month_number
 from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
 from hemoline.functions.records import as_rows, record
-from hemoline.operators.series import fill_gaps, latest
-from hemoline.plans.facilities.counts import in_states
-from hemoline.rules import CORE_COUNTS, NEW_DONOR_COLUMNS, WINDOW_DAYS
+from hemoline.operators.series import fill_gaps, latest, trailing_days
+from hemoline.plans.facilities.counts import by_blood_type, in_states
+from hemoline.rules import BLOOD_COLUMNS, CORE_COUNTS, NEW_DONOR_COLUMNS, WINDOW_DAYS
 from hemoline.sources.tables import load_all
 from hemoline.sources.workspace import materialize
 
@@ -48,14 +48,12 @@ def state_monthly_trend(counts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def month_over_month_change(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per state and measure, the mean daily total of the latest month against the one before."""
-    this_month = F.trunc(latest(counts, "report_date"), "month")
-    recent = counts.where(
-        F.col("report_date")
-        >= counts.agg(F.add_months(F.trunc(F.max("report_date"), "month"), -1)).scalar()
-    )
-    days = state_days(recent, lookup).withColumn("current", F.col("report_date") >= this_month)
+    day = F.col("report_date")
+    start = counts.agg(F.add_months(F.trunc(F.max(day), "month"), -1)).scalar()
+    days = state_days(counts.where(day >= start), lookup)
     means = (
-        days.unpivot(["state", "current"], list(CORE_COUNTS), "measure", "value")
+        days.withColumn("current", day >= F.add_months(start, 1))
+        .unpivot(["state", "current"], list(CORE_COUNTS), "measure", "value")
         .groupBy("state", "measure")
         .agg(
             F.avg(F.when(F.col("current"), F.col("value"))).alias("current_mean"),
@@ -132,6 +130,27 @@ def weekday_pattern(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def blood_type_mix(counts: DataFrame, lookup: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each state's recent mix of blood types against that of all states.
+
+    ``surplus`` is what a state has of a type beyond the overall mix, and so could pass on.
+    """
+    recent = in_states(trailing_days(counts, "report_date", days), lookup)
+    types = by_blood_type(recent.groupBy("state").agg(*totals(BLOOD_COLUMNS)), "state")
+
+    def summed(*keys: str) -> Column:
+        return F.sum("donations").over(Window.partitionBy(*keys))
+
+    overall_pct = percent(summed("blood_type"), summed())
+    return types.withColumns(
+        {
+            "pct": percent("donations", summed("state")),
+            "overall_pct": overall_pct,
+            "surplus": F.col("donations") - summed("state") * overall_pct / 100,
+        }
+    )
+
+
 def new_donor_age_trend(new_donors: DataFrame, lookup: DataFrame) -> DataFrame:
     """The age mix of first-time donors per state and quarter, against a year earlier."""
     quarters = (
@@ -179,6 +198,11 @@ def weekday_pattern_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_pattern(*load_all(spark, data_dir, "facility_daily", "facility_state"))
 
 
+def blood_type_mix_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which states collected more or less than their share of a blood type in the last 49 days."""
+    return blood_type_mix(*load_all(spark, data_dir, "facility_daily", "facility_state"))
+
+
 def new_donor_age_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the ages of first-time donors shift in each state."""
     return new_donor_age_trend(*load_all(spark, data_dir, "new_donors", "facility_state"))

@@ -103,7 +103,9 @@ def _met_in_crowds(kinds: DataFrame) -> DataFrame:
     """
     sizes = kinds.groupBy("kind").agg(F.count("*").alias("size"), F.first("spots").alias("spots"))
     presence = materialize(sizes.select("kind", "size", F.explode("spots").alias("spot")))
-    crowds = presence.groupBy("spot").agg(F.count("*").alias("kinds"), F.sum("size").alias("shapes"))
+    crowds = presence.groupBy("spot").agg(
+        F.count("*").alias("kinds"), F.sum("size").alias("shapes")
+    )
     hubs = materialize(
         join_lookup(presence, measured(crowds), "spot")
         .groupBy("kind")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
-from hemoline.functions.numbers import add_up, or_zero, total
+from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
 from hemoline.functions.records import as_rows, record
 from hemoline.functions.sequences import calendar_set
 from hemoline.operators.joins import join_lookup
@@ -16,35 +16,34 @@ from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.rules import ALL_COUNTS, BLOOD_COLUMNS, BLOOD_TYPES, CORE_COUNTS, DONOR_TYPE_COLUMNS
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load, load_all
+from hemoline.sources.workspace import materialize
 
 
-def facility_count_audit(counts: DataFrame) -> DataFrame:
-    """Per hospital name, how many of its reports fail each check."""
-    checks = {name: F.count_if(test) for name, test in _checks().items()}
-    dates = F.size(calendar_set("report_date"))
-    return counts.groupBy("hospital").agg(
-        F.count("*").alias("reports"),
-        checks.pop("undated").alias("undated"),
-        (F.count("report_date") - dates).alias("surplus"),
-        *(failures.alias(name) for name, failures in checks.items()),
-    )
+def repeated_days(counts: DataFrame) -> DataFrame:
+    """The dates that a hospital sent more than once, with the number of ``surplus`` rows."""
+    by_day = with_keys(counts, "report_date").groupBy("hospital", "report_date")
+    return by_day.agg((F.count("*") - 1).alias("surplus")).where(F.col("surplus") > 0)
+
+
+def facility_count_audit(counts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per hospital name, how many reports fail each check, given the ``repeated_days``."""
+    checks = {name: F.count_if(test).alias(name) for name, test in _checks().items()}
+    failures = counts.groupBy("hospital").agg(F.count("*").alias("reports"), *checks.values())
+    undated, *others = checks
+    figures = failures.unionByName(repeated, allowMissingColumns=True)
+    return figures.groupBy("hospital").agg(*totals(["reports", undated, "surplus", *others]))
 
 
-def faulty_reports(counts: DataFrame) -> DataFrame:
-    """The rows that fail any check, with their ``failed_checks``.
+def faulty_reports(counts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows that fail any check, with their ``failed_checks``, given the ``repeated_days``.
 
-    All rows of a day that a hospital sent more than once fail 'repeated_day', as nothing tells
-    which of them is right.
+    All rows of a repeated day fail, as nothing tells which of them is right.
     """
-    keyed = counts.withColumn("day", F.struct("hospital", "report_date"))
-    sent = with_keys(keyed, "report_date").groupBy("hospital", "report_date").count()
-    repeated = sent.where(F.col("count") > 1).select(
-        F.struct("hospital", "report_date").alias("day"), F.lit(True).alias("repeated")
-    )
-    checks = {**_checks(), "repeated_day": F.col("repeated")}
+    day = F.struct("hospital", "report_date").alias("day")
+    checks = {**_checks(), "repeated_day": F.isnotnull("surplus")}
     failed = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
-        join_lookup(keyed, measured(repeated), "day", how="left")
+        join_lookup(counts.select("*", day), repeated.select(day, "surplus"), "day", how="left")
         .where(F.greatest(*checks.values()))
         .select(*counts.columns, failed.alias("failed_checks"))
     )
@@ -65,6 +64,26 @@ def facility_reporting_gaps(counts: DataFrame, lookup: DataFrame, min_days: int
     ).where(F.col("missing_days") >= min_days)
 
 
+def reporting_completeness(counts: DataFrame) -> DataFrame:
+    """Per date, how many of the hospitals that reported a week before are missing.
+
+    Small sites report on fixed weekdays, so the same day last week is what to expect. A dip in
+    donations on a date with many missing is a dip in reporting.
+    """
+    by_hospital = with_keys(counts, "hospital").groupBy("hospital")
+    calendars = by_hospital.agg(calendar_set("report_date").alias("days"))
+    due = F.transform("days", lambda day: F.date_add(day, 7))
+    lists = {"reporting": F.col("days"), "expected": due, "missing": F.array_except(due, "days")}
+    return (
+        calendars.select(as_rows(record(kind=kind, dates=dates) for kind, dates in lists.items()))
+        .select("kind", F.explode("dates").alias("report_date"))
+        .groupBy("report_date")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in lists))
+        .where(F.col("report_date") <= latest(counts, "report_date"))
+        .withColumn("missing_pct", percent("missing", "expected"))
+    )
+
+
 def impute_blood_counts(counts: DataFrame) -> DataFrame:
     """Estimate each missing blood type count from what the day's total leaves unexplained.
 
@@ -124,8 +143,9 @@ def facility_count_audit_query(
 ) -> DataFrame:
     """Write the faulty facility reports, and count each hospital's faults by kind."""
     counts = load(spark, data_dir, "facility_daily")
-    publish(faulty_reports(counts), output_dir, "faulty_facility_reports")
-    return facility_count_audit(counts)
+    repeated = materialize(repeated_days(counts))
+    publish(faulty_reports(counts, repeated), output_dir, "faulty_facility_reports")
+    return facility_count_audit(counts, repeated)
 
 
 def facility_reporting_gaps_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +153,11 @@ def facility_reporting_gaps_query(spark: SparkSession, data_dir: str) -> DataFra
     return facility_reporting_gaps(*load_all(spark, data_dir, "facility_daily", "facility_state"))
 
 
+def reporting_completeness_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which totals are low because hospitals did not report."""
+    return reporting_completeness(load(spark, data_dir, "facility_daily"))
+
+
 def impute_blood_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the blood type counts that reports leave out."""
     return impute_blood_counts(load(spark, data_dir, "facility_daily"))

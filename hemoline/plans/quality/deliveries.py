@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.functions.dates import clock_text, day_text
-from hemoline.functions.numbers import total
+from hemoline.functions.numbers import or_zero, percent, total
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.summaries import with_keys
@@ -92,6 +92,25 @@ def delivery_timeliness(
     )
 
 
+def revision_impact(updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per date, the donations as each report first gave them and as its last update does."""
+    reports = (
+        accepted_rows(updates, deliveries, "report_date", "hospital")
+        .groupBy("report_date", "hospital")
+        .agg(
+            F.min_by(or_zero("daily"), "update_id").alias("first"),
+            F.max_by(or_zero("daily"), "update_id").alias("final"),
+        )
+    )
+    return reports.groupBy("report_date").agg(
+        F.count("*").alias("reports"),
+        F.count_if(F.col("first") != F.col("final")).alias("corrected"),
+        F.sum("first").alias("first_total"),
+        F.sum("final").alias("final_total"),
+        percent(F.sum("final") - F.sum("first"), F.sum("first")).alias("change_pct"),
+    )
+
+
 def _successes(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("http_status") == ACCEPTED_STATUS).select("delivery_id")
 
@@ -101,6 +120,11 @@ def delivery_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_changes(*load_all(spark, data_dir, "visits", "visit_deliveries", "deliveries"))
 
 
+def revision_impact_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later corrections move a day's total from what was first published."""
+    return revision_impact(*load_all(spark, data_dir, "facility_updates", "deliveries"))
+
+
 def delivery_timeliness_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When deliveries land and how old their reports are, for choosing the time of the daily run."""
+    """When deliveries land and how old their reports are, to time the daily run by."""
     return delivery_timeliness(*load_all(spark, data_dir, "deliveries", "facility_updates"))

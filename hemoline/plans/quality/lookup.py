@@ -47,7 +47,7 @@ def state_coverage(
 
 
 def lookup_suggestions(counts: DataFrame, lookup: DataFrame) -> DataFrame:
-    """For each unlisted name, the nearest listed one within two edits, ignoring case and spacing."""
+    """For each unlisted name, the nearest listed one within two edits, case and spacing aside."""
     form = normal_name(F.col("hospital")).alias("text")
     unlisted = materialize(
         with_keys(_activity(counts), "hospital")
@@ -55,9 +55,12 @@ def lookup_suggestions(counts: DataFrame, lookup: DataFrame) -> DataFrame:
         .select("hospital", F.col("total_donation").alias("lost_donations"), form)
     )
     entries = lookup.groupBy(form).agg(F.min(F.struct("hospital", "state")).alias("listing"))
-    near = near_matches(spread(unlisted.select("text").distinct()), entries.select("text"))
+    forms, listed_forms = unlisted.select("text").distinct(), entries.select("text")
+    itself = forms.select(F.col("text").alias("probe"), F.col("text").alias("entry"), F.lit(0))
+    near = near_matches(spread(forms.join(listed_forms, "text", "left_anti")), listed_forms)
     nearest = (
-        near.join(entries.withColumnRenamed("text", "entry"), "entry")
+        near.union(itself)
+        .join(entries.withColumnRenamed("text", "entry"), "entry")
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "listing")).alias("best"))
     )

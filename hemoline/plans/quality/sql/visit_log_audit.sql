@@ -9,7 +9,8 @@ WITH screened AS (
     FROM visits
 ), judged AS (
     SELECT donor_id, 1 AS one, coalesce(
-        fault, if(row_number() OVER (PARTITION BY fault, donor_id, visit_date) = 1, 'clean', 'repeat')
+        fault,
+        if(row_number() OVER (PARTITION BY fault, donor_id, visit_date) = 1, 'clean', 'repeat')
     ) AS verdict
     FROM screened
 ), verdicts AS (

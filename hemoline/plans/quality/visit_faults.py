@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.bands import first_match
 from hemoline.functions.numbers import total
 from hemoline.functions.records import record
-from hemoline.functions.text import normal_id
+from hemoline.functions.text import is_irregular_id, normal_id
 from hemoline.operators.joins import expand_copies, join_lookup
 from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import count_by_key, listed, with_keys
@@ -29,22 +29,22 @@ _VISIT = ("donor_id", "visit_date", "birth_date")
 def judge_visits(visits: DataFrame) -> DataFrame:
     """Give every row a ``verdict``: its first fault, or else 'clean' once per donor and day.
 
-    Equal rows are counted before they are compared, and dealt out again afterwards, so that a
-    mass of copies never meets in one task.
+    Equal rows are counted before they are compared, and dealt out again afterwards. So the window
+    sees one row per donor, day and birth year, and a mass of copies never meets in one task.
     """
     fault = first_match((test, name) for name, test in _faults().items())
-    screened = with_age(visits).select(*_VISIT, fault.alias("verdict"))
-    same_day = Window.partitionBy("donor_id", "visit_date").orderBy("birth_date")
-    sound = (
-        screened.where(F.isnull("verdict"))
-        .groupBy(*_VISIT)
-        .count()
-        .withColumn("kept", F.lag("birth_date").over(same_day).isNull().cast("int"))
+    distinct = with_age(visits.groupBy(*_VISIT).count()).withColumn("fault", fault)
+    history = Window.partitionBy("donor_id", "fault").orderBy("visit_date", "birth_date")
+    same_day = F.lag("visit_date").over(history) == F.col("visit_date")
+    verdict = F.coalesce("fault", F.when(same_day, REPEAT).otherwise(CLEAN))
+    copies = distinct.select(
+        *_VISIT,
+        F.coalesce("fault", F.lit(REPEAT)).alias("verdict"),
+        (F.col("count") - 1).alias("copies"),
     )
-    clean = sound.where(F.least("kept", "count") > 0).select(*_VISIT, F.lit(CLEAN).alias("verdict"))
-    surplus = sound.select(*_VISIT, (F.col("count") - F.col("kept")).alias("copies"))
-    repeats = expand_copies(surplus, "copies").withColumn("verdict", F.lit(REPEAT))
-    return with_keys(screened, "verdict").unionByName(clean).unionByName(repeats)
+    # Both branches mention the count, so that they can share one shuffle.
+    originals = distinct.where(F.col("count") > 0).select(*_VISIT, verdict.alias("verdict"))
+    return originals.unionByName(expand_copies(copies, "copies"))
 
 
 def verdict_counts(judged: DataFrame) -> DataFrame:
@@ -87,11 +87,11 @@ def donor_id_variants(visits: DataFrame) -> DataFrame:
     followed up.
     """
     form = normal_id(F.col("donor_id")).alias("form")
-    spelt = visits.select("donor_id", form)
-    irregular = spelt.where((F.col("form") != "") & (F.col("form") != F.col("donor_id")))
-    doubtful = measured(irregular.select("form").distinct())
-    related = join_lookup(spelt, doubtful, "form", how="left_semi")
-    spellings = count_by_key(related, "donor_id", "visits").select("*", form)
+    irregular = count_by_key(visits.where(is_irregular_id(F.col("donor_id"))), "donor_id", "visits")
+    irregular = measured(irregular.select("*", form).where(F.col("form") != ""))
+    normal_ids = irregular.select(F.col("form").alias("donor_id")).distinct()
+    related = join_lookup(visits, normal_ids, "donor_id", how="left_semi")
+    spellings = irregular.unionByName(count_by_key(related, "donor_id", "visits").select("*", form))
     commonest = F.min(record(rarity=-F.col("visits"), id=F.col("donor_id")))
     mains = spellings.groupBy("form").agg(
         commonest["id"].alias("main_id"), F.max("visits").alias("main_visits")
@@ -116,7 +116,8 @@ def heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy(F.year("visit_date").alias("visit_year"))
         .agg(frequent.alias("frequent"), F.count("*").alias("year_visits"))
     )
-    ids = years.select("visit_year", F.inline("frequent").alias("donor_id", "visits"), "year_visits")
+    each = F.inline("frequent").alias("donor_id", "visits")
+    ids = years.select("visit_year", each, "year_visits")
     return ids.where(F.col("visits") / F.col("year_visits") >= share)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.bands import first_match, group_of
 from hemoline.functions.geometry import centre_of_mass
 from hemoline.functions.numbers import percent, round_fixed, scale_between, total
-from hemoline.operators.series import latest, trailing_days
+from hemoline.operators.series import trailing_days, trailing_days_start
 from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.facilities.counts import in_states
 from hemoline.plans.geography.shapes import group_bounds
@@ -73,7 +73,7 @@ def regional_totals(
             {
                 "pct": round_fixed(state_share(), 2),
                 "intensity": intensity,
-                "window_end": latest(counts, "report_date"),
+                "window_start": trailing_days_start(counts, "report_date", days),
             }
         )
         .select(
@@ -86,8 +86,8 @@ def regional_totals(
             F.col("centre.x").alias("centroid_x"),
             F.col("centre.y").alias("centroid_y"),
             _label().alias("label"),
-            F.date_sub("window_end", days).alias("window_start"),
-            "window_end",
+            "window_start",
+            F.date_add("window_start", days).alias("window_end"),
         )
     )
 

@@ -38,7 +38,8 @@ WITH regions AS (
     HAVING abs(sum(weight)) > 1e-14
 ), shown AS (
     SELECT *,
-        printf('%.2f', total_donation / nullif(sum(total_donation) OVER (), 0) * 100)::DOUBLE AS pct,
+        printf('%.2f', total_donation / nullif(sum(total_donation) OVER (), 0) * 100)::DOUBLE
+            AS pct,
         min(total_donation) OVER () AS low, max(total_donation) OVER () AS high,
         (SELECT max(report_date) FROM facility_daily) AS window_end
     FROM regions LEFT JOIN totals USING (state) LEFT JOIN centres USING (feature_pos)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hemoline.operators.series import month_series, monthly_means
+from hemoline.operators.series import monthly_means, trailing_months_start
 from hemoline.operators.summaries import sum_by_key
 from hemoline.rules import TREND_MONTHS
 from hemoline.sources.tables import load
@@ -17,14 +18,14 @@ def daily_totals(counts: DataFrame) -> DataFrame:
     return sum_by_key(counts, ["report_date"], TREND_MEASURES)
 
 
-def mean_daily_totals(counts: DataFrame) -> DataFrame:
-    """The mean daily total per ``month`` number. Days without reports do not pull it down."""
-    return monthly_means(daily_totals(counts), "report_date", TREND_MEASURES)
-
-
 def monthly_trend(counts: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """The means of the last ``months`` calendar months; a month without reports holds nulls."""
-    return month_series(mean_daily_totals(counts), months)
+    """The mean daily totals of the last ``months`` calendar months.
+
+    Days without reports do not pull a mean down, and a month without any holds nulls.
+    """
+    start = trailing_months_start(counts, "report_date", months)
+    recent = counts.where(F.col("report_date") >= start)
+    return monthly_means(daily_totals(recent), "report_date", since=start)
 
 
 def monthly_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:

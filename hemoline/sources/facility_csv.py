@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.functions.dates import parse_day
+from hemoline.functions.records import computed_once
 from hemoline.functions.text import csv_fields, csv_value, parse_count
 from hemoline.operators.sizing import spread
 from hemoline.rules import CORE_COUNTS, DONOR_TYPE_COLUMNS
@@ -66,7 +67,7 @@ def parse_facility_files(files: DataFrame) -> DataFrame:
     ``TYPED_COLUMNS``. Data lines are 'ok', 'bad_line' or 'bad_header'. Every file, even an empty
     one, also has one 'header' row, with a ``reason`` if its header is unusable.
     """
-    lines = spread(_lines(files)).withColumn("fields", csv_fields(F.col("raw_line")))
+    lines = spread(_lines(files)).select("*", computed_once(fields=csv_fields(F.col("raw_line"))))
     fields = {
         f"{header}_field": F.get("fields", F.col("places")[i] - 1)
         for i, header in enumerate(REQUIRED_HEADERS)
@@ -75,7 +76,7 @@ def parse_facility_files(files: DataFrame) -> DataFrame:
     values = {
         _column_for(header): _typed(header, F.col(f"{header}_text")) for header in REQUIRED_HEADERS
     }
-    parsed = lines.withColumns(fields).withColumns(texts).withColumns(values)
+    parsed = lines.withColumns(fields).withColumns(texts).select("*", computed_once(**values))
 
     reason = F.col("reason")
     status = first_match(

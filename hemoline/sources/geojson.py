@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
+from hemoline.functions.records import computed_once
 from hemoline.operators.sizing import spread
 from hemoline.sources.files import read_text_files
 from hemoline.sources.tables import GEOMETRY
@@ -42,7 +43,11 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     nested = F.when(text.rlike(_ONLY_NUMBERS), F.from_json(polygons, GEOMETRY))
     unreadable = F.col("file_fault").isNotNull()
     feature = F.when(~unreadable, F.from_json("raw_text", _FEATURE))
-    parsed = _features(spread(files)).withColumn("feature", feature).withColumn("nested", nested)
+    parsed = (
+        _features(spread(files))
+        .select("*", computed_once(feature=feature))
+        .select("*", computed_once(nested=nested))
+    )
 
     points = F.flatten(F.flatten("nested"))
     reason = first_match(
@@ -86,9 +91,8 @@ def _features(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("documents", F.from_json(marked, _COLLECTIONS, _STRICT_JSON))
         .withColumn("file_fault", fault)
-        .select(
-            "file_id", "file_path", "file_fault", F.posexplode(texts).alias("feature_pos", "raw_text")
-        )
+        .select("*", F.posexplode(texts).alias("feature_pos", "raw_text"))
+        .drop("content", "documents")
     )
 
 

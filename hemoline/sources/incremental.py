@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Sequence
-from datetime import date, timedelta
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from hemoline.sources.store import PART, Folders, Table
 
 Period = Literal["day", "month", "year"]
 
+_NUMPY_PERIODS = {"day": "datetime64[D]", "month": "datetime64[M]", "year": "datetime64[Y]"}
 _UNDATED = "undated"
 _REVISION = "revision"
 
@@ -43,30 +43,33 @@ class DatedTable(Table):
         self.date_column = date_column
         self.period = self.note("period") or period
 
-    def parts_around(self, rows: DataFrame, days_before: int = 0, days_after: int = 0) -> list[str]:
-        """The parts for the dates in ``rows``, widened by a margin of days.
-
-        ``days_before`` counts from the start of a date's period. The calendar limits the list.
-        """
-        day = F.col(self.date_column)
-        span = F.sequence(F.date_sub(self._start(day), days_before), F.date_add(day, days_after))
-        days = rows.select(day).distinct().select(F.explode_outer(span).alias("day"))
-        return sorted(days.agg(F.collect_set(self.part_of(F.col("day")))).first()[0])
+    def part_of(self, day: Column) -> Column:
+        """The name of the part that ``day`` belongs to."""
+        start = day if self.period == "day" else F.trunc(day, self.period)
+        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall in. The calendar limits how many there are."""
+        names = F.collect_set(self.part_of(F.col(self.date_column)))
+        return sorted(rows.agg(names).first()[0])
+
+    def parts_near(self, parts: Sequence[str], before: int = 0, after: int = 0) -> list[str]:
+        """The stored parts that reach to within so many days ``before`` or ``after`` ``parts``."""
+        wanted = [self._span(part) for part in parts if part != _UNDATED]
+        stored = {part: self._span(part) for part in self.parts() if part != _UNDATED}
+        return [
+            part
+            for part, (first, last) in stored.items()
+            if any(start - before <= last and first <= end + after for start, end in wanted)
+        ]
 
     def latest_parts(self, days: int) -> list[str]:
         """The parts that may hold rows from ``days`` before the latest date onward."""
-        parts = [part for part in self.parts() if part != _UNDATED]
-        if not parts:
-            return []
-        earliest = (date.fromisoformat(parts[-1]) - timedelta(days)).isoformat()
-        return parts[max(bisect_right(parts, earliest) - 1, 0) :]
-
-    def part_of(self, day: Column) -> Column:
-        """The name of the part that ``day`` belongs to."""
-        return F.coalesce(self._start(day).cast("string"), F.lit(_UNDATED))
+        return self.parts_near([part for part in self.parts() if part != _UNDATED][-1:], days)
 
-    def _start(self, day: Column) -> Column:
-        return day if self.period == "day" else F.trunc(day, self.period)
+    def _span(self, part: str) -> tuple[np.datetime64, np.datetime64]:
+        period = np.datetime64(part).astype(_NUMPY_PERIODS[self.period])
+        return period.astype("datetime64[D]"), (period + 1).astype("datetime64[D]") - 1
 
     def _write(self, rows: DataFrame) -> Folders:
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,13 @@ PART = "part"
 Folders = dict[str, list[str]]
 
 
+class Staged(NamedTuple):
+    """Rows that are written and can be ``read``, but are not in their table until ``commit``."""
+
+    read: Callable[[], DataFrame]
+    commit: Callable[[], None]
+
+
 class Table:
     """The table stored under ``path``. Given a ``schema``, it reads as empty until written."""
 
@@ -59,14 +66,20 @@ class Table:
             folders = {part: folders[part] for part in parts if part in folders}
         return self._scan(folders, version["schema"])
 
+    def stage(self, rows: DataFrame, **notes: Any) -> Staged:
+        """Write ``rows``, which become the whole table only when the result is committed."""
+        version, folders = self._version(), self._write(rows)
+        commit = partial(self._commit, version, rows, folders, notes)
+        return Staged(partial(self._scan, folders, stored_schema(rows)), commit)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._version(), rows, self._write(rows), notes)
+        self.stage(rows, **notes).commit()
 
-    def replace_parts(self, rows: DataFrame, **notes: Any) -> None:
+    def replace_parts(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall in and keep the files of all others."""
         version = self._version()
-        self._commit(version, rows, version["folders"] | self._write(rows), notes)
+        self._commit(version, rows, version["folders"] | self._write(rows), {})
 
     def append(self, rows: DataFrame, token: str | None = None, **notes: Any) -> DataFrame:
         """Add ``rows`` and return them as stored. Retrying with the same ``token`` adds nothing."""
@@ -80,7 +93,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may expire."""
-        used = {name.split("/")[0] for names in self._version()["folders"].values() for name in names}
+        folders = self._version()["folders"]
+        used = {name.partition("/")[0] for names in folders.values() for name in names}
         written = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
@@ -135,26 +149,30 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [action.result() for action in started]
 
 
-def replace_together(contents: Mapping[Table, DataFrame]) -> None:
-    """Replace several tables, switching none of them until all new rows are written."""
-    spark = next(iter(contents)).spark
-    written = concurrently(spark, *(partial(table._write, rows) for table, rows in contents.items()))
-    for (table, rows), folders in zip(contents.items(), written):
-        table._commit(table._version(), rows, folders, {})
+def stage_all(named_rows: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, Staged]:
+    """Stage one table per name, side by side, in ``output_dir`` or else in a new folder."""
+    spark = next(iter(named_rows.values())).sparkSession
+    folder = output_dir or new_folder(spark)
+    writes = [partial(Table(spark, f"{folder}/{n}").stage, rows) for n, rows in named_rows.items()]
+    return dict(zip(named_rows, concurrently(spark, *writes)))
+
+
+def commit_all(staged: Mapping[str, Staged]) -> dict[str, DataFrame]:
+    """Commit tables in order and return their new rows."""
+    for table in staged.values():
+        table.commit()
+    return {name: table.read() for name, table in staged.items()}
+
+
+def publish_all(
+    named_rows: Mapping[str, DataFrame], output_dir: str | None
+) -> dict[str, DataFrame]:
+    """Replace one table per name, switching none until all are written, and read them back."""
+    return commit_all(stage_all(named_rows, output_dir))
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` in ``output_dir``, or in a new folder, and read it back."""
-    spark = rows.sparkSession
-    table = Table(spark, f"{output_dir or new_folder(spark)}/{name}")
+    table = Table(rows.sparkSession, f"{output_dir or new_folder(rows.sparkSession)}/{name}")
     table.replace(rows)
     return table.read()
-
-
-def publish_all(named_rows: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
-    """``publish`` several tables, switching none of them until all are written."""
-    spark = next(iter(named_rows.values())).sparkSession
-    folder = output_dir or new_folder(spark)
-    tables = {name: Table(spark, f"{folder}/{name}") for name in named_rows}
-    replace_together({tables[name]: rows for name, rows in named_rows.items()})
-    return {name: table.read() for name, table in tables.items()}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import total
 from hemoline.jobs.ingest import FacilityIntake
+from hemoline.operators.joins import without_known
 from hemoline.sources.store import Table
 from hemoline.sources.workspace import new_folder
 from hemoline.streaming.runner import catch_up, landed
@@ -27,7 +28,7 @@ def load_arriving_files(files: DataFrame, output_dir: str) -> DataFrame:
     ledger = Table(spark, f"{output_dir}/load_ledger", _LEDGER_SCHEMA)
 
     def apply(batch: DataFrame, token: str) -> None:
-        unseen = batch.join(ledger.read(), "file_id", "left_anti")
+        unseen = without_known(batch, ledger.read(), "file_id") if ledger.exists() else batch
         ledger.append(ledger_entries(intake.append(unseen, token)), token)
 
     catch_up(files, output_dir, "csv_intake", apply)

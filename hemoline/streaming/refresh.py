@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import totals
 from hemoline.jobs.daily_run import donor_reports
-from hemoline.jobs.facility_store import REPORT_KEY, FacilityStore
+from hemoline.jobs.facility_store import FacilityStore
 from hemoline.jobs.visit_store import VisitStore, open_visit_store
-from hemoline.operators.series import latest
+from hemoline.operators.series import trailing_days_start
 from hemoline.plans.reports.latest_day import crosstab_cells
 from hemoline.plans.reports.regional import state_share, state_totals
 from hemoline.plans.reports.trend import daily_totals, monthly_trend
-from hemoline.rules import CORE_COUNTS, WINDOW_DAYS
+from hemoline.rules import WINDOW_DAYS
 from hemoline.sources.incremental import Period, fitting_period
 from hemoline.sources.store import Table, publish_all
 from hemoline.sources.tables import load, load_all
@@ -65,7 +64,8 @@ def refresh_state_totals(
 
     def republish() -> None:
         recent = store.reports.read(store.reports.latest_parts(days))
-        window_end = latest(recent, "report_date").alias("window_end")
+        start = trailing_days_start(recent, "report_date", days)
+        window_end = F.date_add(start, days).alias("window_end")
         columns = ("state", window_end, "reports", "total_donation", state_share().alias("pct"))
         report.replace(state_totals(recent, lookup, days).select(*columns))
 
@@ -94,7 +94,7 @@ def refresh_monthly_trend(
     report = Table(spark, f"{output_dir}/reports/monthly_trend")
     if not store.reports.exists():
         # Repeated rows all count until an update replaces them, so their sum stands for them.
-        store.start(snapshot.groupBy(*REPORT_KEY).agg(*totals(CORE_COUNTS)))
+        store.start(snapshot, repeats="sum")
 
     def republish(changed: list[str]) -> None:
         if days.exists():
@@ -103,8 +103,8 @@ def refresh_monthly_trend(
         else:
             days.replace(daily_totals(store.reports.read()))
         # No update can replace a report without a hospital, but it still counts towards its day.
-        unnamed = store.keyless.read().drop("hospital")
-        report.replace(monthly_trend(days.read().unionByName(unnamed)))
+        named = days.read()
+        report.replace(monthly_trend(named.union(store.keyless.read().select(*named.columns))))
 
     def apply(batch: DataFrame, _: str) -> None:
         republish(store.upsert(batch, deliveries))

@@ -7,6 +7,7 @@ must appear in a landing folder whole, and after their delivery has been logged.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -15,8 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hemoline.sources.files import WATCH_OPTIONS
 from hemoline.sources.tables import SCHEMAS, table_path
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the donors, so it is kept on disk and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_settings_lock = threading.Lock()
 
 
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,19 +48,20 @@ def catch_up(
         apply(batch, f"{query_id}/{batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _state_off_heap(spark):
+    with _state_settings(spark):
         query = writer.start(checkpointLocation=f"{output_dir}/checkpoints/{name}")
     query.awaitTermination()
 
 
 @contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """State grows with the donors, so keep it in RocksDB unless the session has made a choice."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks; a stream copies them as it starts."""
+    with _settings_lock:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

@@ -3,7 +3,8 @@ WITH accepted AS (
     FROM facility_updates u JOIN deliveries USING (delivery_id)
     WHERE http_status = 200 AND report_date IS NOT NULL AND hospital IS NOT NULL
 ), steps AS (
-    SELECT *, report_date - lag(report_date) OVER (PARTITION BY hospital ORDER BY report_date) AS gap
+    SELECT *,
+        report_date - lag(report_date) OVER (PARTITION BY hospital ORDER BY report_date) AS gap
     FROM (SELECT DISTINCT hospital, report_date FROM accepted)
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > 14) OVER (PARTITION BY hospital ORDER BY report_date) AS spell

@@ -49,9 +49,8 @@ def alert_short_intervals(
     alerts = DatedTable(spark, f"{output_dir}/alerts", "visit_date", feed.period, _ALERT_SCHEMA)
 
     def apply(batch: DataFrame, _: str) -> None:
-        _append_unseen(feed, batch)
-        affected = feed.parts_around(batch, days_after=rest_days)
-        nearby = feed.read(feed.parts_around(batch, days_before=rest_days, days_after=rest_days))
+        affected = feed.parts_near(_append_unseen(feed, batch), after=rest_days)
+        nearby = feed.read(feed.parts_near(affected, before=rest_days))
         in_affected_period = alerts.part_of(F.col("visit_date")).isin(affected)
         alerts.replace_parts(short_intervals(nearby, rest_days).where(in_affected_period))
 
@@ -69,9 +68,15 @@ def short_intervals(visit_days: DataFrame, rest_days: int = REST_DAYS) -> DataFr
     return gaps.where(F.col("gap_days") < rest_days)
 
 
-def _append_unseen(feed: DatedTable, batch: DataFrame) -> None:
-    seen = feed.read(feed.parts_around(batch))
-    feed.append(batch.distinct().join(seen, _VISIT_DAY, "left_anti"))
+def _append_unseen(feed: DatedTable, batch: DataFrame) -> list[str]:
+    """Add the days that the feed lacks, and name the parts that the batch falls in."""
+    parts = feed.parts_of(batch)
+    # An anti join would be moved ahead of the grouping and so shuffle every copy.
+    stored = feed.read(parts).withColumn("seen", F.lit(True))
+    flagged = batch.withColumn("seen", F.lit(False)).union(stored)
+    days = flagged.groupBy(*_VISIT_DAY).agg(F.bool_or("seen").alias("seen"))
+    feed.append(days.where(~F.col("seen")).drop("seen"))
+    return parts
 
 
 def stream_distinct_visits_query(

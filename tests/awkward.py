@@ -1,4 +1,4 @@
-"""Small tables full of ties, nulls, copies, gaps and broken files. All of it is made up for tests."""
+"""Small tables full of ties, nulls, copies, gaps and broken files, all made up for the tests."""
 
 import json
 import random

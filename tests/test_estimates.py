@@ -94,7 +94,8 @@ def test_panel_is_a_tenth_of_each_cohort_with_whole_histories(spark, data, tmp_p
     panel = rows_of(QUERIES["donor_panel_sample"](spark, data, str(tmp_path)))
     assert len(set(panel)) == len(panel) and set(panel) <= set(donors)
     cohorts = Counter(year for _, year, _ in donors)
-    assert Counter(year for _, year, _ in panel) == {y: math.ceil(n / 10) for y, n in cohorts.items()}
+    quotas = {year: math.ceil(size / 10) for year, size in cohorts.items()}
+    assert Counter(year for _, year, _ in panel) == quotas
 
     def repeaters(rows):
         return sum(count > 1 for *_, count in rows) / len(rows)

@@ -36,14 +36,16 @@ def test_impossible_bands_are_refused(edges, labels, closed):
 
 
 def test_missing_values_belong_to_the_rest(spark):
-    groups = evaluate(spark, "string", ["a", "b", None], lambda v: group_of(v, {"in": ["a"]}, "out"))
+    values = ["a", "b", None]
+    groups = evaluate(spark, "string", values, lambda v: group_of(v, {"in": ["a"]}, "out"))
     assert groups == ["in", "out", "out"]
 
 
 @pytest.mark.parametrize("decimals", [0, 1, 2])
 def test_percentages_print_as_python_prints_them(spark, decimals):
     parts = list(range(-50, 4000)) + [10**9]
-    printed = evaluate(spark, "bigint", parts, lambda v: fixed_text(percent(v, F.lit(4000)), decimals))
+    whole = F.lit(4000)
+    printed = evaluate(spark, "bigint", parts, lambda v: fixed_text(percent(v, whole), decimals))
     assert printed == [f"{part / 4000 * 100:.{decimals}f}" for part in parts]
 
 

@@ -73,7 +73,10 @@ def test_daily_run_refuses_a_lookup_that_would_double_count(spark, tmp_path):
 
 
 def test_delivered_csv_binds_by_header_and_keeps_white_space(spark, tmp_path):
-    lines = ["blood_ab,note,hospital,blood_o,blood_b,blood_a,daily,date", '1,x," H,\t",2,3,,6,2024-01-02']
+    lines = [
+        "blood_ab,note,hospital,blood_o,blood_b,blood_a,daily,date",
+        '1,x," H,\t",2,3,,6,2024-01-02',
+    ]
     (tmp_path / "counts.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     counts = read_facility_csv(spark, f"{tmp_path}/counts.csv")
     assert rows_of(counts) == [(day("2024-01-02"), " H,\t", 6, None, 3, 2, 1)]
@@ -83,7 +86,8 @@ def test_csv_round_trip_keeps_every_name(spark, tmp_path):
     names = [None, "", " ", "a\r\nb", "\r", "\n", "a\\", '\\"', '"', "\tx\t", "#1", "null", "\0"]
     counts = frame(spark, "facility_daily", [(None, name) for name in names])
     write_facility_csv(counts, f"{tmp_path}/counts")
-    assert rows_of(read_facility_csv(spark, f"{tmp_path}/counts", multiline=True)) == rows_of(counts)
+    read_back = read_facility_csv(spark, f"{tmp_path}/counts", multiline=True)
+    assert rows_of(read_back) == rows_of(counts)
 
 
 def test_csv_intake_explains_rejections_and_a_rerun_replaces_both_outputs(spark, tmp_path):
@@ -125,7 +129,7 @@ def test_snapshot_is_replaced_whole_or_refused(spark, tmp_path):
     rows = [(" a", day("2024-01-01"), 1990)] * 2 + [(None, None, None)]
     visits = frame(spark, "visits", rows)
     deliveries = {
-        "good": visits.select(F.lit(1), F.col("birth_date").cast("short"), "visit_date", "donor_id"),
+        "good": visits.select(F.lit(1), visits.birth_date.cast("short"), "visit_date", "donor_id"),
         "incomplete": visits.drop("birth_date"),
         "mistyped": visits.withColumn("birth_date", F.col("birth_date").cast("string")),
     }
@@ -140,8 +144,9 @@ def test_snapshot_is_replaced_whole_or_refused(spark, tmp_path):
     assert rows_of(store.read().drop("delivery_id")) == rows_of(visits)
 
 
-def test_visit_merges_ignore_order_and_replays_and_spare_other_periods(spark, awkward_data, tmp_path):
-    visits, delivered, log = load_all(spark, awkward_data, "visits", "visit_deliveries", "deliveries")
+def test_visit_merges_ignore_order_and_spare_other_periods(spark, awkward_data, tmp_path):
+    names = ("visits", "visit_deliveries", "deliveries")
+    visits, delivered, log = load_all(spark, awkward_data, *names)
     store = VisitStore(spark, str(tmp_path), period="month")
     store.replace(visits)
     untouched = {path for path in store.read().inputFiles() if "part=2022-07" in path}
@@ -213,5 +218,6 @@ def test_count_audit_writes_the_checks_that_each_row_fails(spark, tmp_path):
 
 def test_sorted_log_is_in_order_within_and_across_its_files(cramped_spark, awkward_data):
     files = sorted(QUERIES["sorted_visit_log"](cramped_spark, awkward_data).inputFiles())
-    positions = [row.row_pos for path in files for row in cramped_spark.read.parquet(path).collect()]
+    contents = (cramped_spark.read.parquet(path).collect() for path in files)
+    positions = [row.row_pos for rows in contents for row in rows]
     assert len(files) > 1 and positions == list(range(len(awkward_tables()["visits"])))

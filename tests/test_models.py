@@ -13,7 +13,15 @@ from hemoline.models.segments import donor_segments
 from hemoline.plans.facilities.counts import hospital_days
 from hemoline.sources.store import Table
 from hemoline.sources.tables import load
-from tests.support import assert_matches_sql, assert_same_rows, day, frame, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 QUERIES = all_queries()
 
@@ -50,7 +58,8 @@ def test_return_model_beats_recency_and_scores_again_once_saved(spark, data, tmp
 
     scored = result.toPandas()
     last_seen = {row[0]: row[3] for row in run_sql(HELD_OUT_YEAR, data)[1]}
-    area, error = roc_area(scored.returned, scored.score), np.mean((scored.score - scored.returned) ** 2)
+    area = roc_area(scored.returned, scored.score)
+    error = np.mean((scored.score - scored.returned) ** 2)
     assert area > roc_area(scored.returned, scored.donor_id.map(last_seen))
     assert error < 0.6 * scored.returned.var(ddof=0)
     recorded = Table(spark, f"{tmp_path}/return_model_accuracy").read().first()
@@ -118,8 +127,8 @@ def test_segments_are_tight_and_described(spark, data, tmp_path):
 @pytest.mark.parametrize("dates, segments", [(1, 1), (3, 3)])
 def test_segments_of_few_kinds_of_donor(spark, dates, segments):
     rows = [(f"D{n}", day("2024-01-01") + timedelta(n % dates), 1990) for n in range(9)]
-    found = donor_segments(frame(spark, "visits", rows)).select("recency_days", "segment").distinct()
-    assert sorted(row.segment for row in found.collect()) == list(range(segments))
+    found = set(rows_of(donor_segments(frame(spark, "visits", rows)), "recency_days", "segment"))
+    assert sorted(segment for _, segment in found) == list(range(segments))
 
 
 def test_facility_forecast_beats_the_mean_and_looks_ahead(spark, data, tmp_path):
@@ -168,7 +177,8 @@ def test_seasonal_parts_are_recovered_through_drives_and_an_outage(spark):
     totals[spoilt] *= np.resize([10, 4, -1], 30)
     rows = [(day("2021-01-04") + timedelta(int(o)), "H", int(n)) for o, n in zip(offset, totals)]
 
-    parts = seasonal_adjustment(frame(spark, "facility_daily", rows)).orderBy("report_date").toPandas()
+    counts = frame(spark, "facility_daily", rows)
+    parts = seasonal_adjustment(counts).orderBy("report_date").toPandas()
     np.testing.assert_allclose(parts.trend, trend, rtol=0.05)
     assert np.abs(parts.weekly - trend * (week - 1)).mean() < 2
     assert np.abs(parts.yearly - trend * week * (year - 1)).mean() < 2

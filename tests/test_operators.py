@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemoline.operators.components import connected_components
 from hemoline.operators.joins import expand_copies, join_lookup
 from hemoline.operators.near_matches import near_matches
-from hemoline.operators.neighbours import with_neighbours
+from hemoline.operators.neighbours import even_cuts, with_neighbours
 from hemoline.operators.ordering import ascending, with_positions
 from hemoline.operators.raking import rake
 from hemoline.operators.sampling import stratified_sample
@@ -39,7 +39,8 @@ def test_salted_join_equals_a_plain_one(cramped_spark, how):
     rows = [(key, n) for n, key in enumerate(["hot"] * 40 + ["cold", "unknown", None])]
     facts = frame(cramped_spark, "key string, n int", rows).repartition(7)
     lookup = frame(cramped_spark, "key string, v int", [("hot", 1), ("cold", None), ("unused", 3)])
-    assert rows_of(join_lookup(facts, lookup, "key", how=how)) == rows_of(facts.join(lookup, "key", how))
+    plain = facts.join(lookup, "key", how)
+    assert rows_of(join_lookup(facts, lookup, "key", how=how)) == rows_of(plain)
 
 
 def test_salted_join_spreads_a_hot_key(cramped_spark):
@@ -49,7 +50,8 @@ def test_salted_join_spreads_a_hot_key(cramped_spark):
 
 
 def test_copies_are_expanded_exactly_and_by_many_tasks(spark):
-    counted = frame(spark, "key string, copies bigint", [("a", 0), ("b", 1), ("c", 10), (None, 2001)])
+    copies = {"a": 0, "b": 1, "c": 10, None: 2001}
+    counted = frame(spark, "key string, copies bigint", copies.items())
     expanded = expand_copies(counted, "copies", chunk=10)
     assert Counter(key for (key,) in expanded.collect()) == {"b": 1, "c": 10, None: 2001}
     assert largest_partition(expanded) < 1000
@@ -64,16 +66,17 @@ def test_positions_are_consecutive_and_identical_rows_are_spread(cramped_spark):
     assert largest_partition(numbered) < 2000
 
 
-@pytest.mark.parametrize("span", [1, 7])
-def test_sliced_neighbours_equal_whole_ones(spark, span):
-    chance = random.Random(span)
+@pytest.mark.parametrize("slices", [1, 7, 100])
+def test_sliced_neighbours_equal_whole_ones(spark, slices):
+    chance = random.Random(slices)
     rows = [
-        (chance.choice("aaab"), order, chance.choice([None, 1, 2]))
+        (chance.choice("aaab"), order**9, chance.choice([None, 1, 2]))
         for order in chance.sample(range(-60, 60), 70)
     ]
     table = frame(spark, "key string, id bigint, value int", rows)
     whole = with_neighbours(table, ["key"], "id", "value")
-    assert rows_of(with_neighbours(table, ["key"], "id", "value", span)) == rows_of(whole)
+    cuts = even_cuts(table, "id", slices)
+    assert rows_of(with_neighbours(table, ["key"], "id", "value", cuts)) == rows_of(whole)
 
 
 @pytest.mark.parametrize("task_edges", [0, 40, 10_000])
@@ -96,7 +99,8 @@ def test_near_matches_miss_nothing(spark, crowd):
     def edited(text):
         for _ in range(chance.randrange(4)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice([*letters, ""]) + text[place + chance.randrange(2) :]
+            rest = text[place + chance.randrange(2) :]
+            text = text[:place] + chance.choice([*letters, ""]) + rest
         return text
 
     entries = {"".join(chance.choices(letters, k=length)) for length in [*range(20), 120] * 2}
@@ -135,7 +139,8 @@ def test_raking_meets_both_margins_from_a_lopsided_start(spark, shares):
     np.testing.assert_allclose(fitted.sum(axis=1), targets, rtol=1e-10)
     np.testing.assert_allclose(fitted.sum(axis=0) / 3031, np.divide(shares, sum(shares)), rtol=1e-9)
     factors = (fitted / seeds)[:, np.flatnonzero(shares)]
-    np.testing.assert_allclose(factors / factors[:, :1], [factors[0] / factors[0, 0]] * 4, rtol=1e-9)
+    column_factors = factors / factors[:, :1]
+    np.testing.assert_allclose(column_factors, [column_factors[0]] * 4, rtol=1e-9)
 
 
 def test_profiles_count_not_a_number_as_missing(spark):

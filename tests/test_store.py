@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hemoline.sources.files import create_text, read_text
 from hemoline.sources.incremental import DatedTable, KeyedTable
-from hemoline.sources.store import Table, replace_together
+from hemoline.sources.store import Table, publish_all
 from hemoline.sources.workspace import materialize, shared_folder
 from tests.support import day, frame, rows_of
 
@@ -35,10 +35,9 @@ def test_a_table_can_be_replaced_from_itself_and_keeps_the_old_files(spark, tmp_
 
 
 def test_no_table_switches_unless_all_were_written(spark, tmp_path):
-    good, bad = Table(spark, f"{tmp_path}/good"), Table(spark, f"{tmp_path}/bad")
     with pytest.raises(Exception, match="made-up failure"):
-        replace_together({good: spark.range(1), bad: failing_rows(spark)})
-    assert not good.exists() and not bad.exists()
+        publish_all({"good": spark.range(1), "bad": failing_rows(spark)}, str(tmp_path))
+    assert not any(Table(spark, f"{tmp_path}/{name}").exists() for name in ("good", "bad"))
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
@@ -75,8 +74,9 @@ def test_dated_table_replaces_only_the_periods_given(spark, tmp_path):
     assert rows_of(reopened.read(), "n") == [(1,), (3,), (4,), (5,)]
     assert reopened.parts() == ["2023-12-01", "2024-01-01", "2024-03-01", "undated"]
     assert reopened.latest_parts(49) == ["2024-01-01", "2024-03-01"]
-    around = reopened.parts_around(rows(("2024-03-31", 0)), days_before=1, days_after=1)
-    assert around == ["2024-02-01", "2024-03-01", "2024-04-01"]
+    assert reopened.parts_of(rows(("2024-02-29", 0), (None, 0))) == ["2024-02-01", "undated"]
+    assert reopened.parts_near(["2024-01-01"], before=1, after=29) == ["2023-12-01", "2024-01-01"]
+    assert reopened.parts_near(["2024-01-01"], after=30) == ["2024-01-01", "2024-03-01"]
 
 
 def test_keyed_table_keeps_the_last_rows_of_each_key_across_compaction(spark, tmp_path):

@@ -56,7 +56,8 @@ def interrupted_runs(spark, tmp_path_factory):
         return result, output
 
     with ThreadPoolExecutor(len(STREAMED_TABLE)) as pool:
-        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMED_TABLE}
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLE}
+        yield {name: pool.submit(run, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLE)
