@@ -40,9 +40,10 @@ def centre_of_mass(geometry: Column) -> Column:
     An area too small to tell from the rounding of its own coordinates counts as nothing, so a
     flat ring gets no centre.
     """
-    ring_sums = F.flatten(
-        F.transform(F.array_compact(geometry), lambda polygon: F.transform(polygon, _ring_sums))
-    )
+
+    def polygon_sums(polygon: Column) -> Column:
+        rings = F.transform(polygon, lambda ring: F.filter(ring, _has_both_coordinates))
+        return F.transform(rings, _ring_sums)
 
     def add(sums: Column, ring: Column) -> Column:
         added = record(**{name: sums[name] + ring[name] for name in _SUMS})
@@ -53,9 +54,14 @@ def centre_of_mass(geometry: Column) -> Column:
         centre = record(area=weight / 2, x=sums["moment_x"] / weight, y=sums["moment_y"] / weight)
         return F.when(F.abs(weight) > sums["noise"], centre)
 
+    ring_sums = F.flatten(F.transform(F.array_compact(geometry), polygon_sums))
     return F.aggregate(ring_sums, record(**dict.fromkeys(_SUMS, 0.0)), add, finish)
 
 
+def _has_both_coordinates(point: Column) -> Column:
+    return F.isnotnull(F.get(point, 0) + F.get(point, 1))
+
+
 def _ring_sums(ring: Column, ring_pos: Column) -> Column:
     """Shoelace sums of one ring: positive for an outline, negative for a hole.
 

@@ -32,7 +32,15 @@ def add_up(values: Iterable[Column]) -> Column:
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
-    return F.try_divide(part, whole) * 100
+    return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
+
+
+def percent_text(part: Column | str, whole: Column | str, decimals: int) -> Column:
+    """A percentage as the published charts print it; null if ``whole`` is 0.
+
+    They divide first and multiply by 100 after, which decides the last digit of a near tie.
+    """
+    return fixed_text(F.try_divide(part, whole) * 100, decimals)
 
 
 def fixed_text(value: Column, decimals: int) -> Column:
@@ -45,11 +53,6 @@ def fixed_text(value: Column, decimals: int) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))
 
 
-def round_fixed(value: Column, decimals: int) -> Column:
-    """The number that ``fixed_text`` prints."""
-    return fixed_text(value, decimals).cast("double")
-
-
 def scale_between(value: Column, low: Column, high: Column) -> Column:
     """Where ``value`` lies from ``low`` (0) to ``high`` (1); 0 if the two are equal."""
     return F.when(value.isNotNull(), or_zero(F.try_divide(value - low, high - low)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.jobs.quarantine import set_aside
-from hemoline.operators.summaries import sum_by_key, with_keys
+from hemoline.operators.summaries import gather_by_key, sum_by_key, with_keys
 from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
 from hemoline.rules import CORE_COUNTS
 from hemoline.sources.incremental import DatedTable, Period, fitting_period
@@ -94,7 +94,7 @@ class FacilityStore:
 
 def _greatest(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An aggregate and not a window, so that each task thins out a much repeated key itself."""
-    return reports.groupBy(*REPORT_KEY).agg(F.max(F.struct(*columns)).alias("greatest"))
+    return gather_by_key(reports, REPORT_KEY, F.max(F.struct(*columns)).alias("greatest"))
 
 
 def upsert_facility_counts_query(

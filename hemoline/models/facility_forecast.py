@@ -1,14 +1,18 @@
 """Each hospital's daily donations four weeks ahead.
 
-The forecast for a weekday is the hospital's median on that weekday, scaled by how its recent days
-compare with their own medians. Medians and a ceiling keep drives and typing errors out of it.
+The forecast for a weekday is the hospital's usual total on that weekday, scaled by how its recent
+days compare with their own usual totals. Usual totals are geometric means and recent days have a
+ceiling, which keeps drives and typing errors from carrying over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemoline.functions.records import record
 from hemoline.operators.series import latest
 from hemoline.plans.facilities.counts import hospital_days
 from hemoline.sources.store import concurrently, publish
@@ -21,32 +25,42 @@ HORIZON_DAYS = 28
 def fit_profiles(
     days: DataFrame, origin: Column, half_life: int = 21, min_dates: int = 28
 ) -> DataFrame:
-    """Learn each hospital's weekday medians and recent ``level`` from its days up to ``origin``.
+    """Learn each hospital's usual weekdays and recent ``level`` from its days up to ``origin``.
 
-    A day's weight in the level halves every ``half_life`` days.
+    A day's weight in the level halves every ``half_life`` days, and is 0 after eight halvings.
     """
-    past = days.withColumn("origin", origin).where(F.col("report_date") <= F.col("origin"))
-    value, usual = F.greatest("day_total", F.lit(0)), F.col("usual")
-    weight = F.pow(0.5, F.datediff("origin", "report_date") / half_life)
-    weekdays = (
-        past.withColumn("weekday", F.weekday("report_date"))
-        .withColumn("usual", F.median(value).over(Window.partitionBy("hospital", "weekday")))
-        .groupBy("hospital", "weekday", "usual", "origin")
-        .agg(
-            F.count("*").alias("dates"),
-            F.sum("day_total").alias("donations"),
-            F.sum(weight * F.least(value, 3 * usual + 3)).alias("seen"),
-            F.sum(weight * usual).alias("expected"),
-        )
+    past = days.withColumns({"origin": origin, "weekday": F.weekday("report_date")})
+    past = past.where(F.col("report_date") <= F.col("origin"))
+    value = F.greatest("day_total", F.lit(0))
+    weekdays = past.groupBy("hospital", "origin", "weekday").agg(
+        F.count("*").alias("dates"),
+        F.sum("day_total").alias("donations"),
+        F.expm1(F.avg(F.log1p(value))).alias("usual"),
     )
-    profiles = weekdays.groupBy("hospital", "origin").agg(
+    profiles = weekdays.groupBy("hospital").agg(
+        F.max("origin").alias("origin"),
         F.sum("dates").alias("dates"),
         (F.sum("donations") / F.sum("dates")).alias("mean"),
         F.map_from_entries(F.collect_list(F.struct("weekday", "usual"))).alias("by_weekday"),
-        (F.sum(usual * F.col("dates")) / F.sum("dates")).alias("any_day"),
-        F.coalesce(F.try_divide(F.sum("seen"), F.sum("expected")), F.lit(1.0)).alias("level"),
+        (F.sum(F.col("usual") * F.col("dates")) / F.sum("dates")).alias("any_day"),
+    )
+
+    halvings = F.datediff("origin", "report_date") / half_life
+    weighted = record(weekday=F.col("weekday"), value=value, weight=F.pow(0.5, halvings))
+    by_hospital = past.where(halvings < 8).groupBy("hospital")
+    recent = by_hospital.agg(F.collect_list(weighted).alias("days"))
+
+    def weighted_sum(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("days", F.lit(0.0), lambda sums, day: sums + day["weight"] * term(day))
+
+    seen = weighted_sum(lambda day: F.least(day["value"], 3 * _usual(day["weekday"]) + 3))
+    expected = weighted_sum(lambda day: _usual(day["weekday"]))
+    return (
+        profiles.where(F.col("dates") >= min_dates)
+        .join(recent, "hospital", "left")
+        .withColumn("level", F.coalesce(F.try_divide(seen, expected), F.lit(1.0)))
+        .drop("days")
     )
-    return profiles.where(F.col("dates") >= min_dates)
 
 
 def backtest(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -82,9 +96,12 @@ def forecast_accuracy(tested: DataFrame) -> DataFrame:
     )
 
 
+def _usual(weekday: Column) -> Column:
+    return F.coalesce(F.col("by_weekday")[weekday], "any_day")
+
+
 def _forecast() -> Column:
-    usual = F.coalesce(F.col("by_weekday")[F.weekday("report_date")], "any_day")
-    return usual * F.col("level")
+    return _usual(F.weekday("report_date")) * F.col("level")
 
 
 def facility_forecast_query(

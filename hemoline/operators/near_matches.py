@@ -17,6 +17,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemoline.operators.sizing import useful_width
 from hemoline.sources.workspace import materialize
 
 MAX_EDITS = 2
@@ -72,7 +73,8 @@ def _mask(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         F.col("rest").substr(start + 1, end - start) for start, end in zip(cuts, cuts[1:])
     )
     return (
-        texts.withColumn("length", F.length("rest"))
+        texts.repartition(useful_width(texts), "text")
+        .withColumn("length", F.length("rest"))
         .withColumn("mask", F.explode(F.from_json(F.lit(str(masks)), "array<array<int>>")))
         .where((entry_length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
         .select(

@@ -8,12 +8,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemoline.operators.sizing import estimated_bytes, shuffle_width
+from hemoline.operators.sizing import useful_width
 from hemoline.sources.workspace import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
-_LEAST_RANGE_BYTES = 2**12
 
 
 def ascending(*names: str) -> list[Column]:
@@ -30,10 +29,9 @@ def with_positions(
     input partition breaks ties, so that a mass of identical rows spreads over several ranges.
     Ranges come from sampling, so they are checkpointed before they are counted.
     """
-    ranges = min(shuffle_width(rows), estimated_bytes(rows) // _LEAST_RANGE_BYTES + 1)
     ranged = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(ranges, *order, "_origin")
+        .repartitionByRange(useful_width(rows), *order, "_origin")
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )

@@ -16,6 +16,11 @@ def latest(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def earliest(rows: DataFrame, column: str) -> Column:
+    """The least value of ``column``, as a subquery."""
+    return rows.agg(F.min(column)).scalar()
+
+
 def latest_slice(rows: DataFrame, column: str) -> DataFrame:
     """All rows on the latest date."""
     return rows.where(F.col(column) == latest(rows, column))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from hemoline.sources.workspace import materialize
 
+_LEAST_TASK_BYTES = 2**12
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate, which comes from the sizes of the files that ``rows`` read."""
@@ -35,6 +37,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def useful_width(rows: DataFrame) -> int:
+    """The ``shuffle_width``, or less if that would leave tasks with next to nothing of ``rows``."""
+    return min(shuffle_width(rows), estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to split but costly to process."""
     spark = rows.sparkSession

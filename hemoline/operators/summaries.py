@@ -29,6 +29,15 @@ def count_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
     return with_keys(rows, key).groupBy(key).agg(F.count("*").alias(name))
 
 
+def gather_by_key(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys`` for ``aggregates`` that hold an array or a struct.
+
+    Spark sorts the rows for those, going by the first eight bytes of the first key as far as it
+    can. Most hospital names start alike, so leading with a hash saves about a third of the time.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def conditional_counts(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """One row that counts, in a single pass, the rows meeting each named condition."""
     return rows.agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import fixed_text, percent, round_fixed, scale_between, total
+from hemoline.functions.numbers import fixed_text, percent, percent_text, scale_between, total
 from hemoline.functions.records import record
 from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.joins import join_lookup
@@ -20,14 +20,17 @@ from hemoline.sources.tables import load, load_all
 
 
 def hospital_shares(counts: DataFrame) -> DataFrame:
-    """Each hospital's all-time total, as a ``pct`` of all and as an ``intensity`` from 0 to 1."""
+    """Each hospital's all-time total with its ``pct``, colour ``intensity`` and chart ``label``."""
     hospitals = sum_by_key(counts, ["hospital"], ["daily"])
     extent = record(min=F.min("daily"), max=F.max("daily"), sum=F.sum("daily"))
+    share = percent_text("daily", "all.sum", 2)
+    label = F.concat("hospital", F.lit(": "), "daily", F.lit(" ("), share, F.lit("%)"))
     return hospitals.withColumn("all", hospitals.agg(extent).scalar()).select(
         "hospital",
         F.col("daily").alias("total_donation"),
         percent("daily", "all.sum").alias("pct"),
         scale_between(F.col("daily"), F.col("all.min"), F.col("all.max")).alias("intensity"),
+        F.coalesce(label, F.lit("")).alias("label"),
     )
 
 
@@ -75,7 +78,7 @@ def global_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's share of all donations."""
-    return hospital_shares(load(spark, data_dir, "facility_daily")).drop("intensity")
+    return hospital_shares(load(spark, data_dir, "facility_daily")).drop("intensity", "label")
 
 
 def share_of_subtotal_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +96,12 @@ def share_of_subtotal_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_max_scale_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's donations as a colour intensity from the least (0) to the most (1)."""
-    return hospital_shares(load(spark, data_dir, "facility_daily")).drop("pct")
+    return hospital_shares(load(spark, data_dir, "facility_daily")).drop("pct", "label")
 
 
 def compose_label_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chart label per hospital with its name, total and share; blank without a share."""
-    share = fixed_text(F.col("pct"), 2)
-    label = F.concat("hospital", F.lit(": "), "total_donation", F.lit(" ("), share, F.lit("%)"))
-    hospitals = hospital_shares(load(spark, data_dir, "facility_daily"))
-    return hospitals.select("hospital", F.coalesce(label, F.lit("")).alias("label"))
+    return hospital_shares(load(spark, data_dir, "facility_daily")).select("hospital", "label")
 
 
 def daily_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def resample_monthly_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_fixed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly trend as its chart prints it, to one decimal."""
-    printed = {name: round_fixed(F.col(name), 1) for name in TREND_MEASURES}
+    printed = {name: fixed_text(F.col(name), 1).cast("double") for name in TREND_MEASURES}
     return resample_monthly_query(spark, data_dir).withColumns(printed)
 
 

@@ -30,8 +30,8 @@ WITH files AS (
         generate_subscripts(geometry, 1) AS polygon_no
     FROM shapes
 ), rings AS (
-    SELECT file_id, feature_pos, polygon_no, unnest(polygon) AS ring,
-        generate_subscripts(polygon, 1) AS ring_no
+    SELECT file_id, feature_pos, polygon_no, generate_subscripts(polygon, 1) AS ring_no,
+        list_filter(unnest(polygon), lambda p: p[1] + p[2] IS NOT NULL) AS ring
     FROM polygons
 ), triangles AS (
     -- A fan of triangles from each ring's first point.

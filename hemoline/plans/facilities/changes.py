@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hemoline.functions.records import computed_once
 from hemoline.functions.sequences import sorted_median
 from hemoline.operators.series import running
+from hemoline.operators.summaries import gather_by_key
 from hemoline.plans.facilities.counts import hospital_days
 from hemoline.sources.tables import load
 
@@ -78,18 +80,17 @@ def facility_outlier_days(counts: DataFrame, limit: float = 6, min_dates: int =
     The usual total is the median and the spread the median distance from it, so the odd days
     themselves move neither.
     """
-    weekdays = (
-        hospital_days(counts)
-        .groupBy("hospital", F.weekday("report_date"))
-        .agg(F.collect_list(F.struct("report_date", "day_total")).alias("days"))
-        .where(F.size("days") >= min_dates)
-    )
+    weekdays = gather_by_key(
+        hospital_days(counts),
+        ["hospital", F.weekday("report_date")],
+        F.collect_list(F.struct("report_date", "day_total")).alias("days"),
+    ).where(F.size("days") >= min_dates)
     distances = F.transform("values", lambda value: F.abs(value - F.col("usual")))
     score = (F.col("day_total") - F.col("usual")) / F.greatest("spread", F.lit(1.0))
     return (
-        weekdays.withColumn("values", F.sort_array("days.day_total"))
+        weekdays.select("*", computed_once(values=F.sort_array("days.day_total")))
         .withColumn("usual", sorted_median(F.col("values")))
-        .withColumn("distances", F.sort_array(distances))
+        .select("*", computed_once(distances=F.sort_array(distances)))
         .withColumn("spread", sorted_median(F.col("distances")))
         .select("hospital", F.inline("days"), "usual", "spread")
         .withColumn("score", score)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.records import as_rows, record
+from hemoline.functions.sequences import calendar_set
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.summaries import with_keys
+from hemoline.operators.summaries import gather_by_key, with_keys
 from hemoline.rules import BLOOD_COLUMNS, BLOOD_TYPES
 from hemoline.sources.tables import load_all
 
@@ -32,6 +33,12 @@ def hospital_days(counts: DataFrame) -> DataFrame:
     return known.groupBy("hospital", "report_date").agg(F.sum("daily").alias("day_total"))
 
 
+def reporting_days(counts: DataFrame) -> DataFrame:
+    """One row per hospital with the distinct ``days`` for which it sent anything, in order."""
+    days = calendar_set("report_date").alias("days")
+    return gather_by_key(with_keys(counts, "hospital"), ["hospital"], days)
+
+
 def by_blood_type(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns four times, with each ``blood_type`` and its ``donations``."""
     types = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.dates import iso_weekday, month_end, month_number
 from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
 from hemoline.functions.records import as_rows, record
-from hemoline.operators.series import fill_gaps, latest, trailing_days
+from hemoline.operators.series import earliest, fill_gaps, latest, trailing_days
 from hemoline.plans.facilities.counts import by_blood_type, in_states
 from hemoline.rules import BLOOD_COLUMNS, CORE_COUNTS, NEW_DONOR_COLUMNS, WINDOW_DAYS
 from hemoline.sources.tables import load_all
@@ -69,7 +69,7 @@ def regional_totals_history(
 ) -> DataFrame:
     """Each state's trailing total, share and rank as they stood on every calendar day."""
     known = materialize(state_days(counts, lookup).select("state", "report_date", "daily"))
-    first, last = known.agg(F.min("report_date")).scalar(), latest(known, "report_date")
+    first, last = earliest(known, "report_date"), latest(known, "report_date")
     calendar = fill_gaps(known, "report_date", ["state"], fill=0, first=first, last=last)
     trailing = Window.partitionBy("state").orderBy("report_date").rowsBetween(-days, 0)
     same_day = Window.partitionBy("window_end")
@@ -102,7 +102,7 @@ def donations_per_capita(counts: DataFrame, lookup: DataFrame, censuses: DataFra
         years.join(histories, "state", "left")
         .withColumn("census", F.array_max(held))
         .select("state", "report_year", "total_donation", "census.*")
-        .withColumn("per_thousand", F.col("total_donation") / F.col("population") * 1000)
+        .withColumn("per_thousand", F.col("total_donation") * 1000.0 / F.col("population"))
     )
 
 

@@ -10,8 +10,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hemoline.operators.kernels import runs_in_tasks
 from hemoline.plans.geography.shapes import shape_rings
@@ -26,36 +26,37 @@ def simplify_boundaries(shapes: DataFrame, tolerance: float = 0.02) -> DataFrame
     """One row per point worth drawing, with its position in the geometry.
 
     No dropped point lies further from the thinned ring than ``tolerance`` times the diagonal of
-    the ring's bounding box. A ring keeps both its ends and enough points to stay a ring.
+    the ring's bounding box. A ring keeps both its ends and enough points to stay a ring. Points
+    that lack a coordinate are left out.
     """
-    rings = shape_rings(shapes, "shape_id").where(F.size("ring") > 0)
+    rings = shape_rings(shapes, "shape_id")
     return rings.mapInArrow(partial(_thin_batches, tolerance=tolerance), _KEPT_POINTS)
 
 
 @runs_in_tasks
 def _thin_batches(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["ring"].value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        ring_of = np.repeat(np.arange(len(sizes)), sizes)
-        x, y = _coordinates(batch["ring"].flatten())
+        row, position, x, y = _usable_points(batch["ring"])
+        _, starts, sizes = np.unique(row, return_index=True, return_counts=True)
         width, height = (np.fmax.reduceat(v, starts) - np.fmin.reduceat(v, starts) for v in (x, y))
-        allowance = tolerance * np.hypot(width, height)
-        kept = np.flatnonzero(_thin(x + 1j * y, starts, sizes, allowance[ring_of]))
-        rings = batch.drop_columns(["ring"]).take(ring_of[kept])
-        positions = (kept - starts[ring_of[kept]]).astype(np.int32)
+        allowance = np.repeat(tolerance * np.hypot(width, height), sizes)
+        keep = _thin(x + 1j * y, starts, sizes, allowance)
+        keys = batch.drop_columns(["ring"]).take(row[keep])
         yield pa.record_batch(
-            [*rings.columns, positions, x[kept], y[kept]],
-            names=[*rings.column_names, "point_pos", "x", "y"],
+            [*keys.columns, position[keep], x[keep], y[keep]],
+            names=[*keys.column_names, "point_pos", "x", "y"],
         )
 
 
-def _coordinates(points: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The x and y of every point; NaN where it has none."""
-    lengths = points.value_lengths().fill_null(0).to_numpy()
-    values = np.append(points.flatten().to_numpy(zero_copy_only=False), [np.nan, np.nan])
-    first = np.where(lengths >= 2, np.cumsum(lengths) - lengths, len(values) - 2)
-    return values[first], values[first + 1]
+def _usable_points(rings: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The row, the position in its ring, the x and the y of each point that has both."""
+    sizes = rings.value_lengths().fill_null(0).to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    position = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+    pairs = pc.list_slice(rings.flatten().fill_null([]), 0, 2, return_fixed_size_list=True)
+    x, y = pairs.flatten().to_numpy(zero_copy_only=False).reshape(-1, 2).T
+    usable = np.isfinite(x + y)
+    return row[usable], position[usable].astype(np.int32), x[usable], y[usable]
 
 
 def _thin(

@@ -2,8 +2,8 @@ WITH polygons AS (
     SELECT shape_id, unnest(geometry) AS polygon, generate_subscripts(geometry, 1) AS polygon_no
     FROM district_shapes
 ), rings AS (
-    SELECT shape_id, polygon_no, unnest(polygon) AS ring,
-        generate_subscripts(polygon, 1) AS ring_no
+    SELECT shape_id, polygon_no, generate_subscripts(polygon, 1) AS ring_no,
+        list_filter(unnest(polygon), lambda p: p[1] + p[2] IS NOT NULL) AS ring
     FROM polygons
 ), triangles AS (
     -- A fan of triangles from each ring's first point.

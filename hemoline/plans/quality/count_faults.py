@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hemoline.functions.bands import first_match
 from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
 from hemoline.functions.records import as_rows, record
-from hemoline.functions.sequences import calendar_set
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import explode_steps, latest
 from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key, with_keys
+from hemoline.plans.facilities.counts import reporting_days
 from hemoline.rules import ALL_COUNTS, BLOOD_COLUMNS, BLOOD_TYPES, CORE_COUNTS, DONOR_TYPE_COLUMNS
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load, load_all
@@ -51,8 +51,7 @@ def faulty_reports(counts: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def facility_reporting_gaps(counts: DataFrame, lookup: DataFrame, min_days: int = 14) -> DataFrame:
     """Runs of ``min_days`` or more without a report from a listed hospital, since its first."""
-    reported = counts.groupBy("hospital").agg(calendar_set("report_date").alias("days"))
-    listed = reported.join(lookup, "hospital", "left_semi")
+    listed = reporting_days(counts).join(lookup, "hospital", "left_semi")
     steps = explode_steps(listed.withColumn("end", latest(counts, "report_date")), "days", "day")
     gap_end = F.coalesce(F.date_sub("following", 1), "end")
     return steps.select(
@@ -70,12 +69,11 @@ def reporting_completeness(counts: DataFrame) -> DataFrame:
     Small sites report on fixed weekdays, so the same day last week is what to expect. A dip in
     donations on a date with many missing is a dip in reporting.
     """
-    by_hospital = with_keys(counts, "hospital").groupBy("hospital")
-    calendars = by_hospital.agg(calendar_set("report_date").alias("days"))
     due = F.transform("days", lambda day: F.date_add(day, 7))
     lists = {"reporting": F.col("days"), "expected": due, "missing": F.array_except(due, "days")}
     return (
-        calendars.select(as_rows(record(kind=kind, dates=dates) for kind, dates in lists.items()))
+        reporting_days(counts)
+        .select(as_rows(record(kind=kind, dates=dates) for kind, dates in lists.items()))
         .select("kind", F.explode("dates").alias("report_date"))
         .groupBy("report_date")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in lists))
@@ -100,10 +98,11 @@ def impute_blood_counts(counts: DataFrame) -> DataFrame:
     shares = join_lookup(holed, measured(mixes), "hospital", how="left").select(
         "report_date",
         "hospital",
-        F.try_divide(remainder, add_up(map(or_zero, weights))).alias("per_weight"),
+        remainder.cast("double").alias("remainder"),
+        add_up(map(or_zero, weights)).alias("all_weights"),
         as_rows(record(blood_type=kind, weight=w) for kind, w in zip(BLOOD_TYPES, weights)),
     )
-    estimate = (F.col("per_weight") * F.col("weight")).alias("estimate")
+    estimate = (F.col("remainder") * F.col("weight") / F.col("all_weights")).alias("estimate")
     return with_keys(shares, "weight").select("report_date", "hospital", "blood_type", estimate)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.functions.text import normal_name
 from hemoline.operators.near_matches import near_matches
-from hemoline.operators.sizing import spread
 from hemoline.operators.summaries import with_keys
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions
 from hemoline.rules import STATE_MAP, MapLayout
@@ -56,8 +55,9 @@ def lookup_suggestions(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     entries = lookup.groupBy(form).agg(F.min(F.struct("hospital", "state")).alias("listing"))
     forms, listed_forms = unlisted.select("text").distinct(), entries.select("text")
+    # A form that is listed as it stands needs no search; the join below drops the others.
     itself = forms.select(F.col("text").alias("probe"), F.col("text").alias("entry"), F.lit(0))
-    near = near_matches(spread(forms.join(listed_forms, "text", "left_anti")), listed_forms)
+    near = near_matches(forms.join(listed_forms, "text", "left_anti"), listed_forms)
     nearest = (
         near.union(itself)
         .join(entries.withColumnRenamed("text", "entry"), "entry")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match, group_of
 from hemoline.functions.geometry import centre_of_mass
-from hemoline.functions.numbers import percent, round_fixed, scale_between, total
+from hemoline.functions.numbers import percent_text, scale_between, total
 from hemoline.operators.series import trailing_days, trailing_days_start
 from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.facilities.counts import in_states
@@ -47,11 +47,6 @@ def state_totals(counts: DataFrame, lookup: DataFrame, days: int = WINDOW_DAYS)
     )
 
 
-def state_share() -> Column:
-    """``total_donation`` as a percentage of its sum over a table with one row per state."""
-    return percent("total_donation", F.sum("total_donation").over(Window.partitionBy()))
-
-
 def regional_totals(
     counts: DataFrame,
     lookup: DataFrame,
@@ -71,7 +66,7 @@ def regional_totals(
         regions.join(state_totals(counts, lookup, days), "state", "left")
         .withColumns(
             {
-                "pct": round_fixed(state_share(), 2),
+                "pct": percent_text(donated, F.sum(donated).over(shown), 2).cast("double"),
                 "intensity": intensity,
                 "window_start": trailing_days_start(counts, "report_date", days),
             }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.bands import Bands
-from hemoline.functions.numbers import add_up, fixed_text, percent, round_fixed
+from hemoline.functions.numbers import add_up, percent_text
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.summaries import conditional_counts, histogram
 from hemoline.plans.donors.visit_log import visit_frequency
@@ -29,7 +29,7 @@ def retention_mix(frequency: DataFrame, segments: Bands = RING_SEGMENTS) -> Data
     whole = F.when(F.col("ring") == "inner", F.col("everyone")).when(
         F.col("segment") != segments.labels[0], F.col("repeaters")
     )
-    pct = fixed_text(percent("donors", whole), 1)
+    pct = percent_text("donors", whole, 1)
     label = F.coalesce(F.concat("segment", F.lit(" ("), pct, F.lit("%)")), F.lit(""))
     return _rings(frequency, segments).select(
         "ring", "segment", "donors", pct.cast("double").alias("pct"), label.alias("label")
@@ -38,7 +38,7 @@ def retention_mix(frequency: DataFrame, segments: Bands = RING_SEGMENTS) -> Data
 
 def frequency_mix(frequency: DataFrame, segments: Bands = RING_SEGMENTS) -> DataFrame:
     """The same segments as ``retention_mix``, each as a share of all donors."""
-    pct = round_fixed(percent("donors", "everyone"), 2)
+    pct = percent_text("donors", "everyone", 2).cast("double")
     return _rings(frequency, segments).select("ring", "segment", "donors", pct.alias("pct"))
 
 

@@ -13,8 +13,8 @@ WITH regions AS (
     SELECT feature_pos, unnest(geometry) AS polygon, generate_subscripts(geometry, 1) AS polygon_no
     FROM regions
 ), rings AS (
-    SELECT feature_pos, polygon_no, unnest(polygon) AS ring,
-        generate_subscripts(polygon, 1) AS ring_no
+    SELECT feature_pos, polygon_no, generate_subscripts(polygon, 1) AS ring_no,
+        list_filter(unnest(polygon), lambda p: p[1] + p[2] IS NOT NULL) AS ring
     FROM polygons
 ), triangles AS (
     -- A fan of triangles from each ring's first point.

@@ -14,15 +14,17 @@ from hemoline.sources.store import PART, Folders, Table
 
 Period = Literal["day", "month", "year"]
 
+_MONTHLY_FROM_BYTES = 16 * 2**20
+_DAILY_FROM_BYTES = 128 * 2**30
 _NUMPY_PERIODS = {"day": "datetime64[D]", "month": "datetime64[M]", "year": "datetime64[Y]"}
 _UNDATED = "undated"
 _REVISION = "revision"
 
 
 def fitting_period(rows: DataFrame) -> Period:
-    """The shortest period at which a history of this size still makes files of a useful size."""
-    gigabytes = estimated_bytes(rows) / 2**30
-    return "day" if gigabytes > 256 else "month" if gigabytes > 4 else "year"
+    """A period that keeps the rewrites of a large history small, and a small one's files few."""
+    size = estimated_bytes(rows)
+    return "day" if size > _DAILY_FROM_BYTES else "month" if size > _MONTHLY_FROM_BYTES else "year"
 
 
 class DatedTable(Table):

@@ -6,17 +6,18 @@ order, so the outcome is that of one batch run over all the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hemoline.functions.numbers import percent
 from hemoline.jobs.daily_run import donor_reports
 from hemoline.jobs.facility_store import FacilityStore
 from hemoline.jobs.visit_store import VisitStore, open_visit_store
-from hemoline.operators.series import trailing_days_start
+from hemoline.operators.series import earliest, trailing_days_start, trailing_months_start
 from hemoline.plans.reports.latest_day import crosstab_cells
-from hemoline.plans.reports.regional import state_share, state_totals
+from hemoline.plans.reports.regional import state_totals
 from hemoline.plans.reports.trend import daily_totals, monthly_trend
-from hemoline.rules import WINDOW_DAYS
+from hemoline.rules import TREND_MONTHS, WINDOW_DAYS
 from hemoline.sources.incremental import Period, fitting_period
 from hemoline.sources.store import Table, publish_all
 from hemoline.sources.tables import load, load_all
@@ -66,7 +67,8 @@ def refresh_state_totals(
         recent = store.reports.read(store.reports.latest_parts(days))
         start = trailing_days_start(recent, "report_date", days)
         window_end = F.date_add(start, days).alias("window_end")
-        columns = ("state", window_end, "reports", "total_donation", state_share().alias("pct"))
+        share = percent("total_donation", F.sum("total_donation").over(Window.partitionBy()))
+        columns = ("state", window_end, "reports", "total_donation", share.alias("pct"))
         report.replace(state_totals(recent, lookup, days).select(*columns))
 
     def apply(batch: DataFrame, _: str) -> None:
@@ -93,8 +95,12 @@ def refresh_monthly_trend(
     days = Table(spark, f"{folder}/daily_totals")
     report = Table(spark, f"{output_dir}/reports/monthly_trend")
     if not store.reports.exists():
+        # The report only moves forward, so of older months only the first date still matters.
+        day = F.col("report_date")
+        shown = day >= trailing_months_start(snapshot, "report_date", TREND_MONTHS)
+        needed = snapshot.where(shown | (day == earliest(snapshot, "report_date")))
         # Repeated rows all count until an update replaces them, so their sum stands for them.
-        store.start(snapshot, repeats="sum")
+        store.start(needed, repeats="sum")
 
     def republish(changed: list[str]) -> None:
         if days.exists():

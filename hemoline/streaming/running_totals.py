@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.dates import week_start
 from hemoline.functions.numbers import add_up, or_zero, percent, total
-from hemoline.functions.sequences import calendar_set, run_starts
+from hemoline.functions.sequences import run_starts
 from hemoline.operators.series import explode_steps, latest
 from hemoline.plans.donors.visit_log import donor_visits
-from hemoline.plans.facilities.counts import in_states
+from hemoline.plans.facilities.counts import in_states, reporting_days
 from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, NEW_DONOR_COLUMNS
 from hemoline.sources.incremental import KeyedTable
@@ -80,12 +80,8 @@ def track_reporting_spells(
     A hospital's spells are rewritten together, since a late report may join two of them. Whether
     a spell has ``ended`` depends on all hospitals, so it is decided on reading.
     """
-    hospitals = (
-        accepted_rows(updates, deliveries, "hospital", "report_date")
-        .groupBy("hospital")
-        .agg(calendar_set("report_date").alias("days"))
-        .withColumn("starts", run_starts(F.col("days"), max_silence))
-    )
+    reported = reporting_days(accepted_rows(updates, deliveries, "report_date"))
+    hospitals = reported.withColumn("starts", run_starts(F.col("days"), max_silence))
     stop = F.coalesce("following", F.size("days"))
     spells = explode_steps(hospitals, "starts", "start").select(
         "hospital",

@@ -162,6 +162,7 @@ def awkward_tables(seed=1):
     geometries += [None, [], [[]], [[[]]], [[[[20, 0], [21, 1], [22, 2], [20, 0]]]]]
     geometries += [[[square(30, 0, 4)[::-1], square(31, 1)], [square(40, 0)[:-1]]]]
     geometries += [[[square(32, 2, 0.5)]], [[square(-0.0, -0.0, -1.0)]]]
+    geometries += [[None, [[[60, 0], None, [64, 0], [64, 4], [61, None], [], [60, 4]], None]]]
     filed = ["Capital", "Ossuvane", "OSSUVANE", "Left out", None]
     return {
         "visits": with_copies([*map(visit, visit_days), ("D9", date(2024, 5, 2), 1900)]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import Bands, group_of
 from hemoline.functions.dates import clock_text, day_text, month_end, month_number
-from hemoline.functions.numbers import fixed_text, percent
+from hemoline.functions.numbers import percent_text
 from hemoline.functions.text import csv_fields, csv_value
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS
 from tests.support import day, frame
@@ -45,7 +45,7 @@ def test_missing_values_belong_to_the_rest(spark):
 def test_percentages_print_as_python_prints_them(spark, decimals):
     parts = list(range(-50, 4000)) + [10**9]
     whole = F.lit(4000)
-    printed = evaluate(spark, "bigint", parts, lambda v: fixed_text(percent(v, whole), decimals))
+    printed = evaluate(spark, "bigint", parts, lambda v: percent_text(v, whole, decimals))
     assert printed == [f"{part / 4000 * 100:.{decimals}f}" for part in parts]
 
 

@@ -56,21 +56,22 @@ def assert_well_thinned(shapes):
     kept = defaultdict(dict)
     for *ring_key, position, x, y in rows_of(simplify_boundaries(shapes)):
         kept[tuple(ring_key)][position] = [x, y]
-    rings = {
-        (shape.shape_id, polygon_pos, ring_pos): ring
-        for shape in shapes.collect()
-        for polygon_pos, polygon in enumerate(shape.geometry or [])
-        for ring_pos, ring in enumerate(polygon)
-        if ring
-    }
+    rings = defaultdict(dict)
+    for shape in shapes.collect():
+        for polygon_pos, polygon in enumerate(shape.geometry or []):
+            for ring_pos, ring in enumerate(polygon or []):
+                for position, point in enumerate(ring or []):
+                    if point and None not in point:
+                        rings[shape.shape_id, polygon_pos, ring_pos][position] = point
     assert kept.keys() == rings.keys()
-    for key, ring in rings.items():
-        positions = sorted(kept[key])
-        assert [kept[key][position] for position in positions] == [ring[p] for p in positions]
-        assert (positions[0], positions[-1]) == (0, len(ring) - 1)
+    for key, points in rings.items():
+        assert all(points[position] == point for position, point in kept[key].items())
+        ring = list(points.values())
+        places = [place for place, position in enumerate(points) if position in kept[key]]
+        assert (places[0], places[-1]) == (0, len(ring) - 1)
         most = max(4, 2 * textbook_point_count(ring, allowance_of(ring)))
-        assert min(4, len(ring)) <= len(positions) <= most
-        assert stays_close(ring, positions)
+        assert min(4, len(ring)) <= len(places) <= most
+        assert stays_close(ring, places)
 
 
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
@@ -85,6 +86,10 @@ def test_thin_and_degenerate_rings_keep_four_points(spark):
     assert_well_thinned(frame(spark, "district_shapes", districts(*rings)))
 
 
+def test_rings_without_points_give_no_rows(spark):
+    assert_well_thinned(frame(spark, "district_shapes", districts([], None, [None])))
+
+
 def test_closeness_comes_first_where_no_four_points_are_close_enough(spark):
     ring = zigzag(1.9)
     assert textbook_point_count(ring, allowance_of(ring)) == 2
