@@ -17,10 +17,12 @@ from hemoline.plans.reports.regional import MAP_INPUTS, regional_totals
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.plans.reports.trend import monthly_trend
 from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.sizing import measured
 from hemoline.sources.facility_csv import read_facility_csv
 from hemoline.sources.files import list_names
 from hemoline.sources.geojson import read_boundaries
-from hemoline.sources.store import Staged, Table, commit_all, concurrently, publish_all, stage_all
+from hemoline.sources.store import Staged, Table, commit_all, publish_all, stage_all
 from hemoline.sources.tables import (
     GEOMETRY,
     SCHEMAS,
@@ -86,11 +88,16 @@ def facility_reports(
     }
 
 
-def donor_reports(visits: DataFrame) -> dict[str, DataFrame]:
-    """The two reports that come from the visit log, by the names they are published under."""
+def donor_reports(visits: DataFrame, frequency: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The two reports that come from the visit log, by the names they are published under.
+
+    They share the log's ``visit_frequency``, so a large log is shuffled once at most.
+    """
+    if frequency is None:
+        frequency = measured(visit_frequency(visits))
     return {
-        "retention_mix": retention_mix(visit_frequency(visits)),
-        "latest_day_crosstab": latest_day_crosstab(visits),
+        "retention_mix": retention_mix(frequency),
+        "latest_day_crosstab": latest_day_crosstab(visits, frequency=frequency),
     }
 
 

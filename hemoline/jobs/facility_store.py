@@ -12,31 +12,31 @@ from hemoline.functions.bands import first_match
 from hemoline.jobs.quarantine import set_aside
 from hemoline.operators.summaries import gather_by_key, sum_by_key, with_keys
 from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
-from hemoline.rules import CORE_COUNTS
+from hemoline.rules import ALL_COUNTS, CORE_COUNTS
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import DatedTable, Period, fitting_period
-from hemoline.sources.store import Table, concurrently
+from hemoline.sources.store import Table
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import new_folder
 
 REPORT_KEY = ("report_date", "hospital")
 
-_SCHEMA = ", ".join(
-    [
-        "report_date date, hospital string",
-        *(f"{name} bigint" for name in CORE_COUNTS),
-        "update_id bigint, in_snapshot boolean",
-    ]
-)
-
 
 class FacilityStore:
     """The current reports in ``folder``, each with the ``update_id`` that set it, if any."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = "month") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period: Period = "month",
+        counts: Sequence[str] = ALL_COUNTS,
+    ) -> None:
+        numbers = ", ".join(f"{name} bigint" for name in (*counts, "update_id"))
+        schema = f"report_date date, hospital string, {numbers}, in_snapshot boolean"
         self.spark = spark
-        self.reports = DatedTable(
-            spark, f"{folder}/facility_counts", "report_date", period, _SCHEMA
-        )
+        self.counts = counts
+        self.reports = DatedTable(spark, f"{folder}/facility_counts", "report_date", period, schema)
         self.keyless = Table(spark, f"{folder}/keyless_facility_reports")
         self.quarantine = Table(spark, f"{folder}/facility_update_quarantine")
 
@@ -45,9 +45,9 @@ class FacilityStore:
         keyless = snapshot.where(F.isnull("report_date") | F.isnull("hospital"))
         keyed = with_keys(snapshot, *REPORT_KEY)
         if repeats == "sum":
-            reports = sum_by_key(keyed, REPORT_KEY, CORE_COUNTS)
+            reports = sum_by_key(keyed, REPORT_KEY, self.counts)
         else:
-            reports = _greatest(keyed, CORE_COUNTS).select(*REPORT_KEY, "greatest.*")
+            reports = _greatest(keyed, self.counts).select(*REPORT_KEY, "greatest.*")
         origin = {"update_id": F.lit(None).cast("bigint"), "in_snapshot": F.lit(True)}
         # The reports come last, since their presence is what marks the store as started.
         for staged in concurrently(
@@ -75,17 +75,17 @@ class FacilityStore:
         """The current reports, each with the ``action`` that updates took on its key."""
         cases = [(F.isnull("update_id"), "kept"), (F.col("in_snapshot"), "updated")]
         action = first_match(cases, "inserted").alias("action")
-        return self.reports.read().select(*REPORT_KEY, *CORE_COUNTS, "update_id", action)
+        return self.reports.read().select(*REPORT_KEY, *self.counts, "update_id", action)
 
     def _apply(self, accepted: DataFrame) -> list[str]:
         parts = self.reports.parts_of(accepted)
-        ranked = ("update_id", *CORE_COUNTS)
+        ranked = ("update_id", *self.counts)
         both = self.reports.read(parts).join(_greatest(accepted, ranked), list(REPORT_KEY), "full")
         newer = F.col("greatest.update_id") > F.col("update_id")
         wins = F.isnotnull("greatest") & (F.isnull("update_id") | newer)
         values = [
             F.when(wins, F.col(f"greatest.{name}")).otherwise(F.col(name)).alias(name)
-            for name in (*CORE_COUNTS, "update_id")
+            for name in (*self.counts, "update_id")
         ]
         merged = both.select(*REPORT_KEY, *values, "in_snapshot").fillna({"in_snapshot": False})
         self.reports.replace_parts(merged)
@@ -108,4 +108,4 @@ def upsert_facility_counts_query(
     if not store.reports.exists():
         store.start(snapshot)
     store.upsert(updates, deliveries)
-    return store.read()
+    return store.read().select(*REPORT_KEY, *CORE_COUNTS, "update_id", "action")

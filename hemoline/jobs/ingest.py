@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import group_of
 from hemoline.functions.geometry import bounds_of, points_of, rings_of
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.facility_csv import TYPED_COLUMNS, parse_facility_files
 from hemoline.sources.geojson import parse_boundary_files, usable_features
 from hemoline.sources.store import PART, Table
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import new_folder
 
 _ACCEPTED, _QUARANTINE, _HEADERS = "accepted", "quarantine", "headers"
 

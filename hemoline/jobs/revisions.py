@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from hemoline.jobs.facility_store import REPORT_KEY
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.neighbours import even_cuts, with_neighbours
-from hemoline.operators.sizing import shuffle_width
 from hemoline.operators.summaries import with_keys
 from hemoline.rules import ACCEPTED_STATUS, CORE_COUNTS
+from hemoline.runtime.sizing import shuffle_width
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 _MAX_SLICES = 10_000
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.jobs.quarantine import set_aside
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.summaries import with_keys
+from hemoline.operators.summaries import sum_by_key, with_keys
+from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.workspace import materialize, new_folder
 from hemoline.sources.incremental import DatedTable, Period, fitting_period
-from hemoline.sources.store import Table, concurrently
+from hemoline.sources.store import Table
 from hemoline.sources.tables import SCHEMAS, load, load_all, read_delivery, table_path
-from hemoline.sources.workspace import materialize, new_folder
 
 
 class VisitStore:
@@ -25,6 +27,7 @@ class VisitStore:
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None) -> None:
         self.spark = spark
         self.quarantine = Table(spark, f"{folder}/visit_quarantine")
+        self._frequency = Table(spark, f"{folder}/visit_frequency")
         self._path = f"{folder}/visit_log"
         self._period = period
 
@@ -36,6 +39,21 @@ class VisitStore:
         """The current log."""
         return self._log().read()
 
+    def frequency(self) -> DataFrame:
+        """The log's ``visit_frequency``, from a table that is first brought up to date.
+
+        Only the periods that have changed since the last call are counted again.
+        """
+        log, counted = self._log(), self._frequency.note("log_version")
+        if counted != log.version():
+            changes = log.changes_since(counted) if counted else None
+            if changes:
+                counts = _recount(self._frequency.read(), *changes)
+            else:
+                counts = visit_frequency(log.read())
+            self._frequency.replace(counts, log_version=log.version())
+        return self._frequency.read()
+
     def replace(self, visits: DataFrame) -> None:
         """Make ``visits`` the whole log. A stop leaves either the old log or the new one."""
         no_delivery = F.lit(None).cast("bigint").alias("delivery_id")
@@ -78,6 +96,13 @@ class VisitStore:
         return DatedTable(self.spark, self._path, "visit_date", self._period or fitting, schema)
 
 
+def _recount(frequency: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    count = F.col("donation_count")
+    taken_back = visit_frequency(removed).withColumn("donation_count", -count)
+    entries = frequency.union(visit_frequency(added)).union(taken_back)
+    return sum_by_key(entries, ["donor_id"], ["donation_count"]).where(count > 0)
+
+
 def open_visit_store(spark: SparkSession, data_dir: str, folder: str) -> VisitStore:
     """The store in ``folder``, started from the ``visits`` table if it is new."""
     store = VisitStore(spark, folder)

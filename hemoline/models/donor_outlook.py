@@ -22,9 +22,9 @@ from hemoline.functions.numbers import add_up
 from hemoline.functions.records import as_rows, record
 from hemoline.models.accuracy import chance_accuracy, count_accuracy
 from hemoline.plans.donors.visit_log import donor_days, log_end
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish, publish_all
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize
 
 Family = Literal["binomial", "poisson"]
 

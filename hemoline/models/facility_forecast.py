@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from hemoline.functions.records import record
 from hemoline.operators.series import latest
 from hemoline.plans.facilities.counts import hospital_days
-from hemoline.sources.store import concurrently, publish
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.workspace import materialize, new_folder
+from hemoline.sources.store import publish
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize, new_folder
 
 HORIZON_DAYS = 28
 

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.operators.kernels import runs_in_tasks
-from hemoline.operators.sizing import shuffle_width
 from hemoline.plans.facilities.counts import hospital_days
+from hemoline.runtime.kernels import runs_in_tasks
+from hemoline.runtime.sizing import shuffle_width
 from hemoline.sources.tables import load
 
 _COMPONENTS = (

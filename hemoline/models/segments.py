@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import add_up
 from hemoline.plans.donors.visit_log import donor_days, log_end
+from hemoline.runtime.workspace import checkpoint, materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import checkpoint, materialize
 
 # Cells are a tenth of a standard deviation wide; the outermost also take all donors beyond them.
 _CELLS_PER_DEVIATION = 10

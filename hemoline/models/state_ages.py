@@ -13,9 +13,9 @@ from hemoline.operators.summaries import conditional_counts, sum_by_key
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.plans.facilities.counts import with_state
 from hemoline.rules import AGE_BANDS, NEW_DONOR_COLUMNS
-from hemoline.sources.store import concurrently
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 
 def state_age_estimate(
@@ -39,7 +39,7 @@ def state_age_estimate(
     if any(by_age):
         fitted = rake(states, by_age)
     else:
-        fitted = states.withColumnRenamed("seed", "fitted").limit(0)
+        fitted = states.withColumnRenamed("seed", "fitted").where(F.lit(False))
     by_band = F.map_from_arrays(F.lit(list(AGE_BANDS.labels)), "fitted")
     return fitted.select("state", F.explode(by_band).alias("age_band", "donations"))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemoline.functions.records import as_rows, record
-from hemoline.operators.kernels import runs_in_tasks
-from hemoline.sources.workspace import materialize
+from hemoline.runtime.kernels import runs_in_tasks
+from hemoline.runtime.workspace import materialize
 
 
 def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.operators.sizing import fits_broadcast, shuffle_width
-from hemoline.sources.workspace import materialize
+from hemoline.runtime.sizing import fits_broadcast, shuffle_width
+from hemoline.runtime.workspace import materialize
 
 _SALT = "_salt"
 

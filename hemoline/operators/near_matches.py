@@ -17,8 +17,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.operators.sizing import useful_width
-from hemoline.sources.workspace import materialize
+from hemoline.runtime.sizing import useful_width
+from hemoline.runtime.workspace import materialize
 
 MAX_EDITS = 2
 

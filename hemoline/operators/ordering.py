@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemoline.operators.sizing import useful_width
-from hemoline.sources.workspace import checkpoint
+from hemoline.runtime.sizing import useful_width
+from hemoline.runtime.workspace import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33

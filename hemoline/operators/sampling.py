@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import distribution
+from hemoline.runtime.sizing import measured
 
 
 def stratified_sample(

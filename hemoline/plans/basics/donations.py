@@ -10,12 +10,12 @@ from hemoline.functions.records import record
 from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import monthly_means, trailing_days
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.facilities.counts import blood_type_long, in_states, with_state
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions, state_totals
 from hemoline.plans.reports.trend import TREND_MEASURES, daily_totals
 from hemoline.rules import BLOOD_COLUMNS, DONOR_TYPE_COLUMNS, WINDOW_DAYS
+from hemoline.runtime.sizing import measured
 from hemoline.sources.tables import load, load_all
 
 

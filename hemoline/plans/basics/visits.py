@@ -12,8 +12,8 @@ from hemoline.operators.summaries import conditional_counts, count_by_key, cross
 from hemoline.plans.donors.visit_log import donor_visits, eligible_visits, visit_frequency, with_age
 from hemoline.plans.reports.latest_day import FREQUENCY_COLUMNS
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, MIN_DONOR_AGE, TREND_MONTHS
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize
 
 
 def donor_base_crosstab(visits: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.sampling import stratified_sample
 from hemoline.plans.donors.visit_log import donor_visits
+from hemoline.runtime.workspace import materialize, new_folder
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize, new_folder
 
 
 def donor_panel(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

@@ -10,9 +10,9 @@ from hemoline.functions.sequences import longest_gap, longest_run, spaced_days
 from hemoline.operators.ordering import with_positions
 from hemoline.plans.donors.visit_log import donor_days, log_end
 from hemoline.rules import MAX_DONOR_AGE, MIN_DONOR_AGE, REST_DAYS
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize
 
 
 def donor_summary(visits: DataFrame) -> DataFrame:

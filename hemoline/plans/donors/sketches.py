@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.series import latest
 from hemoline.plans.donors.visit_log import donor_visits
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize
 
 
 def monthly_donor_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:

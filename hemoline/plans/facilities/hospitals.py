@@ -9,7 +9,6 @@ from hemoline.functions.numbers import add_up, percent, total, totals
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import trailing_days, trailing_days_start
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.rules import (
     BLOOD_COLUMNS,
@@ -18,8 +17,9 @@ from hemoline.rules import (
     SHORT_SHELF_LIFE_DAYS,
     WINDOW_DAYS,
 )
+from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load, load_all
-from hemoline.sources.workspace import materialize
 
 UNMAPPED = "(unmapped)"
 ALL = "(all)"

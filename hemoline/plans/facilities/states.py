@@ -15,8 +15,8 @@ from hemoline.functions.records import as_rows, record
 from hemoline.operators.series import earliest, fill_gaps, latest, trailing_days
 from hemoline.plans.facilities.counts import by_blood_type, in_states
 from hemoline.rules import BLOOD_COLUMNS, CORE_COUNTS, NEW_DONOR_COLUMNS, WINDOW_DAYS
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 
 def state_days(counts: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.operators.components import connected_components
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.sizing import measured
 from hemoline.plans.geography.shapes import shape_rings
-from hemoline.sources.store import concurrently
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import materialize
 
 
 def land_masses(shapes: DataFrame, crowd: int = 32) -> DataFrame:

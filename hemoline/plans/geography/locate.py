@@ -15,8 +15,8 @@ from hemoline.functions.geometry import polygon_covers
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import explode_steps
 from hemoline.plans.geography.shapes import shape_rings
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 
 def locate_points(points: DataFrame, regions: DataFrame, strips: int = 1024) -> DataFrame:

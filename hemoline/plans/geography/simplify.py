@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoline.operators.kernels import runs_in_tasks
 from hemoline.plans.geography.shapes import shape_rings
+from hemoline.runtime.kernels import runs_in_tasks
 from hemoline.sources.tables import load
 
 MIN_RING_POINTS = 4

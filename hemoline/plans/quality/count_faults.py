@@ -10,13 +10,13 @@ from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import explode_steps, latest
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.plans.facilities.counts import reporting_days
 from hemoline.rules import ALL_COUNTS, BLOOD_COLUMNS, BLOOD_TYPES, CORE_COUNTS, DONOR_TYPE_COLUMNS
+from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load, load_all
-from hemoline.sources.workspace import materialize
 
 
 def repeated_days(counts: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from hemoline.functions.records import as_rows, record
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.summaries import with_keys
 from hemoline.rules import ACCEPTED_STATUS, DAILY_RUN_TIME
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 
 def accepted_rows(rows: DataFrame, deliveries: DataFrame, *keys: str) -> DataFrame:

@@ -14,8 +14,8 @@ from hemoline.operators.near_matches import near_matches
 from hemoline.operators.summaries import with_keys
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions
 from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 
 def facility_roster(counts: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from hemoline.functions.numbers import total
 from hemoline.functions.records import record
 from hemoline.functions.text import is_irregular_id, normal_id
 from hemoline.operators.joins import expand_copies, join_lookup
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import count_by_key, listed, with_keys
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.rules import MAX_DONOR_AGE, MIN_DONOR_AGE
+from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.store import PART, Table
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import new_folder
 
 CLEAN, REPEAT = "clean", "repeat"
 QUARANTINE = "quarantine"

@@ -12,8 +12,8 @@ from hemoline.functions.records import as_rows, record
 from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.series import latest_slice
 from hemoline.rules import BLOOD_COLUMNS, BLOOD_TYPES
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
-from hemoline.sources.workspace import materialize
 
 LEVELS = ("state", "hospital", "blood_type")
 

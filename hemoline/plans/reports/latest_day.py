@@ -9,10 +9,10 @@ from hemoline.functions.bands import Bands
 from hemoline.functions.dates import day_first_text
 from hemoline.operators.joins import expand_copies, prefilter
 from hemoline.operators.series import latest, latest_slice
-from hemoline.operators.sizing import measured
 from hemoline.operators.summaries import crosstab
 from hemoline.plans.donors.visit_log import eligible_visits, visit_frequency
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, MAX_DONOR_AGE
+from hemoline.runtime.sizing import measured
 from hemoline.sources.tables import load
 
 # The report column of each published frequency band. Other bands are named by their labels.
@@ -21,17 +21,23 @@ FREQUENCY_COLUMNS = dict(
 )
 
 
-def latest_day_donors(visits: DataFrame, max_age: int = MAX_DONOR_AGE) -> DataFrame:
+def latest_day_donors(
+    visits: DataFrame, max_age: int = MAX_DONOR_AGE, frequency: DataFrame | None = None
+) -> DataFrame:
     """The latest eligible day's ``visits`` per donor and age, with lifetime ``donations_count``.
 
     Both sides are counted before they are joined, so a shared id makes no large group. When the
-    day is small enough to broadcast, only its donors' history is shuffled.
+    day is small enough to broadcast, only its donors' history is shuffled. A caller that has the
+    log's ``visit_frequency`` can pass it, and the history is not read at all.
     """
     day = latest_slice(eligible_visits(visits, max_age), "visit_date")
     came = measured(
         day.groupBy("donor_id", "visit_date", "donor_age").agg(F.count("*").alias("visits"))
     )
-    lifetime = visit_frequency(prefilter(visits, came, "donor_id"), max_age)
+    if frequency is None:
+        lifetime = visit_frequency(prefilter(visits, came, "donor_id"), max_age)
+    else:
+        lifetime = prefilter(frequency, came, "donor_id")
     joined = came.join(lifetime, "donor_id", "left")
     return joined.withColumnRenamed("donation_count", "donations_count")
 
@@ -48,13 +54,15 @@ def latest_day_visits(visits: DataFrame, max_age: int = MAX_DONOR_AGE) -> DataFr
 
 def latest_day_crosstab(
     visits: DataFrame,
-    ages: Bands = AGE_BANDS,
-    frequencies: Bands = FREQUENCY_BANDS,
+    age_bands: Bands = AGE_BANDS,
+    frequency_bands: Bands = FREQUENCY_BANDS,
     max_age: int = MAX_DONOR_AGE,
+    frequency: DataFrame | None = None,
 ) -> DataFrame:
     """The latest day's visits, with one row per age band and one column per frequency band."""
-    donors = latest_day_donors(visits, max_age)
-    cells = crosstab(donors, ("donor_age", ages), ("donations_count", frequencies), "visits")
+    donors = latest_day_donors(visits, max_age, frequency)
+    down, across = ("donor_age", age_bands), ("donations_count", frequency_bands)
+    cells = crosstab(donors, down, across, "visits")
     day = latest(eligible_visits(visits, max_age), "visit_date")
     return cells.withColumn("visit_date", day).select(
         F.col("band").alias("donor_age_group"),
@@ -62,7 +70,7 @@ def latest_day_crosstab(
         day_first_text(F.col("visit_date")).alias("date_label"),
         *(
             F.col(f"`{label}`").alias(FREQUENCY_COLUMNS.get(label, label))
-            for label in frequencies.labels
+            for label in frequency_bands.labels
         ),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hemoline.sources.workspace import materialize
+from hemoline.runtime.workspace import materialize
 
 _LEAST_TASK_BYTES = 2**12
 

@@ -10,8 +10,8 @@ from hemoline.functions.bands import first_match
 from hemoline.functions.dates import parse_day
 from hemoline.functions.records import computed_once
 from hemoline.functions.text import csv_fields, csv_value, parse_count
-from hemoline.operators.sizing import spread
 from hemoline.rules import CORE_COUNTS, DONOR_TYPE_COLUMNS
+from hemoline.runtime.sizing import spread
 from hemoline.sources.tables import DeliveryError, require_columns
 
 REQUIRED_HEADERS = ("date", "hospital", *CORE_COUNTS)

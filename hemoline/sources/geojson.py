@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.functions.records import computed_once
-from hemoline.operators.sizing import spread
+from hemoline.runtime.sizing import spread
 from hemoline.sources.files import read_text_files
 from hemoline.sources.tables import GEOMETRY
 

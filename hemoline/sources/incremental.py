@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemoline.operators.sizing import estimated_bytes
-from hemoline.sources.store import PART, Folders, Table
+from hemoline.runtime.sizing import estimated_bytes
+from hemoline.sources.store import PART, Folders, Manifest, Table
 
 Period = Literal["day", "month", "year"]
 
@@ -78,7 +78,7 @@ class DatedTable(Table):
         dated = rows.withColumn(PART, self.part_of(F.col(self.date_column)))
         return super()._write(dated.hint("rebalance", PART))
 
-    def _commit(self, previous: dict, rows: DataFrame, folders: Folders, notes: dict) -> None:
+    def _commit(self, previous: Manifest, rows: DataFrame, folders: Folders, notes: dict) -> None:
         super()._commit(previous, rows, folders, notes | {"period": self.period})
 
 

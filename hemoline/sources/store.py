@@ -11,24 +11,33 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypedDict
 
-from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hemoline.runtime.parallel import concurrently
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.files import create_text, list_names, read_text
-from hemoline.sources.workspace import new_folder
 
 # Rows that carry this column are stored in one folder per value, and can be read by value.
-PART = "part"
+PART = "table_part"
 
 Folders = dict[str, list[str]]
 
 
+class Manifest(TypedDict):
+    """The content of a version file."""
+
+    number: int
+    schema: str | None
+    folders: Folders
+    notes: dict[str, Any]
+
+
 class Staged(NamedTuple):
     """Rows that are written and can be ``read``, but are not in their table until ``commit``."""
 
@@ -44,33 +53,53 @@ class Table:
         self.path = path
         self._empty_schema = schema
 
+    def version(self) -> int:
+        """The number of writes completed so far."""
+        return self._manifest()["number"]
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._version()["number"] > 0
+        return self.version() > 0
 
     def parts(self) -> list[str]:
         """The values of ``PART`` that hold rows."""
-        return sorted(self._version()["folders"])
+        return sorted(self._manifest()["folders"])
 
     def note(self, name: str) -> Any:
         """A value recorded along with a write, or ``None``."""
-        return self._version()["notes"].get(name)
+        return self._manifest()["notes"].get(name)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some ``parts``. Later writes do not affect the result."""
-        version = self._version()
-        if version["schema"] is None:
+        current = self._manifest()
+        if current["schema"] is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = version["folders"]
+        folders = current["folders"]
         if parts is not None:
             folders = {part: folders[part] for part in parts if part in folders}
-        return self._scan(folders, version["schema"])
+        return self._scan(_names(folders), current["schema"])
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the folders added and of those dropped since an earlier ``version``.
+
+        ``None`` if that version shares nothing with the current one, or has been expired.
+        """
+        before, now = self._manifest(version), self._manifest()
+        old, new = set(_names(before["folders"])), set(_names(now["folders"]))
+        if not old & new:
+            return None
+        try:
+            return self._scan(new - old, now["schema"]), self._scan(old - new, before["schema"])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def stage(self, rows: DataFrame, **notes: Any) -> Staged:
         """Write ``rows``, which become the whole table only when the result is committed."""
-        version, folders = self._version(), self._write(rows)
-        commit = partial(self._commit, version, rows, folders, notes)
-        return Staged(partial(self._scan, folders, stored_schema(rows)), commit)
+        current, folders = self._manifest(), self._write(rows)
+        commit = partial(self._commit, current, rows, folders, notes)
+        return Staged(partial(self._scan, _names(folders), stored_schema(rows)), commit)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -78,32 +107,39 @@ class Table:
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall in and keep the files of all others."""
-        version = self._version()
-        self._commit(version, rows, version["folders"] | self._write(rows), {})
+        current = self._manifest()
+        self._commit(current, rows, current["folders"] | self._write(rows), {})
 
     def append(self, rows: DataFrame, token: str | None = None, **notes: Any) -> DataFrame:
         """Add ``rows`` and return them as stored. Retrying with the same ``token`` adds nothing."""
-        version = self._version()
-        if token is not None and token == version["notes"].get("token"):
-            return self._scan(version["notes"]["appended"], version["schema"])
-        added, held = self._write(rows), version["folders"]
+        current = self._manifest()
+        if token is not None and token == current["notes"].get("token"):
+            return self._scan(current["notes"]["appended"], current["schema"])
+        added, held = self._write(rows), current["folders"]
         folders = held | {part: held.get(part, []) + new for part, new in added.items()}
-        self._commit(version, rows, folders, notes | {"token": token, "appended": added})
-        return self._scan(added, stored_schema(rows))
+        self._commit(current, rows, folders, notes | {"token": token, "appended": _names(added)})
+        return self._scan(_names(added), stored_schema(rows))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention policy may expire."""
-        folders = self._version()["folders"]
-        used = {name.partition("/")[0] for names in folders.values() for name in names}
-        written = list_names(self.spark, f"{self.path}/data")
+        used = set(_names(self._manifest()["folders"]))
+        partly_used = {name.partition("/")[0] for name in used} - used
+        written = []
+        for name in list_names(self.spark, f"{self.path}/data"):
+            written += _names(self._parts_in(name)) if name in partly_used else [name]
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _version(self) -> dict[str, Any]:
-        folder = f"{self.path}/versions"
-        names = [name for name in list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "schema": self._empty_schema, "folders": {}, "notes": {}}
-        return json.loads(read_text(self.spark, f"{folder}/{names[-1]}"))
+    def _manifest(self, version: int | None = None) -> Manifest:
+        if version is None:
+            names = list_names(self.spark, f"{self.path}/versions")
+            numbers = (int(name.partition(".")[0]) for name in names if name.endswith(".json"))
+            version = max(numbers, default=0)
+        if version == 0:
+            return Manifest(number=0, schema=self._empty_schema, folders={}, notes={})
+        return json.loads(read_text(self.spark, self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"
 
     def _write(self, rows: DataFrame) -> Folders:
         name = uuid.uuid4().hex
@@ -112,29 +148,35 @@ class Table:
             rows.write.parquet(folder)
             return {"all": [name]}
         rows.write.partitionBy(PART).parquet(folder)
+        return self._parts_in(name)
+
+    def _parts_in(self, name: str) -> Folders:
         return {
             child.removeprefix(f"{PART}="): [f"{name}/{child}"]
-            for child in list_names(self.spark, folder)
+            for child in list_names(self.spark, f"{self.path}/data/{name}")
             if child.startswith(f"{PART}=")
         }
 
-    def _commit(self, previous: dict, rows: DataFrame, folders: Folders, notes: dict) -> None:
-        number = previous["number"] + 1
-        version = {
-            "number": number,
-            "schema": stored_schema(rows),
-            "folders": folders,
-            "notes": previous["notes"] | notes,
-        }
-        create_text(self.spark, f"{self.path}/versions/{number:010d}.json", json.dumps(version))
-
-    def _scan(self, folders: Folders, schema: str) -> DataFrame:
-        paths = [f"{self.path}/data/{name}" for names in folders.values() for name in names]
+    def _commit(self, previous: Manifest, rows: DataFrame, folders: Folders, notes: dict) -> None:
+        manifest = Manifest(
+            number=previous["number"] + 1,
+            schema=stored_schema(rows),
+            folders=folders,
+            notes=previous["notes"] | notes,
+        )
+        create_text(self.spark, self._manifest_path(manifest["number"]), json.dumps(manifest))
+
+    def _scan(self, names: Iterable[str], schema: str) -> DataFrame:
+        paths = [f"{self.path}/data/{name}" for name in names]
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         fields = StructType.fromDDL(schema)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.range(1).select(*nulls).where(F.lit(False))
+
+
+def _names(folders: Folders) -> list[str]:
+    return [name for names in folders.values() for name in names]
 
 
 def stored_schema(rows: DataFrame) -> str:
@@ -142,13 +184,6 @@ def stored_schema(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != PART)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in started]
-
-
 def stage_all(named_rows: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, Staged]:
     """Stage one table per name, side by side, in ``output_dir`` or else in a new folder."""
     spark = next(iter(named_rows.values())).sparkSession

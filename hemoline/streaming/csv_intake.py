@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.jobs.ingest import FacilityIntake
 from hemoline.operators.joins import without_known
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.store import Table
-from hemoline.sources.workspace import new_folder
 from hemoline.streaming.runner import catch_up, landed
 
 _LEDGER_SCHEMA = (

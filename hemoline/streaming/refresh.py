@@ -17,11 +17,11 @@ from hemoline.operators.series import earliest, trailing_days_start, trailing_mo
 from hemoline.plans.reports.latest_day import crosstab_cells
 from hemoline.plans.reports.regional import state_totals
 from hemoline.plans.reports.trend import daily_totals, monthly_trend
-from hemoline.rules import TREND_MONTHS, WINDOW_DAYS
+from hemoline.rules import CORE_COUNTS, TREND_MONTHS, WINDOW_DAYS
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import Period, fitting_period
 from hemoline.sources.store import Table, publish_all
 from hemoline.sources.tables import load, load_all
-from hemoline.sources.workspace import new_folder
 from hemoline.streaming.runner import catch_up, landed
 
 
@@ -35,7 +35,7 @@ def refresh_donor_reports(
     crosstab = Table(store.spark, f"{output_dir}/reports/latest_day_crosstab")
 
     def republish() -> None:
-        publish_all(donor_reports(store.read()), f"{output_dir}/reports")
+        publish_all(donor_reports(store.read(), store.frequency()), f"{output_dir}/reports")
 
     def apply(batch: DataFrame, _: str) -> None:
         store.merge(batch, deliveries)
@@ -91,7 +91,7 @@ def refresh_monthly_trend(
     """
     spark = updates.sparkSession
     folder = f"{output_dir}/monthly_trend_store"
-    store = FacilityStore(spark, folder, fitting_period(snapshot))
+    store = FacilityStore(spark, folder, fitting_period(snapshot), CORE_COUNTS)
     days = Table(spark, f"{folder}/daily_totals")
     report = Table(spark, f"{output_dir}/reports/monthly_trend")
     if not store.reports.exists():

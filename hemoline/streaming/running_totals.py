@@ -19,10 +19,10 @@ from hemoline.plans.donors.visit_log import donor_visits
 from hemoline.plans.facilities.counts import in_states, reporting_days
 from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, NEW_DONOR_COLUMNS
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import KeyedTable
 from hemoline.sources.store import stored_schema
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import new_folder
 from hemoline.streaming.runner import catch_up, landed
 
 

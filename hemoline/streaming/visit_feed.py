@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import REST_DAYS
+from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import DatedTable, Period
 from hemoline.sources.tables import load
-from hemoline.sources.workspace import new_folder
 from hemoline.streaming.runner import catch_up, landed
 
 _VISIT_DAY = ["donor_id", "visit_date"]

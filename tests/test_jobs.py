@@ -14,6 +14,8 @@ from hemoline.jobs.facility_store import FacilityStore
 from hemoline.jobs.ingest import BoundaryIntake, FacilityIntake
 from hemoline.jobs.revisions import facility_revision_history
 from hemoline.jobs.visit_store import VisitStore, daily_control_totals
+from hemoline.plans.donors.visit_log import visit_frequency
+from hemoline.rules import DONOR_TYPE_COLUMNS
 from hemoline.sources.facility_csv import read_facility_csv, write_facility_csv
 from hemoline.sources.geojson import read_boundaries
 from hemoline.sources.store import Table
@@ -152,6 +154,7 @@ def test_visit_merges_ignore_order_and_spare_other_periods(spark, awkward_data,
     untouched = {path for path in store.read().inputFiles() if "part=2022-07" in path}
     for batch in ([7, 8, 9, 10], [1, 2, 3, 4, 5, 6], [2, 3, 8]):
         store.merge(delivered.where(F.col("delivery_id").isin(batch)), log)
+        assert rows_of(store.frequency()) == rows_of(visit_frequency(store.read()))
 
     assert_like_query(daily_control_totals(store.read()), "merge_visit_deliveries", awkward_data)
     assert untouched and untouched <= set(store.read().inputFiles())
@@ -169,7 +172,11 @@ def test_facility_upserts_ignore_order_and_replays(spark, awkward_data, tmp_path
     for batch in ("update_id >= 150", "update_id < 150", "delivery_id IN (2, 3)"):
         store.upsert(updates.where(batch), log)
 
-    assert_like_query(store.read(), "upsert_facility_counts", awkward_data)
+    stored = store.read()
+    assert_like_query(stored.drop(*DONOR_TYPE_COLUMNS), "upsert_facility_counts", awkward_data)
+    by_donor_type = ("update_id", *DONOR_TYPE_COLUMNS)
+    updated = stored.where(F.isnotnull("update_id"))
+    assert set(rows_of(updated, *by_donor_type)) <= set(rows_of(updates, *by_donor_type))
     keyless = F.isnull("report_date") | F.isnull("hospital")
     assert rows_of(store.keyless.read()) == rows_of(counts.where(keyless))
     rejected = updates.where(keyless | F.col("delivery_id").isin(3, 5, 9, 10))

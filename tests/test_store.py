@@ -1,13 +1,14 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from hemoline.runtime.workspace import materialize, shared_folder
 from hemoline.sources.files import create_text, read_text
 from hemoline.sources.incremental import DatedTable, KeyedTable
-from hemoline.sources.store import Table, publish_all
-from hemoline.sources.workspace import materialize, shared_folder
+from hemoline.sources.store import PART, Table, publish_all
 from tests.support import day, frame, rows_of
 
 
@@ -79,6 +80,22 @@ def test_dated_table_replaces_only_the_periods_given(spark, tmp_path):
     assert reopened.parts_near(["2024-01-01"], after=30) == ["2024-01-01", "2024-03-01"]
 
 
+def test_changes_are_known_until_the_replaced_folders_expire(spark, tmp_path):
+    def rows(**parts):
+        return frame(spark, f"{PART} string, n int", parts.items())
+
+    table = Table(spark, str(tmp_path))
+    table.replace(rows(a=1, b=2))
+    table.replace_parts(rows(b=3, c=4))
+    added, dropped = table.changes_since(1)
+    assert (rows_of(added), rows_of(dropped)) == ([(3,), (4,)], [(2,)])
+
+    (unused,) = table.unused_folders()
+    shutil.rmtree(unused)
+    assert table.changes_since(1) is None
+    assert rows_of(table.read()) == [(1,), (3,), (4,)]
+
+
 def test_keyed_table_keeps_the_last_rows_of_each_key_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3)
     steps = [
