@@ -15,42 +15,50 @@ from hemoline.jobs.daily_run import run_daily_reports
 from hemoline.rules import STATE_MAP, MapLayout
 from hemoline.session import build_session
 from hemoline.sources.store import publish
+from hemoline.sources.tables import DeliveryError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, or by those of the process."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(query) for name, query in sorted(all_queries().items())}
+        print("\n".join(f"{name:30}{text.splitlines()[0]}" for name, text in purposes.items()))
         return
 
-    spark = build_session(options.master)
-    if options.command == "daily":
-        result = run_daily_reports(
-            spark,
-            options.input,
-            options.output,
-            counts_csv=options.counts_csv,
-            multiline_csv=options.multiline_csv,
-            layout=options.layout,
-        )
-    else:
-        result = _run(spark, options.query, options.data, options.output)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    try:
+        result = _daily(spark, options) if options.command == "daily" else _run(spark, options)
+    except DeliveryError as error:
+        raise SystemExit(f"delivery refused: {error}") from error
     result.show(options.show, truncate=40)
 
 
-def _run(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    query = all_queries()[name]
+def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return run_daily_reports(
+        spark,
+        options.input,
+        options.output,
+        counts_csv=options.counts_csv,
+        multiline_csv=options.multiline_csv,
+        layout=options.layout,
+    )
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    query = all_queries()[options.query]
     if keeps_tables(query):
-        return query(spark, data_dir, output_dir)
-    result = query(spark, data_dir)
-    return publish(result, output_dir, name) if output_dir else result
+        return query(spark, options.data, options.output)
+    result = query(spark, options.data)
+    return publish(result, options.output, options.query) if options.output else result
 
 
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; leave out under spark-submit")
+    session.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     session.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="hemoline", description="Blood donation analytics.")

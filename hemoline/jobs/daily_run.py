@@ -17,10 +17,10 @@ from hemoline.plans.reports.regional import MAP_INPUTS, regional_totals
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.plans.reports.trend import monthly_trend
 from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.runtime.files import list_names
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.sizing import measured
 from hemoline.sources.facility_csv import read_facility_csv
-from hemoline.sources.files import list_names
 from hemoline.sources.geojson import read_boundaries
 from hemoline.sources.store import Staged, Table, commit_all, publish_all, stage_all
 from hemoline.sources.tables import (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.runtime.sizing import fits_broadcast, shuffle_width
+from hemoline.runtime.sizing import fits_broadcast, shuffle_width, task_group
 from hemoline.runtime.workspace import materialize
 
 _SALT = "_salt"
@@ -18,12 +18,11 @@ def join_lookup(
 
     A lookup within the broadcast threshold is broadcast. A larger one is copied ``salts`` times,
     which spreads every key of ``facts`` over that many tasks and leaves a plain shuffle on both
-    sides for adaptive execution to split further. The salt is the input partition of a row, so
-    it separates identical rows and comes out the same when a task is retried.
+    sides for adaptive execution to split further.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    salted = facts.withColumn(_SALT, task_group(salts))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 

@@ -73,7 +73,7 @@ def _mask(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         F.col("rest").substr(start + 1, end - start) for start, end in zip(cuts, cuts[1:])
     )
     return (
-        texts.repartition(useful_width(texts), "text")
+        texts.repartition(useful_width(texts))
         .withColumn("length", F.length("rest"))
         .withColumn("mask", F.explode(F.from_json(F.lit(str(masks)), "array<array<int>>")))
         .where((entry_length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))

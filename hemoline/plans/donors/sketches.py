@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.series import latest
 from hemoline.plans.donors.visit_log import donor_visits
+from hemoline.runtime.sizing import task_group
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
@@ -45,11 +46,17 @@ def distinct_donors(sketches: DataFrame) -> DataFrame:
 def year_overlap(visits: DataFrame, precision: int = 16) -> DataFrame:
     """Estimate how many donors each year shares with each later one, from a theta sketch a year.
 
-    The default precision has a standard error of at most 0.4% of the donors in either year.
+    The default precision has a standard error of at most 0.4% of the donors in either year. Such
+    sketches are large, so those of all tasks are merged in two steps.
     """
-    by_year = donor_visits(visits).groupBy(F.year("visit_date").alias("year"))
-    sketch = F.theta_sketch_agg(F.xxhash64("donor_id"), precision)
-    years = materialize(by_year.agg(sketch.alias("sketch")))
+    years = materialize(
+        donor_visits(visits)
+        .withColumns({"year": F.year("visit_date"), "group": task_group()})
+        .groupBy("year", "group")
+        .agg(F.theta_sketch_agg(F.xxhash64("donor_id"), precision).alias("sketch"))
+        .groupBy("year")
+        .agg(F.theta_union_agg("sketch", precision).alias("sketch"))
+    )
     later_years = F.array_remove(F.sequence("year", "last_year"), F.col("year"))
     earlier = years.withColumn("last_year", latest(years, "year")).select(
         F.col("year").alias("earlier_year"),

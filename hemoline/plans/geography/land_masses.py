@@ -20,7 +20,7 @@ from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load
 
 
-def land_masses(shapes: DataFrame, crowd: int = 32) -> DataFrame:
+def land_masses(shapes: DataFrame, crowd: int = 16) -> DataFrame:
     """Each shape's number of ``neighbours``, and the lowest id and size of its land mass.
 
     A point listed more than ``crowd`` times is crowded; that changes the work, not the result.

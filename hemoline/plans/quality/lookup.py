@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.functions.text import normal_name
 from hemoline.operators.near_matches import near_matches
-from hemoline.operators.summaries import with_keys
+from hemoline.operators.summaries import gather_by_key, with_keys
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions
 from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
 
@@ -48,12 +49,17 @@ def state_coverage(
 def lookup_suggestions(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each unlisted name, the nearest listed one within two edits, case and spacing aside."""
     form = normal_name(F.col("hospital")).alias("text")
-    unlisted = materialize(
+    strays = (
         with_keys(_activity(counts), "hospital")
         .join(lookup, "hospital", "left_anti")
         .select("hospital", F.col("total_donation").alias("lost_donations"), form)
     )
-    entries = lookup.groupBy(form).agg(F.min(F.struct("hospital", "state")).alias("listing"))
+    first_listing = F.min(F.struct("hospital", "state")).alias("listing")
+    listings = gather_by_key(lookup.select("*", form), ["text"], first_listing)
+    unlisted, entries = concurrently(
+        counts.sparkSession, lambda: materialize(strays), lambda: materialize(listings)
+    )
+
     forms, listed_forms = unlisted.select("text").distinct(), entries.select("text")
     # A form that is listed as it stands needs no search; the join below drops the others.
     itself = forms.select(F.col("text").alias("probe"), F.col("text").alias("entry"), F.lit(0))

@@ -15,7 +15,7 @@ from hemoline.operators.joins import expand_copies, join_lookup
 from hemoline.operators.summaries import count_by_key, listed, with_keys
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.rules import MAX_DONOR_AGE, MIN_DONOR_AGE
-from hemoline.runtime.sizing import measured
+from hemoline.runtime.sizing import measured, task_group
 from hemoline.runtime.workspace import new_folder
 from hemoline.sources.store import PART, Table
 from hemoline.sources.tables import load
@@ -106,15 +106,21 @@ def donor_id_variants(visits: DataFrame) -> DataFrame:
 def heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids behind about ``share`` or more of a year's visits, which are seldom one person.
 
-    A frequent-items sketch per year finds them in one pass. Its counts are at most a twentieth of
-    ``share`` too high and never too low, so no id at or above ``share`` is missed.
+    A frequent-items sketch per year, merged in two steps, finds them in one pass. Its counts are
+    at most a twentieth of ``share`` too high and never too low, so no such id is missed.
     """
     most = math.ceil(2 / share)
-    frequent = F.call_function("approx_top_k", "donor_id", F.lit(most), F.lit(30 * most))
+    room = F.lit(30 * most)
+    sketch = F.call_function("approx_top_k_accumulate", "donor_id", room)
+    merged = F.call_function("approx_top_k_combine", "sketch", room)
     years = (
         with_keys(visits, "donor_id", "visit_date")
-        .groupBy(F.year("visit_date").alias("visit_year"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("year_visits"))
+        .withColumns({"visit_year": F.year("visit_date"), "group": task_group()})
+        .groupBy("visit_year", "group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("visit_year")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("year_visits"))
+        .withColumn("frequent", F.call_function("approx_top_k_estimate", "sketch", F.lit(most)))
     )
     each = F.inline("frequent").alias("donor_id", "visits")
     ids = years.select("visit_year", each, "year_visits")

@@ -5,30 +5,12 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# By default a stream ignores a file whose time stamp is a week older than the newest it has seen.
-WATCH_OPTIONS = {"maxFileAge": "36500d"}
-
-
-def read_text_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """One row per file under ``path``: ``file_id``, ``file_path`` and its whole ``content``.
-
-    With ``streaming``, the result is a stream of the files that land there.
-    """
-    reader = spark.readStream.options(**WATCH_OPTIONS) if streaming else spark.read
-    file_path = F.col("_metadata.file_path")
-    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(file_path).alias("file_id"),
-        file_path.alias("file_path"),
-        F.col("value").alias("content"),
-    )
+from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -36,14 +18,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Never replaces an existing one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
@@ -51,6 +33,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

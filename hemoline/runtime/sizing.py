@@ -1,8 +1,11 @@
-"""Decisions that follow from how large a table is."""
+"""Judging how large a table is, and dividing work evenly among tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hemoline.runtime.workspace import materialize
 
@@ -42,9 +45,25 @@ def useful_width(rows: DataFrame) -> int:
     return min(shuffle_width(rows), estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to split but costly to process."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    too_small = estimated_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes() // 2
-    return rows.repartition(cores) if too_small else rows
+def spread_pieces(
+    files: DataFrame, cut: Callable[[DataFrame], DataFrame], large_bytes: int = 2**22
+) -> DataFrame:
+    """``cut`` a table of files into lines or features, and even out the work of parsing those.
+
+    The pieces of a file with over ``large_bytes`` of ``content`` are dealt out to all tasks, and
+    the others stay where they were read. A table too small to split is dealt out altogether.
+    """
+    if estimated_bytes(files) < large_bytes:
+        return cut(files).repartition(files.sparkSession.sparkContext.defaultParallelism)
+    large = F.coalesce(F.octet_length("content") > large_bytes, F.lit(False))
+    dealt_out = cut(files.where(large)).repartition(shuffle_width(files))
+    return cut(files.where(~large)).union(dealt_out)
+
+
+def task_group(groups: int = 64) -> Column:
+    """Which of ``groups`` the task reading a row belongs to.
+
+    As an extra key this splits a hot group. It separates even identical rows, and unlike a random
+    number it comes out the same when a task is retried.
+    """
+    return F.spark_partition_id() % groups

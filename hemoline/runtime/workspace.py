@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemoline.runtime.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,10 +30,15 @@ def new_folder(spark: SparkSession, purpose: str = "output") -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, which cuts their lineage and gives their true size."""
+    """Compute ``rows`` once into Parquet, which cuts their lineage and gives their true size.
+
+    The folder is new and private to this application, and is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "work")
     rows.write.parquet(folder)
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,7 +11,7 @@ from hemoline.functions.dates import parse_day
 from hemoline.functions.records import computed_once
 from hemoline.functions.text import csv_fields, csv_value, parse_count
 from hemoline.rules import CORE_COUNTS, DONOR_TYPE_COLUMNS
-from hemoline.runtime.sizing import spread
+from hemoline.runtime.sizing import spread_pieces
 from hemoline.sources.tables import DeliveryError, require_columns
 
 REQUIRED_HEADERS = ("date", "hospital", *CORE_COUNTS)
@@ -67,7 +67,8 @@ def parse_facility_files(files: DataFrame) -> DataFrame:
     ``TYPED_COLUMNS``. Data lines are 'ok', 'bad_line' or 'bad_header'. Every file, even an empty
     one, also has one 'header' row, with a ``reason`` if its header is unusable.
     """
-    lines = spread(_lines(files)).select("*", computed_once(fields=csv_fields(F.col("raw_line"))))
+    split = computed_once(fields=csv_fields(F.col("raw_line")))
+    lines = spread_pieces(files, _lines).select("*", split)
     fields = {
         f"{header}_field": F.get("fields", F.col("places")[i] - 1)
         for i, header in enumerate(REQUIRED_HEADERS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match
 from hemoline.functions.records import computed_once
-from hemoline.runtime.sizing import spread
-from hemoline.sources.files import read_text_files
+from hemoline.runtime.sizing import spread_pieces
 from hemoline.sources.tables import GEOMETRY
+from hemoline.sources.text_files import read_text_files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the boundary file"
@@ -44,7 +44,7 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     unreadable = F.col("file_fault").isNotNull()
     feature = F.when(~unreadable, F.from_json("raw_text", _FEATURE))
     parsed = (
-        _features(spread(files))
+        spread_pieces(files, _features)
         .select("*", computed_once(feature=feature))
         .select("*", computed_once(nested=nested))
     )

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hemoline.runtime.files import create_text, list_names, read_text
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.workspace import new_folder
-from hemoline.sources.files import create_text, list_names, read_text
 
 # Rows that carry this column are stored in one folder per value, and can be read by value.
 PART = "table_part"

@@ -13,8 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoline.sources.files import WATCH_OPTIONS
 from hemoline.sources.tables import SCHEMAS, table_path
+from hemoline.sources.text_files import WATCH_OPTIONS
 
 # State grows with the donors, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {

@@ -3,8 +3,8 @@
 import threading
 from contextlib import contextmanager
 
+from hemoline.runtime.files import create_text
 from hemoline.sources import store
-from hemoline.sources.files import create_text
 
 _MESSAGE = "made-up stop"
 

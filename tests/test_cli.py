@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from hemoline.catalog import all_queries
 from hemoline.cli import main
 from hemoline.sources.store import Table
@@ -19,6 +21,11 @@ def test_a_result_is_printed_and_stored(spark, small_data, tmp_path, capsys):
     assert Table(spark, f"{tmp_path}/retention_mix").read().count() == 6
 
 
+def test_a_refused_delivery_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="delivery refused: no CSV delivery"):
+        main(["daily", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+
 def test_daily_job_with_a_geojson_map_and_its_own_layout(spark, tmp_path):
     states = [feature("Polygon", [square(n, 0)], name=name) for n, name in enumerate("ABC")]
     layout = {"left_out": [1], "renamed": {"0": "North"}, "panels": {"inset": ["North"]}}

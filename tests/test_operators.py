@@ -17,6 +17,7 @@ from hemoline.operators.ordering import ascending, with_positions
 from hemoline.operators.raking import rake
 from hemoline.operators.sampling import stratified_sample
 from hemoline.operators.summaries import column_profile, null_counts
+from hemoline.runtime.sizing import spread_pieces
 from tests.support import frame, rows_of
 
 
@@ -57,6 +58,17 @@ def test_copies_are_expanded_exactly_and_by_many_tasks(spark):
     assert largest_partition(expanded) < 1000
 
 
+def test_the_lines_of_a_large_file_are_spread_and_none_is_lost(spark):
+    def lines(files):
+        return files.select("file_id", F.explode_outer(F.split("content", " ")))
+
+    rows = [(1, "large", "line " * 4000), (2, "small", "a b"), (3, "empty", None)]
+    files = frame(spark, "facility_files", rows)
+    pieces = spread_pieces(files, lines, large_bytes=10)
+    assert rows_of(pieces) == rows_of(lines(files))
+    assert largest_partition(pieces) < 1100
+
+
 def test_positions_are_consecutive_and_identical_rows_are_spread(cramped_spark):
     value = F.when(F.col("id") % 10 < 8, 500).when(F.col("id") % 10 == 8, F.col("id"))
     rows = cramped_spark.range(4000, numPartitions=16).select(value.alias("value"))

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hemoline.runtime.files import create_text, read_text
 from hemoline.runtime.workspace import materialize, shared_folder
-from hemoline.sources.files import create_text, read_text
 from hemoline.sources.incremental import DatedTable, KeyedTable
 from hemoline.sources.store import PART, Table, publish_all
 from tests.support import day, frame, rows_of

@@ -10,8 +10,8 @@ from hemoline.jobs.ingest import FacilityIntake
 from hemoline.jobs.visit_store import VisitStore
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.reports.retention import retention_mix
-from hemoline.sources.files import read_text_files
 from hemoline.sources.store import Table
+from hemoline.sources.text_files import read_text_files
 from hemoline.streaming.csv_intake import load_arriving_files
 from tests.awkward import HEADER, awkward_tables
 from tests.stops import stop_at_each_commit
