@@ -119,12 +119,13 @@ def daily_control_totals(log: DataFrame) -> DataFrame:
 
 def monthly_control_totals(log: DataFrame) -> DataFrame:
     """Per month, figures over every column by which two copies of a log can be compared."""
-    month = F.coalesce(F.date_format("visit_date", "yyyy-MM"), F.lit("none"))
-    return log.groupBy(month.alias("visit_month")).agg(
+    months = log.groupBy(F.trunc("visit_date", "month").alias("visit_month")).agg(
         F.count("*").alias("visits"),
         F.count_distinct("donor_id").alias("donors"),
         total("birth_date").alias("birth_sum"),
     )
+    name = F.coalesce(F.date_format("visit_month", "yyyy-MM"), F.lit("none"))
+    return months.withColumn("visit_month", name)
 
 
 def replace_snapshot_query(

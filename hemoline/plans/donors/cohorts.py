@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import or_zero, percent
+from hemoline.functions.numbers import or_zero, percent, total
 from hemoline.operators.series import explode_steps, fill_gaps
 from hemoline.operators.summaries import with_keys
-from hemoline.plans.donors.visit_log import donor_visits, donor_years
+from hemoline.plans.donors.visit_log import donor_visits, year_patterns
 from hemoline.rules import AGE_BANDS
 from hemoline.sources.tables import load
 
@@ -20,10 +20,10 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
     """Of the donors who first came in each year, how many came in each year since."""
     cohort_year = F.get("years", 0).alias("cohort_year")
     active = (
-        donor_years(visits)
-        .select(cohort_year, F.explode("years").alias("year"))
+        year_patterns(visits)
+        .select(cohort_year, F.explode("years").alias("year"), "donors")
         .groupBy("cohort_year", "year")
-        .agg(F.count("*").alias("active_donors"))
+        .agg(F.sum("donors").alias("active_donors"))
     )
     last_year = F.max("year").over(Window.partitionBy())
     size = F.max("active_donors").over(Window.partitionBy("cohort_year"))
@@ -39,14 +39,13 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
 def donor_lifecycle(visits: DataFrame) -> DataFrame:
     """Each year's active donors split into joined, retained and won back, and those who lapsed."""
     years_away = F.col("visit_year") - F.col("previous")
+    kinds = {"joined": years_away.isNull(), "retained": years_away == 1, "won_back": years_away > 1}
     yearly = (
-        explode_steps(donor_years(visits), "years", "visit_year")
+        explode_steps(year_patterns(visits), "years", "visit_year")
         .groupBy("visit_year")
         .agg(
-            F.count("*").alias("active_donors"),
-            F.count_if(years_away.isNull()).alias("joined"),
-            F.count_if(years_away == 1).alias("retained"),
-            F.count_if(years_away > 1).alias("won_back"),
+            F.sum("donors").alias("active_donors"),
+            *(total(F.when(test, F.col("donors"))).alias(kind) for kind, test in kinds.items()),
         )
     )
     active_before = F.lag("active_donors", default=0).over(Window.orderBy("visit_year"))
@@ -59,17 +58,18 @@ def visit_age_trend(visits: DataFrame) -> DataFrame:
     banded = donor_visits(visits).select(
         "donor_id",
         F.year("visit_date").alias("visit_year"),
-        AGE_BANDS.label(F.col("donor_age")).alias("age_band"),
+        AGE_BANDS.position(F.col("donor_age")).alias("band"),
     )
     cells = (
-        with_keys(banded, "age_band")
-        .groupBy("visit_year", "age_band")
+        with_keys(banded, "band")
+        .groupBy("visit_year", "band")
         .agg(F.count("*").alias("visits"), F.count_distinct("donor_id").alias("donors"))
     )
-    by_band = F.map_from_entries(F.collect_list(F.struct("age_band", F.struct("visits", "donors"))))
+    by_band = F.map_from_entries(F.collect_list(F.struct("band", F.struct("visits", "donors"))))
     years = cells.groupBy("visit_year").agg(by_band.alias("bands"), F.sum("visits").alias("whole"))
-    cell = F.col("bands")[F.col("age_band")]
-    return years.withColumn("age_band", F.explode(F.lit(list(AGE_BANDS.labels)))).select(
+    every_band = F.posexplode(F.lit(list(AGE_BANDS.labels))).alias("band", "age_band")
+    cell = F.col("bands")[F.col("band")]
+    return years.select("*", every_band).select(
         "visit_year",
         "age_band",
         or_zero(cell["visits"]).alias("visits"),

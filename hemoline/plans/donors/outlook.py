@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import add_up, or_zero, percent, total
 from hemoline.operators.series import explode_steps, running, trailing_days
-from hemoline.plans.donors.visit_log import donor_visits, donor_years
+from hemoline.plans.donors.visit_log import donor_visits, year_patterns
 from hemoline.rules import MAX_DONOR_AGE
 from hemoline.sources.tables import load
 
@@ -79,9 +79,9 @@ def _idle_levels(visits: DataFrame, max_idle: int) -> DataFrame:
     """
     base_year = F.col("base_year")
     spells = (
-        explode_steps(donor_years(visits), "years", "year")
+        explode_steps(year_patterns(visits), "years", "year")
         .groupBy("year", "following", F.isnull("previous").alias("first"))
-        .agg(F.count("*").alias("donors"))
+        .agg(F.sum("donors").alias("donors"))
         .withColumn("base_year", F.max("year").over(Window.partitionBy()) - 1)
     )
     donors = F.when(F.col("year") <= base_year, F.col("donors"))

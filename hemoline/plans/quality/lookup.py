@@ -62,10 +62,10 @@ def lookup_suggestions(counts: DataFrame, lookup: DataFrame) -> DataFrame:
 
     forms, listed_forms = unlisted.select("text").distinct(), entries.select("text")
     # A form that is listed as it stands needs no search; the join below drops the others.
-    itself = forms.select(F.col("text").alias("probe"), F.col("text").alias("entry"), F.lit(0))
+    itself = forms.select("text", "text", F.lit(0)).toDF("probe", "entry", "distance")
     near = near_matches(forms.join(listed_forms, "text", "left_anti"), listed_forms)
     nearest = (
-        near.union(itself)
+        near.unionByName(itself)
         .join(entries.withColumnRenamed("text", "entry"), "entry")
         .groupBy(F.col("probe").alias("text"))
         .agg(F.min(F.struct("distance", "listing")).alias("best"))

@@ -107,7 +107,7 @@ def heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids behind about ``share`` or more of a year's visits, which are seldom one person.
 
     A frequent-items sketch per year, merged in two steps, finds them in one pass. Its counts are
-    at most a twentieth of ``share`` too high and never too low, so no such id is missed.
+    off by under a twentieth of ``share``, and the bar is set that much lower so as to miss none.
     """
     most = math.ceil(2 / share)
     room = F.lit(30 * most)
@@ -124,7 +124,7 @@ def heavy_donor_ids(visits: DataFrame, share: float = 0.01) -> DataFrame:
     )
     each = F.inline("frequent").alias("donor_id", "visits")
     ids = years.select("visit_year", each, "year_visits")
-    return ids.where(F.col("visits") / F.col("year_visits") >= share)
+    return ids.where(F.col("visits") / F.col("year_visits") >= 0.95 * share)
 
 
 def _faults() -> dict[str, Column]:

@@ -13,6 +13,7 @@ from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.series import latest_slice
 from hemoline.rules import BLOOD_COLUMNS, BLOOD_TYPES
 from hemoline.runtime.workspace import materialize
+from hemoline.sources.store import publish_all
 from hemoline.sources.tables import load_all
 
 LEVELS = ("state", "hospital", "blood_type")
@@ -66,9 +67,16 @@ def _level() -> Column:
     return F.get(F.lit(list(LEVELS)), "depth")
 
 
-def flow_graph_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges of the latest day's flow from state to hospital to blood type."""
-    return flow_graph(*load_all(spark, data_dir, "facility_daily", "facility_state")).edges
+def flow_graph_query(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The edges of the latest day's flow from state to hospital to blood type.
+
+    Given an ``output_dir``, they are stored there together with the list of nodes.
+    """
+    nodes, edges = flow_graph(*load_all(spark, data_dir, "facility_daily", "facility_state"))
+    graph = {"flow_graph": edges, "flow_nodes": nodes}
+    return (publish_all(graph, output_dir) if output_dir else graph)["flow_graph"]
 
 
 def flow_nodes_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,12 @@ from hemoline.sources.store import PART, Folders, Manifest, Table
 
 Period = Literal["day", "month", "year"]
 
+# The name that Spark gives the folder of a null partition value.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 _MONTHLY_FROM_BYTES = 16 * 2**20
 _DAILY_FROM_BYTES = 128 * 2**30
 _NUMPY_PERIODS = {"day": "datetime64[D]", "month": "datetime64[M]", "year": "datetime64[Y]"}
-_UNDATED = "undated"
 _REVISION = "revision"
 
 
@@ -47,8 +49,7 @@ class DatedTable(Table):
 
     def part_of(self, day: Column) -> Column:
         """The name of the part that ``day`` belongs to."""
-        start = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
+        return F.coalesce(self._start(day).cast("string"), F.lit(UNDATED))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` fall in. The calendar limits how many there are."""
@@ -57,8 +58,8 @@ class DatedTable(Table):
 
     def parts_near(self, parts: Sequence[str], before: int = 0, after: int = 0) -> list[str]:
         """The stored parts that reach to within so many days ``before`` or ``after`` ``parts``."""
-        wanted = [self._span(part) for part in parts if part != _UNDATED]
-        stored = {part: self._span(part) for part in self.parts() if part != _UNDATED}
+        wanted = [self._span(part) for part in parts if part != UNDATED]
+        stored = {part: self._span(part) for part in self.parts() if part != UNDATED}
         return [
             part
             for part, (first, last) in stored.items()
@@ -67,7 +68,10 @@ class DatedTable(Table):
 
     def latest_parts(self, days: int) -> list[str]:
         """The parts that may hold rows from ``days`` before the latest date onward."""
-        return self.parts_near([part for part in self.parts() if part != _UNDATED][-1:], days)
+        return self.parts_near([part for part in self.parts() if part != UNDATED][-1:], days)
+
+    def _start(self, day: Column) -> Column:
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def _span(self, part: str) -> tuple[np.datetime64, np.datetime64]:
         period = np.datetime64(part).astype(_NUMPY_PERIODS[self.period])
@@ -75,7 +79,7 @@ class DatedTable(Table):
 
     def _write(self, rows: DataFrame) -> Folders:
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-        dated = rows.withColumn(PART, self.part_of(F.col(self.date_column)))
+        dated = rows.withColumn(PART, self._start(F.col(self.date_column)))
         return super()._write(dated.hint("rebalance", PART))
 
     def _commit(self, previous: Manifest, rows: DataFrame, folders: Folders, notes: dict) -> None:

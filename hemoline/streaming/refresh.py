@@ -127,7 +127,7 @@ def refresh_on_arrival_query(
     """Take in landed visit deliveries and refresh the donor reports."""
     folder = output_dir or new_folder(spark)
     report = refresh_donor_reports(
-        landed(spark, data_dir, "visit_deliveries"),
+        landed(spark, data_dir, "visit_deliveries", batch_bytes=None),
         load(spark, data_dir, "deliveries"),
         open_visit_store(spark, data_dir, folder),
         folder,

@@ -26,11 +26,19 @@ _STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
-def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table as a stream of its Parquet files, with its declared schema."""
+def landed(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = 2**38
+) -> DataFrame:
+    """The named table as a stream of its Parquet files, with its declared schema.
+
+    A backlog is taken in batches of about ``batch_bytes``, so that a stop loses little work.
+    ``None`` takes all that has landed at once, which keeps a delivery of many files whole.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**WATCH_OPTIONS)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may name a single file as well as a folder of them.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**WATCH_OPTIONS).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def catch_up(

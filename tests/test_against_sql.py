@@ -1,10 +1,12 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
 from hemoline.catalog import all_queries, plain_sql
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
@@ -38,3 +40,11 @@ def comparisons(request, spark, cramped_spark, small_data, awkward_data, tmp_pat
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_sql(comparisons, name, data):
     comparisons[name, data].result()
+
+
+@pytest.mark.parametrize("first_year", [1961, 1960])
+def test_years_are_told_apart_however_many_the_log_spans(spark, tmp_path, first_year):
+    stray = ("WALK-IN", date(first_year, 1, 1), 1940)
+    folder = write_tables(tmp_path, visits=[stray, *awkward_tables()["visits"]])
+    query = QUERIES["cohort_retention"]
+    assert_matches_sql(query(spark, folder), plain_sql(query), folder)

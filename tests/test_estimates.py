@@ -71,11 +71,11 @@ def test_year_overlap_is_close_beyond_that(many_donors):
     assert overlap[2:] == pytest.approx((200_000, 100_000), abs=3_000)
 
 
-def test_heavy_ids_are_those_with_a_hundredth_of_a_year(spark, data):
+def test_heavy_ids_are_counted_exactly_down_to_just_under_a_hundredth(spark, data):
     exact = """
         SELECT year(visit_date) AS y, donor_id, count(*) AS n, sum(n) OVER (PARTITION BY y) AS whole
         FROM visits WHERE donor_id IS NOT NULL AND visit_date IS NOT NULL
-        GROUP BY y, donor_id QUALIFY 100 * n >= whole
+        GROUP BY y, donor_id QUALIFY n / whole >= 0.0095
     """
     assert rows_of(QUERIES["heavy_donor_ids"](spark, data)) == sorted(run_sql(exact, data)[1])
 

@@ -4,11 +4,12 @@ The broken files and deliveries here are made up for the tests.
 """
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from hemoline.catalog import all_queries, plain_sql
+from hemoline.catalog import all_queries, keeps_tables, plain_sql
 from hemoline.jobs.daily_run import run_daily_reports
 from hemoline.jobs.facility_store import FacilityStore
 from hemoline.jobs.ingest import BoundaryIntake, FacilityIntake
@@ -22,7 +23,15 @@ from hemoline.sources.store import Table
 from hemoline.sources.tables import DeliveryError, load, load_all
 from tests.awkward import HEADER, awkward_tables, collection, feature, square
 from tests.stops import stop_at_each_commit
-from tests.support import assert_matches_sql, day, frame, land, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    frame,
+    land,
+    rows_of,
+    write_tables,
+)
 
 QUERIES = all_queries()
 REPORTS = ("regional_totals", "monthly_trend", "retention_mix", "latest_day_crosstab")
@@ -190,6 +199,16 @@ def test_merges_recover_from_a_stop_at_any_write(spark, awkward_data, tmp_path,
     assert_like_query(result, name, awkward_data)
 
 
+def test_every_job_gives_the_same_result_when_rerun_in_its_folder(spark, awkward_data, tmp_path):
+    def run_twice(name):
+        results = (QUERIES[name](spark, awkward_data, f"{tmp_path}/{name}") for _ in range(2))
+        assert_same_rows(*(result.collect() for result in results))
+        assert list(tmp_path.glob(f"{name}/**/versions")), f"{name} stored nothing"
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run_twice, [name for name, query in QUERIES.items() if keeps_tables(query)]))
+
+
 def test_revision_history_is_the_same_in_slices(spark, awkward_data):
     tables = load_all(spark, awkward_data, "facility_updates", "deliveries")
     history = facility_revision_history(*tables, task_rows=4)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.runtime.files import create_text, read_text
 from hemoline.runtime.workspace import materialize, shared_folder
-from hemoline.sources.incremental import DatedTable, KeyedTable
+from hemoline.sources.incremental import UNDATED, DatedTable, KeyedTable
 from hemoline.sources.store import PART, Table, publish_all
 from tests.support import day, frame, rows_of
 
@@ -73,9 +73,9 @@ def test_dated_table_replaces_only_the_periods_given(spark, tmp_path):
     reopened.replace_parts(rows(("2024-01-20", 5)))
 
     assert rows_of(reopened.read(), "n") == [(1,), (3,), (4,), (5,)]
-    assert reopened.parts() == ["2023-12-01", "2024-01-01", "2024-03-01", "undated"]
+    assert reopened.parts() == ["2023-12-01", "2024-01-01", "2024-03-01", UNDATED]
     assert reopened.latest_parts(49) == ["2024-01-01", "2024-03-01"]
-    assert reopened.parts_of(rows(("2024-02-29", 0), (None, 0))) == ["2024-02-01", "undated"]
+    assert reopened.parts_of(rows(("2024-02-29", 0), (None, 0))) == ["2024-02-01", UNDATED]
     assert reopened.parts_near(["2024-01-01"], before=1, after=29) == ["2023-12-01", "2024-01-01"]
     assert reopened.parts_near(["2024-01-01"], after=30) == ["2024-01-01", "2024-03-01"]
 

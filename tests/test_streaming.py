@@ -11,8 +11,11 @@ from hemoline.jobs.visit_store import VisitStore
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.sources.store import Table
+from hemoline.sources.tables import load
 from hemoline.sources.text_files import read_text_files
 from hemoline.streaming.csv_intake import load_arriving_files
+from hemoline.streaming.runner import landed
+from hemoline.streaming.running_totals import track_donor_counts
 from tests.awkward import HEADER, awkward_tables
 from tests.stops import stop_at_each_commit
 from tests.support import assert_matches_sql, day, land, rows_of, write_tables
@@ -78,6 +81,17 @@ def test_refresh_also_republishes_the_retention_report(spark, interrupted_runs):
     assert rows_of(Table(spark, f"{output}/reports/retention_mix").read()) == rows_of(expected)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_data, tmp_path):
+    tables, data = awkward_tables(), str(tmp_path / "data")
+    for name in ("visits", "visit_deliveries"):
+        for start in range(3):
+            land(data, name, tables[name][start::3])
+    streams = [landed(spark, data, name, batch_bytes=1) for name in ("visits", "visit_deliveries")]
+    counts = track_donor_counts(*streams, load(spark, awkward_data, "deliveries"), str(tmp_path))
+    assert_matches_sql(counts, plain_sql(QUERIES["stream_donor_counts"]), awkward_data)
+    assert Table(spark, f"{tmp_path}/donor_counts").version() == 3
+
+
 def test_a_late_report_joins_two_spells(spark, tmp_path):
     def spells_after(*days):
         land(data, "facility_updates", [(int(d[-2:]), 1, day(d), "H") for d in days])
