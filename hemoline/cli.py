@@ -15,7 +15,7 @@ from hemoline.jobs.daily_run import run_daily_reports
 from hemoline.rules import STATE_MAP, MapLayout
 from hemoline.session import build_session
 from hemoline.sources.store import publish
-from hemoline.sources.tables import DeliveryError
+from hemoline.sources.tables import CHECK_SETTING, DeliveryError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,11 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:30}{text.splitlines()[0]}" for name, text in purposes.items()))
         return
 
-    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    settings = {CHECK_SETTING: "true"} | dict(setting.split("=", 1) for setting in options.conf)
+    spark = build_session(options.master, settings)
     try:
         result = _daily(spark, options) if options.command == "daily" else _run(spark, options)
     except DeliveryError as error:
-        raise SystemExit(f"delivery refused: {error}") from error
+        raise SystemExit(f"input refused: {error}") from error
     result.show(options.show, truncate=40)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from hemoline.rules import ALL_COUNTS, NEW_DONOR_COLUMNS
 
+CHECK_SETTING = "spark.hemoline.checkTables"
 GEOMETRY = "array<array<array<array<double>>>>"
 
 
@@ -45,7 +46,7 @@ SCHEMAS = {
 
 # The other types in which a delivery may hold a column of each declared type.
 _ALSO_ACCEPTED = {
-    "int": ("tinyint", "smallint"),
+    "int": ("tinyint", "smallint", "bigint"),
     "bigint": ("tinyint", "smallint", "int"),
     "date": ("timestamp", "timestamp_ntz"),
 }
@@ -61,8 +62,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table that is known to have its declared schema, without opening a file up front."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan a table of a data folder with its declared schema.
+
+    No file is opened up front, so a column that the files lack reads as null. A session that sets
+    ``CHECK_SETTING`` to true, as the command line does, has the table checked like a delivery.
+    """
+    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    if spark.conf.get(CHECK_SETTING, "false") == "true":
+        return read_delivery(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -74,7 +82,7 @@ def read_delivery(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read delivered Parquet after checking it, by column name, against ``schema``.
 
     Further columns are left out. Raises ``DeliveryError`` if the delivery is missing or
-    unreadable, or a column is missing or has a type that does not convert safely.
+    unreadable, or a column is missing or holds another kind of value.
     """
     try:
         delivered = spark.read.parquet(path)

@@ -5,8 +5,15 @@ import pytest
 from hemoline.catalog import all_queries
 from hemoline.cli import main
 from hemoline.sources.store import Table
+from hemoline.sources.tables import CHECK_SETTING
 from tests.awkward import HEADER, collection, feature, square
-from tests.support import day, land, rows_of
+from tests.support import day, frame, land, rows_of
+
+
+@pytest.fixture(autouse=True)
+def leave_the_shared_session_as_it_was(spark):
+    yield
+    spark.conf.unset(CHECK_SETTING)
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -22,10 +29,16 @@ def test_a_result_is_printed_and_stored(spark, small_data, tmp_path, capsys):
 
 
 def test_a_refused_delivery_ends_with_a_plain_message(spark, tmp_path):
-    with pytest.raises(SystemExit, match="delivery refused: no CSV delivery"):
+    with pytest.raises(SystemExit, match="input refused: no CSV delivery"):
         main(["daily", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
 
 
+def test_a_table_without_a_column_is_refused_instead_of_read_as_null(spark, tmp_path):
+    frame(spark, "donor_id string, visit_date date", []).write.parquet(f"{tmp_path}/visits.parquet")
+    with pytest.raises(SystemExit, match="lacks required columns: birth_date"):
+        main(["run", "retention_mix", "--data", str(tmp_path)])
+
+
 def test_daily_job_with_a_geojson_map_and_its_own_layout(spark, tmp_path):
     states = [feature("Polygon", [square(n, 0)], name=name) for n, name in enumerate("ABC")]
     layout = {"left_out": [1], "renamed": {"0": "North"}, "panels": {"inset": ["North"]}}
