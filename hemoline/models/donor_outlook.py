@@ -4,6 +4,9 @@ Both are generalised linear models on the same features. A model learns from whe
 a year before the day it predicts from, and from what they did in that year. The features are
 coarse, so donors collapse into a limited number of weighted groups and each step of the fit costs
 the same however many donors there are.
+
+A test sets aside one year and training another, so a log of under four years leaves little to
+learn from. Check the recorded accuracy before relying on predictions from one.
 """
 
 from __future__ import annotations

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoline.runtime.sizing import fits_broadcast, shuffle_width, task_group
@@ -22,8 +24,42 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn(_SALT, task_group(salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return _salted_join(facts, F.lit(salts), lookup, F.lit(salts), keys, how)
+
+
+def join_counted(
+    facts: DataFrame,
+    summary: DataFrame,
+    key: str,
+    count: str,
+    how: str = "inner",
+    task_rows: int = 50_000,
+) -> DataFrame:
+    """Join ``facts`` to a ``summary`` of themselves, whose ``count`` column counts each key's rows.
+
+    Such a summary is too large to copy whole, but it says which keys need it: only those with
+    over ``task_rows`` rows are salted, and they are spread over all tasks.
+    """
+    if fits_broadcast(summary):
+        return facts.join(F.broadcast(summary), key, how)
+    salts = F.when(F.col(count) > task_rows, shuffle_width(facts)).otherwise(1)
+    hot = materialize(summary.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
+    marked = join_lookup(facts, hot, key, how="left")
+    # Rows without a key match nothing wherever they go, so they are spread as well.
+    fact_salts = F.coalesce("_salts", F.when(F.isnull(key), shuffle_width(facts)), F.lit(1))
+    return _salted_join(marked, fact_salts, summary, salts, [key], how).drop("_salts")
+
+
+def _salted_join(
+    facts: DataFrame,
+    fact_salts: Column,
+    lookup: DataFrame,
+    lookup_salts: Column,
+    keys: Sequence[str],
+    how: str,
+) -> DataFrame:
+    salted = facts.withColumn(_SALT, task_group(fact_salts))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), lookup_salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

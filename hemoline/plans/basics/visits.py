@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.operators.joins import join_lookup
+from hemoline.operators.joins import join_counted
 from hemoline.operators.ordering import ascending, with_positions
 from hemoline.operators.series import latest_slice, monthly_means, trailing_months_start
 from hemoline.operators.summaries import conditional_counts, count_by_key, crosstab, histogram
@@ -58,7 +58,7 @@ def join_entity_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible visit with its donor's lifetime count."""
     visits = load(spark, data_dir, "visits")
     lifetime = materialize(visit_frequency(visits))
-    return join_lookup(eligible_visits(visits), lifetime, "donor_id", how="left", salts=4)
+    return join_counted(eligible_visits(visits), lifetime, "donor_id", "donation_count", "left")
 
 
 def band_left_closed_query(spark: SparkSession, data_dir: str) -> DataFrame:

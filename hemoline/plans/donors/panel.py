@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.operators.joins import join_lookup
+from hemoline.operators.joins import join_counted
 from hemoline.operators.sampling import stratified_sample
 from hemoline.plans.donors.visit_log import donor_visits
 from hemoline.runtime.workspace import materialize, new_folder
@@ -24,8 +24,7 @@ def donor_panel(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame
 
 def panel_visits(visits: DataFrame, panel: DataFrame) -> DataFrame:
     """All eligible visits of the donors in ``panel``."""
-    members = panel.select("donor_id")
-    return join_lookup(donor_visits(visits), members, "donor_id", how="left_semi", salts=4)
+    return join_counted(donor_visits(visits), panel, "donor_id", "donation_count", "left_semi")
 
 
 def donor_panel_sample_query(

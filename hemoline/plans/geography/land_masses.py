@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import total
 from hemoline.operators.components import connected_components
-from hemoline.operators.joins import join_lookup
+from hemoline.operators.joins import join_counted, join_lookup
 from hemoline.plans.geography.shapes import shape_rings
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.sizing import measured
@@ -43,7 +43,7 @@ def land_masses(shapes: DataFrame, crowd: int = 16) -> DataFrame:
     masses = members.groupBy("component").agg(
         F.min("shape_id").alias("mass_id"), F.count("*").alias("mass_size")
     )
-    return join_lookup(members, measured(masses), "component", salts=4).drop("component")
+    return join_counted(members, measured(masses), "component", "mass_size").drop("component")
 
 
 def _contacts(shapes: DataFrame, crowd: int) -> DataFrame:

@@ -60,7 +60,7 @@ def spread_pieces(
     return cut(files.where(~large)).union(dealt_out)
 
 
-def task_group(groups: int = 64) -> Column:
+def task_group(groups: Column | int = 64) -> Column:
     """Which of ``groups`` the task reading a row belongs to.
 
     As an extra key this splits a hot group. It separates even identical rows, and unlike a random

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hemoline.functions.bands import first_match
 from hemoline.functions.records import computed_once
 from hemoline.runtime.sizing import spread_pieces
-from hemoline.sources.tables import GEOMETRY
+from hemoline.runtime.workspace import materialize
+from hemoline.sources.tables import GEOMETRY, DeliveryError
 from hemoline.sources.text_files import read_text_files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,8 +22,12 @@ _ONLY_NUMBERS = r"\A[\[\],\s0-9eE.+-]*+\z"
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """The usable features of the GeoJSON files under ``path``."""
-    return usable_features(parse_boundary_files(read_text_files(spark, path)))
+    """The features of the GeoJSON files under ``path``; ``DeliveryError`` if any is unusable."""
+    features = materialize(parse_boundary_files(read_text_files(spark, path)))
+    fault = features.where(F.col("status") != "ok").select("file_path", "reason").first()
+    if fault:
+        raise DeliveryError(f"{fault['file_path']}: {fault['reason']}")
+    return usable_features(features)
 
 
 def usable_features(features: DataFrame) -> DataFrame:

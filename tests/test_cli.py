@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +24,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert listed.keys() == all_queries().keys()
 
 
+def test_the_documented_queries_are_the_existing_ones():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", page, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_a_result_is_printed_and_stored(spark, small_data, tmp_path, capsys):
     main(["run", "retention_mix", "--data", small_data, "--output", str(tmp_path)])
     assert "Repeater" in capsys.readouterr().out

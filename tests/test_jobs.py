@@ -127,11 +127,14 @@ def test_boundary_intake_stores_planar_shapes_and_reasons(spark, tmp_path):
     ]
 
 
-def test_boundaries_are_read_from_real_files(spark, tmp_path):
+def test_a_map_is_read_from_real_files_whole_or_not_at_all(spark, tmp_path):
     content = collection(feature("Polygon", [square(0, 0)], name="A"), indent=1)
     (tmp_path / "map.geojson").write_text(content)
     shapes = read_boundaries(spark, str(tmp_path))
     assert rows_of(shapes, "feature_pos", "name", "geometry") == [(0, "A", [[square(0, 0)]])]
+    (tmp_path / "cut_off.geojson").write_text(content[:-9])
+    with pytest.raises(DeliveryError, match="cut_off.geojson: not a valid JSON"):
+        read_boundaries(spark, str(tmp_path))
 
 
 def test_snapshot_is_replaced_whole_or_refused(spark, tmp_path):

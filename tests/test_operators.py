@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemoline.operators.components import connected_components
-from hemoline.operators.joins import expand_copies, join_lookup
+from hemoline.operators.joins import expand_copies, join_counted, join_lookup
 from hemoline.operators.near_matches import near_matches
 from hemoline.operators.neighbours import even_cuts, with_neighbours
 from hemoline.operators.ordering import ascending, with_positions
@@ -50,6 +50,19 @@ def test_salted_join_spreads_a_hot_key(cramped_spark):
     assert largest_partition(joined) <= 8_000
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_join_to_own_counts_is_exact_and_spreads_hot_and_missing_keys(cramped_spark, how):
+    number = F.col("id")
+    key = F.when(number % 10 < 5, -1).when(number % 10 == 5, number % 70).alias("key")
+    facts = cramped_spark.range(8_000, numPartitions=16).select(key, "id")
+    counts = facts.groupBy("key").count()
+    joined = join_counted(facts, counts, "key", "count", how, task_rows=500)
+    assert rows_of(joined) == rows_of(facts.join(counts, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = tasks.agg(F.count_distinct("task").alias("tasks")).where("tasks > 1")
+    assert rows_of(spread, "key") == ([(None,), (-1,)] if how == "left" else [(-1,)])
+
+
 def test_copies_are_expanded_exactly_and_by_many_tasks(spark):
     copies = {"a": 0, "b": 1, "c": 10, None: 2001}
     counted = frame(spark, "key string, copies bigint", copies.items())
