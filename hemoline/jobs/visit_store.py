@@ -68,10 +68,13 @@ class VisitStore:
         """Let the newest accepted delivery of each date replace that date's rows.
 
         ``delivered`` holds whole deliveries, each with all rows of the dates it covers. They may
-        come in any order and more than once. Only periods with a changed date are rewritten.
+        come in any order and again in later calls; within one call, a ``landing`` column tells
+        the copies of a delivery apart. Only periods with a changed date are rewritten.
         """
+        if "landing" not in delivered.columns:
+            delivered = delivered.withColumn("landing", F.lit(""))
         accepted = accepted_rows(delivered, deliveries, "visit_date")
-        rejected = rejected_rows(delivered, deliveries, "visit_date")
+        rejected = rejected_rows(delivered.drop("landing"), deliveries, "visit_date")
         concurrently(
             self.spark,
             lambda: self._replace_dates(accepted),
@@ -80,7 +83,9 @@ class VisitStore:
 
     def _replace_dates(self, accepted: DataFrame) -> None:
         log = self._log()
-        offers = accepted.groupBy("visit_date").agg(F.max("delivery_id").alias("delivery_id"))
+        newest = F.max(F.struct("delivery_id", "landing")).alias("newest")
+        copies = accepted.select("visit_date", "delivery_id", "landing").distinct()
+        offers = copies.groupBy("visit_date").agg(newest).select("visit_date", "newest.*")
         stored = with_keys(log.read(log.parts_of(accepted)), "delivery_id")
         held = stored.groupBy("visit_date").agg(F.max("delivery_id").alias("held"))
         newer = F.isnull("held") | (F.col("delivery_id") > F.col("held"))
@@ -88,14 +93,20 @@ class VisitStore:
 
         changed = log.read(log.parts_of(winners))
         staying = join_lookup(changed, winners.select("visit_date"), "visit_date", how="left_anti")
-        arriving = join_lookup(accepted, winners, "visit_date", "delivery_id", how="left_semi")
-        log.replace_parts(staying.unionByName(arriving).select(*changed.columns))
+        arriving = join_lookup(accepted, winners, *winners.columns, how="left_semi")
+        log.replace_parts(staying.unionByName(arriving.drop("landing")).select(*changed.columns))
 
     def _log(self, fitting: Period = "month") -> DatedTable:
         schema = SCHEMAS["visit_deliveries"]
         return DatedTable(self.spark, self._path, "visit_date", self._period or fitting, schema)
 
 
+def with_landing(delivered: DataFrame) -> DataFrame:
+    """Add to rows read from files the folder that they landed in."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    return delivered.withColumn("landing", F.left(path, F.length(path) - F.length(name)))
+
+
 def _recount(frequency: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     count = F.col("donation_count")
     taken_back = visit_frequency(removed).withColumn("donation_count", -count)
@@ -142,5 +153,6 @@ def merge_visit_deliveries_query(
 ) -> DataFrame:
     """Bring new, late and corrected days into the stored visit log."""
     store = open_visit_store(spark, data_dir, output_dir or new_folder(spark))
-    store.merge(*load_all(spark, data_dir, "visit_deliveries", "deliveries"))
+    delivered, deliveries = load_all(spark, data_dir, "visit_deliveries", "deliveries")
+    store.merge(with_landing(delivered), deliveries)
     return daily_control_totals(store.read())

@@ -44,6 +44,9 @@ SCHEMAS = {
     "boundary_files": _FILE,
 }
 
+# A visit delivery of several files lands as a folder, so that one rename makes it appear whole.
+READ_OPTIONS = {"visit_deliveries": {"recursiveFileLookup": "true"}}
+
 # The other types in which a delivery may hold a column of each declared type.
 _ALSO_ACCEPTED = {
     "int": ("tinyint", "smallint", "bigint"),
@@ -67,10 +70,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     No file is opened up front, so a column that the files lack reads as null. A session that sets
     ``CHECK_SETTING`` to true, as the command line does, has the table checked like a delivery.
     """
-    path, schema = table_path(data_dir, name), SCHEMAS[name]
+    path, schema, options = table_path(data_dir, name), SCHEMAS[name], READ_OPTIONS.get(name, {})
     if spark.conf.get(CHECK_SETTING, "false") == "true":
-        return read_delivery(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+        return read_delivery(spark, path, schema, **options)
+    return spark.read.schema(schema).options(**options).parquet(path)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -78,14 +81,14 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def read_delivery(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read delivered Parquet after checking it, by column name, against ``schema``.
 
     Further columns are left out. Raises ``DeliveryError`` if the delivery is missing or
     unreadable, or a column is missing or holds another kind of value.
     """
     try:
-        delivered = spark.read.parquet(path)
+        delivered = spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         raise DeliveryError(f"no Parquet delivery at {path}") from error
     except Py4JJavaError as error:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import percent
 from hemoline.jobs.daily_run import donor_reports
 from hemoline.jobs.facility_store import FacilityStore
-from hemoline.jobs.visit_store import VisitStore, open_visit_store
+from hemoline.jobs.visit_store import VisitStore, open_visit_store, with_landing
 from hemoline.operators.series import earliest, trailing_days_start, trailing_months_start
 from hemoline.plans.reports.latest_day import crosstab_cells
 from hemoline.plans.reports.regional import state_totals
@@ -127,7 +127,7 @@ def refresh_on_arrival_query(
     """Take in landed visit deliveries and refresh the donor reports."""
     folder = output_dir or new_folder(spark)
     report = refresh_donor_reports(
-        landed(spark, data_dir, "visit_deliveries", batch_bytes=None),
+        with_landing(landed(spark, data_dir, "visit_deliveries", batch_bytes=None)),
         load(spark, data_dir, "deliveries"),
         open_visit_store(spark, data_dir, folder),
         folder,

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoline.sources.tables import SCHEMAS, table_path
+from hemoline.sources.tables import READ_OPTIONS, SCHEMAS, table_path
 from hemoline.sources.text_files import WATCH_OPTIONS
 
 # State grows with the donors, so it is kept on disk and only its changes are checkpointed.
@@ -34,7 +34,8 @@ def landed(
     A backlog is taken in batches of about ``batch_bytes``, so that a stop loses little work.
     ``None`` takes all that has landed at once, which keeps a delivery of many files whole.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**WATCH_OPTIONS)
+    options = WATCH_OPTIONS | READ_OPTIONS.get(name, {})
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may name a single file as well as a folder of them.

@@ -35,9 +35,9 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
-def land(folder, name, rows):
+def land(folder, name, rows, subfolder=""):
     """Add one file of ``rows`` to the named table in a data folder."""
-    table_folder = Path(folder) / f"{name}.parquet"
+    table_folder = Path(folder) / f"{name}.parquet" / subfolder
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
     pq.write_table(arrow_table(name, rows), table_folder / f"{number:03d}.parquet")

@@ -11,7 +11,7 @@ from hemoline.jobs.visit_store import VisitStore
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.sources.store import Table
-from hemoline.sources.tables import load
+from hemoline.sources.tables import CHECK_SETTING, load
 from hemoline.sources.text_files import read_text_files
 from hemoline.streaming.csv_intake import load_arriving_files
 from hemoline.streaming.runner import landed
@@ -81,6 +81,19 @@ def test_refresh_also_republishes_the_retention_report(spark, interrupted_runs):
     assert rows_of(Table(spark, f"{output}/reports/retention_mix").read()) == rows_of(expected)
 
 
+@pytest.mark.parametrize("name", ["refresh_on_arrival", "merge_visit_deliveries"])
+def test_deliveries_that_land_twice_before_a_run_count_once(spark, awkward_data, tmp_path, name):
+    tables = awkward_tables()
+    delivered = tables.pop("visit_deliveries")
+    data = write_tables(tmp_path, **tables)
+    for landing, files in (("first try", 2), ("second try", 3)):
+        for start in range(files):
+            land(data, "visit_deliveries", delivered[start::files], landing)
+    checking = spark.newSession()
+    checking.conf.set(CHECK_SETTING, "true")
+    assert_matches_sql(QUERIES[name](checking, data), plain_sql(QUERIES[name]), awkward_data)
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_data, tmp_path):
     tables, data = awkward_tables(), str(tmp_path / "data")
     for name in ("visits", "visit_deliveries"):
