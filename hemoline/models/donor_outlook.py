@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import add_up
 from hemoline.functions.records import as_rows, record
 from hemoline.models.accuracy import chance_accuracy, count_accuracy
-from hemoline.plans.donors.visit_log import donor_days, log_end
+from hemoline.plans.donors.visit_log import load_histories
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish, publish_all
-from hemoline.sources.tables import load
 
 Family = Literal["binomial", "poisson"]
 
@@ -93,30 +92,30 @@ class DonorModel:
         return F.least(F.exp(link), F.lit(float(YEAR_DAYS)))
 
 
-def donor_standings(visits: DataFrame, *years_back: int) -> list[DataFrame]:
+def donor_standings(histories: DataFrame, *years_back: int) -> list[DataFrame]:
     """Where every donor known by then stood so many years before the log ends, in one pass.
 
     Each table has the donor's ``prior_days``, the days since their last and first visit, their
     visit days in each of the two years before, and the ``actual_days`` of the year after.
     """
     ages = F.transform("days", lambda day: F.datediff("today", day))
-    donors = donor_days(visits).withColumn("today", log_end(visits)).withColumn("ages", ages)
+    donors = histories.withColumn("ages", ages)
     standings = {f"back_{back}": _standing(back * YEAR_DAYS) for back in years_back}
     stored = materialize(donors.withColumns(standings).select("donor_id", *standings))
     known = F.col("prior_days") > 0
     return [stored.select("donor_id", f"{name}.*").where(known) for name in standings]
 
 
-def backtest(visits: DataFrame, family: Family) -> tuple[DonorModel, DataFrame]:
+def backtest(histories: DataFrame, family: Family) -> tuple[DonorModel, DataFrame]:
     """Fit without the log's last year, and give each donor's ``predicted`` value for that year."""
-    training, testing = donor_standings(visits, 2, 1)
+    training, testing = donor_standings(histories, 2, 1)
     model = DonorModel.fit(training, family)
     return model, testing.withColumn("predicted", model.predict())
 
 
-def donor_outlook(visits: DataFrame) -> DataFrame:
+def donor_outlook(histories: DataFrame) -> DataFrame:
     """Each donor's chance of coming, and expected visit days, in the year after the log ends."""
-    training, today = donor_standings(visits, 1, 0)
+    training, today = donor_standings(histories, 1, 0)
     return today.select(
         "donor_id",
         F.col("prior_days").alias("visit_days"),
@@ -166,7 +165,7 @@ def donor_return_model_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn who comes back within a year, test it on the last year, and store model and figures."""
-    model, tested = backtest(load(spark, data_dir, "visits"), "binomial")
+    model, tested = backtest(load_histories(spark, data_dir), "binomial")
     scores = tested.select(
         "donor_id",
         "prior_days",
@@ -183,7 +182,7 @@ def donor_visit_forecast_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn each donor's visits per year, test that on the last year and store the figures."""
-    _, tested = backtest(load(spark, data_dir, "visits"), "poisson")
+    _, tested = backtest(load_histories(spark, data_dir), "poisson")
     forecasts = tested.select(
         "donor_id", "prior_days", "actual_days", F.col("predicted").alias("expected_days")
     )
@@ -194,4 +193,4 @@ def donor_visit_forecast_query(
 
 def donor_outlook_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both donor models applied to the coming year."""
-    return donor_outlook(load(spark, data_dir, "visits"))
+    return donor_outlook(load_histories(spark, data_dir))

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import add_up
-from hemoline.plans.donors.visit_log import donor_days, log_end
+from hemoline.plans.donors.visit_log import load_histories
 from hemoline.runtime.workspace import checkpoint, materialize
 from hemoline.sources.store import publish
-from hemoline.sources.tables import load
 
 # Cells are a tenth of a standard deviation wide; the outermost also take all donors beyond them.
 _CELLS_PER_DEVIATION = 10
@@ -23,7 +22,7 @@ _OUTERMOST_CELL = 40
 
 
 def donor_segments(
-    visits: DataFrame, segments: int = 5, attempts: int = 4, good_enough: float = 0.2
+    histories: DataFrame, segments: int = 5, attempts: int = 4, good_enough: float = 0.2
 ) -> DataFrame:
     """Each donor's visit days, recency, tenure and ``segment``; 0 holds the most frequent donors.
 
@@ -32,10 +31,10 @@ def donor_segments(
     """
     first, last = F.element_at("days", 1), F.element_at("days", -1)
     donors = materialize(
-        donor_days(visits).select(
+        histories.select(
             "donor_id",
             F.size("days").alias("visit_days"),
-            F.datediff(log_end(visits), last).alias("recency_days"),
+            F.datediff("today", last).alias("recency_days"),
             F.datediff(last, first).alias("tenure_days"),
         )
     )
@@ -99,6 +98,6 @@ def donor_segments_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group the donors into five segments, and write each segment's size and centre."""
-    segmented = donor_segments(load(spark, data_dir, "visits"))
+    segmented = donor_segments(load_histories(spark, data_dir))
     publish(segment_profiles(segmented), output_dir, "segment_profiles")
     return segmented

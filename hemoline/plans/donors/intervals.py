@@ -1,4 +1,4 @@
-"""How long donors take to come back."""
+"""How long donors take to come back, from their ``donor_histories``."""
 
 from __future__ import annotations
 
@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from hemoline.functions.bands import first_match
 from hemoline.operators.series import explode_steps, running
 from hemoline.operators.summaries import distribution, quantile, with_keys
-from hemoline.plans.donors.visit_log import donor_days, log_end
-from hemoline.sources.tables import load
+from hemoline.plans.donors.visit_log import load_histories
 
 
-def donor_regularity(visits: DataFrame, regular_within: int = 730) -> DataFrame:
+def donor_regularity(histories: DataFrame, regular_within: int = 730) -> DataFrame:
     """Number each donor's visit days and label them new, regular or irregular.
 
     A return within ``regular_within`` days of the visit before is regular.
     """
     gap = F.datediff("visit_date", "previous")
     kind = first_match([(gap.isNull(), "new"), (gap <= regular_within, "regular")], "irregular")
-    return explode_steps(donor_days(visits), "days", "visit_date").select(
+    return explode_steps(histories, "days", "visit_date").select(
         "donor_id",
         "visit_date",
         (F.col("step") + 1).alias("visit_no"),
@@ -28,13 +27,13 @@ def donor_regularity(visits: DataFrame, regular_within: int = 730) -> DataFrame:
     )
 
 
-def visit_intervals(visits: DataFrame, pooled_from: int = 10) -> DataFrame:
+def visit_intervals(histories: DataFrame, pooled_from: int = 10) -> DataFrame:
     """The mean, median and 90th percentile of the wait before a first, second, ... return.
 
     Returns from number ``pooled_from`` on form one group. The quantiles are exact.
     """
     return_no = F.least(F.col("visit_no") - 1, F.lit(pooled_from))
-    gaps = with_keys(donor_regularity(visits), "gap_days").withColumn("return_no", return_no)
+    gaps = with_keys(donor_regularity(histories), "gap_days").withColumn("return_no", return_no)
     return (
         distribution(gaps, "return_no", "gap_days")
         .groupBy("return_no")
@@ -47,14 +46,14 @@ def visit_intervals(visits: DataFrame, pooled_from: int = 10) -> DataFrame:
     )
 
 
-def return_survival(visits: DataFrame) -> DataFrame:
+def return_survival(histories: DataFrame) -> DataFrame:
     """Per yearly cohort, the Kaplan-Meier share of donors yet to come a second time.
 
     A donor who has come once counts as waiting until the log ends, not as lost.
     """
     first, second = F.get("days", 0), F.get("days", 1)
-    duration = F.datediff(F.coalesce(second, log_end(visits)), first)
-    waits = donor_days(visits).select(
+    duration = F.datediff(F.coalesce(second, "today"), first)
+    waits = histories.select(
         F.year(first).alias("cohort_year"), duration.alias("duration_days"), second.alias("second")
     )
     ends = waits.groupBy("cohort_year", "duration_days").agg(
@@ -72,14 +71,14 @@ def return_survival(visits: DataFrame) -> DataFrame:
 
 def donor_regularity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit day labelled new, regular or irregular from the donor's own history."""
-    return donor_regularity(load(spark, data_dir, "visits"))
+    return donor_regularity(load_histories(spark, data_dir))
 
 
 def visit_intervals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the wait between visits shortens with each return."""
-    return visit_intervals(load(spark, data_dir, "visits"))
+    return visit_intervals(load_histories(spark, data_dir))
 
 
 def return_survival_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each year's first-time donors take to come again."""
-    return return_survival(load(spark, data_dir, "visits"))
+    return return_survival(load_histories(spark, data_dir))

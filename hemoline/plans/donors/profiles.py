@@ -1,4 +1,4 @@
-"""Tables with one row per donor, for the staff who contact them."""
+"""Tables with one row per donor, for the staff who contact them. All take ``donor_histories``."""
 
 from __future__ import annotations
 
@@ -8,32 +8,31 @@ from pyspark.sql import functions as F
 from hemoline.functions.dates import age_at
 from hemoline.functions.sequences import longest_gap, longest_run, spaced_days
 from hemoline.operators.ordering import with_positions
-from hemoline.plans.donors.visit_log import donor_days, log_end
+from hemoline.plans.donors.visit_log import load_histories
 from hemoline.rules import MAX_DONOR_AGE, MIN_DONOR_AGE, REST_DAYS
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
-from hemoline.sources.tables import load
 
 
-def donor_summary(visits: DataFrame) -> DataFrame:
+def donor_summary(histories: DataFrame) -> DataFrame:
     """Each donor's frequency, recency, longest absence and longest run of active years."""
     days = F.col("days")
     years = F.array_distinct(F.transform(days, F.year))
-    return donor_days(visits, F.count("*").alias("visits")).select(
+    return histories.select(
         "donor_id",
         "visits",
         F.size(days).alias("visit_days"),
         F.element_at(days, 1).alias("first_visit"),
         F.element_at(days, -1).alias("last_visit"),
-        F.datediff(log_end(visits), F.element_at(days, -1)).alias("recency_days"),
+        F.datediff("today", F.element_at(days, -1)).alias("recency_days"),
         longest_gap(days).alias("longest_gap"),
         longest_run(years).alias("longest_streak"),
     )
 
 
-def spaced_visit_counts(visits: DataFrame, rest_days: int = REST_DAYS) -> DataFrame:
+def spaced_visit_counts(histories: DataFrame, rest_days: int = REST_DAYS) -> DataFrame:
     """Recount each donor's visit days, skipping those within ``rest_days`` of a counted one."""
-    walked = donor_days(visits).withColumn("counted", spaced_days(F.col("days"), rest_days))
+    walked = histories.withColumn("counted", spaced_days(F.col("days"), rest_days))
     return walked.select(
         "donor_id",
         F.size("days").alias("visit_days"),
@@ -42,19 +41,18 @@ def spaced_visit_counts(visits: DataFrame, rest_days: int = REST_DAYS) -> DataFr
     )
 
 
-def donor_recall_list(visits: DataFrame, min_days_away: int = 365) -> DataFrame:
+def donor_recall_list(histories: DataFrame, min_days_away: int = 365) -> DataFrame:
     """Rank the repeat donors who have stayed away but are of an age to give.
 
     The most loyal come first, and among equals those seen most recently.
     """
-    last_entry = F.max(F.struct("visit_date", "birth_date")).alias("last")
-    donors = donor_days(visits, last_entry).withColumn("today", log_end(visits))
-    lapsed = donors.select(
+    last_visit = F.element_at("days", -1)
+    lapsed = histories.select(
         "donor_id",
         F.size("days").alias("visit_days"),
-        F.col("last.visit_date").alias("last_visit"),
-        F.datediff("today", "last.visit_date").alias("days_away"),
-        age_at("today", "last.birth_date").alias("age_now"),
+        last_visit.alias("last_visit"),
+        F.datediff("today", last_visit).alias("days_away"),
+        age_at("today", "birth_year").alias("age_now"),
     ).where(
         (F.col("visit_days") >= 2)
         & (F.col("days_away") >= min_days_away)
@@ -70,17 +68,17 @@ def donor_summary_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one profile row per donor."""
-    return publish(donor_summary(load(spark, data_dir, "visits")), output_dir, "donor_summary")
+    return publish(donor_summary(load_histories(spark, data_dir)), output_dir, "donor_summary")
 
 
 def spaced_visit_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's donations when eight weeks must lie between two that count."""
-    return spaced_visit_counts(load(spark, data_dir, "visits"))
+    return spaced_visit_counts(load_histories(spark, data_dir))
 
 
 def donor_recall_list_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the ranked list of lapsed repeat donors to call."""
-    ranked = donor_recall_list(load(spark, data_dir, "visits"))
+    ranked = donor_recall_list(load_histories(spark, data_dir))
     return publish(ranked, output_dir, "donor_recall_list")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.dates import week_start
 from hemoline.functions.numbers import percent, totals
 from hemoline.operators.summaries import count_by_key
-from hemoline.plans.donors.visit_log import donor_days, donor_visits, log_end
+from hemoline.plans.donors.visit_log import donor_histories, donor_visits, log_end
 from hemoline.rules import FREQUENCY_BANDS, REST_DAYS
 from hemoline.sources.tables import load
 
@@ -21,7 +21,7 @@ def drive_day_retention(visits: DataFrame, busier: float = 2, within: int = 365)
     """
     first, second = F.get("days", 0), F.get("days", 1)
     recruits = (
-        donor_days(visits)
+        donor_histories(visits)
         .groupBy(first.alias("visit_date"))
         .agg(
             F.count("*").alias("recruited"),

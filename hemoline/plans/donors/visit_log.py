@@ -33,10 +33,18 @@ def visit_frequency(visits: DataFrame, max_age: int = MAX_DONOR_AGE) -> DataFram
     return count_by_key(eligible_visits(visits, max_age), "donor_id", "donation_count")
 
 
-def donor_days(visits: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per donor with their distinct visit ``days`` in order, plus any ``aggregates``."""
+def donor_histories(visits: DataFrame) -> DataFrame:
+    """One row per donor, from which most donor analyses and models work without another shuffle.
+
+    Holds the distinct visit ``days`` in order, the number of ``visits``, the ``birth_year`` last
+    given and the ``log_end`` as ``today``. Spark computes only the columns that are used.
+    """
     by_donor = donor_visits(visits).groupBy("donor_id")
-    return by_donor.agg(calendar_set("visit_date").alias("days"), *aggregates)
+    return by_donor.agg(
+        calendar_set("visit_date").alias("days"),
+        F.count("*").alias("visits"),
+        F.max(F.struct("visit_date", "birth_date"))["birth_date"].alias("birth_year"),
+    ).withColumn("today", log_end(visits))
 
 
 def year_patterns(visits: DataFrame) -> DataFrame:
@@ -64,6 +72,11 @@ def log_end(visits: DataFrame) -> Column:
     return latest(donor_visits(visits), "visit_date")
 
 
+def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``donor_histories`` of a data folder's visit log."""
+    return donor_histories(load(spark, data_dir, "visits"))
+
+
 def eligible_visits_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit log with the age at each visit, without ages over 65."""
     return eligible_visits(load(spark, data_dir, "visits"))

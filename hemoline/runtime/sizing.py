@@ -41,8 +41,8 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def useful_width(rows: DataFrame) -> int:
-    """The ``shuffle_width``, or less if that would leave tasks with next to nothing of ``rows``."""
-    return min(shuffle_width(rows), estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+    """The ``shuffle_width``, or as few as two tasks if more would have next to nothing to do."""
+    return min(shuffle_width(rows), max(estimated_bytes(rows) // _LEAST_TASK_BYTES, 2))
 
 
 def spread_pieces(

@@ -212,6 +212,15 @@ def test_every_job_gives_the_same_result_when_rerun_in_its_folder(spark, awkward
         list(pool.map(run_twice, [name for name, query in QUERIES.items() if keeps_tables(query)]))
 
 
+def test_donor_tables_published_together_equal_those_made_alone(spark, awkward_data, tmp_path):
+    sizes = dict(QUERIES["publish_donor_tables"](spark, awkward_data, str(tmp_path)).collect())
+    assert len(sizes) == 6
+    for name, size in sizes.items():
+        table = Table(spark, f"{tmp_path}/{name}").read()
+        assert_like_query(table, name, awkward_data)
+        assert table.count() == size
+
+
 def test_revision_history_is_the_same_in_slices(spark, awkward_data):
     tables = load_all(spark, awkward_data, "facility_updates", "deliveries")
     history = facility_revision_history(*tables, task_rows=4)

@@ -10,6 +10,7 @@ from hemoline.catalog import all_queries
 from hemoline.models import donor_outlook, facility_forecast
 from hemoline.models.seasonal import seasonal_adjustment
 from hemoline.models.segments import donor_segments
+from hemoline.plans.donors.visit_log import donor_histories, load_histories
 from hemoline.plans.facilities.counts import hospital_days
 from hemoline.sources.store import Table
 from hemoline.sources.tables import load
@@ -66,7 +67,7 @@ def test_return_model_beats_recency_and_scores_again_once_saved(spark, data, tmp
     assert recorded == pytest.approx((len(scored), area, error, scored.returned.var(ddof=0)), 1e-3)
 
     saved = donor_outlook.DonorModel.from_table(Table(spark, f"{tmp_path}/return_model").read())
-    (standings,) = donor_outlook.donor_standings(load(spark, data, "visits"), 1)
+    (standings,) = donor_outlook.donor_standings(load_histories(spark, data), 1)
     rescored = standings.select("donor_id", saved.predict())
     assert_same_rows(rescored.collect(), zip(scored.donor_id, scored.score))
 
@@ -88,7 +89,8 @@ def test_visit_forecast_beats_the_mean_and_adds_up(spark, data, tmp_path):
 @pytest.mark.parametrize("family", ["binomial", "poisson"])
 def test_donor_models_do_not_see_the_held_out_year(spark, data_root, family):
     def predictions(visits):
-        return donor_outlook.backtest(visits, family)[1].select("donor_id", "predicted").collect()
+        _, tested = donor_outlook.backtest(donor_histories(visits), family)
+        return tested.select("donor_id", "predicted").collect()
 
     past = load(spark, f"{data_root}/sf0.001", "visits").where("visit_date <= '2022-12-31'")
     one_visit = frame(spark, "visits", [("late", day("2023-12-31"), 1990)])
@@ -127,7 +129,8 @@ def test_segments_are_tight_and_described(spark, data, tmp_path):
 @pytest.mark.parametrize("dates, segments", [(1, 1), (3, 3)])
 def test_segments_of_few_kinds_of_donor(spark, dates, segments):
     rows = [(f"D{n}", day("2024-01-01") + timedelta(n % dates), 1990) for n in range(9)]
-    found = set(rows_of(donor_segments(frame(spark, "visits", rows)), "recency_days", "segment"))
+    segmented = donor_segments(donor_histories(frame(spark, "visits", rows)))
+    found = set(rows_of(segmented, "recency_days", "segment"))
     assert sorted(segment for _, segment in found) == list(range(segments))
 
 

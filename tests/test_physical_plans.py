@@ -58,6 +58,11 @@ def test_donor_histories_take_one_shuffle_and_are_reduced_before_it(spark, small
     assert re.search("partial_|Partial", feeding)
 
 
+def test_unused_parts_of_donor_histories_are_not_computed(spark, small_data):
+    plan = plan_of(spark, small_data, "spaced_visit_counts")
+    assert plan.count("FileScan") == 1 and "max(" not in plan
+
+
 def test_the_latest_day_reaches_the_scan(spark, small_data):
     plan = plan_of(spark, small_data, "latest_day_crosstab", "formatted")
     assert "EqualTo(visit_date,ScalarSubquery" in plan
