@@ -1,4 +1,7 @@
-"""What becomes of the donor base in the coming years."""
+"""What becomes of the donor base in the coming years.
+
+Each analysis shuffles the log once, by donor. Its windows then run over a few rows per year.
+"""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ def repeated_days(counts: DataFrame) -> DataFrame:
 
 def facility_count_audit(counts: DataFrame, repeated: DataFrame) -> DataFrame:
     """Per hospital name, how many reports fail each check, given the ``repeated_days``."""
-    checks = {name: F.count_if(test).alias(name) for name, test in _checks().items()}
+    checks = {name: F.count_if(test).alias(name) for name, test in _faults().items()}
     failures = counts.groupBy("hospital").agg(F.count("*").alias("reports"), *checks.values())
     undated, *others = checks
     figures = failures.unionByName(repeated, allowMissingColumns=True)
@@ -40,7 +40,7 @@ def faulty_reports(counts: DataFrame, repeated: DataFrame) -> DataFrame:
     All rows of a repeated day fail, as nothing tells which of them is right.
     """
     day = F.struct("hospital", "report_date").alias("day")
-    checks = {**_checks(), "repeated_day": F.isnotnull("surplus")}
+    checks = {**_faults(), "repeated_day": F.isnotnull("surplus")}
     failed = F.array_compact(F.array(*(F.when(test, name) for name, test in checks.items())))
     return (
         join_lookup(counts.select("*", day), repeated.select(day, "surplus"), "day", how="left")
@@ -123,7 +123,7 @@ def source_reconciliation(counts: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _checks() -> dict[str, Column]:
+def _faults() -> dict[str, Column]:
     return {
         "undated": F.isnull("report_date"),
         "incomplete": _any_missing(CORE_COUNTS),

@@ -1,4 +1,7 @@
-"""The state map: how much each state collected within the shelf life of blood."""
+"""The state map: how much each state collected within the shelf life of blood.
+
+Only the reports in the window are read, and they are summed per state before they meet the map.
+"""
 
 from __future__ import annotations
 

@@ -17,7 +17,9 @@ _END_MARK = "end of the boundary file"
 
 # Members declared as strings keep their JSON text, so one odd feature cannot spoil its file.
 _COLLECTIONS = "array<struct<type: string, features: array<string>>>"
-_FEATURE = "properties string, geometry struct<type: string, coordinates: string>"
+_FEATURE = (
+    "properties struct<name: string>, geometry struct<type: string, coordinates: array<string>>"
+)
 _ONLY_NUMBERS = r"\A[\[\],\s0-9eE.+-]*+\z"
 
 
@@ -43,9 +45,10 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     features are 'bad_geometry', and an unreadable file is one 'bad_file' row at ``feature_pos``
     -1. These carry a ``reason`` and their ``raw_text``.
     """
-    kind, text = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    polygons = F.when(kind == "Polygon", F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    nested = F.when(text.rlike(_ONLY_NUMBERS), F.from_json(polygons, GEOMETRY))
+    kind = F.col("feature.geometry.type")
+    members = F.array_join("feature.geometry.coordinates", ",", "null")
+    polygons = F.when(kind == "Polygon", _bracketed(members)).otherwise(members)
+    nested = F.when(members.rlike(_ONLY_NUMBERS), F.from_json(_bracketed(polygons), GEOMETRY))
     unreadable = F.col("file_fault").isNotNull()
     feature = F.when(~unreadable, F.from_json("raw_text", _FEATURE))
     parsed = (
@@ -71,7 +74,7 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
         "file_path",
         F.when(unreadable, -1).otherwise(F.col("feature_pos")).alias("feature_pos"),
         first_match([(unreadable, "bad_file"), (usable, "ok")], "bad_geometry").alias("status"),
-        F.from_json("feature.properties", "name string")["name"].alias("name"),
+        "feature.properties.name",
         F.when(usable, _planar(F.col("nested"))).alias("geometry"),
         "reason",
         F.when(~usable, F.col("raw_text")).alias("raw_text"),
@@ -101,6 +104,10 @@ def _features(files: DataFrame) -> DataFrame:
     )
 
 
+def _bracketed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def _planar(geometry: Column) -> Column:
     def flat_ring(ring: Column) -> Column:
         return F.transform(ring, lambda point: F.slice(point, 1, 2))

@@ -89,6 +89,9 @@ GEOJSON_FILES = [
         feature("Polygon", [[[1], [2]]], name="No y"),
         feature("Polygon", [[["1", "2"]]], name="Text"),
         feature("Polygon", [[[1, None]]], name="Null"),
+        feature("Polygon", [square(0, 0), None], name="Null ring"),
+        feature("Polygon", json.dumps([square(0, 0)]), name="Coordinates as text"),
+        {**feature("Polygon", [square(8, 8)]), "properties": json.dumps({"name": "In text"})},
         {"type": "Feature", "geometry": "none", "properties": {"name": "Geometry as text"}},
         {**feature("Polygon", [square(7, 7)]), "properties": ["not", "an", "object"]},
         None,
