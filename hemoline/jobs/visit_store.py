@@ -58,7 +58,9 @@ class VisitStore:
         """Make ``visits`` the whole log. A stop leaves either the old log or the new one."""
         no_delivery = F.lit(None).cast("bigint").alias("delivery_id")
         rows = visits.select(no_delivery, "donor_id", "visit_date", "birth_date")
-        self._log(fitting_period(visits)).replace(rows)
+        log = self._log()
+        log.period = self._period or fitting_period(visits)
+        log.replace(rows)
 
     def replace_from(self, delivery_path: str) -> None:
         """Replace the log with a full Parquet delivery, or raise ``DeliveryError`` and keep it."""
@@ -96,9 +98,9 @@ class VisitStore:
         arriving = join_lookup(accepted, winners, *winners.columns, how="left_semi")
         log.replace_parts(staying.unionByName(arriving.drop("landing")).select(*changed.columns))
 
-    def _log(self, fitting: Period = "month") -> DatedTable:
+    def _log(self) -> DatedTable:
         schema = SCHEMAS["visit_deliveries"]
-        return DatedTable(self.spark, self._path, "visit_date", self._period or fitting, schema)
+        return DatedTable(self.spark, self._path, "visit_date", self._period or "month", schema)
 
 
 def with_landing(delivered: DataFrame) -> DataFrame:

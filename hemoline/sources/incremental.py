@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import Literal
 
 import numpy as np
@@ -32,7 +33,7 @@ def fitting_period(rows: DataFrame) -> Period:
 class DatedTable(Table):
     """A table with one part per calendar period, named by the period's first day.
 
-    The ``period`` of the first write stays with the table.
+    A stored table keeps its ``period``, which may be set anew only to replace all rows.
     """
 
     def __init__(
@@ -58,13 +59,11 @@ class DatedTable(Table):
 
     def parts_near(self, parts: Sequence[str], before: int = 0, after: int = 0) -> list[str]:
         """The stored parts that reach to within so many days ``before`` or ``after`` ``parts``."""
-        wanted = [self._span(part) for part in parts if part != UNDATED]
-        stored = {part: self._span(part) for part in self.parts() if part != UNDATED}
-        return [
-            part
-            for part, (first, last) in stored.items()
-            if any(start - before <= last and first <= end + after for start, end in wanted)
-        ]
+        stored = [part for part in self.parts() if part != UNDATED]
+        first, last = self._spans(stored)
+        start, end = self._spans([part for part in parts if part != UNDATED])
+        overlaps = (start - before <= last[:, None]) & (first[:, None] <= end + after)
+        return list(compress(stored, overlaps.any(axis=1)))
 
     def latest_parts(self, days: int) -> list[str]:
         """The parts that may hold rows from ``days`` before the latest date onward."""
@@ -73,9 +72,9 @@ class DatedTable(Table):
     def _start(self, day: Column) -> Column:
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def _span(self, part: str) -> tuple[np.datetime64, np.datetime64]:
-        period = np.datetime64(part).astype(_NUMPY_PERIODS[self.period])
-        return period.astype("datetime64[D]"), (period + 1).astype("datetime64[D]") - 1
+    def _spans(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        periods = np.array(parts, dtype="datetime64[D]").astype(_NUMPY_PERIODS[self.period])
+        return periods.astype("datetime64[D]"), (periods + 1).astype("datetime64[D]") - 1
 
     def _write(self, rows: DataFrame) -> Folders:
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.

@@ -21,12 +21,12 @@ from hemoline.rules import CORE_COUNTS, TREND_MONTHS, WINDOW_DAYS
 from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import Period, fitting_period
 from hemoline.sources.store import Table, publish_all
-from hemoline.sources.tables import load, load_all
-from hemoline.streaming.runner import catch_up, landed
+from hemoline.sources.tables import load
+from hemoline.streaming.runner import DeliveryLog, catch_up, landed
 
 
 def refresh_donor_reports(
-    delivered: DataFrame, deliveries: DataFrame, store: VisitStore, output_dir: str
+    delivered: DataFrame, deliveries: DeliveryLog, store: VisitStore, output_dir: str
 ) -> DataFrame:
     """Merge a stream of whole visit deliveries into ``store`` and republish both donor reports.
 
@@ -38,7 +38,7 @@ def refresh_donor_reports(
         publish_all(donor_reports(store.read(), store.frequency()), f"{output_dir}/reports")
 
     def apply(batch: DataFrame, _: str) -> None:
-        store.merge(batch, deliveries)
+        store.merge(batch, deliveries())
         republish()
 
     catch_up(delivered, output_dir, "donor_reports", apply)
@@ -49,7 +49,7 @@ def refresh_donor_reports(
 
 def refresh_state_totals(
     updates: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DeliveryLog,
     lookup: DataFrame,
     output_dir: str,
     days: int = WINDOW_DAYS,
@@ -72,7 +72,7 @@ def refresh_state_totals(
         report.replace(state_totals(recent, lookup, days).select(*columns))
 
     def apply(batch: DataFrame, _: str) -> None:
-        store.upsert(batch, deliveries)
+        store.upsert(batch, deliveries())
         republish()
 
     catch_up(updates, output_dir, "state_totals", apply)
@@ -82,7 +82,7 @@ def refresh_state_totals(
 
 
 def refresh_monthly_trend(
-    updates: DataFrame, deliveries: DataFrame, snapshot: DataFrame, output_dir: str
+    updates: DataFrame, deliveries: DeliveryLog, snapshot: DataFrame, output_dir: str
 ) -> DataFrame:
     """Keep the trend report current as a stream of updates extends and corrects ``snapshot``.
 
@@ -113,7 +113,7 @@ def refresh_monthly_trend(
         report.replace(monthly_trend(named.union(store.keyless.read().select(*named.columns))))
 
     def apply(batch: DataFrame, _: str) -> None:
-        republish(store.upsert(batch, deliveries))
+        republish(store.upsert(batch, deliveries()))
 
     catch_up(updates, output_dir, "monthly_trend", apply)
     if not report.exists():
@@ -128,7 +128,7 @@ def refresh_on_arrival_query(
     folder = output_dir or new_folder(spark)
     report = refresh_donor_reports(
         with_landing(landed(spark, data_dir, "visit_deliveries", batch_bytes=None)),
-        load(spark, data_dir, "deliveries"),
+        lambda: load(spark, data_dir, "deliveries"),
         open_visit_store(spark, data_dir, folder),
         folder,
     )
@@ -141,7 +141,8 @@ def stream_regional_totals_query(
     """Take in landed facility updates and refresh each state's 49-day total."""
     return refresh_state_totals(
         landed(spark, data_dir, "facility_updates"),
-        *load_all(spark, data_dir, "deliveries", "facility_state"),
+        lambda: load(spark, data_dir, "deliveries"),
+        load(spark, data_dir, "facility_state"),
         output_dir or new_folder(spark),
     )
 
@@ -152,6 +153,7 @@ def stream_monthly_trend_query(
     """Take in landed facility updates and refresh the 15-month trend report."""
     return refresh_monthly_trend(
         landed(spark, data_dir, "facility_updates"),
-        *load_all(spark, data_dir, "deliveries", "facility_daily"),
+        lambda: load(spark, data_dir, "deliveries"),
+        load(spark, data_dir, "facility_daily"),
         output_dir or new_folder(spark),
     )

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hemoline.sources.tables import READ_OPTIONS, SCHEMAS, table_path
 from hemoline.sources.text_files import WATCH_OPTIONS
 
+# Reads the table of deliveries afresh. A DataFrame lists its files when it is made, and would not
+# know of a delivery that is logged and lands after that but before a batch begins.
+DeliveryLog = Callable[[], DataFrame]
+
 # State grows with the donors, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -14,7 +14,7 @@ from hemoline.rules import REST_DAYS
 from hemoline.runtime.workspace import new_folder
 from hemoline.sources.incremental import DatedTable, Period
 from hemoline.sources.tables import load
-from hemoline.streaming.runner import catch_up, landed
+from hemoline.streaming.runner import DeliveryLog, catch_up, landed
 
 _VISIT_DAY = ["donor_id", "visit_date"]
 _FEED_SCHEMA = "donor_id string, visit_date date"
@@ -22,19 +22,22 @@ _ALERT_SCHEMA = f"{_FEED_SCHEMA}, previous_date date, gap_days int"
 
 
 def feed_distinct_visits(
-    delivered: DataFrame, deliveries: DataFrame, output_dir: str, period: Period = "month"
+    delivered: DataFrame, deliveries: DeliveryLog, output_dir: str, period: Period = "month"
 ) -> DataFrame:
     """Append each donor's visit day to the feed the first time an accepted delivery holds it."""
     path = f"{output_dir}/distinct_visits"
     feed = DatedTable(delivered.sparkSession, path, "visit_date", period, _FEED_SCHEMA)
-    days = accepted_rows(delivered, deliveries, *_VISIT_DAY).select(*_VISIT_DAY)
-    catch_up(days, output_dir, "distinct_visits", lambda batch, _: _append_unseen(feed, batch))
+
+    def apply(batch: DataFrame, _: str) -> None:
+        _append_unseen(feed, batch, deliveries())
+
+    catch_up(delivered, output_dir, "distinct_visits", apply)
     return feed.read()
 
 
 def alert_short_intervals(
     delivered: DataFrame,
-    deliveries: DataFrame,
+    deliveries: DeliveryLog,
     output_dir: str,
     rest_days: int = REST_DAYS,
     period: Period = "month",
@@ -49,13 +52,12 @@ def alert_short_intervals(
     alerts = DatedTable(spark, f"{output_dir}/alerts", "visit_date", feed.period, _ALERT_SCHEMA)
 
     def apply(batch: DataFrame, _: str) -> None:
-        affected = feed.parts_near(_append_unseen(feed, batch), after=rest_days)
+        affected = feed.parts_near(_append_unseen(feed, batch, deliveries()), after=rest_days)
         nearby = feed.read(feed.parts_near(affected, before=rest_days))
         in_affected_period = alerts.part_of(F.col("visit_date")).isin(affected)
         alerts.replace_parts(short_intervals(nearby, rest_days).where(in_affected_period))
 
-    days = accepted_rows(delivered, deliveries, *_VISIT_DAY).select(*_VISIT_DAY)
-    catch_up(days, output_dir, "alerts", apply)
+    catch_up(delivered, output_dir, "alerts", apply)
     return alerts.read()
 
 
@@ -68,12 +70,13 @@ def short_intervals(visit_days: DataFrame, rest_days: int = REST_DAYS) -> DataFr
     return gaps.where(F.col("gap_days") < rest_days)
 
 
-def _append_unseen(feed: DatedTable, batch: DataFrame) -> list[str]:
-    """Add the days that the feed lacks, and name the parts that the batch falls in."""
-    parts = feed.parts_of(batch)
+def _append_unseen(feed: DatedTable, batch: DataFrame, deliveries: DataFrame) -> list[str]:
+    """Add the accepted days that the feed lacks, and name the parts that any of them fall in."""
+    offered = accepted_rows(batch, deliveries, *_VISIT_DAY).select(*_VISIT_DAY)
+    parts = feed.parts_of(offered)
     # An anti join would be moved ahead of the grouping and so shuffle every copy.
     stored = feed.read(parts).withColumn("seen", F.lit(True))
-    flagged = batch.withColumn("seen", F.lit(False)).union(stored)
+    flagged = offered.withColumn("seen", F.lit(False)).union(stored)
     days = flagged.groupBy(*_VISIT_DAY).agg(F.bool_or("seen").alias("seen"))
     feed.append(days.where(~F.col("seen")).drop("seen"))
     return parts
@@ -85,7 +88,7 @@ def stream_distinct_visits_query(
     """Turn landed deliveries into a feed that holds every donor's visit day exactly once."""
     return feed_distinct_visits(
         landed(spark, data_dir, "visit_deliveries"),
-        load(spark, data_dir, "deliveries"),
+        lambda: load(spark, data_dir, "deliveries"),
         output_dir or new_folder(spark),
     )
 
@@ -96,6 +99,6 @@ def stream_short_interval_alerts_query(
     """Take in landed visits and flag donors who came again within eight weeks."""
     return alert_short_intervals(
         landed(spark, data_dir, "visit_deliveries"),
-        load(spark, data_dir, "deliveries"),
+        lambda: load(spark, data_dir, "deliveries"),
         output_dir or new_folder(spark),
     )

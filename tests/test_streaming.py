@@ -94,6 +94,17 @@ def test_deliveries_that_land_twice_before_a_run_count_once(spark, awkward_data,
     assert_matches_sql(QUERIES[name](checking, data), plain_sql(QUERIES[name]), awkward_data)
 
 
+def test_a_delivery_that_comes_while_the_store_is_being_set_up_counts(spark, tmp_path, monkeypatch):
+    def replace_slowly(store, visits):
+        replace(store, visits)
+        land(data, "deliveries", [(1, None, 200)])
+        land(data, "visit_deliveries", [(1, "D", day("2024-01-01"), 1990)])
+
+    data, replace = write_tables(tmp_path), VisitStore.replace
+    monkeypatch.setattr(VisitStore, "replace", replace_slowly)
+    assert sum(cell.visits for cell in QUERIES["refresh_on_arrival"](spark, data).collect()) == 1
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_data, tmp_path):
     tables, data = awkward_tables(), str(tmp_path / "data")
     for name in ("visits", "visit_deliveries"):
