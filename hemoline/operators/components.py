@@ -1,12 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components, by contracting a graph until little is left.
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash.
-That shrinks any graph by a constant factor, so even one long chain needs few passes.
+First each task merges whatever its own edges connect. Further passes use randomised contraction
+(Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its neighbours
+has the lowest hash, which shrinks even one long chain by a constant factor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,23 +17,29 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.records import as_rows, record
 from hemoline.runtime.kernels import runs_in_tasks
+from hemoline.runtime.sizing import useful_width
 from hemoline.runtime.workspace import materialize
 
 
-def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, place: Sequence[str] = (), task_edges: int = 1_000_000
+) -> DataFrame:
     """Label each ``node`` of the edges ``a``, ``b`` with a ``component``: some node within it.
 
-    The graph is contracted across the cluster until at most ``task_edges`` edges are left, and a
-    single task finishes those. Every pass is written out, so its joins read plain tables and
-    adaptive execution can split the edges of a hub.
+    Edges are shared out by their ``place`` columns, so on a map the first pass does nearly all of
+    the work. One task joins up the last ``task_edges`` links between pieces. Every pass is written
+    out, so its joins read plain tables and adaptive execution can split the edges of a hub.
     """
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
-    passes = []
+    edges = edges.where(F.col("a") != F.col("b"))
+    tasks = max(useful_width(edges), math.ceil(edges.count() / task_edges))
+    pieces = materialize(_label_by_task(edges.repartitionByRange(tasks, *place, "a", "b")))
+    passes = [materialize(pieces.groupBy("node").agg(F.min("component").alias("leader")))]
+    edges = materialize(_contract(pieces.toDF("a", "b"), passes[-1]))
     while edges.count() > task_edges:
         passes.append(materialize(_leaders(edges, seed=len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
+    labels = _label_by_task(edges.coalesce(1))
     for leaders in reversed(passes):
         known = materialize(labels.withColumnRenamed("node", "leader"))
         component = F.coalesce("component", "leader").alias("component")
@@ -54,8 +62,12 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _label_by_task(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").mapInArrow(_union_find, "node bigint, component bigint")
+
+
 @runs_in_tasks
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hemoline.functions.numbers import total
 from hemoline.operators.components import connected_components
 from hemoline.operators.joins import join_counted, join_lookup
+from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.geography.shapes import shape_rings
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.sizing import measured
@@ -26,9 +27,11 @@ def land_masses(shapes: DataFrame, crowd: int = 16) -> DataFrame:
     A point listed more than ``crowd`` times is crowded; that changes the work, not the result.
     """
     contacts = materialize(_contacts(shapes, crowd))
-    links = contacts.select(F.col("shape_id").alias("a"), F.col("first").alias("b"))
+    links = contacts.withColumnsRenamed({"shape_id": "a", "first": "b"})
     components, neighbours = concurrently(
-        shapes.sparkSession, lambda: connected_components(links), lambda: _neighbours(contacts)
+        shapes.sparkSession,
+        lambda: connected_components(links, place=["x", "y"]),
+        lambda: materialize(sum_by_key(_neighbours(contacts), ["shape_id"], ["neighbours"])),
     )
     members = materialize(
         shapes.select("shape_id")

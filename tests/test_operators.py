@@ -104,13 +104,13 @@ def test_sliced_neighbours_equal_whole_ones(spark, slices):
     assert rows_of(with_neighbours(table, ["key"], "id", "value", cuts)) == rows_of(whole)
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
+@pytest.mark.parametrize("task_edges", [3, 40, 10_000])
 def test_components_of_a_chain_a_star_and_a_cycle(spark, task_edges):
     ids = random.Random(0).sample(range(-(10**12), 10**12), 262)
     chain, star, cycle, pair = ids[:200], ids[200:250], ids[250:260], ids[260:]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), pair, pair[::-1]]
     edges += zip(cycle, cycle[1:] + cycle[:1])
-    labels = connected_components(frame(spark, "a bigint, b bigint", edges), task_edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges), task_edges=task_edges)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, [chain, star, cycle, pair]))
     assert all(component in nodes for component, nodes in found)
