@@ -17,7 +17,7 @@ from hemoline.sources.tables import load
 def monthly_donor_sketches(visits: DataFrame, precision: int = 14) -> DataFrame:
     """Per ``month``, its ``visits`` and a HyperLogLog ``sketch`` of its donors.
 
-    The default precision takes 8 KB a month and has a standard error of 0.8%.
+    The default precision takes up to 16 KB a month and has a standard error of 0.8%.
     """
     by_month = donor_visits(visits).groupBy(F.trunc("visit_date", "month").alias("month"))
     # Sketches skip empty text, so ids go in as hashes and the empty id counts like any other.

@@ -74,7 +74,7 @@ def _append_unseen(feed: DatedTable, batch: DataFrame, deliveries: DataFrame) ->
     """Add the accepted days that the feed lacks, and name the parts that any of them fall in."""
     offered = accepted_rows(batch, deliveries, *_VISIT_DAY).select(*_VISIT_DAY)
     parts = feed.parts_of(offered)
-    # An anti join would be moved ahead of the grouping and so shuffle every copy.
+    # One grouping drops both the copies within the batch and the days already stored.
     stored = feed.read(parts).withColumn("seen", F.lit(True))
     flagged = offered.withColumn("seen", F.lit(False)).union(stored)
     days = flagged.groupBy(*_VISIT_DAY).agg(F.bool_or("seen").alias("seen"))
