@@ -73,7 +73,7 @@ def histogram(rows: DataFrame, column: str, bins: int) -> DataFrame:
     Bins include their lower edge, and the last also its upper one. A single value is given a
     range of 1 around it. Values are placed by integer arithmetic, so none slips over an edge.
     """
-    value, low, high = F.col(column), F.col("low"), F.col("high")
+    value, low, high = F.col(column).cast("bigint"), F.col("low"), F.col("high")
     everything = Window.partitionBy()
     counted = count_by_key(rows, column, "rows").withColumns(
         {"low": F.min(value).over(everything), "high": F.max(value).over(everything)}

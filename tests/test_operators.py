@@ -16,7 +16,7 @@ from hemoline.operators.neighbours import even_cuts, with_neighbours
 from hemoline.operators.ordering import ascending, with_positions
 from hemoline.operators.raking import rake
 from hemoline.operators.sampling import stratified_sample
-from hemoline.operators.summaries import column_profile, null_counts
+from hemoline.operators.summaries import column_profile, histogram, null_counts
 from hemoline.runtime.sizing import spread_pieces
 from tests.support import frame, rows_of
 
@@ -168,6 +168,11 @@ def test_raking_meets_both_margins_from_a_lopsided_start(spark, shares):
     np.testing.assert_allclose(column_factors, [column_factors[0]] * 4, rtol=1e-9)
 
 
+def test_histogram_spans_the_whole_range_of_integers(spark):
+    values = frame(spark, "n int", [(-(2**31),), (0,), (2**31 - 1,)])
+    assert rows_of(histogram(values, "n", 3), "bin_no", "rows") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_profiles_count_not_a_number_as_missing(spark):
     rows = frame(spark, "x double, s string", [(math.nan, ""), (None, ""), (2.5, None)])
     assert rows_of(null_counts(rows)) == [("s", 1), ("x", 2)]
