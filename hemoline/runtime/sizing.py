@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hemoline.runtime.workspace import materialize
 
 _LEAST_TASK_BYTES = 2**12
+_MOST_TASK_BYTES = 2**26
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -41,8 +42,12 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def useful_width(rows: DataFrame) -> int:
-    """The ``shuffle_width``, or as few as two tasks if more would have next to nothing to do."""
-    return min(shuffle_width(rows), max(estimated_bytes(rows) // _LEAST_TASK_BYTES, 2))
+    """How many tasks should share ``rows``, judged by the size of the tables they come from.
+
+    It is the ``shuffle_width``, unless that gives each task over 64 MiB or next to nothing.
+    """
+    size = _scanned_bytes(rows)
+    return max(min(shuffle_width(rows), size // _LEAST_TASK_BYTES), size // _MOST_TASK_BYTES, 2)
 
 
 def spread_pieces(
@@ -67,3 +72,11 @@ def task_group(groups: Column | int = 64) -> Column:
     number it comes out the same when a task is retried.
     """
     return F.spark_partition_id() % groups
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the sources, since Spark's estimate for a join is the product of its sides."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size if size < unknown else shuffle_width(rows) * _MOST_TASK_BYTES for size in sizes)

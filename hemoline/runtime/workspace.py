@@ -2,44 +2,83 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoline.runtime.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by the session; only a local session may fall back on a temporary one."""
+    """The session's checkpoint folder or, if it names none, a folder in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hemoline-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/hemoline-work"
 
 
 def new_folder(spark: SparkSession, purpose: str = "output") -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Make a folder under the shared one, which is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet, which cuts their lineage and gives their true size.
+    """Compute ``rows`` once into Parquet, which cuts their lineage and gives their true size."""
+    return _write(rows, new_folder(rows.sparkSession, "work"))
+
+
+class Scratch:
+    """The intermediate tables of one job. Get one from ``scratch_space``."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that the job's result does not depend on once stored."""
+        folder = new_folder(rows.sparkSession, "scratch")
+        table = _write(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned."""
+        for table in tables:
+            file_system, location = locate(table.sparkSession, self._folders.pop(table))
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+    def clear(self) -> None:
+        """Remove all tables that are left."""
+        self.discard(*self._folders)
 
-    The folder is new and private to this application, and is removed when the application ends.
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Run a job of several steps on the disk space of its largest step.
+
+    Within the block, the shuffle files of each step go as soon as its table is written. The
+    intermediate tables go at the end.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "work")
-    rows.write.parquet(folder)
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch, before = Scratch(), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield scratch
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        scratch.clear()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,3 +88,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
