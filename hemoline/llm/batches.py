@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +19,8 @@ from hemoline.llm import arrays
 
 PORTION_BYTES = 2**20
 
+Tool = TypeVar("Tool")
+
 
 def portions(values: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut texts or lists into consecutive slices of about ``size`` bytes or elements."""
@@ -73,3 +76,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def once_per_worker(
+    spark: SparkSession, definition: str | bytes, build: Callable[[Any], Tool]
+) -> Callable[[], Tool]:
+    """Broadcast a model's ``definition``. In a task, the returned function gives it as built.
+
+    A Python worker keeps a broadcast value from one task of a job to the next, so it builds once.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> Tool:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["definition"])
+        return shared.value["built"]
+
+    return built

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from hemoline.llm import arrays
-from hemoline.llm.batches import portions
+from hemoline.llm.batches import once_per_worker, portions
 
 # What a segment does with the space before it: a tokenizer that marks the start of each text as a
 # space puts the dropped one back.
@@ -31,7 +31,7 @@ _LIBRARY_PORTION_BYTES = 2**17
 _LINE_BYTES = 2**10
 _REMEMBERED_BYTES = 12 * 2**20
 # No segment can hold this, because it would have been cut before the space.
-_SEPARATOR = "\x7f "
+_SEPARATOR = "\x7f \x01"
 _IDS = pa.list_(pa.int32())
 
 # Normalisers and split patterns that treat a text alike whether or not it is cut before a space.
@@ -126,22 +126,21 @@ def share_encoder(
 ) -> Callable[[], Encoder]:
     """Broadcast a tokenizer. In a task, the returned function gives the worker's ``Encoder``.
 
-    The library runs ``threads`` threads in each worker, by default ``spark.task.cpus``. It starts
-    them once per process, so the first job to use a worker decides.
+    It runs on ``threads`` threads, by default ``spark.task.cpus``.
     """
     threads = threads or int(spark.conf.get("spark.task.cpus", "1"))
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def encoder() -> Encoder:
-        # A worker keeps a broadcast value from one task of a job to the next.
-        state = shared.value
-        if "encoder" not in state:
-            os.environ.update(RAYON_NUM_THREADS=str(threads))
-            os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower())
-            state["encoder"] = Encoder(state["definition"], cuts, special_as_text)
-        return state["encoder"]
-
-    return encoder
+
+    def build(shared_definition: str) -> Encoder:
+        use_threads(threads)
+        return Encoder(shared_definition, cuts, special_as_text)
+
+    return once_per_worker(spark, definition, build)
+
+
+def use_threads(threads: int) -> None:
+    """Size the library's thread pool. It is started once per process, on first parallel use."""
+    os.environ["RAYON_NUM_THREADS"] = str(threads)
+    os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
 
 
 def load_encoder(

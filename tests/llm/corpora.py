@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "Ünï çödé ΟΔΟΣ İstanbul 漢字 かな 한글 🙂 👩‍👩‍👧 ไทย end",
     "é combining ́ alone",
     "it's we'll 're 12345 3.14 !!! ...",
-    "nul\x00 byte\x7f delete \x7f",
+    "nul\x00 byte\x7f delete \x7f \x01 \x7f ",
     "<|endoftext|> in <|endoftext|>the text <s> </s> <unk> <0x41>",
     "x" * 3000,
     "gap" + " " * 37 + "wide" + " " * 15 + "1",
