@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.llm import token_files
-from hemoline.llm.corpus import read_table
+from hemoline.llm import token_files, toxicity
+from hemoline.llm.corpus import read_table, text_or_empty
 from hemoline.llm.host_rules import judge_documents
+from hemoline.llm.jaccard_join import near_duplicate_groups
 from hemoline.llm.packing import pack_documents
+from hemoline.llm.prefix_forest import nearest_neighbours
+from hemoline.llm.sentencepiece_codec import SentencePieceCodec
+from hemoline.llm.sharding import Ring, assign_shards
+from hemoline.llm.shingle_sets import Similarity
 from hemoline.llm.substring_dedup import remove_repeated_passages
 from hemoline.llm.suffix_dedup import remove_repeated_bytes
 from hemoline.llm.tokenization import tokenizer_file
+from hemoline.llm.toxic_tagger import ToxicTagger
 from hemoline.llm.words import BLANKS
 from hemoline.runtime.workspace import new_folder
 
 
+def sentencepiece_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked against the original library and by decoding."""
+    codec = SentencePieceCodec(spark, tokenizer_file("piece_bpe_32k.model"))
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), verify=True)
+    return encoded.select("doc_id", "n_tokens", "ids", "same_ids", "round_trip")
+
+
 def repeated_bytes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=100).select(
@@ -27,6 +40,25 @@ def repeated_bytes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tagger_of(spark: SparkSession, data_dir: str) -> ToxicTagger:
+    """A toxic span tagger trained on a data folder's labels, except for the held-out third."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    training = labels.where(~toxicity.held_out(F.col("doc_id")))
+    return toxicity.train_tagger(read_table(spark, data_dir, "documents"), training)
+
+
+def toxicity_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, tagger_of(spark, data_dir)).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
+
+
 def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word sequences that occur earlier."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
@@ -53,6 +85,39 @@ def packed_pieces_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def ring_shards_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal row counts, with equal texts together."""
+    text = text_or_empty()
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return assign_shards(described, F.col("text_hash"), Ring(shards=8)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_embeddings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def jaccard_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 90% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, Similarity(shingle_words=3, percent=90))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def host_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its host pass."""
     return judge_documents(read_table(spark, data_dir, "documents")).select(
