@@ -51,7 +51,10 @@ def judge_documents(
     as are rows without an id. Other columns are ignored. An empty table gives no rows.
     """
     texts = docs.select(
-        "doc_id", *doc_key(), domain(F.col(host_column)).alias("host"), text_or_empty().alias("text")
+        "doc_id",
+        *doc_key(),
+        domain(F.col(host_column)).alias("host"),
+        text_or_empty().alias("text"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | repetitive

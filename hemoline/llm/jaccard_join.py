@@ -89,7 +89,9 @@ def linked_classes(
         join = _Join(docs, similarity, chunk_docs, scratch)
         links = scratch.store(join.all_links().distinct())
         for end in ("a", "b"):
-            named = join.classes.select(F.col("node").alias(end), F.col("first").alias(f"{end}_doc"))
+            named = join.classes.select(
+                F.col("node").alias(end), F.col("first").alias(f"{end}_doc")
+            )
             links = links.join(named, end)
         return materialize(
             links.select(
@@ -160,7 +162,11 @@ class _Join:
         postings = self.profiles.select("set_key", F.explode("signatures").alias("signature"))
         shared = self._store(
             postings.groupBy("signature")
-            .agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"), F.count("*").alias("uses"))
+            .agg(
+                F.min("set_key").alias("least"),
+                F.max("set_key").alias("most"),
+                F.count("*").alias("uses"),
+            )
             .where("least < most")
             .drop("most")
         )
@@ -193,10 +199,14 @@ class _Join:
         return (
             members.select("neighbourhood", "node", "component", F.explode(tiles).alias("number"))
             .join(self._texts, "node")
-            .select(F.xxhash64("neighbourhood", "number").alias("tile"), "node", "component", "text")
+            .select(
+                F.xxhash64("neighbourhood", "number").alias("tile"), "node", "component", "text"
+            )
             .repartition(useful_width(self._texts), "tile")
             .sortWithinPartitions("tile")
-            .mapInArrow(partial(_link, self._similarity, spanning), "a long, b long, jaccard double")
+            .mapInArrow(
+                partial(_link, self._similarity, spanning), "a long, b long, jaccard double"
+            )
         )
 
 
@@ -224,7 +234,9 @@ def _chunk_among(chunks: Column) -> Column:
 def _paired(chunk: Column, chunks: Column) -> Column:
     """The numbers of the tiles that pair ``chunk`` with each other one of the first ``chunks``."""
     others = F.array_remove(F.sequence(F.lit(0), chunks - 1), chunk)
-    return F.transform(others, lambda other: F.least(chunk, other) * 2**31 + F.greatest(chunk, other))
+    return F.transform(
+        others, lambda other: F.least(chunk, other) * 2**31 + F.greatest(chunk, other)
+    )
 
 
 def _profile(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +244,9 @@ def _profile(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
         for part in portions(batch["text"]):
             shingles, offsets = shingle_sets(batch["text"][part], similarity.shingle_words)
             sizes = np.diff(offsets)
-            halves = (arrays.row_sums(hashes, offsets) for hashes in (shingles, arrays.mix(shingles)))
+            halves = (
+                arrays.row_sums(hashes, offsets) for hashes in (shingles, arrays.mix(shingles))
+            )
             # An empty set equals no other, so it takes its document's key as its fingerprint.
             fingerprint = {
                 name: np.where(sizes > 0, half.view(np.int64), batch[own][part].to_numpy())

@@ -70,7 +70,9 @@ def nearest_neighbours(
         )
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return (
+        matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    )
 
 
 def exact_neighbours(

@@ -106,7 +106,9 @@ def merge_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, columns
 
 
-def cut_out(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def cut_out(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """The texts without the given ascending spans of bytes, as Arrow binaries."""
     cut_before = arrays.offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
     return arrays.to_binary(data[~arrays.inside(starts, ends, len(data))], offsets - cut_before)

@@ -58,7 +58,9 @@ class SentencePieceCodec:
             found = {"n_tokens": np.diff(offsets), "ids": arrays.to_lists(ids, offsets)}
             return found | _verify(texts, found["ids"], original(), decoder()) if verify else found
 
-        columns = "n_tokens long, ids array<int>" + ", same_ids boolean, round_trip boolean" * verify
+        columns = (
+            "n_tokens long, ids array<int>" + ", same_ids boolean, round_trip boolean" * verify
+        )
         return with_computed(docs, encode, [text_or_empty()], columns, ENCODER_PORTION_BYTES)
 
     def decode(self, encoded: DataFrame, name: str = "text") -> DataFrame:

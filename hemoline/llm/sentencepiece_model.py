@@ -60,12 +60,20 @@ class PieceModel:
         try:
             fields = list(_fields(serialized))
             pieces = [_piece(dict(_fields(value))) for number, value in fields if number == 1]
-            trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+            trainer, normalizer = (
+                dict(_fields(dict(fields).get(number, b""))) for number in (2, 3)
+            )
         except (IndexError, KeyError, TypeError, struct.error) as error:
             raise ValueError("not a SentencePiece model") from error
-        model_type, marks_word_ends, escapes_spaces = trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
-        if not pieces or model_type not in (_UNIGRAM, _BPE) or marks_word_ends or not escapes_spaces:
-            raise ValueError("only unigram and BPE models that mark the start of words are supported")
+        model_type, marks_word_ends, escapes_spaces = (
+            trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
+        )
+        if not pieces or model_type not in (
+            _UNIGRAM, _BPE
+        ) or marks_word_ends or not escapes_spaces:
+            raise ValueError(
+                "only unigram and BPE models that mark the start of words are supported"
+            )
         return cls(
             pieces=pieces,
             unigram=model_type == _UNIGRAM,
@@ -167,7 +175,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire_type == 0:
             value, position = _varint(message, position)
         else:
-            size, position = _varint(message, position) if wire_type == 2 else ({1: 8, 5: 4}[wire_type], position)
+            size, position = _varint(message, position) if wire_type == 2 else (
+                {1: 8, 5: 4}[wire_type], position
+            )
             [value], position = struct.unpack_from(f"{size}s", message, position), position + size
         yield number, value
 

@@ -76,7 +76,9 @@ def assign_shards(rows: DataFrame, key: Column, ring: Ring = Ring()) -> DataFram
 
         ranked = with_positions(queue, ascending("turn", "point", "doc_id"), "rank", start=1)
         shard = F.get(_constant(shards), _count_below(ends, F.col("rank"))).cast("int")
-        placed = ranked.select("row", shard.alias("shard"), F.xxhash64("doc_id", "point").alias("lot"))
+        placed = ranked.select(
+            "row", shard.alias("shard"), F.xxhash64("doc_id", "point").alias("lot")
+        )
         ordered = with_positions(placed, ascending("shard", "lot"), "place")
     slot = F.col("place") - F.get(_constant([0, *accumulate(loads)]), F.col("shard"))
     completed = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
@@ -120,7 +122,9 @@ def _plan(waiting: Mapping[int, int], ring: Ring) -> tuple[list[int], list[int],
 
 
 def _point(name: str) -> int:
-    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "big", signed=True)
+    return int.from_bytes(
+        hashlib.blake2b(name.encode(), digest_size=8).digest(), "big", signed=True
+    )
 
 
 def _constant(values: Sequence[int]) -> Column:

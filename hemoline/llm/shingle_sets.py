@@ -78,7 +78,9 @@ def signatures(
     """
     sizes = np.diff(offsets)
     distances = similarity.max_distance(sizes)
-    own_band, last_band = (np.frexp(size)[1].astype(np.int64) for size in (sizes, sizes + distances))
+    own_band, last_band = (
+        np.frexp(size)[1].astype(np.int64) for size in (sizes, sizes + distances)
+    )
     # A set too small to differ from its partners can only have copies.
     band_counts = (last_band - own_band + 1) * (distances > 0)
     row, band = arrays.rows_of(band_counts), arrays.ranges(own_band, band_counts)
@@ -88,7 +90,9 @@ def signatures(
     slot_offsets = arrays.offsets_of(slots)
     members = shingles[arrays.ranges(offsets[row], sizes[row])]
     slot = (members >> 32).view(np.int64) * np.repeat(slots, sizes[row]) >> 32
-    filled = np.bincount(slot + np.repeat(slot_offsets[:-1], sizes[row]), minlength=slot_offsets[-1])
+    filled = np.bincount(
+        slot + np.repeat(slot_offsets[:-1], sizes[row]), minlength=slot_offsets[-1]
+    )
     contents = arrays.row_sums(members, arrays.offsets_of(filled))
 
     ranking = arrays.rows_of(slots) << 8 | 255 - np.minimum(filled, 255)

@@ -55,7 +55,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, crowd: int = 10
     ).withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of ``data`` at ``starts`` by their first ``depth`` bytes.
 
     Returns the order, and a mask of the places in it at which a group of equal ones begins. Each

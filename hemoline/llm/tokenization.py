@@ -169,7 +169,9 @@ def safe_cuts(definition: str) -> Cuts:
     wordwise = (
         splits_words
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORDWISE_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
+        and all(
+            step in _WORDWISE_NORMALIZERS for step in _steps(config["normalizer"], "normalizers")
+        )
         and not any(
             token["rstrip"] or set(token["content"]) & set(_SEPARATOR)
             for token in config["added_tokens"]

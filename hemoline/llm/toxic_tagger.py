@@ -130,7 +130,9 @@ def fit_tagger(
     Where a text's ``spans`` of characters are not null, they label its tokens instead of the cues.
     Without any toxic token to learn from, the tagger finds nothing.
     """
-    untrained = ToxicTagger(np.zeros(0, np.uint64), np.zeros(0), -40.0, 0.0, np.array([1.0, 0, 0, 0]))
+    untrained = ToxicTagger(
+        np.zeros(0, np.uint64), np.zeros(0), -40.0, 0.0, np.array([1.0, 0, 0, 0])
+    )
     tokens = Tokens.of(texts)
     text = arrays.rows_of(tokens.words.counts)
     cued = _has_cue(tokens, toxic[text], settings)
@@ -151,7 +153,9 @@ def fit_tagger(
         settings.penalty,
     )
     kept = np.abs(weights) > 0.01
-    tagger = replace(untrained, features=features[kept], weights=weights[kept], bias=bias, stay=stay)
+    tagger = replace(
+        untrained, features=features[kept], weights=weights[kept], bias=bias, stay=stay
+    )
     return tagger.calibrated(texts, toxic, importance)
 
 
@@ -161,11 +165,15 @@ def _features(spellings: pa.Array) -> np.ndarray:
     starts, ends, lengths = offsets[:-1], offsets[1:], np.diff(offsets)
     chunks = arrays.eight_bytes(data)
     head, neck = chunks[starts], chunks[np.minimum(starts + 8, len(data))]
-    columns = [np.minimum(lengths, 24).astype(np.uint64), Words(data, starts, ends, offsets).hashes()]
+    columns = [
+        np.minimum(lengths, 24).astype(np.uint64), Words(data, starts, ends, offsets).hashes()
+    ]
     for size in _PREFIX_BYTES:
         parts = arrays.first_bytes(head, size), arrays.first_bytes(neck, max(size - 8, 0))
         columns.append(arrays.chain(*parts))
-    columns += [arrays.first_bytes(chunks[np.maximum(ends - size, 0)], size) for size in _SUFFIX_BYTES]
+    columns += [
+        arrays.first_bytes(chunks[np.maximum(ends - size, 0)], size) for size in _SUFFIX_BYTES
+    ]
     hashes = arrays.chain(np.column_stack(columns), np.arange(len(columns), dtype=np.uint64))
     return hashes * (lengths[:, None] >= [0, 0, *_PREFIX_BYTES, *_SUFFIX_BYTES])
 
@@ -182,7 +190,9 @@ def _has_cue(tokens: Tokens, in_toxic: np.ndarray, settings: TaggerSettings) ->
     share = len(toxic) / len(fresh)
     for column in tokens.features.T[1:]:
         features, feature = np.unique(column, return_inverse=True)
-        hits, misses = (np.bincount(feature[kinds[at]], minlength=len(features)) for at in (toxic, clean))
+        hits, misses = (
+            np.bincount(feature[kinds[at]], minlength=len(features)) for at in (toxic, clean)
+        )
         pairs = np.sort(feature[kinds[toxic]] << 32 | text[toxic])
         docs = np.bincount(pairs[arrays.changes(pairs)] >> 32, minlength=len(features))
         observed = (hits + 1e-9) / (hits + misses + 2e-9)
@@ -201,7 +211,8 @@ def _in_spans(tokens: Tokens, spans: pa.Array) -> np.ndarray:
     )
     text = arrays.rows_of(tokens.words.counts)
     first, after = (
-        text << 32 | tokens.characters(edge, text) for edge in (tokens.words.starts, tokens.words.ends)
+        text << 32 | tokens.characters(edge, text)
+        for edge in (tokens.words.starts, tokens.words.ends)
     )
     return np.searchsorted(starts, after) > np.searchsorted(ends, first, side="right")
 

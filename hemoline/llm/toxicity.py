@@ -44,12 +44,17 @@ def train_tagger(
     """
     spans = F.lit(None)
     if "toxic_spans" in labels.columns:
-        whole = F.filter("toxic_spans", lambda span: (span["start"] >= 0) & (span["start"] < span["end"]))
+        whole = F.filter(
+            "toxic_spans", lambda span: (span["start"] >= 0) & (span["start"] < span["end"])
+        )
         spans = F.transform(whole, lambda span: F.struct(span["start"], span["end"]))
     verdicts = (
         labels.where(F.isnotnull("toxic"))
         .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"), F.max(spans.cast(_SPANS)).alias("spans"))
+        .agg(
+            F.max(F.col("toxic").cast("boolean")).alias("toxic"),
+            F.max(spans.cast(_SPANS)).alias("spans"),
+        )
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
     quotas = {True: max_docs // 4, False: max_docs - max_docs // 4}
@@ -57,13 +62,19 @@ def train_tagger(
         verdicts = scratch.store(verdicts)
         totals = dict(verdicts.groupBy("toxic").count().collect())
         drawn = F.broadcast(_draw(verdicts, F.xxhash64("doc_id"), quotas))
-        texts = scratch.store(docs.select("doc_id", _valid_text().alias("text")).join(drawn, "doc_id").drop("doc_id").distinct())
+        texts = scratch.store(
+            docs.select("doc_id", _valid_text().alias("text")).join(
+                drawn, "doc_id"
+            ).drop("doc_id").distinct()
+        )
         sample = _within_bytes(texts, quotas, max_bytes / max_docs).toArrow()
 
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     texts, spans = (sample[name].combine_chunks() for name in ("text", "spans"))
     toxic = sample["toxic"].to_numpy().astype(bool)
-    importance = np.array([totals[label] for label in toxic]) / np.bincount(toxic)[toxic.astype(int)]
+    importance = (
+        np.array([totals[label] for label in toxic]) / np.bincount(toxic)[toxic.astype(int)]
+    )
     return fit_tagger(texts, toxic, spans, importance / importance.min(initial=np.inf), settings)
 
 
@@ -90,7 +101,8 @@ def _valid_text() -> Column:
 def _draw(rows: DataFrame, lot: Column, quotas: dict[bool, int]) -> DataFrame:
     """For each label, its quota of the rows with the lowest ``lot``."""
     toxic, clean = (
-        rows.where(F.col("toxic") == label).orderBy(lot).limit(quota) for label, quota in quotas.items()
+        rows.where(F.col("toxic") == label).orderBy(lot).limit(quota)
+        for label, quota in quotas.items()
     )
     return toxic.union(clean)
 

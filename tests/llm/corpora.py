@@ -49,7 +49,9 @@ def with_clashing_columns(docs):
 def prose(seed, words):
     """Words that practically never repeat."""
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=6)) for _ in range(words))
+    return " ".join(
+        "".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=6)) for _ in range(words)
+    )
 
 
 def earlier_windows(sequences, width):
@@ -67,7 +69,11 @@ def earlier_windows(sequences, width):
 
 
 def spans_of(mask):
-    edges = [place for place, pair in enumerate(zip([False, *mask], [*mask, False])) if pair[0] != pair[1]]
+    edges = [
+        place
+        for place, pair in enumerate(zip([False, *mask], [*mask, False]))
+        if pair[0] != pair[1]
+    ]
     return list(zip(edges[::2], edges[1::2]))
 
 

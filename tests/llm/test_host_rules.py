@@ -19,10 +19,14 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    repeated = {
+        start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return len(words), sum(
+        map(len, words)
+    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def test_measures_match_brute_force(spark):
@@ -88,7 +92,9 @@ def test_domains(spark):
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
-    rows = [(1, prose(1, 60), "a"), (1, prose(1, 60), "a"), (None, prose(2, 60), None), (1, None, "a")]
+    rows = [
+        (1, prose(1, 60), "a"), (1, prose(1, 60), "a"), (None, prose(2, 60), None), (1, None, "a")
+    ]
     judged = judge_documents(documents(spark, rows))
     assert rows_of(judged, "doc_id", "kept") == [(None, True), (1, False), (1, True), (1, True)]
     assert drop_low_quality(documents(spark, rows)).count() == 3

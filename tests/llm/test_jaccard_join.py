@@ -38,13 +38,17 @@ def brute_force(texts, width, percent):
 def edited_texts():
     """Families of edited copies on both sides of the threshold, chains of edits and boilerplate."""
     generator, texts = random.Random(0), [*ODD_TEXTS, "A", "a", "Two Words", "two\twords", "É", "é"]
-    for family, (length, copies) in enumerate([(12, 6), (33, 12), (65, 20), (130, 90), (20_000, 3)]):
+    for family, (length, copies) in enumerate(
+        [(12, 6), (33, 12), (65, 20), (130, 90), (20_000, 3)]
+    ):
         drafts = [prose(family, length).split()]
         for _ in range(copies):
             words = list(generator.choice(drafts))
             for _ in range(generator.randint(0, 1 + length // 100)):
                 at = generator.randrange(len(words))
-                words[at : at + generator.randint(0, 2)] = prose(generator.random(), generator.randint(0, 2)).split()
+                words[at : at + generator.randint(0, 2)] = (
+                    prose(generator.random(), generator.randint(0, 2)).split()
+                )
             drafts.append(words)
         texts += map(" ".join, drafts)
     texts += [f"{prose(f'own {n}', 5 + n)} {prose('boilerplate', 90)}" for n in range(40)]
@@ -59,7 +63,9 @@ def test_sets_at_the_threshold_share_enough_signatures(shared, percent, split):
     distance = similarity.max_distance(shared)
     words = prose(split, shared + distance).split()
     cut = round(split * distance)
-    values, offsets = shingle_sets(pa.array([" ".join(words[cut:]), " ".join(words[: shared + cut])]), 1)
+    values, offsets = shingle_sets(
+        pa.array([" ".join(words[cut:]), " ".join(words[: shared + cut])]), 1
+    )
     keys, key_offsets = signatures(values, offsets, similarity)
     band = int(np.diff(offsets).max()).bit_length()
     common = np.intersect1d(*np.split(keys, key_offsets[1:2]))
@@ -70,7 +76,9 @@ def test_sets_at_the_threshold_share_enough_signatures(shared, percent, split):
 def test_groups_match_brute_force(cramped_spark, width, percent, chunk_docs):
     texts = edited_texts()
     sets, _, components = brute_force(texts, width, percent)
-    groups = near_duplicate_groups(documents(cramped_spark, texts), Similarity(width, percent), chunk_docs)
+    groups = near_duplicate_groups(
+        documents(cramped_spark, texts), Similarity(width, percent), chunk_docs
+    )
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "class_id", "is_first") == [
         (number, len(members), first, sets.index(members) if members else number, first == number)
         for number, (members, first) in enumerate(zip(sets, components))
@@ -81,17 +89,28 @@ def test_links_match_brute_force(spark):
     texts = edited_texts()
     sets, links, _ = brute_force(texts, 5, 80)
     assert rows_of(linked_classes(documents(spark, texts), chunk_docs=20)) == [
-        (a, b, jaccard) for (a, b), jaccard in links.items() if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)
+        (a, b, jaccard)
+        for (a, b), jaccard in links.items()
+        if (sets.index(sets[a]), sets.index(sets[b])) == (a, b)
     ]
 
 
 def test_one_row_stays_despite_repeated_rows_missing_ids_and_clashing_columns(spark):
     at_threshold, below = [prose(1, 54), prose(1, 44)], [prose(2, 54), prose(2, 43)]
-    kept = [(None, prose(3, 9)), (1, at_threshold[0]), (1, below[0]), (3, below[1]), (4, None), (5, None)]
+    kept = [
+        (None, prose(3, 9)),
+        (1, at_threshold[0]),
+        (1, below[0]),
+        (3, below[1]),
+        (4, None),
+        (5, None),
+    ]
     dropped = [(1, at_threshold[0]), (2, at_threshold[1]), (None, below[0]), (5, None)]
     docs = with_clashing_columns(documents(spark, dropped + kept))
     result = drop_near_duplicates(docs)
-    assert result.columns == docs.columns and rows_of(result, "doc_id", "text") == rows_of(documents(spark, kept), "doc_id", "text")
+    assert result.columns == docs.columns and rows_of(result, "doc_id", "text") == rows_of(
+        documents(spark, kept), "doc_id", "text"
+    )
 
 
 def test_query_on_sample_data(spark, small_data, sample_texts):

@@ -49,7 +49,11 @@ def gapless_sequences(pieces, capacity):
     return used
 
 
-@given(st.integers(1, 70).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size)))))
+@given(
+    st.integers(1, 70).flatmap(
+        lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size)))
+    )
+)
 def test_the_tree_finds_the_tightest_sequence(case):
     capacity, lengths = case
     packer = BestFit(capacity)
@@ -58,7 +62,13 @@ def test_the_tree_finds_the_tightest_sequence(case):
 
 def test_odd_rows_are_cut_and_packed_whole(spark, vocabulary):
     exact_fits = [(90, "a " * 63), (91, "a " * 64), (92, "a " * 127)]
-    rows = [*enumerate(ODD_TEXTS), *exact_fits, (50, prose(1, 20_000)), *[(60, "again")] * 3, (None, "x")]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        *exact_fits,
+        (50, prose(1, 20_000)),
+        *[(60, "again")] * 3,
+        (None, "x"),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     pieces = pack_documents(docs, vocabulary, end_id=1, capacity=64, group_docs=10)
     found = pieces.select("doc_id", "piece", "start", "length", "ids").collect()
@@ -87,6 +97,8 @@ def test_empty_table(spark, vocabulary):
 def test_query_on_sample_data(spark, small_data, sample_texts, vocabulary):
     pieces = packed_pieces_query(spark, small_data)
     expected = sorted(expected_pieces(vocabulary, sample_texts.items(), 4096))
-    assert rows_of(pieces, *pieces.columns[:5]) == [(*row, zlib.crc32(ids)) for *row, ids in expected]
+    assert rows_of(pieces, *pieces.columns[:5]) == [
+        (*row, zlib.crc32(ids)) for *row, ids in expected
+    ]
     lengths = sorted((row[3] for row in expected), reverse=True)
     assert len(gapless_sequences(pieces, 4096)) == plain_best_fit(lengths, 4096)[1]

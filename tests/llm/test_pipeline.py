@@ -36,9 +36,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert docs.schema == schema and {row.doc_id for row in docs.collect()} == left
 
     final = clean | {500: prose(500, 80)}
-    assert rows_of(docs, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in final.items()]
+    assert rows_of(docs, "doc_id", "text", "n_chars") == [
+        (n, text, len(text)) for n, text in final.items()
+    ]
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pack(spark, docs, folder).collect()} == {
+    assert {
+        row.doc_id: np.frombuffer(row.ids, "<u4").tolist()
+        for row in pack(spark, docs, folder).collect()
+    } == {
         n: [*library.encode(text).ids, 1] for n, text in final.items()
     }
 

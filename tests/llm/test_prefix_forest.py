@@ -36,8 +36,12 @@ def test_clustered_vectors_need_few_candidates():
 def test_recall_on_random_vectors_over_segments_and_blocks(cramped_spark):
     values = np.random.default_rng(1).normal(size=(5000, 64))
     vectors = frame(cramped_spark, VECTORS, enumerate(values.tolist()))
-    queries, shape = vectors.where("vec_id % 25 = 0"), ForestShape(segment_rows=2000, block_queries=100)
-    found, exact = (search(vectors, queries, 5, shape) for search in (nearest_neighbours, exact_neighbours))
+    queries, shape = vectors.where("vec_id % 25 = 0"), ForestShape(
+        segment_rows=2000, block_queries=100
+    )
+    found, exact = (
+        search(vectors, queries, 5, shape) for search in (nearest_neighbours, exact_neighbours)
+    )
     truth = cosines(values)
     assert rows_of(exact, "query_id", "rank", "vec_id") == [
         (query, rank, other)

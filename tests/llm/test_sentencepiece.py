@@ -17,7 +17,9 @@ from hemoline.llm.tokenization import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
-FRAGMENTS = ["a", "b", "c", "ab", " ", " ", "   ", "\n", "é", "🙂", "<s>", "<0x41>", "[x]", "==", "..."]
+FRAGMENTS = [
+    "a", "b", "c", "ab", " ", " ", "   ", "\n", "é", "🙂", "<s>", "<0x41>", "[x]", "==", "..."
+]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4)
 # Model type (1 unigram, 2 BPE), byte fallback, dummy prefix, removal of extra spaces.
 VARIANTS = [(1, 1, 1, 1), (1, 0, 1, 0), (1, 1, 0, 0), (2, 0, 1, 1), (2, 1, 0, 1)]
@@ -39,13 +41,18 @@ def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra):
     generator = random.Random(0)
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
     normal = [*"▁<>s0x41", *words, *(f"▁{word}" for word in words[:12])]
-    pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("[x]", 0.0, Kind.USER_DEFINED)]
+    pieces = [
+        ("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("[x]", 0.0, Kind.USER_DEFINED)
+    ]
     pieces += [(f"<0x{code:02X}>", 0.0, Kind.BYTE) for code in range(256 * byte_fallback)]
     # Multiples of a power of two add up alike in single and double precision.
     pieces += [(text, -generator.randrange(2048, 9216) / 1024, Kind.NORMAL) for text in normal]
     return b"".join(
         [
-            *(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces),
+            *(
+                field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
+                for text, score, kind in pieces
+            ),
             field(2, field(3, model_type) + field(35, byte_fallback)),
             field(3, field(3, dummy_prefix) + field(4, remove_extra)),
         ]
@@ -54,7 +61,9 @@ def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra):
 
 @cache
 def backends(variant=None):
-    serialized = handmade_model(*variant) if variant else Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    serialized = handmade_model(*variant) if variant else Path(
+        tokenizer_file("piece_bpe_32k.model")
+    ).read_bytes()
     model = PieceModel.parse(serialized)
     encoder = Encoder(model.encoding_tokenizer().to_str(), model.cuts)
     return encoder, model.decoding_tokenizer(), SentencePieceProcessor(model_proto=serialized)
@@ -82,7 +91,14 @@ def test_parity_on_any_text(texts):
 
 
 def test_parity_on_runs_whose_merges_tie():
-    assert_parity([f"a{sign * count}{end}" for sign in " -=*." for count in range(70) for end in ("", "b", "1")])
+    assert_parity(
+        [
+            f"a{sign * count}{end}"
+            for sign in " -=*."
+            for count in range(70)
+            for end in ("", "b", "1")
+        ]
+    )
 
 
 @pytest.mark.parametrize("serialized", [b"", b"not a model", handmade_model(3, 0, 1, 1)])

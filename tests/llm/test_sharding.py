@@ -23,13 +23,21 @@ def loads_of(placed):
 def test_equals_placing_rows_one_by_one_with_a_hot_key(cramped_spark):
     ring = Ring(shards=5, virtual_nodes=4)
     docs = documents(cramped_spark, ["hot" if n % 3 == 0 else str(n % 900) for n in range(1003)])
-    placed = assign_shards(docs, F.col("text"), ring).withColumn("point", F.xxhash64("text")).collect()
+    placed = (
+        assign_shards(docs, F.col("text"), ring).withColumn("point", F.xxhash64("text")).collect()
+    )
     assert loads_of(placed) == [200, 200, 201, 201, 201]
 
     points, owners = zip(*ring.nodes())
     copies, room = Counter(row.text for row in placed), ring.capacities(len(placed))
     arrivals = [
-        (copies[row.text] == 1, bisect_left(points, row.point) % 20, row.point, row.doc_id, row.shard)
+        (
+            copies[row.text] == 1,
+            bisect_left(points, row.point) % 20,
+            row.point,
+            row.doc_id,
+            row.shard,
+        )
         for row in placed
     ]
     for _, node, _, _, shard in sorted(arrivals):

@@ -17,7 +17,12 @@ OVERLOADED = CountMin(depth=1, counters_per_window=0.01)
 def brute_force(texts, width):
     split = [tuple((text or "").encode().split()) for text in texts]
     return [
-        (len(words), sum(mask), corpora.spans_of(mask), [w for w, cut in zip(words, mask) if not cut])
+        (
+            len(words),
+            sum(mask),
+            corpora.spans_of(mask),
+            [w for w, cut in zip(words, mask) if not cut],
+        )
         for words, mask in zip(split, corpora.earlier_windows(split, width))
     ]
 
@@ -42,7 +47,12 @@ def test_matches_brute_force(cramped_spark, width, sketch, crowd):
     texts = corpora.repetitive_texts()
     result = remove_repeated_passages(documents(cramped_spark, texts), width, sketch, crowd)
     found = [
-        (row.n_words, row.n_removed, list(map(tuple, row.removed_spans)), row.kept_text.encode().split())
+        (
+            row.n_words,
+            row.n_removed,
+            list(map(tuple, row.removed_spans)),
+            row.kept_text.encode().split(),
+        )
         for row in result.orderBy("doc_id").collect()
     ]
     assert found == brute_force(texts, width)
@@ -50,7 +60,9 @@ def test_matches_brute_force(cramped_spark, width, sketch, crowd):
 
 def test_the_kept_text_keeps_its_layout(spark):
     passage = prose(1, 20)
-    docs = documents(spark, [f" {passage}\n", f"Title\n\n{passage}\nThe\tend\n", f"Intro {passage} "])
+    docs = documents(
+        spark, [f" {passage}\n", f"Title\n\n{passage}\nThe\tend\n", f"Intro {passage} "]
+    )
     assert rows_of(remove_repeated_passages(docs), "doc_id", "kept_text") == [
         (0, f" {passage}\n"),
         (1, "Title\n\nThe\tend\n"),
@@ -63,7 +75,8 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(None, text), (5, text), (5, text), (5, other), (-3, other), (None, None)]
     result = remove_repeated_passages(corpora.with_clashing_columns(documents(spark, rows)))
     assert rows_of(result, "doc_id", "kept_text", "part") == [
-        (*row, "mine") for row in [(None, ""), (None, ""), (-3, other), (5, ""), (5, text), (5, text)]
+        (*row, "mine")
+        for row in [(None, ""), (None, ""), (-3, other), (5, ""), (5, text), (5, text)]
     ]
 
 

@@ -15,13 +15,20 @@ from tests.support import rows_of
 def brute_force(texts, width):
     encoded = [(text or "").encode() for text in texts]
     return [
-        (len(data), sum(mask), corpora.spans_of(mask), bytes(b for b, cut in zip(data, mask) if not cut))
+        (
+            len(data),
+            sum(mask),
+            corpora.spans_of(mask),
+            bytes(b for b, cut in zip(data, mask) if not cut),
+        )
         for data, mask in zip(encoded, corpora.earlier_windows(encoded, width))
     ]
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 7, b"ab"])).map(b"".join), st.integers(1, 30))
+@given(
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 7, b"ab"])).map(b"".join), st.integers(1, 30)
+)
 def test_suffixes_are_ordered_and_grouped_through_the_depth(data, depth):
     starts = np.arange(max(len(data) - depth + 1, 0))
     order, begins = sort_suffixes(np.frombuffer(data, np.uint8), starts, depth)

@@ -47,7 +47,9 @@ def test_odd_rows_come_back_in_order(cramped_spark, tmp_path, vocabulary):
 
 
 def test_stripes_are_shared_out_and_indexes_skip_rows(spark, tmp_path, vocabulary):
-    docs = spark.range(20_000).select((2 * F.col("id")).alias("doc_id"), F.md5(F.hex("id")).alias("text"))
+    docs = spark.range(20_000).select(
+        (2 * F.col("id")).alias("doc_id"), F.md5(F.hex("id")).alias("text")
+    )
     layout = OrcLayout(stripe_bytes=2**16, bloom_false_positives=1e-4)
     write_token_files(docs, str(tmp_path), vocabulary, 0, layout, files=1)
     [file] = map(orc.ORCFile, (tmp_path / "tokens").glob("*.orc"))

@@ -14,7 +14,9 @@ from hemoline.llm.tokenization import Encoder, safe_cuts, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TRICKY = st.text(st.sampled_from("  \n\t\x1c\x7f\x85\xa0 　́'sSΣé漢🙂1.<|>") | st.characters(codec="utf-8"))
+TRICKY = st.text(
+    st.sampled_from("  \n\t\x1c\x7f\x85\xa0 　́'sSΣé漢🙂1.<|>") | st.characters(codec="utf-8")
+)
 
 
 def definition(name):

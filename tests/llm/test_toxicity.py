@@ -27,13 +27,17 @@ def labelled_texts():
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1), (400, 0)]
+    labels = [(n, int(n % 4 == 0)) for n in range(400)] + [
+        (0, 0), (1, None), (None, 1), (999, 1), (400, 0)
+    ]
     docs = with_clashing_columns(documents(spark, [*labelled_texts(), None]))
     return train_tagger(docs.union(docs), frame(spark, LABELS, labels), max_docs=300)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=8), st.floats(-9, 9))
+@given(
+    st.lists(st.tuples(st.floats(-9, 9), st.booleans()), min_size=1, max_size=8), st.floats(-9, 9)
+)
 def test_marginals_equal_a_sum_over_all_taggings(tokens, stay):
     scores, linked = map(np.array, zip(*tokens))
     linked[0] = False
@@ -59,7 +63,9 @@ def test_spans_point_at_the_offending_characters(spark, tagger):
 def test_odd_rows_are_clean_and_stay_as_they_are(spark, tagger):
     clean = [*enumerate(ODD_TEXTS), (None, prose(1, 50_000)), (70, "again"), (70, "again")]
     docs = with_clashing_columns(documents(spark, [*clean, (None, "you snarfwit")]))
-    assert rows_of(drop_toxic(docs, tagger)) == rows_of(with_clashing_columns(documents(spark, clean)))
+    assert rows_of(drop_toxic(docs, tagger)) == rows_of(
+        with_clashing_columns(documents(spark, clean))
+    )
     assert score_toxicity(documents(spark, []), tagger).collect() == []
 
 
@@ -67,7 +73,9 @@ def test_span_labels_teach_what_document_labels_cannot(spark):
     texts = [f"dear grobnik {prose(n, 20)}" for n in range(30)]
     labels = frame(spark, LABELS, [(n, 1, [{"start": 5, "end": 12}]) for n in range(30)])
     docs = documents(spark, texts)
-    with_spans, without = (train_tagger(docs, given) for given in (labels, labels.drop("toxic_spans")))
+    with_spans, without = (
+        train_tagger(docs, given) for given in (labels, labels.drop("toxic_spans"))
+    )
     unseen = documents(spark, ["a grobnik, dear"])
     assert [span[:2] for span in score_toxicity(unseen, with_spans).first().toxic_spans] == [(2, 9)]
     assert score_toxicity(unseen, without).first().score < 0.01
