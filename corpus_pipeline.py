@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to a folder's ``documents``, each reading the Parquet of the one before."""
+    """Apply the ``STAGES`` to a folder's ``documents``, with Parquet between them."""
     *cleaning, (_, last) = STAGES
     with scratch_space(spark) as scratch:
         tables = [read_table(spark, sf_dir, "documents")]

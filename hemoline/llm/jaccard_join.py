@@ -181,7 +181,7 @@ class _Join:
         )
 
     def _links_of_outsiders(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """Compare the classes outside each neighbourhood's largest group with all of its classes."""
+        """Compare the classes outside each neighbourhood's largest group with all others."""
         members = self._store(_with_components(members, components))
         groups = members.groupBy("neighbourhood", "component").count()
         largest = F.max(F.struct("count", "component")).alias("core")
@@ -211,7 +211,7 @@ class _Join:
 
 
 def _rarest(needed: Column) -> Column:
-    """The distinct ``least`` sets of the signatures ``found``, but for the ``needed - 1`` commonest."""
+    """The ``least`` sets of the signatures ``found``, but for the ``needed - 1`` commonest."""
     kept = F.greatest(F.size("found") - needed + 1, F.lit(0))
     return F.array_distinct(F.slice(F.sort_array("found"), 1, kept)["least"])
 

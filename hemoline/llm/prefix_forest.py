@@ -29,7 +29,7 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 @dataclass(frozen=True)
 class ForestShape:
-    """A query takes ``candidate_share`` of a segment as candidates, and ``min_candidates`` at least.
+    """A query scores ``candidate_share`` of each segment, and at least ``min_candidates`` rows.
 
     The defaults give a recall over 0.9 even for vectors without any structure, the hardest case.
     Clustered embeddings need a far smaller share; use ``recall`` to find it.

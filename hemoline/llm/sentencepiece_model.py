@@ -37,7 +37,7 @@ class Piece(NamedTuple):
 
     @property
     def findable(self) -> str:
-        """The text, with a space in it if no text may give this piece. Normalised ones have none."""
+        """The text, after a space if the piece is reserved. No normalised text holds a space."""
         reserved = self.kind in (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
         return f" {self.text}" if reserved else self.text
 
@@ -56,7 +56,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
-        """Read a ``ModelProto``. Raises ``ValueError`` unless it is a usual unigram or BPE model."""
+        """Read a ``ModelProto``. Raises ``ValueError`` unless it is a unigram or BPE model."""
         try:
             fields = list(_fields(serialized))
             pieces = [_piece(dict(_fields(value))) for number, value in fields if number == 1]
@@ -96,14 +96,14 @@ class PieceModel:
         tokenizer = Tokenizer(self._unigram() if self.unigram else self._bpe(whole_words=bool(own)))
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         if own:
-            # User-defined pieces are split off and looked up whole, which a byte's name must not be.
+            # User-defined pieces are split off and looked up whole. A byte's name must not be.
             patterns = "|".join(map(re.escape, own)), r"\A<(?=0x\h\h>\z)"
             splits = [pre_tokenizers.Split(Regex(pattern), "isolated") for pattern in patterns]
             tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
         return tokenizer
 
     def decoding_tokenizer(self) -> Tokenizer:
-        """A tokenizer whose ``decode`` gives the model's text. Control pieces are its special tokens."""
+        """A tokenizer whose ``decode`` gives the model's text, without control pieces."""
         [unknown] = self._texts(Kind.UNKNOWN)
         surfaces = [self.unknown_surface if text == unknown else text for text, _, _ in self.pieces]
         tokenizer = Tokenizer(models.WordLevel({text: n for n, text in enumerate(surfaces)}))

@@ -107,7 +107,7 @@ def signatures(
 def tile_links(
     sets: Sequence[np.ndarray], groups: np.ndarray, similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int, int]]:
-    """The linked pairs among ``sets`` of different ``groups``, each with its number of shared shingles.
+    """The linked pairs among ``sets`` of different ``groups``, with their shared shingles.
 
     Every bit in which two sets' bitmaps differ is a shingle that only one of them has, which
     bounds their overlap from above (Sandes, Teodoro and Melo, 2020). Only pairs that pass that
