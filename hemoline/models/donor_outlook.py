@@ -1,18 +1,19 @@
 """Predicting from a donor's history whether, and how often, they come in the next year.
 
 Both are generalised linear models on the same features. A model learns from where donors stood
-a year before the day it predicts from, and from what they did in that year. The features are
-coarse, so donors collapse into a limited number of weighted groups and each step of the fit costs
-the same however many donors there are.
+one to four quarters before the day it predicts from, and from what they did since. The time they
+had is an exposure term, so even a short log has something to teach. The features are coarse, so
+donors collapse into a limited number of weighted groups and each step of the fit costs the same
+however many donors there are.
 
-A test sets aside one year and training another, so a log of under four years leaves little to
-learn from. Check the recorded accuracy before relying on predictions from one.
+In a short log nobody has been away for long, which is what best tells donors apart. Check the
+recorded accuracy before relying on predictions from one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -21,8 +22,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import add_up
-from hemoline.functions.records import as_rows, record
+from hemoline.functions.numbers import add_up, total
+from hemoline.functions.records import computed_once, record
 from hemoline.models.accuracy import chance_accuracy, count_accuracy
 from hemoline.plans.donors.visit_log import load_histories
 from hemoline.runtime.workspace import materialize
@@ -32,45 +33,59 @@ Family = Literal["binomial", "poisson"]
 
 YEAR_DAYS = 365
 
-_STANDING = ("prior_days", "away", "since_first", "last_year", "year_before", "actual_days")
-
-# A recent and a long-gone donor of tiny weight, which keep the fit defined on too short a log.
-_PRIOR_STANDINGS = ((4, 30, 730, 2, 2, 2), (1, 1825, 1825, 0, 0, 0))
-_PRIOR_WEIGHT = 0.01
+# How many days before the day of prediction the training standings are taken.
+_TRAINING_HORIZONS = (91, 182, 274, YEAR_DAYS)
+_FEWEST_GROUPS = 50
 
 
 @dataclass(frozen=True)
 class DonorModel:
-    """The chance of a return ('binomial') or the expected visit days ('poisson') in a year."""
+    """The chance of a return ('binomial') or the expected visit days ('poisson') in a year.
+
+    ``cases`` counts the standings it learned from.
+    """
 
     family: Family
     weights: Mapping[str, float]
+    cases: int
 
     @classmethod
     def fit(cls, standings: DataFrame, family: Family) -> DonorModel:
-        """Learn from ``standings`` whose following year has been observed."""
+        """Learn from ``standings`` whose following ``horizon`` days have been observed.
+
+        With too few kinds of donors, or only one outcome, everyone gets the overall rate. With no
+        ``cases`` at all nothing is learned, and that is an even chance or one visit.
+        """
         features = _features()
         outcome = F.col("actual_days") > 0 if family == "binomial" else F.col("actual_days")
-        prior = standings.sparkSession.range(1, numPartitions=1).select(
-            as_rows(record(**dict(zip(_STANDING, values))) for values in _PRIOR_STANDINGS),
-            F.lit(_PRIOR_WEIGHT),
-        )
+        exposure = F.log(F.col("horizon") / YEAR_DAYS).alias("exposure")
         groups = materialize(
-            standings.select(*_STANDING, F.lit(1.0).alias("weight"))
-            .union(prior)
-            .groupBy(*(feature.alias(name) for name, feature in features.items()))
-            .agg(
-                F.sum("weight").alias("donors"),
-                (F.sum(outcome.cast("double") * F.col("weight")) / F.sum("weight")).alias("label"),
+            standings.groupBy(
+                exposure, *(value.alias(name) for name, value in features.items())
+            ).agg(
+                F.count("*").alias("donors"), F.avg(outcome.cast("double")).alias("label")
             )
         )
+        donors = F.col("donors")
+        sums = (total(donors * factor) for factor in (1, F.col("label"), F.exp("exposure")))
+        kinds, cases, events, years = groups.agg(F.count("*"), *sums).first()
+        chances = years * (1 - events / cases) if cases and family == "binomial" else years
+        if kinds < _FEWEST_GROUPS or not events or not chances:
+            intercept = math.log((events + 0.5) / (chances + 0.5))
+            return cls(family, {"intercept": intercept, **dict.fromkeys(features, 0.0)}, cases)
+
         regression = GeneralizedLinearRegression(
-            family=family, weightCol="donors", regParam=1e-4, tol=1e-3, maxIter=12
+            family=family,
+            weightCol="donors",
+            offsetCol="exposure",
+            regParam=1e-4,
+            tol=1e-3,
+            maxIter=12,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = regression.fit(assembler.transform(groups))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-        return cls(family, {"intercept": fitted.intercept, **weights})
+        return cls(family, {"intercept": fitted.intercept, **weights}, cases)
 
     @classmethod
     def from_table(cls, saved: DataFrame) -> DonorModel:
@@ -80,7 +95,9 @@ class DonorModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row, to be stored and used again without training."""
         return spark.range(1, numPartitions=1).select(
-            F.lit(self.family).alias("family"), record(**self.weights).alias("weights")
+            F.lit(self.family).alias("family"),
+            record(**self.weights).alias("weights"),
+            F.lit(self.cases).alias("cases"),
         )
 
     def predict(self) -> Column:
@@ -92,30 +109,26 @@ class DonorModel:
         return F.least(F.exp(link), F.lit(float(YEAR_DAYS)))
 
 
-def donor_standings(histories: DataFrame, *years_back: int) -> list[DataFrame]:
-    """Where every donor known by then stood so many years before the log ends, in one pass.
+def donor_standings(histories: DataFrame, days_back: int = 0) -> DataFrame:
+    """Where every donor known by then stood so many days before the log ends.
 
-    Each table has the donor's ``prior_days``, the days since their last and first visit, their
-    visit days in each of the two years before, and the ``actual_days`` of the year after.
+    That is the donor's ``prior_days``, the days since their last and first visit, their visit days
+    in each of the two years before, and the ``actual_days`` since.
     """
-    ages = F.transform("days", lambda day: F.datediff("today", day))
-    donors = histories.withColumn("ages", ages)
-    standings = {f"back_{back}": _standing(back * YEAR_DAYS) for back in years_back}
-    stored = materialize(donors.withColumns(standings).select("donor_id", *standings))
-    known = F.col("prior_days") > 0
-    return [stored.select("donor_id", f"{name}.*").where(known) for name in standings]
+    return _standings(_visit_ages(histories), [days_back], observed_until=0)
 
 
 def backtest(histories: DataFrame, family: Family) -> tuple[DonorModel, DataFrame]:
     """Fit without the log's last year, and give each donor's ``predicted`` value for that year."""
-    training, testing = donor_standings(histories, 2, 1)
-    model = DonorModel.fit(training, family)
-    return model, testing.withColumn("predicted", model.predict())
+    ages = materialize(_visit_ages(histories))
+    model = DonorModel.fit(_standings(ages, _TRAINING_HORIZONS, YEAR_DAYS), family)
+    return model, _standings(ages, [YEAR_DAYS], 0).withColumn("predicted", model.predict())
 
 
 def donor_outlook(histories: DataFrame) -> DataFrame:
     """Each donor's chance of coming, and expected visit days, in the year after the log ends."""
-    training, today = donor_standings(histories, 1, 0)
+    ages = materialize(_visit_ages(histories))
+    training, today = _standings(ages, _TRAINING_HORIZONS, 0), _standings(ages, [0], 0)
     return today.select(
         "donor_id",
         F.col("prior_days").alias("visit_days"),
@@ -125,20 +138,40 @@ def donor_outlook(histories: DataFrame) -> DataFrame:
     )
 
 
-def _standing(cutoff: int) -> Column:
-    """The standing ``cutoff`` days ago, from the ``ages`` of a donor's visits, oldest first."""
+def _visit_ages(histories: DataFrame) -> DataFrame:
+    """How many days before the end of the log each donor came, oldest first."""
+    ages = F.transform("days", lambda day: F.datediff("today", day))
+    return histories.select("donor_id", ages.alias("ages"))
+
+
+def _standings(ages: DataFrame, horizons: Sequence[int], observed_until: int) -> DataFrame:
+    """The standings each of the ``horizons`` before the day ``observed_until`` days back."""
+    cutoff = F.col("horizon") + observed_until
 
-    def visits_by(days_earlier: int) -> Column:
-        return F.size(F.filter("ages", lambda age: age >= cutoff + days_earlier))
+    def visits_by(days_back: Column | int) -> Column:
+        return F.size(F.filter("ages", lambda age: age >= days_back))
 
-    prior, older, oldest = visits_by(0), visits_by(YEAR_DAYS), visits_by(2 * YEAR_DAYS)
-    return record(
-        prior_days=prior,
-        away=F.get("ages", prior - 1) - cutoff,
-        since_first=F.get("ages", 0) - cutoff,
-        last_year=prior - older,
-        year_before=older - oldest,
-        actual_days=visits_by(-YEAR_DAYS) - prior,
+    counts = computed_once(
+        observed=visits_by(observed_until),
+        prior_days=visits_by(cutoff),
+        older=visits_by(cutoff + YEAR_DAYS),
+        oldest=visits_by(cutoff + 2 * YEAR_DAYS),
+    )
+    prior = F.col("prior_days")
+    return (
+        ages.withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .where(F.get("ages", 0) >= cutoff)
+        .select("*", counts)
+        .select(
+            "donor_id",
+            "horizon",
+            prior,
+            (F.get("ages", prior - 1) - cutoff).alias("away"),
+            (F.get("ages", 0) - cutoff).alias("since_first"),
+            (prior - F.col("older")).alias("last_year"),
+            (F.col("older") - F.col("oldest")).alias("year_before"),
+            (F.col("observed") - prior).alias("actual_days"),
+        )
     )
 
 
@@ -149,6 +182,8 @@ def _features() -> dict[str, Column]:
 
     absence = coarse_log(F.col("away") / YEAR_DAYS, 10)
     loyalty = coarse_log(F.col("prior_days") - 1, 3)
+    # Half a year counts as one more gap, which gives one-time donors a usual gap too.
+    usual_gap = (F.col("since_first") - F.col("away") + 180) / F.col("prior_days")
     return {
         "absence": absence,
         "early_absence": F.least(F.expm1(absence), F.lit(4.0)),
@@ -158,6 +193,8 @@ def _features() -> dict[str, Column]:
         "seniority": coarse_log(F.col("since_first") / YEAR_DAYS, 3),
         "last_year_pace": coarse_log(F.col("last_year"), 5),
         "year_before_pace": coarse_log(F.col("year_before"), 3),
+        "usual_pace": coarse_log(YEAR_DAYS / usual_gap, 4),
+        "overdue": coarse_log(F.col("away") / usual_gap, 3),
     }
 
 

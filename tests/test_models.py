@@ -67,7 +67,7 @@ def test_return_model_beats_recency_and_scores_again_once_saved(spark, data, tmp
     assert recorded == pytest.approx((len(scored), area, error, scored.returned.var(ddof=0)), 1e-3)
 
     saved = donor_outlook.DonorModel.from_table(Table(spark, f"{tmp_path}/return_model").read())
-    (standings,) = donor_outlook.donor_standings(load_histories(spark, data), 1)
+    standings = donor_outlook.donor_standings(load_histories(spark, data), days_back=365)
     rescored = standings.select("donor_id", saved.predict())
     assert_same_rows(rescored.collect(), zip(scored.donor_id, scored.score))
 
@@ -211,8 +211,28 @@ def test_short_and_degenerate_series_get_a_plain_trend(spark):
     np.testing.assert_allclose(parts[["weekly", "yearly"]], 0, atol=0.01)
 
 
-@pytest.mark.parametrize("name", ["donor_return_model", "donor_visit_forecast"])
-def test_donor_models_cope_with_a_log_too_short_to_learn_from(spark, tmp_path, name):
+def test_a_log_too_short_to_learn_from_gives_a_model_that_says_so(spark, tmp_path):
     rows = [("A", day("2023-01-01"), 1990), ("A", day("2024-03-01"), 1990)]
-    (row,) = QUERIES[name](spark, write_tables(tmp_path, visits=rows)).collect()
-    assert row[:3] == ("A", 1, 1) and 0 < row[3] < 10
+    data = write_tables(tmp_path / "data", visits=rows)
+    assert rows_of(QUERIES["donor_return_model"](spark, data, str(tmp_path))) == [
+        ("A", 1, True, 0.5)
+    ]
+    assert rows_of(QUERIES["donor_visit_forecast"](spark, data)) == [("A", 1, 1, 1.0)]
+    assert Table(spark, f"{tmp_path}/return_model").read().first().cases == 0
+
+
+# In two years everyone has come lately, so even a fit to the held-out year only reaches 85%.
+@pytest.mark.parametrize("since, error_share", [("2021-04-18", 0.75), ("2022-04-25", 0.93)])
+def test_donor_models_learn_from_logs_of_two_and_three_years(spark, small_data, since, error_share):
+    histories = donor_histories(load(spark, small_data, "visits").where(f"visit_date >= '{since}'"))
+    chances, counts = (
+        donor_outlook.backtest(histories, family)[1].toPandas()
+        for family in ("binomial", "poisson")
+    )
+    returned, actual = chances.actual_days > 0, counts.actual_days
+    assert roc_area(returned, chances.predicted) > roc_area(returned, -chances.away)
+    assert np.mean((chances.predicted - returned) ** 2) <= error_share * returned.var(ddof=0)
+    assert poisson_deviance(actual, counts.predicted) <= 0.6 * poisson_deviance(
+        actual, actual.mean()
+    )
+    assert counts.predicted.sum() == pytest.approx(actual.sum(), rel=0.25)
