@@ -11,9 +11,10 @@ WITH files AS (
         FROM files WHERE readable)
 ), nested AS (
     SELECT file_id, feature_pos::INT AS feature_pos, feature ->> '$.properties.name' AS name,
+        regexp_replace((feature -> '$.geometry.coordinates')::VARCHAR,
+            '(\[[0-9eE.+-]+,[0-9eE.+-]+),[^\[\]{]+\]', '\1]', 'g') AS flat,
         CASE feature ->> '$.geometry.type'
-            WHEN 'Polygon' THEN '[' || (feature -> '$.geometry.coordinates')::VARCHAR || ']'
-            WHEN 'MultiPolygon' THEN (feature -> '$.geometry.coordinates')::VARCHAR
+            WHEN 'Polygon' THEN '[' || flat || ']' WHEN 'MultiPolygon' THEN flat
         END AS coordinates
     FROM features
 ), shapes AS (

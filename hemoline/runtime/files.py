@@ -33,6 +33,31 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def copy_over(spark: SparkSession, source: str, path: str) -> None:
+    """Give the file ``path`` the content of ``source`` in one step. No reader sees half."""
+    file_system, location = locate(spark, path)
+    if file_system.getScheme() == "file":
+        # A checksum file beside it could not be switched in the same step.
+        file_system = file_system.getRawFileSystem()
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, file_system.getConf()
+    draft = hadoop.Path(location.getParent(), f"_{uuid.uuid4().hex}.draft")
+    hadoop.FileUtil.copy(*locate(spark, source), file_system, draft, False, settings)
+    if file_system.getUri().getScheme() != "file":
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), settings).rename(
+            draft, location, options
+        )
+    elif not file_system.rename(draft, location):
+        raise OSError(f"could not write {path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -9,7 +9,8 @@ from hemoline.functions.bands import first_match
 from hemoline.functions.records import computed_once
 from hemoline.runtime.sizing import spread_pieces
 from hemoline.runtime.workspace import materialize
-from hemoline.sources.tables import GEOMETRY, DeliveryError
+from hemoline.sources.parquet_delivery import DeliveryError
+from hemoline.sources.tables import GEOMETRY
 from hemoline.sources.text_files import read_text_files
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,6 +21,9 @@ _COLLECTIONS = "array<struct<type: string, features: array<string>>>"
 _FEATURE = (
     "properties struct<name: string>, geometry struct<type: string, coordinates: array<string>>"
 )
+_COORDINATES = "geometry struct<coordinates: string>"
+# A point's x and y, and then any further coordinates: numbers, texts, nulls or truth values.
+_RAISED_POINT = r'(\[[\s0-9eE.+-]++,[\s0-9eE.+-]++),(?:[^\[\]{"]++|"(?:[^"\\]++|\\.)*+")++\]'
 _ONLY_NUMBERS = r"\A[\[\],\s0-9eE.+-]*+\z"
 
 
@@ -46,14 +50,18 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
     -1. These carry a ``reason`` and their ``raw_text``.
     """
     kind = F.col("feature.geometry.type")
-    members = F.array_join("feature.geometry.coordinates", ",", "null")
-    polygons = F.when(kind == "Polygon", _bracketed(members)).otherwise(members)
-    nested = F.when(members.rlike(_ONLY_NUMBERS), F.from_json(_bracketed(polygons), GEOMETRY))
+    # Only the text of the whole list shows the quotes of a member that is given as a string.
+    listed = F.from_json("raw_text", _COORDINATES)["geometry"]["coordinates"]
+    is_list = F.isnotnull("feature.geometry.coordinates")
+    flat = F.when(is_list, F.regexp_replace(listed, _RAISED_POINT, "$1]"))
+    polygons = F.when(kind == "Polygon", _bracketed(F.col("flat"))).otherwise(F.col("flat"))
+    nested = F.when(F.col("flat").rlike(_ONLY_NUMBERS), F.from_json(polygons, GEOMETRY))
     unreadable = F.col("file_fault").isNotNull()
-    feature = F.when(~unreadable, F.from_json("raw_text", _FEATURE))
+    feature = F.when(~unreadable & ~F.col("is_string"), F.from_json("raw_text", _FEATURE))
     parsed = (
         spread_pieces(files, _features)
         .select("*", computed_once(feature=feature))
+        .select("*", computed_once(flat=flat))
         .select("*", computed_once(nested=nested))
     )
 
@@ -75,7 +83,7 @@ def parse_boundary_files(files: DataFrame) -> DataFrame:
         F.when(unreadable, -1).otherwise(F.col("feature_pos")).alias("feature_pos"),
         first_match([(unreadable, "bad_file"), (usable, "ok")], "bad_geometry").alias("status"),
         "feature.properties.name",
-        F.when(usable, _planar(F.col("nested"))).alias("geometry"),
+        F.when(usable, F.col("nested")).alias("geometry"),
         "reason",
         F.when(~usable, F.col("raw_text")).alias("raw_text"),
     )
@@ -96,20 +104,17 @@ def _features(files: DataFrame) -> DataFrame:
         ]
     )
     texts = F.when(F.isnull("file_fault"), collection["features"]).otherwise(F.array("content"))
+    # A string can pass for a feature only if it holds quotes, which would have to be escaped.
+    typed = F.from_json("content", "features array<variant>")["features"]
+    types = F.when(F.col("content").contains("\\"), F.transform(typed, F.schema_of_variant))
     return (
         files.withColumn("documents", F.from_json(marked, _COLLECTIONS, _STRICT_JSON))
-        .withColumn("file_fault", fault)
+        .withColumns({"file_fault": fault, "types": types})
         .select("*", F.posexplode(texts).alias("feature_pos", "raw_text"))
-        .drop("content", "documents")
+        .withColumn("is_string", F.get("types", "feature_pos").eqNullSafe("STRING"))
+        .drop("content", "documents", "types")
     )
 
 
 def _bracketed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
-
-
-def _planar(geometry: Column) -> Column:
-    def flat_ring(ring: Column) -> Column:
-        return F.transform(ring, lambda point: F.slice(point, 1, 2))
-
-    return F.transform(geometry, lambda polygon: F.transform(polygon, flat_ring))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemoline.sources.facility_csv import REQUIRED_HEADERS, TYPED_COLUMNS, parse_facility_files
 from hemoline.sources.geojson import parse_boundary_files
 from tests.awkward import collection, feature, square
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def damaged_copies(text, letters, copies=3000):
@@ -49,7 +49,7 @@ def planar(coordinates, depth):
         raise TypeError
     if depth:
         return [planar(member, depth - 1) for member in coordinates]
-    if len(coordinates) < 2 or any(type(number) not in (int, float) for number in coordinates):
+    if len(coordinates) < 2 or any(type(number) not in (int, float) for number in coordinates[:2]):
         raise TypeError
     return coordinates[:2]
 
@@ -96,3 +96,20 @@ def test_damaged_geojson_files(spark):
     found = parsed.select("file_id", "feature_pos", "status", "name", "geometry")
     expected = [(n, *outcome) for n, _, content in files for outcome in boundary_outcomes(content)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_geojson_members_given_as_strings_and_odd_third_coordinates(spark):
+    ring = square(0, 0)
+    raised = [[*point, extra] for point, extra in zip(ring, (None, "high]", True, 3, None))]
+    features = [
+        feature("Polygon", [json.dumps(ring)]),
+        feature("Polygon", json.dumps([ring])),
+        json.dumps(feature("Polygon", [ring], name="Quoted")),
+        feature("Polygon", [[[None, 0, 0]]]),
+        feature("Polygon", [raised], name='"A"'),
+    ]
+    parsed = parse_boundary_files(frame(spark, "boundary_files", [(1, "a", collection(*features))]))
+    assert rows_of(parsed, "feature_pos", "status", "name", "geometry") == [
+        *((position, "bad_geometry", None, None) for position in range(4)),
+        (4, "ok", '"A"', [[ring]]),
+    ]
