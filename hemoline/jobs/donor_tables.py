@@ -34,6 +34,8 @@ def publish_donor_tables_query(
 ) -> DataFrame:
     """Publish six donor tables from one shuffle of the log, and count the rows of each."""
     tables = publish_donor_tables(load_histories(spark, data_dir), output_dir or new_folder(spark))
-    named = (rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-    by_table = reduce(DataFrame.union, named).groupBy("table_name")
-    return by_table.agg(F.count("*").alias("row_count"))
+    sizes = (
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+    return reduce(DataFrame.union, sizes)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import or_zero
 from hemoline.operators.raking import rake
-from hemoline.operators.summaries import conditional_counts, sum_by_key
+from hemoline.operators.summaries import conditional_counts
 from hemoline.plans.donors.visit_log import with_age
-from hemoline.plans.facilities.counts import with_state
+from hemoline.plans.facilities.counts import state_sums
 from hemoline.rules import AGE_BANDS, NEW_DONOR_COLUMNS
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.workspace import materialize
@@ -26,8 +26,8 @@ def state_age_estimate(
     The ages of each state's first-time donors say how the states differ from one another.
     """
     age_columns = [NEW_DONOR_COLUMNS[label] for label in AGE_BANDS.labels]
-    donated = sum_by_key(with_state(counts, lookup), ["state"], ["daily"])
-    newcomers = sum_by_key(with_state(new_donors, lookup), ["state"], age_columns)
+    donated = state_sums(counts, lookup, ["daily"])
+    newcomers = state_sums(new_donors, lookup, age_columns)
     seed = F.array(*(1.0 + F.greatest(or_zero(name), F.lit(0)) for name in age_columns))
     states = (
         donated.where(F.col("daily") > 0)

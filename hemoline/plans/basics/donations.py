@@ -10,12 +10,12 @@ from hemoline.functions.records import record
 from hemoline.operators.dictionary import encode_labels
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.series import monthly_means, trailing_days
-from hemoline.operators.summaries import sum_by_key
-from hemoline.plans.facilities.counts import blood_type_long, in_states, with_state
+from hemoline.operators.summaries import sum_by_key, with_keys
+from hemoline.plans.facilities.counts import by_blood_type, hospital_sums, state_sums, with_state
 from hemoline.plans.reports.regional import MAP_INPUTS, map_regions, state_totals
 from hemoline.plans.reports.trend import TREND_MEASURES, daily_totals
 from hemoline.rules import BLOOD_COLUMNS, DONOR_TYPE_COLUMNS, WINDOW_DAYS
-from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load, load_all
 
 
@@ -62,7 +62,7 @@ def sum_by_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_dimension_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shape on the map with its state's donations over all time."""
     counts, lookup, shapes = load_all(spark, data_dir, *MAP_INPUTS)
-    donated = sum_by_key(with_state(counts, lookup), ["state"], ["daily"])
+    donated = state_sums(counts, lookup, ["daily"])
     joined = map_regions(shapes).join(donated, "state", "left")
     return joined.select("feature_pos", "state", F.col("daily").alias("total_donation"))
 
@@ -83,9 +83,9 @@ def share_of_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_subtotal_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's share of its state's dated donations."""
-    located = in_states(*load_all(spark, data_dir, "facility_daily", "facility_state"))
-    hospitals = sum_by_key(located, ["state", "hospital"], ["daily"])
-    states = measured(hospitals.groupBy("state").agg(F.sum("daily").alias("state_total")))
+    counts, lookup = load_all(spark, data_dir, "facility_daily", "facility_state")
+    hospitals = materialize(hospital_sums(with_keys(counts, "report_date"), lookup, ["daily"]))
+    states = materialize(hospitals.groupBy("state").agg(F.sum("daily").alias("state_total")))
     return join_lookup(hospitals, states, "state").select(
         "state",
         "hospital",
@@ -135,8 +135,8 @@ def replace_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow from each state straight to each blood type, over all time."""
-    flows = blood_type_long(*load_all(spark, data_dir, "facility_daily", "facility_state"))
-    return sum_by_key(flows, ["state", "blood_type"], ["donations"])
+    counts, lookup = load_all(spark, data_dir, "facility_daily", "facility_state")
+    return by_blood_type(state_sums(counts, lookup, BLOOD_COLUMNS), "state")
 
 
 def encode_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:

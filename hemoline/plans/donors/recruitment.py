@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemoline.functions.dates import week_start
 from hemoline.functions.numbers import percent, totals
-from hemoline.operators.summaries import count_by_key
+from hemoline.operators.summaries import count_by_key, listed, with_keys
 from hemoline.plans.donors.visit_log import donor_histories, donor_visits, log_end
 from hemoline.rules import FREQUENCY_BANDS, REST_DAYS
 from hemoline.sources.tables import load
@@ -41,17 +42,27 @@ def drive_day_retention(visits: DataFrame, busier: float = 2, within: int = 365)
 
 
 def donors_coming_due(visits: DataFrame, rest_days: int = REST_DAYS) -> DataFrame:
-    """How many resting donors of each frequency band may give again in each coming week."""
+    """How many resting donors of each frequency band may give again in each coming week.
+
+    Weeks are the seven-day blocks after the end of the log. Each has a row for every band.
+    """
     by_donor = donor_visits(visits).groupBy("donor_id")
     donors = by_donor.agg(
         F.date_add(F.max("visit_date"), rest_days).alias("due"),
         FREQUENCY_BANDS.label(F.count("*")).alias("frequency_band"),
     )
-    return (
-        donors.where(F.col("due") > log_end(visits))
-        .groupBy(week_start("due").alias("week_start"), "frequency_band")
-        .agg(F.count("*").alias("donors"))
+    week = F.floor((F.datediff("due", log_end(visits)) - 1) / 7).cast("int").alias("week")
+    resting = donors.select(week, "frequency_band", "due").where(F.col("week") >= 0)
+    cells = listed(visits, "week", range(math.ceil(rest_days / 7))).withColumn(
+        "frequency_band", F.explode(F.lit(list(FREQUENCY_BANDS.labels)))
+    )
+    start = F.date_add(log_end(visits), 1 + 7 * F.col("week")).alias("week_start")
+    counted = (
+        resting.unionByName(cells, allowMissingColumns=True)
+        .groupBy("week", "frequency_band")
+        .agg(F.count("due").alias("donors"))
     )
+    return with_keys(counted.select(start, "frequency_band", "donors"), "week_start")
 
 
 def drive_day_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,23 +48,10 @@ def donor_histories(visits: DataFrame) -> DataFrame:
 
 
 def year_patterns(visits: DataFrame) -> DataFrame:
-    """Each ordered set of ``years`` in which some donors came, with the number of those ``donors``.
-
-    While the log spans no more years than an integer has bits, a donor's years are kept as bits,
-    which aggregate about twice as fast as a set.
-    """
-    year = F.year("visit_date")
-    by_donor = donor_visits(visits).groupBy("donor_id")
-    donors = F.count("*").alias("donors")
-    first, last = visits.agg(F.year(F.min("visit_date")), F.year(F.max("visit_date"))).first()
-    if first is None or last - first >= 64:
-        return by_donor.agg(calendar_set(year).alias("years")).groupBy("years").agg(donors)
-
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), year - first)
-    patterns = by_donor.agg(F.bit_or(bit).alias("bits")).groupBy("bits").agg(donors)
-    calendar = F.sequence(F.lit(first), F.lit(last))
-    years = F.filter(calendar, lambda _, place: F.bit_get("bits", place) == 1)
-    return patterns.select(years.alias("years"), "donors")
+    """Each ordered set of ``years`` in which some donors came, with the number of ``donors``."""
+    years = calendar_set(F.year("visit_date")).alias("years")
+    by_donor = donor_visits(visits).groupBy("donor_id").agg(years)
+    return by_donor.groupBy("years").agg(F.count("*").alias("donors"))
 
 
 def log_end(visits: DataFrame) -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.records import as_rows, record
 from hemoline.functions.sequences import calendar_set
 from hemoline.operators.joins import join_lookup
-from hemoline.operators.summaries import gather_by_key, with_keys
+from hemoline.operators.summaries import gather_by_key, sum_by_key, with_keys
 from hemoline.rules import BLOOD_COLUMNS, BLOOD_TYPES
 from hemoline.sources.tables import load_all
 
@@ -23,6 +25,25 @@ def in_states(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_lookup(with_keys(rows, "report_date"), with_keys(lookup, "state"), "hospital")
 
 
+def hospital_sums(
+    rows: DataFrame, lookup: DataFrame, measures: Sequence[str], **periods: Column
+) -> DataFrame:
+    """Total ``measures`` per hospital and named ``periods``, for hospitals with a ``state``.
+
+    The totals meet the lookup, so the rows are not shuffled even if it is too large to broadcast.
+    """
+    sums = sum_by_key(rows.withColumns(periods), ["hospital", *periods], measures)
+    return sums.join(with_keys(lookup, "state"), "hospital")
+
+
+def state_sums(
+    rows: DataFrame, lookup: DataFrame, measures: Sequence[str], **periods: Column
+) -> DataFrame:
+    """The ``hospital_sums`` added up per ``state``."""
+    hospitals = hospital_sums(rows, lookup, measures, **periods)
+    return sum_by_key(hospitals, ["state", *periods], measures)
+
+
 def hospital_days(counts: DataFrame) -> DataFrame:
     """Each hospital's ``day_total`` on every date for which it gave a count.
 

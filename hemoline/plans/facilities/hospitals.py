@@ -17,7 +17,6 @@ from hemoline.rules import (
     SHORT_SHELF_LIFE_DAYS,
     WINDOW_DAYS,
 )
-from hemoline.runtime.sizing import measured
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load, load_all
 
@@ -63,7 +62,7 @@ def donor_type_subtotals(counts: DataFrame, lookup: DataFrame) -> DataFrame:
         .join(lookup, "hospital", "left")
         .fillna({"state": UNMAPPED})
     )
-    states = measured(hospitals.groupBy("report_year", "state").agg(*totals(DONOR_TYPE_COLUMNS)))
+    states = materialize(hospitals.groupBy("report_year", "state").agg(*totals(DONOR_TYPE_COLUMNS)))
     overall = states.groupBy("report_year").agg(*totals(DONOR_TYPE_COLUMNS))
     donations = add_up(map(F.col, DONOR_TYPE_COLUMNS))
     state_sums = states.select("report_year", "state", donations.alias("state_sum"))

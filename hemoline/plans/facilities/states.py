@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemoline.functions.dates import iso_weekday, month_end, month_number
-from hemoline.functions.numbers import add_up, or_zero, percent, total, totals
+from hemoline.functions.numbers import add_up, or_zero, percent, totals
 from hemoline.functions.records import as_rows, record
 from hemoline.operators.series import earliest, fill_gaps, latest, trailing_days
-from hemoline.plans.facilities.counts import by_blood_type, in_states
+from hemoline.plans.facilities.counts import by_blood_type, in_states, state_sums
 from hemoline.rules import BLOOD_COLUMNS, CORE_COUNTS, NEW_DONOR_COLUMNS, WINDOW_DAYS
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load_all
@@ -87,11 +87,7 @@ def regional_totals_history(
 
 def donations_per_capita(counts: DataFrame, lookup: DataFrame, censuses: DataFrame) -> DataFrame:
     """Yearly donations per thousand residents, by the latest usable census up to that year."""
-    years = (
-        in_states(counts, lookup)
-        .groupBy("state", F.year("report_date").alias("report_year"))
-        .agg(total("daily").alias("total_donation"))
-    )
+    years = state_sums(counts, lookup, ["daily"], report_year=F.year("report_date"))
     histories = (
         censuses.where(F.col("population") > 0)
         .groupBy("state")
@@ -101,7 +97,7 @@ def donations_per_capita(counts: DataFrame, lookup: DataFrame, censuses: DataFra
     return (
         years.join(histories, "state", "left")
         .withColumn("census", F.array_max(held))
-        .select("state", "report_year", "total_donation", "census.*")
+        .select("state", "report_year", F.col("daily").alias("total_donation"), "census.*")
         .withColumn("per_thousand", F.col("total_donation") * 1000.0 / F.col("population"))
     )
 
@@ -135,8 +131,8 @@ def blood_type_mix(counts: DataFrame, lookup: DataFrame, days: int = WINDOW_DAYS
 
     ``surplus`` is what a state has of a type beyond the overall mix, and so could pass on.
     """
-    recent = in_states(trailing_days(counts, "report_date", days), lookup)
-    types = by_blood_type(recent.groupBy("state").agg(*totals(BLOOD_COLUMNS)), "state")
+    recent = trailing_days(counts, "report_date", days)
+    types = by_blood_type(state_sums(recent, lookup, BLOOD_COLUMNS), "state")
 
     def summed(*keys: str) -> Column:
         return F.sum("donations").over(Window.partitionBy(*keys))
@@ -153,12 +149,9 @@ def blood_type_mix(counts: DataFrame, lookup: DataFrame, days: int = WINDOW_DAYS
 
 def new_donor_age_trend(new_donors: DataFrame, lookup: DataFrame) -> DataFrame:
     """The age mix of first-time donors per state and quarter, against a year earlier."""
-    quarters = (
-        in_states(new_donors, lookup)
-        .groupBy("state", F.trunc("report_date", "quarter").alias("quarter_start"))
-        .agg(*totals(NEW_DONOR_COLUMNS.values()))
-        .withColumn("all_ages", add_up(map(F.col, NEW_DONOR_COLUMNS.values())))
-    )
+    ages = list(NEW_DONOR_COLUMNS.values())
+    sums = state_sums(new_donors, lookup, ages, quarter_start=F.trunc("report_date", "quarter"))
+    quarters = sums.withColumn("all_ages", add_up(map(F.col, ages)))
     bands = (
         record(age_band=label, donors=F.col(column), pct=percent(column, "all_ages"))
         for label, column in NEW_DONOR_COLUMNS.items()

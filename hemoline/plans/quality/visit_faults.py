@@ -11,12 +11,12 @@ from hemoline.functions.bands import first_match
 from hemoline.functions.numbers import total
 from hemoline.functions.records import record
 from hemoline.functions.text import is_irregular_id, normal_id
-from hemoline.operators.joins import expand_copies, join_lookup
+from hemoline.operators.joins import expand_copies, prefilter
 from hemoline.operators.summaries import count_by_key, listed, with_keys
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.rules import MAX_DONOR_AGE, MIN_DONOR_AGE
-from hemoline.runtime.sizing import measured, task_group
-from hemoline.runtime.workspace import new_folder
+from hemoline.runtime.sizing import task_group
+from hemoline.runtime.workspace import materialize, new_folder
 from hemoline.sources.store import PART, Table
 from hemoline.sources.tables import load
 
@@ -34,9 +34,10 @@ def judge_visits(visits: DataFrame) -> DataFrame:
     """
     fault = first_match((test, name) for name, test in _faults().items())
     distinct = with_age(visits.groupBy(*_VISIT).count()).withColumn("fault", fault)
-    history = Window.partitionBy("donor_id", "fault").orderBy("visit_date", "birth_date")
-    same_day = F.lag("visit_date").over(history) == F.col("visit_date")
-    verdict = F.coalesce("fault", F.when(same_day, REPEAT).otherwise(CLEAN))
+    same_day = Window.partitionBy("donor_id", "visit_date", "fault").orderBy("birth_date")
+    verdict = F.coalesce(
+        "fault", F.when(F.row_number().over(same_day) > 1, REPEAT).otherwise(CLEAN)
+    )
     copies = distinct.select(
         *_VISIT,
         F.coalesce("fault", F.lit(REPEAT)).alias("verdict"),
@@ -88,10 +89,10 @@ def donor_id_variants(visits: DataFrame) -> DataFrame:
     """
     form = normal_id(F.col("donor_id")).alias("form")
     irregular = count_by_key(visits.where(is_irregular_id(F.col("donor_id"))), "donor_id", "visits")
-    irregular = measured(irregular.select("*", form).where(F.col("form") != ""))
+    irregular = materialize(irregular.select("*", form).where(F.col("form") != ""))
     normal_ids = irregular.select(F.col("form").alias("donor_id")).distinct()
-    related = join_lookup(visits, normal_ids, "donor_id", how="left_semi")
-    spellings = irregular.unionByName(count_by_key(related, "donor_id", "visits").select("*", form))
+    counted = count_by_key(prefilter(visits, normal_ids, "donor_id"), "donor_id", "visits")
+    spellings = irregular.unionByName(counted.join(normal_ids, "donor_id").select("*", form))
     commonest = F.min(record(rarity=-F.col("visits"), id=F.col("donor_id")))
     mains = spellings.groupBy("form").agg(
         commonest["id"].alias("main_id"), F.max("visits").alias("main_visits")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hemoline.functions.bands import first_match, group_of
 from hemoline.functions.geometry import centre_of_mass
-from hemoline.functions.numbers import percent_text, scale_between, total
+from hemoline.functions.numbers import percent_text, scale_between
 from hemoline.operators.series import trailing_days, trailing_days_start
 from hemoline.operators.summaries import sum_by_key
-from hemoline.plans.facilities.counts import in_states
+from hemoline.plans.facilities.counts import state_sums
 from hemoline.plans.geography.shapes import group_bounds
 from hemoline.rules import STATE_MAP, WINDOW_DAYS, MapLayout
 from hemoline.sources.store import publish_all
@@ -44,10 +44,9 @@ def map_regions(shapes: DataFrame, layout: MapLayout = STATE_MAP) -> DataFrame:
 
 def state_totals(counts: DataFrame, lookup: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Each state's ``reports`` and ``total_donation`` from ``days`` before the latest date on."""
-    recent = in_states(trailing_days(counts, "report_date", days), lookup)
-    return recent.groupBy("state").agg(
-        F.count("*").alias("reports"), total("daily").alias("total_donation")
-    )
+    measures = {"reports": F.lit(1), "total_donation": F.col("daily")}
+    recent = trailing_days(counts, "report_date", days).withColumns(measures)
+    return state_sums(recent, lookup, list(measures))
 
 
 def regional_totals(
