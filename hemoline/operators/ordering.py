@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoline.runtime.sizing import useful_width
-from hemoline.runtime.workspace import checkpoint
+from hemoline.runtime.workspace import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
@@ -21,15 +22,18 @@ def ascending(*names: str) -> list[Column]:
 
 
 def with_positions(
-    rows: DataFrame, order: Sequence[Column], name: str, start: int = 0
+    rows: DataFrame, order: Sequence[Column], name: str, start: int = 0, stretch: str | None = None
 ) -> DataFrame:
-    """Sort any number of rows and number them consecutively from ``start``.
+    """Number any number of rows consecutively from ``start``, in the given ``order``.
 
     Each range of the sort numbers its own rows and adds the sizes of the ranges before it. The
     input partition breaks ties, so that a mass of identical rows spreads over several ranges.
-    Ranges come from sampling, so they are checkpointed before they are counted.
+    Ranges come from sampling, so they are stored before they are counted.
+
+    The rows come back in stretches of consecutive positions, each within one task. A column named
+    ``stretch`` labels them in ascending order, so they can be written sorted without a shuffle.
     """
-    ranged = checkpoint(
+    ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(useful_width(rows), *order, "_origin")
         .sortWithinPartitions(*order)
@@ -38,9 +42,13 @@ def with_positions(
     range_no = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = F.lit(list(accumulate(in_order, initial=start)))
-    position = F.get(offsets, range_no) + F.col("_id") % 2**_ROW_BITS
-    return ranged.select(position.alias(name), *rows.columns)
+    offsets = json.dumps(list(accumulate(in_order, initial=start)))
+    offset = F.get(F.from_json(F.lit(offsets), "array<bigint>"), range_no)
+    columns = [(offset + F.col("_id") % 2**_ROW_BITS).alias(name), *rows.columns]
+    if stretch:
+        label = F.format_string("%08d-%012d", range_no, "_metadata.file_block_start")
+        columns.append(label.alias(stretch))
+    return ranged.select(*columns)
 
 
 def head(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemoline.operators.joins import join_lookup
 from hemoline.operators.summaries import distribution
-from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 
 
 def stratified_sample(
@@ -29,7 +29,7 @@ def stratified_sample(
         .where(places > 0)
         .select(stratum, "_bucket", F.when(places < F.col("rows"), places).alias("_places"))
     )
-    drawn = join_lookup(hashed, measured(open_buckets), stratum, "_bucket")
+    drawn = join_lookup(hashed, materialize(open_buckets), stratum, "_bucket")
     rank = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_hash", key))
     border = drawn.where(F.isnotnull("_places")).withColumn("_rank", rank)
     lucky = border.where(F.col("_rank") <= F.col("_places")).select(*rows.columns)

@@ -14,7 +14,8 @@ from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import BLOOD_COLUMNS, DONOR_TYPE_COLUMNS
 from hemoline.sources.facility_csv import TYPED_COLUMNS, parse_facility_files
 from hemoline.sources.geojson import parse_boundary_files, usable_features
-from hemoline.sources.tables import SCHEMAS, load, load_all, read_delivery, table_path
+from hemoline.sources.parquet_delivery import read_delivery
+from hemoline.sources.tables import SCHEMAS, load, load_all, table_path
 
 
 def scan_csv_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +96,4 @@ def sort_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts by hospital and date, missing values last, each with its position."""
     keys = ("hospital", "report_date", "daily")
     counts = load(spark, data_dir, "facility_daily").select(*keys)
-    return with_positions(counts, ascending(*keys), "row_pos")
+    return with_positions(counts, ascending(*keys), "row_pos").orderBy("row_pos")

@@ -16,7 +16,6 @@ from hemoline.operators.joins import join_counted, join_lookup
 from hemoline.operators.summaries import sum_by_key
 from hemoline.plans.geography.shapes import shape_rings
 from hemoline.runtime.parallel import concurrently
-from hemoline.runtime.sizing import measured
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load
 
@@ -46,7 +45,7 @@ def land_masses(shapes: DataFrame, crowd: int = 16) -> DataFrame:
     masses = members.groupBy("component").agg(
         F.min("shape_id").alias("mass_id"), F.count("*").alias("mass_size")
     )
-    return join_counted(members, measured(masses), "component", "mass_size").drop("component")
+    return join_counted(members, materialize(masses), "component", "mass_size").drop("component")
 
 
 def _contacts(shapes: DataFrame, crowd: int) -> DataFrame:
@@ -110,24 +109,45 @@ def _met_in_crowds(kinds: DataFrame) -> DataFrame:
         F.count("*").alias("kinds"), F.sum("size").alias("shapes")
     )
     hubs = materialize(
-        join_lookup(presence, measured(crowds), "spot")
+        join_lookup(presence, materialize(crowds), "spot")
         .groupBy("kind")
         .agg(F.max(F.struct("kinds", "spot", "shapes")).alias("busiest"))
         .select("kind", F.col("busiest.spot").alias("hub"), "busiest.shapes")
     )
+    at_hub = hubs.select("kind", (F.col("shapes") - 1).alias("size"))
+    met = at_hub.union(_met_away_from_hub(presence, hubs))
+    return met.groupBy("kind").agg(F.sum("size").alias("neighbours"))
+
+
+def _met_away_from_hub(presence: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Per ``kind``, the ``size`` of the strangers it meets: the kinds that are absent from its hub.
+
+    Strangers are listed once for each hub and point, not for each kind. Points without any drop
+    out, and kinds that are then left with the same hub and points share one count.
+    """
     others = presence.withColumnRenamed("kind", "other")
-    met_elsewhere = (
-        presence.select("kind", "spot")
-        .join(hubs, "kind")
-        .where(F.col("spot") != F.col("hub"))
-        .join(others, "spot")
-        .select("kind", "hub", "other", "size")
+    elsewhere = materialize(presence.select("kind", "spot").join(hubs, "kind").where("spot != hub"))
+    strangers = materialize(
+        elsewhere.select("hub", "spot")
         .distinct()
+        .join(others, "spot")
         .join(others.withColumnRenamed("spot", "hub"), ["other", "hub"], "left_anti")
     )
-    at_hub = hubs.select("kind", (F.col("shapes") - 1).alias("size"))
-    met = at_hub.union(met_elsewhere.select("kind", "size"))
-    return met.groupBy("kind").agg(F.sum("size").alias("neighbours"))
+    routes = materialize(
+        elsewhere.join(strangers.select("hub", "spot").distinct(), ["hub", "spot"])
+        .groupBy("kind", "hub")
+        .agg(F.sort_array(F.collect_list("spot")).alias("spots"))
+        .withColumn("route", F.sha2(F.concat_ws(";", "hub", "spots"), 256))
+    )
+    met = (
+        routes.dropDuplicates(["route"])
+        .select("route", "hub", F.explode("spots").alias("spot"))
+        .join(strangers, ["hub", "spot"])
+        .select("route", "other", "size")
+        .distinct()
+    )
+    sizes = materialize(sum_by_key(met, ["route"], ["size"]))
+    return join_lookup(routes.select("kind", "route"), sizes, "route").select("kind", "size")
 
 
 def land_masses_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,14 +18,17 @@ from hemoline.operators.summaries import (
 )
 from hemoline.plans.donors.visit_log import with_age
 from hemoline.rules import ALL_COUNTS, CORE_COUNTS
-from hemoline.sources.store import publish
+from hemoline.sources.store import PART, publish
 from hemoline.sources.tables import load
 
 
-def sorted_visit_log(visits: DataFrame) -> DataFrame:
-    """The whole log by donor and date, with a running ``row_pos`` and the age at each visit."""
+def sorted_visit_log(visits: DataFrame, stretch: str | None = None) -> DataFrame:
+    """The whole log with its ``row_pos`` by donor and date, and the age at each visit.
+
+    See ``with_positions`` for ``stretch``.
+    """
     order = ascending("donor_id", "visit_date", "birth_date")
-    return with_age(with_positions(visits, order, "row_pos"))
+    return with_age(with_positions(visits, order, "row_pos", stretch=stretch))
 
 
 def age_quantiles(visits: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
@@ -69,9 +72,9 @@ def facility_measure_stats_query(spark: SparkSession, data_dir: str) -> DataFram
 def sorted_visit_log_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the visit log sorted by donor and date, in files whose names follow that order."""
-    log = sorted_visit_log(load(spark, data_dir, "visits"))
-    return publish(log, output_dir, "sorted_visit_log")
+    """Write the visit log sorted by donor and date, in files whose paths follow that order."""
+    log = sorted_visit_log(load(spark, data_dir, "visits"), stretch=PART)
+    return publish(log.sortWithinPartitions(PART, "row_pos"), output_dir, "sorted_visit_log")
 
 
 def approx_age_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:

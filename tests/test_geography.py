@@ -136,6 +136,9 @@ def test_crowded_points_give_the_same_land_masses(spark, tmp_path, crowd):
     pie = [[[20, 20], [n, 30], [n + 1, 30], [20, 20]] for n in range(15)]
     grid = [[40 + x, y] for x in range(6) for y in range(6)]
     tangle = [chance.sample(grid, 3) for _ in range(50)]
-    data = write_tables(tmp_path, district_shapes=districts(*copies, *pie, *tangle, square(9, 9)))
+    # Many kinds share two points, and some meet strangers at a third.
+    book = [[[60, 0], [60, 1], [61, n // 7]] for n in range(35)] + [[[61, 2]], [[60, 1]], [[60, 0]]]
+    shapes = districts(*copies, *pie, *tangle, *book, square(9, 9))
+    data = write_tables(tmp_path, district_shapes=shapes)
     result = land_masses(load(spark, data, "district_shapes"), crowd)
     assert_matches_sql(result, plain_sql(land_masses_query), data)

@@ -87,7 +87,7 @@ def test_positions_are_consecutive_and_identical_rows_are_spread(cramped_spark):
     rows = cramped_spark.range(4000, numPartitions=16).select(value.alias("value"))
     numbered = with_positions(rows, ascending("value"), "place", start=1)
     expected = sorted((row.value for row in rows.collect()), key=lambda v: (v is None, v))
-    assert [tuple(row) for row in numbered.collect()] == list(enumerate(expected, 1))
+    assert rows_of(numbered) == list(enumerate(expected, 1))
     assert largest_partition(numbered) < 2000
 
 
