@@ -6,16 +6,18 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemoline.catalog import all_queries, keeps_tables
 from hemoline.jobs.daily_run import run_daily_reports
-from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.rules import MapLayout, ReportSettings
 from hemoline.session import build_session
+from hemoline.sources.parquet_delivery import DeliveryError
 from hemoline.sources.store import publish
-from hemoline.sources.tables import CHECK_SETTING, DeliveryError
+from hemoline.sources.tables import CHECK_SETTING
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,13 +38,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    chosen = {field.name: getattr(options, field.name) for field in fields(ReportSettings)}
     return run_daily_reports(
         spark,
         options.input,
         options.output,
         counts_csv=options.counts_csv,
         multiline_csv=options.multiline_csv,
-        layout=options.layout,
+        settings=ReportSettings(**{name: v for name, v in chosen.items() if v is not None}),
     )
 
 
@@ -76,13 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="folder of snapshots and reports")
     daily.add_argument("--counts-csv", help="the counts, if not INPUT/facility_daily.csv")
     daily.add_argument("--multiline-csv", action="store_true", help="allow quoted line breaks")
-    daily.add_argument(
-        "--layout", type=_read_layout, default=STATE_MAP, help="JSON file with a MapLayout's fields"
-    )
+    daily.add_argument("--layout", type=_read_layout, help="JSON file with a MapLayout's fields")
+    daily.add_argument("--window-days", type=int, help="how far back the state map reaches")
+    daily.add_argument("--trend-months", type=int, help="months in the trend report")
+    daily.add_argument("--max-age", type=int, help="highest age at which a visit counts")
+    daily.add_argument("--frequency-edges", type=int, nargs=4, help="where frequency bands start")
+    daily.add_argument("--age-edges", type=int, nargs=10, help="the ages between the age bands")
     return parser
 
 
 def _read_layout(path: str) -> MapLayout:
-    fields = json.loads(Path(path).read_text(encoding="utf-8"))
-    renamed = {int(position): name for position, name in fields.pop("renamed", {}).items()}
-    return MapLayout(renamed=renamed, **fields)
+    given = json.loads(Path(path).read_text(encoding="utf-8"))
+    renamed = {int(position): name for position, name in given.pop("renamed", {}).items()}
+    return MapLayout(renamed=renamed, **given)

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import add_up, total
-from hemoline.operators.series import latest
+from hemoline.jobs.reports import donor_reports, facility_reports, summarise
+from hemoline.jobs.visit_store import latest_period
 from hemoline.plans.donors.visit_log import visit_frequency
-from hemoline.plans.reports.latest_day import FREQUENCY_COLUMNS, latest_day_crosstab
-from hemoline.plans.reports.regional import MAP_INPUTS, regional_totals
-from hemoline.plans.reports.retention import retention_mix
-from hemoline.plans.reports.trend import monthly_trend
-from hemoline.rules import STATE_MAP, MapLayout
+from hemoline.rules import ReportSettings
 from hemoline.runtime.files import list_names
 from hemoline.runtime.parallel import concurrently
-from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
+from hemoline.sources.exports import stage_reports
 from hemoline.sources.facility_csv import read_facility_csv
 from hemoline.sources.geojson import read_boundaries
-from hemoline.sources.store import Staged, Table, commit_all, publish_all, stage_all
-from hemoline.sources.tables import (
-    GEOMETRY,
-    SCHEMAS,
-    DeliveryError,
-    load_all,
-    read_delivery,
-    table_path,
-)
+from hemoline.sources.incremental import UNDATED, DatedTable
+from hemoline.sources.parquet_delivery import DeliveryError, read_delivery
+from hemoline.sources.store import Staged, Table, commit_all
+from hemoline.sources.tables import GEOMETRY, SCHEMAS, table_path
 
 _GEOJSON_MAP = "state_shapes.geojson"
 
@@ -41,7 +31,7 @@ def run_daily_reports(
     output_dir: str,
     counts_csv: str | None = None,
     multiline_csv: bool = False,
-    layout: MapLayout = STATE_MAP,
+    settings: ReportSettings = ReportSettings(),
 ) -> DataFrame:
     """Replace both snapshots and the four reports in ``output_dir``, and return a summary.
 
@@ -49,7 +39,8 @@ def run_daily_reports(
     ``state_shapes.parquet`` or ``state_shapes.geojson``, and the counts as ``facility_daily.csv``
     unless ``counts_csv`` points elsewhere. No table changes until all six are written, so a
     missing or malformed input changes nothing, and a stopped run is repaired by running again.
-    The summary is also added to the table ``runs``, with the date and time.
+    The summary is also added to the table ``runs``, with the date and time. The snapshots are
+    kept by month, and each report is plain Parquet in ``reports/<name>``.
     """
     csv_path = counts_csv or f"{input_dir}/facility_daily.csv"
     counts, visits, lookup, shapes = concurrently(
@@ -60,59 +51,41 @@ def run_daily_reports(
         lambda: _read_map(spark, input_dir),
     )
 
-    def stage(name: str, rows: DataFrame, reports: Callable) -> tuple[Staged, dict[str, Staged]]:
-        snapshot = Table(spark, f"{output_dir}/snapshots/{name}").stage(rows)
-        return snapshot, stage_all(reports(snapshot.read()), f"{output_dir}/reports")
+    def stage_snapshot(name: str, rows: DataFrame, date_column: str) -> Staged:
+        return DatedTable(spark, f"{output_dir}/snapshots/{name}", date_column, "month").stage(rows)
+
+    def stage_counts() -> tuple[Staged, dict[str, Staged]]:
+        snapshot = stage_snapshot("facility_daily", counts, "report_date")
+        recent = snapshot.read(_months_shown(snapshot.parts, settings))
+        return snapshot, stage_reports(
+            facility_reports(recent, lookup, shapes, settings), output_dir
+        )
+
+    def stage_visits() -> tuple[Staged, dict[str, Staged]]:
+        snapshot, frequency = concurrently(
+            spark,
+            lambda: stage_snapshot("visits", visits, "visit_date"),
+            lambda: materialize(visit_frequency(visits, settings.max_age)),
+        )
+        recent = latest_period(snapshot.read, snapshot.parts, settings.max_age)
+        return snapshot, stage_reports(donor_reports(recent, frequency, settings), output_dir)
 
-    from_counts = partial(facility_reports, lookup=lookup, shapes=shapes, layout=layout)
     (new_counts, count_reports), (new_visits, visit_reports) = concurrently(
-        spark,
-        lambda: stage("facility_daily", counts, from_counts),
-        lambda: stage("visits", visits, donor_reports),
+        spark, stage_counts, stage_visits
     )
     new_counts.commit()
     new_visits.commit()
-    summary = summarise(commit_all(count_reports | visit_reports), new_counts.read())
+    published = commit_all(count_reports | visit_reports)
+    summary = summarise(published, new_counts.read(_months_shown(new_counts.parts, settings)[-1:]))
     now = datetime.now()
     stamp = {"run_date": F.lit(f"{now:%Y-%m-%d}"), "run_time": F.lit(f"{now:%H:%M}")}
     return Table(spark, f"{output_dir}/runs").append(summary.withColumns(stamp)).drop(*stamp)
 
 
-def facility_reports(
-    counts: DataFrame, lookup: DataFrame, shapes: DataFrame, layout: MapLayout = STATE_MAP
-) -> dict[str, DataFrame]:
-    """The two reports that come from the facility counts, by the names they are published under."""
-    return {
-        "regional_totals": regional_totals(counts, lookup, shapes, layout=layout),
-        "monthly_trend": monthly_trend(counts),
-    }
-
-
-def donor_reports(visits: DataFrame, frequency: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The two reports that come from the visit log, by the names they are published under.
-
-    They share the log's ``visit_frequency``, so a large log is shuffled once at most.
-    """
-    if frequency is None:
-        frequency = measured(visit_frequency(visits))
-    return {
-        "retention_mix": retention_mix(frequency),
-        "latest_day_crosstab": latest_day_crosstab(visits, frequency=frequency),
-    }
-
-
-def summarise(published: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
-    """Each of the four reports' size, the date it describes and a total to check it by."""
-    counts_date = latest(counts, "report_date")
-    visits_date = latest(published["latest_day_crosstab"], "visit_date")
-    controls = {
-        "regional_totals": (counts_date, F.col("total_donation")),
-        "monthly_trend": (counts_date, F.col("daily")),
-        "retention_mix": (visits_date, F.when(F.col("ring") == "inner", F.col("donors"))),
-        "latest_day_crosstab": (visits_date, add_up(map(F.col, FREQUENCY_COLUMNS.values()))),
-    }
-    rows = [_summary(name, published[name], *control) for name, control in controls.items()]
-    return reduce(DataFrame.unionByName, rows)
+def _months_shown(parts: list[str], settings: ReportSettings) -> list[str]:
+    """The months that the reports can reach, and one more to show that data precede them."""
+    months = max(settings.trend_months, settings.window_days // 28 + 2)
+    return [part for part in parts if part != UNDATED][-months - 1 :]
 
 
 def _read_map(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,21 +103,3 @@ def _read_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     if repeated:
         raise DeliveryError(f"the lookup lists {repeated['hospital']!r} more than once")
     return lookup
-
-
-def _summary(name: str, report: DataFrame, as_of: Column, control: Column) -> DataFrame:
-    figures = report.agg(
-        F.count("*").alias("row_count"), total(control).cast("double").alias("control_total")
-    )
-    return figures.select(
-        F.lit(name).alias("report"), "row_count", as_of.alias("as_of"), "control_total"
-    )
-
-
-def publish_reports_query(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Publish the four daily reports from tables that are already stored."""
-    counts, lookup, shapes, visits = load_all(spark, data_dir, *MAP_INPUTS, "visits")
-    reports = facility_reports(counts, lookup, shapes) | donor_reports(visits)
-    return summarise(publish_all(reports, output_dir), counts)

@@ -15,7 +15,7 @@ from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
 from hemoline.rules import ALL_COUNTS, CORE_COUNTS
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.workspace import new_folder
-from hemoline.sources.incremental import DatedTable, Period, fitting_period
+from hemoline.sources.incremental import DEFAULT_PERIOD, DatedTable, Period
 from hemoline.sources.store import Table
 from hemoline.sources.tables import load_all
 
@@ -29,7 +29,7 @@ class FacilityStore:
         self,
         spark: SparkSession,
         folder: str,
-        period: Period = "month",
+        period: Period = DEFAULT_PERIOD,
         counts: Sequence[str] = ALL_COUNTS,
     ) -> None:
         numbers = ", ".join(f"{name} bigint" for name in (*counts, "update_id"))
@@ -78,9 +78,11 @@ class FacilityStore:
         return self.reports.read().select(*REPORT_KEY, *self.counts, "update_id", action)
 
     def _apply(self, accepted: DataFrame) -> list[str]:
-        parts = self.reports.parts_of(accepted)
+        days = self.reports.days_of(accepted)
+        parts = self.reports.parts_on(days)
+        stored = self.reports.read(parts).where(self.reports.on_days(days))
         ranked = ("update_id", *self.counts)
-        both = self.reports.read(parts).join(_greatest(accepted, ranked), list(REPORT_KEY), "full")
+        both = stored.join(_greatest(accepted, ranked), list(REPORT_KEY), "full")
         newer = F.col("greatest.update_id") > F.col("update_id")
         wins = F.isnotnull("greatest") & (F.isnull("update_id") | newer)
         values = [
@@ -88,7 +90,7 @@ class FacilityStore:
             for name in (*self.counts, "update_id")
         ]
         merged = both.select(*REPORT_KEY, *values, "in_snapshot").fillna({"in_snapshot": False})
-        self.reports.replace_parts(merged)
+        self.reports.replace_days(merged, days)
         return parts
 
 
@@ -104,7 +106,7 @@ def upsert_facility_counts_query(
     snapshot, updates, deliveries = load_all(
         spark, data_dir, "facility_daily", "facility_updates", "deliveries"
     )
-    store = FacilityStore(spark, output_dir or new_folder(spark), fitting_period(snapshot))
+    store = FacilityStore(spark, output_dir or new_folder(spark))
     if not store.reports.exists():
         store.start(snapshot)
     store.upsert(updates, deliveries)

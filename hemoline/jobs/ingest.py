@@ -6,6 +6,8 @@ one table, so that both outputs change together.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from hemoline.functions.geometry import bounds_of, points_of, rings_of
 from hemoline.runtime.workspace import new_folder
 from hemoline.sources.facility_csv import TYPED_COLUMNS, parse_facility_files
 from hemoline.sources.geojson import parse_boundary_files, usable_features
-from hemoline.sources.store import PART, Table
-from hemoline.sources.tables import load
+from hemoline.sources.parquet_delivery import Layout, read_layouts
+from hemoline.sources.store import PART, Table, publish
+from hemoline.sources.tables import SCHEMAS, load
 
 _ACCEPTED, _QUARANTINE, _HEADERS = "accepted", "quarantine", "headers"
 
@@ -107,3 +110,18 @@ def ingest_boundaries_query(
     intake = BoundaryIntake(spark, output_dir or new_folder(spark))
     intake.replace(load(spark, data_dir, "boundary_files"))
     return intake.outcomes()
+
+
+def ingest_visit_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Replace the table ``typed_visits`` with a delivery whose files differ in their types.
+
+    Each row says in which ``layout`` it came. A bad file raises ``DeliveryError`` before any write.
+    """
+
+    def named(layout: Layout) -> DataFrame:
+        by_date = {"date": "declared", "string": "text_dates"}.get(layout.types["visit_date"])
+        name = (by_date or "timestamps") if layout.types["donor_id"] == "string" else "number_ids"
+        return layout.rows.withColumn("layout", F.lit(name))
+
+    layouts = read_layouts(spark, path, SCHEMAS["visits"])
+    return publish(reduce(DataFrame.union, map(named, layouts)), output_dir, "typed_visits")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hemoline.operators.joins import without_known
+from hemoline.operators.joins import join_lookup, without_known
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import Table
 
 
@@ -13,3 +14,12 @@ def set_aside(quarantine: Table, rejected: DataFrame, key: str) -> None:
     if quarantine.exists():
         rejected = without_known(rejected, quarantine.read(), key)
     quarantine.append(rejected)
+
+
+def set_aside_rows(quarantine: Table, rejected: DataFrame, lot: str) -> None:
+    """Like ``set_aside`` for rows without a key, which come again only with their whole ``lot``."""
+    if quarantine.exists():
+        lots = materialize(rejected.select(lot).distinct())
+        known = join_lookup(quarantine.read(), lots, lot, how="left_semi")
+        rejected = rejected.exceptAll(known.select(*rejected.columns))
+    quarantine.append(rejected)

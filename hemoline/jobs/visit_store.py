@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import Counter
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoline.functions.numbers import total
-from hemoline.jobs.quarantine import set_aside
-from hemoline.operators.joins import join_lookup
+from hemoline.functions.numbers import or_zero, total
+from hemoline.jobs.quarantine import set_aside_rows
+from hemoline.operators.joins import prefilter
 from hemoline.operators.summaries import sum_by_key, with_keys
-from hemoline.plans.donors.visit_log import visit_frequency
+from hemoline.plans.donors.visit_log import eligible_visits, visit_frequency
 from hemoline.plans.quality.deliveries import accepted_rows, rejected_rows
+from hemoline.rules import MAX_DONOR_AGE
 from hemoline.runtime.parallel import concurrently
 from hemoline.runtime.workspace import materialize, new_folder
-from hemoline.sources.incremental import DatedTable, Period, fitting_period
+from hemoline.sources.incremental import DEFAULT_PERIOD, UNDATED, DatedTable, Period
+from hemoline.sources.parquet_delivery import read_delivery
 from hemoline.sources.store import Table
-from hemoline.sources.tables import SCHEMAS, load, load_all, read_delivery, table_path
+from hemoline.sources.tables import SCHEMAS, load, load_all, table_path
+
+_COMPACT_EVERY = 16
 
 
 class VisitStore:
-    """The visit log in ``folder``. Each row remembers the partial delivery it came in, if any.
+    """The visit log in ``folder``, in one part for each ``period``.
 
-    ``period`` sets how finely the log is partitioned; by default that follows from its size.
+    Each row remembers the partial delivery it came in, if any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> None:
         self.spark = spark
         self.quarantine = Table(spark, f"{folder}/visit_quarantine")
-        self._frequency = Table(spark, f"{folder}/visit_frequency")
+        self._count_changes = Table(spark, f"{folder}/visit_count_changes")
         self._path = f"{folder}/visit_log"
         self._period = period
 
@@ -39,28 +47,31 @@ class VisitStore:
         """The current log."""
         return self._log().read()
 
-    def frequency(self) -> DataFrame:
-        """The log's ``visit_frequency``, from a table that is first brought up to date.
+    def latest_period(self) -> DataFrame:
+        """The part of the log that holds its latest eligible visit."""
+        log = self._log()
+        return latest_period(log.read, log.parts())
 
-        Only the periods that have changed since the last call are counted again.
-        """
-        log, counted = self._log(), self._frequency.note("log_version")
-        if counted != log.version():
-            changes = log.changes_since(counted) if counted else None
-            if changes:
-                counts = _recount(self._frequency.read(), *changes)
-            else:
-                counts = visit_frequency(log.read())
-            self._frequency.replace(counts, log_version=log.version())
-        return self._frequency.read()
+    def frequency(self) -> DataFrame:
+        """The log's ``visit_frequency``, from stored counts that are first brought up to date."""
+        self._update_counts()
+        return self._counts(self._count_changes.read())
+
+    def distribution(self) -> DataFrame:
+        """How many ``donors`` have each ``donation_count``. It is kept along with the counts."""
+        self._update_counts()
+        stored = F.lit(json.dumps(self._count_changes.note("distribution")))
+        pairs = self.spark.range(1).select(F.explode(F.from_json(stored, "array<array<bigint>>")))
+        return pairs.select(
+            F.get("col", 0).alias("donation_count"), F.get("col", 1).alias("donors")
+        )
 
     def replace(self, visits: DataFrame) -> None:
         """Make ``visits`` the whole log. A stop leaves either the old log or the new one."""
         no_delivery = F.lit(None).cast("bigint").alias("delivery_id")
-        rows = visits.select(no_delivery, "donor_id", "visit_date", "birth_date")
         log = self._log()
-        log.period = self._period or fitting_period(visits)
-        log.replace(rows)
+        log.period = self._period
+        log.replace(visits.select(no_delivery, "donor_id", "visit_date", "birth_date"), sources={})
 
     def replace_from(self, delivery_path: str) -> None:
         """Replace the log with a full Parquet delivery, or raise ``DeliveryError`` and keep it."""
@@ -69,51 +80,93 @@ class VisitStore:
     def merge(self, delivered: DataFrame, deliveries: DataFrame) -> None:
         """Let the newest accepted delivery of each date replace that date's rows.
 
-        ``delivered`` holds whole deliveries, each with all rows of the dates it covers. They may
-        come in any order and again in later calls; within one call, a ``landing`` column tells
-        the copies of a delivery apart. Only periods with a changed date are rewritten.
+        A delivery is all rows of ``delivered`` with its id, whatever files they lie in. Deliveries
+        may come in any order and again in later calls; one that has grown replaces its older self.
         """
-        if "landing" not in delivered.columns:
-            delivered = delivered.withColumn("landing", F.lit(""))
         accepted = accepted_rows(delivered, deliveries, "visit_date")
-        rejected = rejected_rows(delivered.drop("landing"), deliveries, "visit_date")
+        rejected = rejected_rows(delivered, deliveries, "visit_date")
         concurrently(
             self.spark,
             lambda: self._replace_dates(accepted),
-            lambda: set_aside(self.quarantine, rejected, "delivery_id"),
+            lambda: set_aside_rows(self.quarantine, rejected, "delivery_id"),
         )
 
     def _replace_dates(self, accepted: DataFrame) -> None:
+        """The log notes each date's delivery and fingerprint; the calendar limits those."""
         log = self._log()
-        newest = F.max(F.struct("delivery_id", "landing")).alias("newest")
-        copies = accepted.select("visit_date", "delivery_id", "landing").distinct()
-        offers = copies.groupBy("visit_date").agg(newest).select("visit_date", "newest.*")
-        stored = with_keys(log.read(log.parts_of(accepted)), "delivery_id")
-        held = stored.groupBy("visit_date").agg(F.max("delivery_id").alias("held"))
-        newer = F.isnull("held") | (F.col("delivery_id") > F.col("held"))
-        winners = materialize(offers.join(held, "visit_date", "left").where(newer).drop("held"))
-
-        changed = log.read(log.parts_of(winners))
-        staying = join_lookup(changed, winners.select("visit_date"), "visit_date", how="left_anti")
-        arriving = join_lookup(accepted, winners, *winners.columns, how="left_semi")
-        log.replace_parts(staying.unionByName(arriving.drop("landing")).select(*changed.columns))
+        held = log.note("sources") or {}
+        offers = (
+            accepted.groupBy("visit_date", "delivery_id")
+            .agg(fingerprint().alias("fingerprint"))
+            .groupBy(F.col("visit_date").cast("string"))
+            .agg(F.max(F.struct("delivery_id", "fingerprint")))
+        )
+        winners = {
+            day: list(offer)
+            for day, offer in offers.collect()
+            if day not in held or (offer[0] >= held[day][0] and list(offer) != held[day])
+        }
+        if winners:
+            names = ", ".join(f"'{day} {delivery}'" for day, (delivery, _) in winners.items())
+            arriving = accepted.where(f"concat_ws(' ', visit_date, delivery_id) IN ({names})")
+            log.replace_days(arriving, list(winners), sources=held | winners)
+
+    def _update_counts(self) -> None:
+        log, counts = self._log(), self._count_changes
+        counted, sources = counts.note("log_version"), log.note("sources") or {}
+        if counted == log.version():
+            return
+        notes = {"log_version": log.version(), "sources": sources}
+        changes = log.changes_since(counted) if counted else None
+        if changes:
+            known = counts.note("sources")
+            changed = log.on_days([day for day in sources if sources[day] != known.get(day)])
+            self._add_counts(*(rows.where(changed) for rows in changes), notes)
+        else:
+            staged = counts.stage(visit_frequency(log.read()), **notes)
+            staged.commit(distribution=staged.read().groupBy("donation_count").count().collect())
+
+    def _add_counts(self, added: DataFrame, removed: DataFrame, notes: dict) -> None:
+        """Write only the donors whose count changed, and move them in the distribution."""
+        counts, count = self._count_changes, F.col("donation_count")
+        taken_back = visit_frequency(removed).withColumn("donation_count", -count)
+        differences = materialize(self._counts(visit_frequency(added).union(taken_back)))
+        before = self._counts(prefilter(counts.read(), differences, "donor_id"))
+        moves = differences.join(before.toDF("donor_id", "before"), "donor_id", "left")
+
+        distribution = Counter(dict(counts.note("distribution")))
+        for old, difference, donors in moves.groupBy(or_zero("before"), count).count().collect():
+            distribution.update({old: -donors, old + difference: donors})
+        del distribution[0]
+        notes |= {"distribution": list((+distribution).items())}
+        if counts.version() % _COMPACT_EVERY:
+            counts.append(differences, **notes)
+        else:
+            counts.replace(self._counts(counts.read().union(differences)), **notes)
+
+    @staticmethod
+    def _counts(changes: DataFrame) -> DataFrame:
+        return sum_by_key(changes, ["donor_id"], ["donation_count"]).where("donation_count != 0")
 
     def _log(self) -> DatedTable:
         schema = SCHEMAS["visit_deliveries"]
-        return DatedTable(self.spark, self._path, "visit_date", self._period or "month", schema)
+        return DatedTable(self.spark, self._path, "visit_date", self._period, schema)
 
 
-def with_landing(delivered: DataFrame) -> DataFrame:
-    """Add to rows read from files the folder that they landed in."""
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    return delivered.withColumn("landing", F.left(path, F.length(path) - F.length(name)))
+def fingerprint() -> Column:
+    """Aggregate visit rows to a text that is the same for the same rows in any order."""
+    row = F.xxhash64(F.isnull("visit_date"), "visit_date", "birth_date", "donor_id")
+    sums = (F.sum(F.shiftright(row, bits).bitwiseAND(2**21 - 1)) for bits in (0, 21, 42))
+    return F.concat_ws(" ", F.count("*"), *sums)
 
 
-def _recount(frequency: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    count = F.col("donation_count")
-    taken_back = visit_frequency(removed).withColumn("donation_count", -count)
-    entries = frequency.union(visit_frequency(added)).union(taken_back)
-    return sum_by_key(entries, ["donor_id"], ["donation_count"]).where(count > 0)
+def latest_period(
+    read: Callable[[Sequence[str]], DataFrame], parts: Sequence[str], max_age: int = MAX_DONOR_AGE
+) -> DataFrame:
+    """The newest of a dated log's ``parts`` that has an eligible visit. No older one is opened."""
+    periods = (read([part]) for part in sorted(parts, reverse=True) if part != UNDATED)
+    with_visits = (rows for rows in periods if not eligible_visits(rows, max_age).isEmpty())
+    return next(with_visits, read([]))
 
 
 def open_visit_store(spark: SparkSession, data_dir: str, folder: str) -> VisitStore:
@@ -156,5 +209,5 @@ def merge_visit_deliveries_query(
     """Bring new, late and corrected days into the stored visit log."""
     store = open_visit_store(spark, data_dir, output_dir or new_folder(spark))
     delivered, deliveries = load_all(spark, data_dir, "visit_deliveries", "deliveries")
-    store.merge(with_landing(delivered), deliveries)
+    store.merge(delivered, deliveries)
     return daily_control_totals(store.read())

@@ -13,7 +13,6 @@ from hemoline.operators.series import explode_steps, latest
 from hemoline.operators.summaries import sum_by_key, with_keys
 from hemoline.plans.facilities.counts import reporting_days
 from hemoline.rules import ALL_COUNTS, BLOOD_COLUMNS, BLOOD_TYPES, CORE_COUNTS, DONOR_TYPE_COLUMNS
-from hemoline.runtime.sizing import measured
 from hemoline.runtime.workspace import materialize
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load, load_all
@@ -95,7 +94,7 @@ def impute_blood_counts(counts: DataFrame) -> DataFrame:
 
     weights = [F.when(F.isnull(name), 1 + or_zero(f"mix.{name}")) for name in BLOOD_COLUMNS]
     remainder = F.greatest(F.col("daily") - add_up(map(or_zero, BLOOD_COLUMNS)), F.lit(0))
-    shares = join_lookup(holed, measured(mixes), "hospital", how="left").select(
+    shares = join_lookup(holed, materialize(mixes), "hospital", how="left").select(
         "report_date",
         "hospital",
         remainder.cast("double").alias("remainder"),

@@ -31,6 +31,15 @@ def rejected_rows(rows: DataFrame, deliveries: DataFrame, *keys: str) -> DataFra
     return with_keys(judged.select(*rows.columns, first_match(reasons).alias("reason")), "reason")
 
 
+def split_by_log(rows: DataFrame, deliveries: DataFrame) -> list[DataFrame]:
+    """The delivered rows whose download is logged, whatever its outcome, and those whose is not."""
+    logged = deliveries.select("delivery_id")
+    sides = (
+        join_lookup(rows, logged, "delivery_id", how=how) for how in ("left_semi", "left_anti")
+    )
+    return [side.select(*rows.columns) for side in sides]
+
+
 def delivery_changes(visits: DataFrame, delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery and date, the rows it added, removed and kept of that date's last version.
 

@@ -12,7 +12,7 @@ from hemoline.operators.series import latest, latest_slice
 from hemoline.operators.summaries import crosstab
 from hemoline.plans.donors.visit_log import eligible_visits, visit_frequency
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, MAX_DONOR_AGE
-from hemoline.runtime.sizing import measured
+from hemoline.runtime.workspace import materialize
 from hemoline.sources.tables import load
 
 # The report column of each published frequency band. Other bands are named by their labels.
@@ -30,10 +30,19 @@ def latest_day_donors(
     day is small enough to broadcast, only its donors' history is shuffled. A caller that has the
     log's ``visit_frequency`` can pass it, and the history is not read at all.
     """
+    return _with_lifetime_counts(_latest_day(visits, max_age), visits, max_age, frequency)
+
+
+def _latest_day(visits: DataFrame, max_age: int) -> DataFrame:
     day = latest_slice(eligible_visits(visits, max_age), "visit_date")
-    came = measured(
+    return materialize(
         day.groupBy("donor_id", "visit_date", "donor_age").agg(F.count("*").alias("visits"))
     )
+
+
+def _with_lifetime_counts(
+    came: DataFrame, visits: DataFrame, max_age: int, frequency: DataFrame | None
+) -> DataFrame:
     if frequency is None:
         lifetime = visit_frequency(prefilter(visits, came, "donor_id"), max_age)
     else:
@@ -60,11 +69,11 @@ def latest_day_crosstab(
     frequency: DataFrame | None = None,
 ) -> DataFrame:
     """The latest day's visits, with one row per age band and one column per frequency band."""
-    donors = latest_day_donors(visits, max_age, frequency)
+    came = _latest_day(visits, max_age)
+    donors = _with_lifetime_counts(came, visits, max_age, frequency)
     down, across = ("donor_age", age_bands), ("donations_count", frequency_bands)
     cells = crosstab(donors, down, across, "visits")
-    day = latest(eligible_visits(visits, max_age), "visit_date")
-    return cells.withColumn("visit_date", day).select(
+    return cells.withColumn("visit_date", latest(came, "visit_date")).select(
         F.col("band").alias("donor_age_group"),
         "visit_date",
         day_first_text(F.col("visit_date")).alias("date_label"),

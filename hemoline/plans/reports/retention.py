@@ -1,6 +1,7 @@
 """The retention report: how many donors came back, and how often.
 
 The functions take the table of ``visit_frequency``, so that one run can share it among reports.
+If it has a column ``donors``, each of its rows stands for that many.
 """
 
 from __future__ import annotations
@@ -9,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.bands import Bands
-from hemoline.functions.numbers import add_up, percent_text
+from hemoline.functions.numbers import add_up, percent_text, total
 from hemoline.functions.records import as_rows, record
-from hemoline.operators.summaries import conditional_counts, histogram
+from hemoline.operators.summaries import histogram
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.rules import FREQUENCY_BANDS
 from hemoline.sources.tables import load
 
 # The names of the frequency bands on the outer ring. The first holds the one-time donors.
 RING_SEGMENTS = FREQUENCY_BANDS.relabel("1", "2-3", "4-7", "8+")
+INNER_SEGMENTS = ("Repeater", "One Time")
 
 
 def retention_mix(frequency: DataFrame, segments: Bands = RING_SEGMENTS) -> DataFrame:
@@ -49,12 +51,15 @@ def frequency_histogram(frequency: DataFrame, most: int = 20, bins: int = 21) ->
 
 
 def _rings(frequency: DataFrame, segments: Bands) -> DataFrame:
-    sizes = conditional_counts(frequency, segments.conditions(F.col("donation_count")))
+    weight = F.col("donors") if "donors" in frequency.columns else F.lit(1)
+    tests = segments.conditions(F.col("donation_count"))
+    sizes = frequency.agg(
+        *(total(F.when(test, weight)).alias(name) for name, test in tests.items())
+    )
     bands = [sizes[position] for position in range(len(segments.labels))]
     one_time, repeaters = bands[0], add_up(bands[1:])
     slices = [
-        ("inner", "Repeater", repeaters),
-        ("inner", "One Time", one_time),
+        *(("inner", label, donors) for label, donors in zip(INNER_SEGMENTS, (repeaters, one_time))),
         *(("outer", label, donors) for label, donors in zip(segments.labels, bands)),
     ]
     return sizes.select(

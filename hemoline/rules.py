@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from hemoline.functions.bands import Bands
 
 MIN_DONOR_AGE = 18
 MAX_DONOR_AGE = 65
 
+# The id that all unregistered donors share.
+WALK_IN_ID = "00000000"
+
 # Blood keeps for 21 to 49 days; the longer shelf life is also the window of the state map.
 SHORT_SHELF_LIFE_DAYS = 21
 WINDOW_DAYS = 49
@@ -63,3 +66,29 @@ STATE_MAP = MapLayout(
     renamed={0: "Velmora"},
     panels={"capital": ("Velmora",), "islands": ("Ossuvane", "Tirrowen")},
 )
+
+
+@dataclass(frozen=True)
+class ReportSettings:
+    """What a caller may change about the four daily reports. The bands keep their names.
+
+    ``frequency_edges`` are the counts at which the four frequency bands start. Each age band
+    reaches from above one of the ``age_edges`` up to the next.
+    """
+
+    window_days: int = WINDOW_DAYS
+    trend_months: int = TREND_MONTHS
+    max_age: int = MAX_DONOR_AGE
+    frequency_edges: Sequence[float] = FREQUENCY_BANDS.edges[:-1]
+    age_edges: Sequence[float] = AGE_BANDS.edges
+    layout: MapLayout = field(default_factory=lambda: STATE_MAP)
+
+    @property
+    def frequency_bands(self) -> Bands:
+        """The bands of lifetime donations."""
+        return replace(FREQUENCY_BANDS, edges=(*self.frequency_edges, math.inf))
+
+    @property
+    def age_bands(self) -> Bands:
+        """The bands of age."""
+        return replace(AGE_BANDS, edges=tuple(self.age_edges))

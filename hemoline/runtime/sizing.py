@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.runtime.workspace import materialize
-
 _LEAST_TASK_BYTES = 2**12
 _MOST_TASK_BYTES = 2**26
 
@@ -23,15 +21,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Store an aggregate whose estimate is too large to broadcast, so that its true size shows.
-
-    Spark assumes that an aggregate is as large as its input. Writing it out first is much cheaper
-    than shuffling a large table to meet it.
-    """
-    return summary if fits_broadcast(summary) else materialize(summary)
-
-
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, to ask for when work depends on rows, not bytes.
 

@@ -12,7 +12,7 @@ from hemoline.functions.records import computed_once
 from hemoline.functions.text import csv_fields, csv_value, parse_count
 from hemoline.rules import CORE_COUNTS, DONOR_TYPE_COLUMNS
 from hemoline.runtime.sizing import spread_pieces
-from hemoline.sources.tables import DeliveryError, require_columns
+from hemoline.sources.parquet_delivery import DeliveryError, require_columns
 
 REQUIRED_HEADERS = ("date", "hospital", *CORE_COUNTS)
 TYPED_COLUMNS = ("report_date", "hospital", *CORE_COUNTS)

@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import compress
-from typing import Literal
+from typing import Any, Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemoline.runtime.sizing import estimated_bytes
 from hemoline.sources.store import PART, Folders, Manifest, Table
 
 Period = Literal["day", "month", "year"]
+DEFAULT_PERIOD: Period = "month"
 
 # The name that Spark gives the folder of a null partition value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-_MONTHLY_FROM_BYTES = 16 * 2**20
-_DAILY_FROM_BYTES = 128 * 2**30
 _NUMPY_PERIODS = {"day": "datetime64[D]", "month": "datetime64[M]", "year": "datetime64[Y]"}
 _REVISION = "revision"
 
 
-def fitting_period(rows: DataFrame) -> Period:
-    """A period that keeps the rewrites of a large history small, and a small one's files few."""
-    size = estimated_bytes(rows)
-    return "day" if size > _DAILY_FROM_BYTES else "month" if size > _MONTHLY_FROM_BYTES else "year"
-
-
 class DatedTable(Table):
     """A table with one part per calendar period, named by the period's first day.
 
@@ -41,7 +33,7 @@ class DatedTable(Table):
         spark: SparkSession,
         path: str,
         date_column: str,
-        period: Period = "month",
+        period: Period = DEFAULT_PERIOD,
         schema: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
@@ -69,6 +61,33 @@ class DatedTable(Table):
         """The parts that may hold rows from ``days`` before the latest date onward."""
         return self.parts_near([part for part in self.parts() if part != UNDATED][-1:], days)
 
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The dates on which ``rows`` fall, as text. The calendar limits how many there are."""
+        return sorted(rows.agg(F.collect_set(self.date_column).cast("array<string>")).first()[0])
+
+    def parts_on(self, days: Sequence[str]) -> list[str]:
+        """The parts that ``days`` fall in."""
+        return np.unique(self._spans(days)[0]).astype(str).tolist()
+
+    def on_days(self, days: Sequence[str]) -> Column:
+        """Whether a row's date is one of ``days``, in a form that reaches the scan."""
+        literals = ", ".join(f"DATE '{day}'" for day in days)
+        return F.expr(f"`{self.date_column}` IN ({literals})") if days else F.lit(False)
+
+    def replace_days(self, rows: DataFrame, days: Sequence[str], **notes: Any) -> None:
+        """Let ``rows``, of which some fall on each of ``days``, replace all rows of those days.
+
+        The other days of their periods are copied as they lie, without a shuffle.
+        """
+        current = self._manifest()
+        staying = self._with_part(self.read(self.parts_on(days)).where(~self.on_days(days)))
+        arriving = self._with_part(rows).select(*staying.columns).hint("rebalance", PART)
+        written = super()._write(staying.union(arriving))
+        self._commit(current, staying, current["folders"] | written, notes)
+
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, self._start(F.col(self.date_column)))
+
     def _start(self, day: Column) -> Column:
         return day if self.period == "day" else F.trunc(day, self.period)
 
@@ -78,8 +97,7 @@ class DatedTable(Table):
 
     def _write(self, rows: DataFrame) -> Folders:
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-        dated = rows.withColumn(PART, self._start(F.col(self.date_column)))
-        return super()._write(dated.hint("rebalance", PART))
+        return super()._write(self._with_part(rows).hint("rebalance", PART))
 
     def _commit(self, previous: Manifest, rows: DataFrame, folders: Folders, notes: dict) -> None:
         super()._commit(previous, rows, folders, notes | {"period": self.period})

@@ -41,8 +41,9 @@ class Manifest(TypedDict):
 class Staged(NamedTuple):
     """Rows that are written and can be ``read``, but are not in their table until ``commit``."""
 
-    read: Callable[[], DataFrame]
-    commit: Callable[[], None]
+    parts: list[str]
+    read: Callable[..., DataFrame]
+    commit: Callable[..., None]
 
 
 class Table:
@@ -74,10 +75,7 @@ class Table:
         current = self._manifest()
         if current["schema"] is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = current["folders"]
-        if parts is not None:
-            folders = {part: folders[part] for part in parts if part in folders}
-        return self._scan(_names(folders), current["schema"])
+        return self._scan(_names(current["folders"], parts), current["schema"])
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
         """The rows of the folders added and of those dropped since an earlier ``version``.
@@ -98,8 +96,14 @@ class Table:
     def stage(self, rows: DataFrame, **notes: Any) -> Staged:
         """Write ``rows``, which become the whole table only when the result is committed."""
         current, folders = self._manifest(), self._write(rows)
-        commit = partial(self._commit, current, rows, folders, notes)
-        return Staged(partial(self._scan, _names(folders), stored_schema(rows)), commit)
+
+        def read(parts: Iterable[str] | None = None) -> DataFrame:
+            return self._scan(_names(folders, parts), stored_schema(rows))
+
+        def commit(**later_notes: Any) -> None:
+            self._commit(current, rows, folders, notes | later_notes)
+
+        return Staged(sorted(folders), read, commit)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -175,8 +179,10 @@ class Table:
         return self.spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def _names(folders: Folders) -> list[str]:
-    return [name for names in folders.values() for name in names]
+def _names(folders: Folders, parts: Iterable[str] | None = None) -> list[str]:
+    return [
+        name for part in (folders if parts is None else parts) for name in folders.get(part, [])
+    ]
 
 
 def stored_schema(rows: DataFrame) -> str:

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hemoline.rules import ALL_COUNTS, NEW_DONOR_COLUMNS
+from hemoline.sources.parquet_delivery import read_delivery
 
 CHECK_SETTING = "spark.hemoline.checkTables"
 GEOMETRY = "array<array<array<array<double>>>>"
@@ -44,20 +41,9 @@ SCHEMAS = {
     "boundary_files": _FILE,
 }
 
-# A visit delivery of several files lands as a folder, so that one rename makes it appear whole.
+# The files of a visit delivery may lie in folders of their own.
 READ_OPTIONS = {"visit_deliveries": {"recursiveFileLookup": "true"}}
 
-# The other types in which a delivery may hold a column of each declared type.
-_ALSO_ACCEPTED = {
-    "int": ("tinyint", "smallint", "bigint"),
-    "bigint": ("tinyint", "smallint", "int"),
-    "date": ("timestamp", "timestamp_ntz"),
-}
-
-
-class DeliveryError(ValueError):
-    """A delivery is missing or does not have the declared shape."""
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table, as one Parquet file or a folder of them."""
@@ -72,40 +58,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path, schema, options = table_path(data_dir, name), SCHEMAS[name], READ_OPTIONS.get(name, {})
     if spark.conf.get(CHECK_SETTING, "false") == "true":
-        return read_delivery(spark, path, schema, **options)
+        return read_delivery(spark, path, schema)
     return spark.read.schema(schema).options(**options).parquet(path)
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """``load`` several tables."""
     return [load(spark, data_dir, name) for name in names]
-
-
-def read_delivery(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Read delivered Parquet after checking it, by column name, against ``schema``.
-
-    Further columns are left out. Raises ``DeliveryError`` if the delivery is missing or
-    unreadable, or a column is missing or holds another kind of value.
-    """
-    try:
-        delivered = spark.read.options(**options).parquet(path)
-    except AnalysisException as error:
-        raise DeliveryError(f"no Parquet delivery at {path}") from error
-    except Py4JJavaError as error:
-        if "CANNOT_READ_FILE_FOOTER" not in str(error):
-            raise
-        raise DeliveryError(f"{path} is not readable as Parquet") from error
-    found = dict(delivered.dtypes)
-    wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    require_columns(path, found, wanted)
-    for name, declared in wanted.items():
-        if found[name] not in (declared, *_ALSO_ACCEPTED.get(declared, ())):
-            raise DeliveryError(f"{path} holds {name} as {found[name]} instead of {declared}")
-    return delivered.select(*(F.col(name).cast(declared) for name, declared in wanted.items()))
-
-
-def require_columns(path: str, found: Iterable[str], wanted: Iterable[str]) -> None:
-    """Raise ``DeliveryError`` unless all ``wanted`` columns were ``found`` at ``path``."""
-    missing = sorted(set(wanted) - set(found))
-    if missing:
-        raise DeliveryError(f"{path} lacks required columns: {', '.join(missing)}")

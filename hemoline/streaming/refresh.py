@@ -6,42 +6,68 @@ order, so the outcome is that of one batch run over all the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemoline.functions.numbers import percent
-from hemoline.jobs.daily_run import donor_reports
 from hemoline.jobs.facility_store import FacilityStore
-from hemoline.jobs.visit_store import VisitStore, open_visit_store, with_landing
-from hemoline.operators.series import earliest, trailing_days_start, trailing_months_start
+from hemoline.jobs.reports import donor_reports
+from hemoline.jobs.visit_store import VisitStore, fingerprint, open_visit_store
+from hemoline.operators.series import trailing_days_start
 from hemoline.plans.reports.latest_day import crosstab_cells
 from hemoline.plans.reports.regional import state_totals
 from hemoline.plans.reports.trend import daily_totals, monthly_trend
-from hemoline.rules import CORE_COUNTS, TREND_MONTHS, WINDOW_DAYS
+from hemoline.rules import CORE_COUNTS, WINDOW_DAYS
 from hemoline.runtime.workspace import new_folder
-from hemoline.sources.incremental import Period, fitting_period
-from hemoline.sources.store import Table, publish_all
+from hemoline.sources.exports import report_history, stage_reports
+from hemoline.sources.incremental import DEFAULT_PERIOD, Period
+from hemoline.sources.store import Table, commit_all
 from hemoline.sources.tables import load
-from hemoline.streaming.runner import DeliveryLog, catch_up, landed
+from hemoline.streaming.runner import DeliveryLog, catch_up_deliveries, landed
 
 
 def refresh_donor_reports(
-    delivered: DataFrame, deliveries: DeliveryLog, store: VisitStore, output_dir: str
+    delivered: DataFrame,
+    all_delivered: Callable[[], DataFrame],
+    deliveries: DeliveryLog,
+    store: VisitStore,
+    output_dir: str,
 ) -> DataFrame:
-    """Merge a stream of whole visit deliveries into ``store`` and republish both donor reports.
+    """Merge a stream of visit deliveries into ``store`` and republish both donor reports.
 
+    A delivery that lands again in a later batch with exactly the same rows is a replay and changes
+    nothing. If other rows land under its id, it is read again whole from ``all_delivered``.
     Returns the published ``latest_day_crosstab``.
     """
-    crosstab = Table(store.spark, f"{output_dir}/reports/latest_day_crosstab")
+    spark = store.spark
+    merged = Table(spark, f"{output_dir}/merged_deliveries", "delivery_id bigint, content string")
+    crosstab = report_history(spark, output_dir, "latest_day_crosstab")
 
-    def republish() -> None:
-        publish_all(donor_reports(store.read(), store.frequency()), f"{output_dir}/reports")
+    def contents(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("delivery_id").agg(fingerprint().alias("content"))
+
+    def whole_deliveries(batch: DataFrame) -> DataFrame:
+        again = contents(batch).join(merged.read().toDF("delivery_id", "before"), "delivery_id")
+        is_replay = F.bool_or(F.col("content") == F.col("before"))
+        known = dict(again.groupBy("delivery_id").agg(is_replay).collect())
+        new = batch.where(~F.col("delivery_id").isin(list(known)))
+        grown = [delivery for delivery, replayed in known.items() if not replayed]
+        return new.union(all_delivered().where(F.col("delivery_id").isin(grown))) if grown else new
 
-    def apply(batch: DataFrame, _: str) -> None:
-        store.merge(batch, deliveries())
+    def republish() -> None:
+        counts, distribution = store.frequency(), store.distribution()
+        reports = donor_reports(store.latest_period(), counts, distribution=distribution)
+        commit_all(stage_reports(reports, output_dir))
+
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        rows = whole_deliveries(batch) if merged.exists() else batch
+        store.merge(rows, log)
+        merged.append(contents(rows))
         republish()
 
-    catch_up(delivered, output_dir, "donor_reports", apply)
+    catch_up_deliveries(delivered, deliveries, output_dir, "donor_reports", apply)
     if not crosstab.exists():
         republish()
     return crosstab.read()
@@ -53,7 +79,7 @@ def refresh_state_totals(
     lookup: DataFrame,
     output_dir: str,
     days: int = WINDOW_DAYS,
-    period: Period = "month",
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep each state's trailing total current from a stream of facility updates.
 
@@ -61,7 +87,7 @@ def refresh_state_totals(
     """
     spark = updates.sparkSession
     store = FacilityStore(spark, f"{output_dir}/state_totals_store", period)
-    report = Table(spark, f"{output_dir}/reports/state_totals")
+    report = report_history(spark, output_dir, "state_totals")
 
     def republish() -> None:
         recent = store.reports.read(store.reports.latest_parts(days))
@@ -69,20 +95,25 @@ def refresh_state_totals(
         window_end = F.date_add(start, days).alias("window_end")
         share = percent("total_donation", F.sum("total_donation").over(Window.partitionBy()))
         columns = ("state", window_end, "reports", "total_donation", share.alias("pct"))
-        report.replace(state_totals(recent, lookup, days).select(*columns))
+        states = state_totals(recent, lookup, days).select(*columns).orderBy("state")
+        commit_all(stage_reports({"state_totals": states}, output_dir))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        store.upsert(batch, deliveries())
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        store.upsert(batch, log)
         republish()
 
-    catch_up(updates, output_dir, "state_totals", apply)
+    catch_up_deliveries(updates, deliveries, output_dir, "state_totals", apply)
     if not report.exists():
         republish()
     return report.read()
 
 
 def refresh_monthly_trend(
-    updates: DataFrame, deliveries: DeliveryLog, snapshot: DataFrame, output_dir: str
+    updates: DataFrame,
+    deliveries: DeliveryLog,
+    snapshot: DataFrame,
+    output_dir: str,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep the trend report current as a stream of updates extends and corrects ``snapshot``.
 
@@ -91,16 +122,12 @@ def refresh_monthly_trend(
     """
     spark = updates.sparkSession
     folder = f"{output_dir}/monthly_trend_store"
-    store = FacilityStore(spark, folder, fitting_period(snapshot), CORE_COUNTS)
+    store = FacilityStore(spark, folder, period, CORE_COUNTS)
     days = Table(spark, f"{folder}/daily_totals")
-    report = Table(spark, f"{output_dir}/reports/monthly_trend")
+    report = report_history(spark, output_dir, "monthly_trend")
     if not store.reports.exists():
-        # The report only moves forward, so of older months only the first date still matters.
-        day = F.col("report_date")
-        shown = day >= trailing_months_start(snapshot, "report_date", TREND_MONTHS)
-        needed = snapshot.where(shown | (day == earliest(snapshot, "report_date")))
         # Repeated rows all count until an update replaces them, so their sum stands for them.
-        store.start(needed, repeats="sum")
+        store.start(snapshot, repeats="sum")
 
     def republish(changed: list[str]) -> None:
         if days.exists():
@@ -110,12 +137,13 @@ def refresh_monthly_trend(
             days.replace(daily_totals(store.reports.read()))
         # No update can replace a report without a hospital, but it still counts towards its day.
         named = days.read()
-        report.replace(monthly_trend(named.union(store.keyless.read().select(*named.columns))))
+        trend = monthly_trend(named.union(store.keyless.read().select(*named.columns)))
+        commit_all(stage_reports({"monthly_trend": trend.orderBy("month_end")}, output_dir))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        republish(store.upsert(batch, deliveries()))
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        republish(store.upsert(batch, log))
 
-    catch_up(updates, output_dir, "monthly_trend", apply)
+    catch_up_deliveries(updates, deliveries, output_dir, "monthly_trend", apply)
     if not report.exists():
         republish([])
     return report.read()
@@ -127,7 +155,8 @@ def refresh_on_arrival_query(
     """Take in landed visit deliveries and refresh the donor reports."""
     folder = output_dir or new_folder(spark)
     report = refresh_donor_reports(
-        with_landing(landed(spark, data_dir, "visit_deliveries", batch_bytes=None)),
+        landed(spark, data_dir, "visit_deliveries", batch_bytes=None),
+        lambda: load(spark, data_dir, "visit_deliveries"),
         lambda: load(spark, data_dir, "deliveries"),
         open_visit_store(spark, data_dir, folder),
         folder,

@@ -2,7 +2,7 @@
 
 Every job takes what has landed since its checkpoint and then stops, so any scheduler can call it
 as often as it likes. None sets a watermark: a correction counts however late it comes. Files
-must appear in a landing folder whole, and after their delivery has been logged.
+must appear in a landing folder whole, but may do so before their delivery is logged.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemoline.plans.quality.deliveries import split_by_log
+from hemoline.sources.store import Table, stored_schema
 from hemoline.sources.tables import READ_OPTIONS, SCHEMAS, table_path
 from hemoline.sources.text_files import WATCH_OPTIONS
 
@@ -20,7 +22,7 @@ from hemoline.sources.text_files import WATCH_OPTIONS
 # know of a delivery that is logged and lands after that but before a batch begins.
 DeliveryLog = Callable[[], DataFrame]
 
-# State grows with the donors, so it is kept on disk and only its changes are checkpointed.
+# State is kept on disk, and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +68,37 @@ def catch_up(
     query.awaitTermination()
 
 
+def catch_up_deliveries(
+    stream: DataFrame,
+    deliveries: DeliveryLog,
+    output_dir: str,
+    name: str,
+    apply: Callable[[DataFrame, DataFrame], None],
+) -> None:
+    """Like ``catch_up``, but ``apply`` gets rows only once their delivery is logged, and that log.
+
+    Until then they wait in a table, which every batch and every run looks at again.
+    """
+    pending = Table(stream.sparkSession, f"{output_dir}/pending/{name}", stored_schema(stream))
+
+    def settle(rows: DataFrame, **notes: str) -> None:
+        log = deliveries()
+        logged, unlogged = split_by_log(rows, log)
+        apply(logged, log)
+        waiting = not unlogged.isEmpty()
+        if waiting or pending.note("waiting"):
+            pending.replace(unlogged, waiting=waiting, **notes)
+
+    def take(batch: DataFrame, token: str) -> None:
+        # The pending table is written last, so a batch that it names is done.
+        if token != pending.note("batch"):
+            settle(batch.union(pending.read()), batch=token)
+
+    catch_up(stream, output_dir, name, take)
+    if pending.note("waiting") and not split_by_log(pending.read(), deliveries())[0].isEmpty():
+        settle(pending.read())
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it lacks; a stream copies them as it starts."""

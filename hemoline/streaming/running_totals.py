@@ -1,59 +1,67 @@
-"""Tables kept current by streaming aggregation.
+"""Tables with a few rows per key, of which a batch reads and writes only those of its own keys.
 
-Spark's state store holds one small value per key: a few sums, or a set of days that the calendar
-limits. A batch touches only its own keys, and only their rows are written.
+What is kept for a key is small: a few sums, or a set of days that the calendar limits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoline.functions.dates import week_start
 from hemoline.functions.numbers import add_up, or_zero, percent, total
-from hemoline.functions.sequences import run_starts
+from hemoline.functions.sequences import calendar_set, run_starts
+from hemoline.operators.joins import prefilter
 from hemoline.operators.series import explode_steps, latest
 from hemoline.plans.donors.visit_log import donor_visits
 from hemoline.plans.facilities.counts import in_states, reporting_days
 from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import AGE_BANDS, FREQUENCY_BANDS, NEW_DONOR_COLUMNS
-from hemoline.runtime.workspace import new_folder
+from hemoline.runtime.workspace import materialize, new_folder
 from hemoline.sources.incremental import KeyedTable
-from hemoline.sources.store import stored_schema
+from hemoline.sources.store import Table, stored_schema
 from hemoline.sources.tables import load
-from hemoline.streaming.runner import catch_up, landed
+from hemoline.streaming.runner import DeliveryLog, catch_up, catch_up_deliveries, landed
+
+_DONORS = (
+    "donor_id string, visit_days int, added_days int, last_visit date, frequency_band string, "
+    "days array<date>"
+)
+_SPELLS = "hospital string, first_date date, last_date date, report_days int, days array<date>"
 
 
 def track_donor_counts(
-    logged: DataFrame, delivered: DataFrame, deliveries: DataFrame, output_dir: str
+    logged: DataFrame, delivered: DataFrame, deliveries: DeliveryLog, output_dir: str
 ) -> DataFrame:
-    """Keep the lifetime visit days and frequency band of every donor seen in a delivery.
+    """Keep the lifetime visit days and frequency band of every donor seen in a stream.
 
-    ``logged`` is the stored log, also as a stream: it seeds the state and is never read again.
+    ``logged`` is the stored log. It is reduced to each donor's days on the first run and never
+    read again. Only the donors of a batch are joined to those days.
     """
-    arrivals = accepted_rows(delivered, deliveries).unionByName(logged, allowMissingColumns=True)
-    day, from_log = F.col("visit_date"), F.isnull("delivery_id")
-    donors = (
-        donor_visits(arrivals)
-        .groupBy("donor_id")
-        .agg(
-            F.collect_set(F.when(from_log, day)).alias("logged"),
-            F.collect_set(F.when(~from_log, day)).alias("delivered"),
+    spark = delivered.sparkSession
+    history = Table(spark, f"{output_dir}/logged_visit_days")
+    donors = KeyedTable(spark, f"{output_dir}/donor_counts", ["donor_id"], _DONORS)
+    if not history.exists():
+        history.replace(_visit_days(logged).withColumnRenamed("days", "logged"))
+
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        arrived = materialize(_visit_days(accepted_rows(batch, log)))
+        logged_days = F.coalesce("logged", F.array())
+        all_days = F.array_union(logged_days, "days")
+        known = prefilter(history.read(), arrived, "donor_id")
+        streamed = _with_stored_days(arrived, donors, "donor_id")
+        counts = streamed.join(known, "donor_id", "left").select(
+            "donor_id",
+            F.size(all_days).alias("visit_days"),
+            (F.size(all_days) - F.size(logged_days)).alias("added_days"),
+            F.array_max(all_days).alias("last_visit"),
+            FREQUENCY_BANDS.label(F.size(all_days)).alias("frequency_band"),
+            "days",
         )
-        .where(F.size("delivered") > 0)
-        .withColumn("added_days", F.size(F.array_except("delivered", "logged")))
-    )
-    visit_days = F.size("logged") + F.col("added_days")
-    counts = donors.select(
-        "donor_id",
-        visit_days.alias("visit_days"),
-        "added_days",
-        F.greatest(F.array_max("logged"), F.array_max("delivered")).alias("last_visit"),
-        FREQUENCY_BANDS.label(visit_days).alias("frequency_band"),
-    )
-    return _keep_current(counts, ["donor_id"], output_dir, "donor_counts")
+        donors.upsert(counts)
+
+    catch_up_deliveries(delivered, deliveries, output_dir, "donor_counts", apply)
+    return donors.read().drop("days")
 
 
 def track_weekly_new_donors(new_donors: DataFrame, lookup: DataFrame, output_dir: str) -> DataFrame:
@@ -69,35 +77,54 @@ def track_weekly_new_donors(new_donors: DataFrame, lookup: DataFrame, output_dir
             percent(youngest, all_ages).alias("young_pct"),
         )
     )
-    return _keep_current(weeks, ["state", "week_start"], output_dir, "weekly_new_donors")
+    path, keys = f"{output_dir}/weekly_new_donors", ["state", "week_start"]
+    table = KeyedTable(weeks.sparkSession, path, keys, stored_schema(weeks))
+    catch_up(weeks, output_dir, "weekly_new_donors", lambda changed, _: table.upsert(changed))
+    return table.read()
 
 
 def track_reporting_spells(
-    updates: DataFrame, deliveries: DataFrame, output_dir: str, max_silence: int = 14
+    updates: DataFrame, deliveries: DeliveryLog, output_dir: str, max_silence: int = 14
 ) -> DataFrame:
     """Keep each hospital's spells of reports that lie at most ``max_silence`` days apart.
 
     A hospital's spells are rewritten together, since a late report may join two of them. Whether
     a spell has ``ended`` depends on all hospitals, so it is decided on reading.
     """
-    reported = reporting_days(accepted_rows(updates, deliveries, "report_date"))
-    hospitals = reported.withColumn("starts", run_starts(F.col("days"), max_silence))
-    stop = F.coalesce("following", F.size("days"))
-    spells = explode_steps(hospitals, "starts", "start").select(
-        "hospital",
-        F.get("days", "start").alias("first_date"),
-        F.get("days", stop - 1).alias("last_date"),
-        (stop - F.col("start")).alias("report_days"),
+    table = KeyedTable(
+        updates.sparkSession, f"{output_dir}/reporting_spells", ["hospital"], _SPELLS
     )
-    stored = _keep_current(spells, ["hospital"], output_dir, "reporting_spells")
+
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        arrived = materialize(reporting_days(accepted_rows(batch, log, "report_date")))
+        reported = _with_stored_days(arrived, table, "hospital")
+        hospitals = reported.withColumn("starts", run_starts(F.col("days"), max_silence))
+        stop = F.coalesce("following", F.size("days"))
+        spells = explode_steps(hospitals, "starts", "start").select(
+            "hospital",
+            F.get("days", "start").alias("first_date"),
+            F.get("days", stop - 1).alias("last_date"),
+            (stop - F.col("start")).alias("report_days"),
+            F.slice("days", F.col("start") + 1, stop - F.col("start")).alias("days"),
+        )
+        table.upsert(spells)
+
+    catch_up_deliveries(updates, deliveries, output_dir, "reporting_spells", apply)
+    stored = table.read().drop("days")
     silence = F.datediff(latest(stored, "last_date"), "last_date")
     return stored.withColumn("ended", silence > max_silence)
 
 
-def _keep_current(stream: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> DataFrame:
-    table = KeyedTable(stream.sparkSession, f"{output_dir}/{name}", keys, stored_schema(stream))
-    catch_up(stream, output_dir, name, lambda changed, _: table.upsert(changed))
-    return table.read()
+def _visit_days(visits: DataFrame) -> DataFrame:
+    return donor_visits(visits).groupBy("donor_id").agg(calendar_set("visit_date").alias("days"))
+
+
+def _with_stored_days(arrived: DataFrame, table: KeyedTable, key: str) -> DataFrame:
+    """Add to the ``days`` that have arrived for each key those that ``table`` holds for it."""
+    stored = prefilter(table.read(), arrived, key).groupBy(key)
+    earlier = stored.agg(F.flatten(F.collect_list("days")).alias("earlier"))
+    days = F.sort_array(F.array_union("days", F.coalesce("earlier", F.array())))
+    return arrived.join(earlier, key, "left").select(key, days.alias("days"))
 
 
 def stream_donor_counts_query(
@@ -105,9 +132,9 @@ def stream_donor_counts_query(
 ) -> DataFrame:
     """Take in landed visits and update each donor's visit days and frequency band."""
     return track_donor_counts(
-        landed(spark, data_dir, "visits"),
+        load(spark, data_dir, "visits"),
         landed(spark, data_dir, "visit_deliveries"),
-        load(spark, data_dir, "deliveries"),
+        lambda: load(spark, data_dir, "deliveries"),
         output_dir or new_folder(spark),
     )
 
@@ -129,6 +156,6 @@ def stream_reporting_spells_query(
     """Take in landed facility updates and track which hospitals have fallen silent."""
     return track_reporting_spells(
         landed(spark, data_dir, "facility_updates"),
-        load(spark, data_dir, "deliveries"),
+        lambda: load(spark, data_dir, "deliveries"),
         output_dir or new_folder(spark),
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from hemoline.plans.quality.deliveries import accepted_rows
 from hemoline.rules import REST_DAYS
 from hemoline.runtime.workspace import new_folder
-from hemoline.sources.incremental import DatedTable, Period
+from hemoline.sources.incremental import DEFAULT_PERIOD, DatedTable, Period
 from hemoline.sources.tables import load
-from hemoline.streaming.runner import DeliveryLog, catch_up, landed
+from hemoline.streaming.runner import DeliveryLog, catch_up_deliveries, landed
 
 _VISIT_DAY = ["donor_id", "visit_date"]
 _FEED_SCHEMA = "donor_id string, visit_date date"
@@ -22,16 +22,16 @@ _ALERT_SCHEMA = f"{_FEED_SCHEMA}, previous_date date, gap_days int"
 
 
 def feed_distinct_visits(
-    delivered: DataFrame, deliveries: DeliveryLog, output_dir: str, period: Period = "month"
+    delivered: DataFrame, deliveries: DeliveryLog, output_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Append each donor's visit day to the feed the first time an accepted delivery holds it."""
     path = f"{output_dir}/distinct_visits"
     feed = DatedTable(delivered.sparkSession, path, "visit_date", period, _FEED_SCHEMA)
 
-    def apply(batch: DataFrame, _: str) -> None:
-        _append_unseen(feed, batch, deliveries())
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        _append_unseen(feed, batch, log)
 
-    catch_up(delivered, output_dir, "distinct_visits", apply)
+    catch_up_deliveries(delivered, deliveries, output_dir, "distinct_visits", apply)
     return feed.read()
 
 
@@ -40,7 +40,7 @@ def alert_short_intervals(
     deliveries: DeliveryLog,
     output_dir: str,
     rest_days: int = REST_DAYS,
-    period: Period = "month",
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Keep a table of the visits that came fewer than ``rest_days`` after the donor's last.
 
@@ -51,13 +51,13 @@ def alert_short_intervals(
     feed = DatedTable(spark, f"{output_dir}/alert_feed", "visit_date", period, _FEED_SCHEMA)
     alerts = DatedTable(spark, f"{output_dir}/alerts", "visit_date", feed.period, _ALERT_SCHEMA)
 
-    def apply(batch: DataFrame, _: str) -> None:
-        affected = feed.parts_near(_append_unseen(feed, batch, deliveries()), after=rest_days)
+    def apply(batch: DataFrame, log: DataFrame) -> None:
+        affected = feed.parts_near(_append_unseen(feed, batch, log), after=rest_days)
         nearby = feed.read(feed.parts_near(affected, before=rest_days))
         in_affected_period = alerts.part_of(F.col("visit_date")).isin(affected)
         alerts.replace_parts(short_intervals(nearby, rest_days).where(in_affected_period))
 
-    catch_up(delivered, output_dir, "alerts", apply)
+    catch_up_deliveries(delivered, deliveries, output_dir, "alerts", apply)
     return alerts.read()
 
 

@@ -56,7 +56,8 @@ def test_daily_job_with_a_geojson_map_and_its_own_layout(spark, tmp_path):
     land(tmp_path, "visits", [("D", day("2024-01-01"), 1990)])
 
     folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
-    main(["daily", *folders, "--layout", f"{tmp_path}/layout.json"])
-    report = Table(spark, f"{tmp_path}/out/reports/regional_totals").read()
+    main(["daily", *folders, "--layout", f"{tmp_path}/layout.json", "--window-days", "7"])
+    report = spark.read.parquet(f"{tmp_path}/out/reports/regional_totals")
+    assert report.first().window_start == day("2023-12-25")
     shown = rows_of(report, "state", "panel", "pct")
     assert shown == [("C", "main", None), ("North", "inset", 100)]

@@ -5,25 +5,30 @@ The broken files and deliveries here are made up for the tests.
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hemoline.catalog import all_queries, keeps_tables, plain_sql
 from hemoline.jobs.daily_run import run_daily_reports
 from hemoline.jobs.facility_store import FacilityStore
-from hemoline.jobs.ingest import BoundaryIntake, FacilityIntake
+from hemoline.jobs.ingest import BoundaryIntake, FacilityIntake, ingest_visit_files
+from hemoline.jobs.repair import repair_visit_log
 from hemoline.jobs.revisions import facility_revision_history
 from hemoline.jobs.visit_store import VisitStore, daily_control_totals
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.rules import DONOR_TYPE_COLUMNS
 from hemoline.sources.facility_csv import read_facility_csv, write_facility_csv
 from hemoline.sources.geojson import read_boundaries
+from hemoline.sources.parquet_delivery import DeliveryError
 from hemoline.sources.store import Table
-from hemoline.sources.tables import DeliveryError, load, load_all
+from hemoline.sources.tables import load, load_all
 from tests.awkward import HEADER, awkward_tables, collection, feature, square
 from tests.stops import stop_at_each_commit
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     day,
@@ -46,13 +51,14 @@ def test_daily_run_survives_a_stop_and_changes_no_value(spark, awkward_data, tmp
     write_facility_csv(counts, f"{tmp_path}/counts")
     summary = stop_at_each_commit(
         lambda: run_daily_reports(spark, awkward_data, output, f"{tmp_path}/counts", True),
-        f"{output}/reports/retention_mix",
+        f"{output}/report_history/retention_mix",
     )
 
     assert_like_query(summary, "publish_reports", awkward_data)
     assert rows_of(Table(spark, f"{output}/snapshots/facility_daily").read()) == rows_of(counts)
+    assert "2022-07-01" in Table(spark, f"{output}/snapshots/visits").parts()
     for name in REPORTS:
-        assert_like_query(Table(spark, f"{output}/reports/{name}").read(), name, awkward_data)
+        assert_like_query(spark.read.parquet(f"{output}/reports/{name}"), name, awkward_data)
     (stamp,) = set(rows_of(Table(spark, f"{output}/runs").read(), "run_date", "run_time"))
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d", " ".join(stamp))
 
@@ -259,3 +265,92 @@ def test_sorted_log_is_in_order_within_and_across_its_files(cramped_spark, awkwa
     contents = (cramped_spark.read.parquet(path).collect() for path in files)
     positions = [row.row_pos for rows in contents for row in rows]
     assert len(files) > 1 and positions == list(range(len(awkward_tables()["visits"])))
+
+
+def write_file(path, schema, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+@pytest.mark.parametrize(
+    "place, schema, row",
+    [
+        (0, "donor_id string, visit_date date", ("D", None)),
+        (1, "donor_id string, visit_date date, birth_date string", ("D", None, "1990")),
+        (2, "donor_id string, visit_date date", ("D", None)),
+        (2, "donor_id string, visit_date string, birth_date int", ("D", "2024-02-30", 1990)),
+    ],
+)
+def test_one_bad_file_among_good_ones_stops_every_reader(spark, tmp_path, place, schema, row):
+    data, output = write_tables(tmp_path / "in"), f"{tmp_path}/out"
+    (tmp_path / "in" / "facility_daily.csv").write_text(HEADER)
+    for number in range(3):
+        content = (schema, [row]) if number == place else (
+            "visits", [("D", day("2024-01-01"), 1990)]
+        )
+        write_file(tmp_path / "in" / "visits.parquet" / f"{number:03d}.parquet", *content)
+    for job in (
+        lambda: QUERIES["scan_parquet"](spark, data),
+        lambda: QUERIES["replace_snapshot"](spark, data, output),
+        lambda: run_daily_reports(spark, data, output),
+        lambda: ingest_visit_files(spark, f"{data}/visits.parquet", output),
+    ):
+        with pytest.raises(DeliveryError, match="_date"):
+            job()
+    assert not (tmp_path / "out").exists()
+
+
+def test_files_of_different_types_and_folders_make_one_log(spark, tmp_path):
+    late = datetime(2024, 1, 2, 23, 30)
+    files = {
+        "a [1].parquet": (
+            "donor_id int, visit_date date, birth_date bigint", (7, late.date(), 1990)
+        ),
+        "sub/b.parquet": (
+            "donor_id string, visit_date string, birth_date int", (" x", "2024-01-02")
+        ),
+        "c.parquet": (
+            "birth_date int, visit_date timestamp_ntz, donor_id string, more int", (1, late)
+        ),
+    }
+    for name, (schema, row) in files.items():
+        write_file(tmp_path / "in" / name, schema, [row])
+    assert rows_of(ingest_visit_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == [
+        (None, late.date(), 1, "timestamps"),
+        (" x", late.date(), None, "text_dates"),
+        ("7", late.date(), 1990, "number_ids"),
+    ]
+
+    visits = frame(spark, "visits", [("A", late.date(), 1990), ("B", None, 1991)])
+    visits.write.partitionBy("visit_date").parquet(f"{tmp_path}/by_date")
+    typed = ingest_visit_files(spark, f"{tmp_path}/by_date", f"{tmp_path}/out")
+    assert rows_of(typed.drop("layout")) == rows_of(visits)
+
+
+def test_any_reader_finds_only_the_newest_export_in_display_order(spark, awkward_data, tmp_path):
+    output = str(tmp_path)
+    stop_at_each_commit(
+        lambda: QUERIES["export_reports"](spark, awkward_data, output),
+        f"{output}/report_history/monthly_trend",
+    )
+    rings, trend = (pq.read_table(f"{output}/reports/{name}") for name in REPORTS[2:0:-1])
+    assert rings["segment"].to_pylist() == ["Repeater", "One Time", "2-3", "4-7", "8+", "1"]
+    months = trend["month_end"].to_pylist()
+    assert len(months) > 15 and months == sorted(set(months))
+
+
+def test_repair_accounts_for_every_row_and_changes_nothing_the_second_time(spark, small_data):
+    visits = load(spark, small_data, "visits")
+    repaired, set_aside = repair_visit_log(visits)
+    assert repaired.agg(F.sum("source_rows")).first()[0] + set_aside.count() == visits.count()
+    assert set_aside.drop("reason").exceptAll(visits).isEmpty()
+    again, nothing = repair_visit_log(repaired.select(*visits.columns))
+    assert nothing.isEmpty() and rows_of(again, *visits.columns) == rows_of(
+        repaired, *visits.columns
+    )
+
+
+def test_empty_donor_tables_are_counted_too(spark, tmp_path):
+    data = write_tables(tmp_path, visits=[("D", day("2024-01-01"), 1990)])
+    sizes = dict(QUERIES["publish_donor_tables"](spark, data).collect())
+    assert len(sizes) == 6 and sizes["donor_summary"] == 1 and sizes["return_survival"] == 0

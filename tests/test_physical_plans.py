@@ -1,16 +1,30 @@
 """Properties of the plans that decide whether a query holds up on large data."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from hemoline.catalog import all_queries, keeps_tables
+from hemoline.catalog import all_queries
+from tests.support import day, land, write_tables
 
 QUERIES = all_queries()
-ANALYSES = [name for name, query in QUERIES.items() if not keeps_tables(query)]
-USE_NUMPY = {"seasonal_adjustment", "simplify_boundaries"}
+USE_NUMPY = {"land_masses", "seasonal_adjustment", "simplify_boundaries"}
+FACT_TABLES = "visits|visit_deliveries|facility_daily|facility_updates|new_donors|district_shapes"
+SUMMED_BEFORE_THE_LOOKUP = [
+    "blood_type_mix",
+    "donations_per_capita",
+    "donor_id_variants",
+    "join_dimension",
+    "new_donor_age_trend",
+    "regional_totals",
+    "share_of_subtotal",
+    "state_age_estimate",
+    "sum_edges",
+]
 TRAILING = [
     "donors_ageing_out",
     "month_over_month_change",
@@ -20,22 +34,73 @@ TRAILING = [
     "unexpired_supply",
 ]
 
+written_plans = defaultdict(list)
+
+
+def explained(rows, mode="simple"):
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def record_the_plan_of_every_write():
+    """Streams copy their session's settings, so a mark there follows a query everywhere."""
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        mark = writer._spark.conf.get("test.mark", "simple unmarked")
+        written_plans[mark].append(explained(writer._df, mark.split()[0]))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield
+
+
+def plan_of(spark, data_dir, name, mode="simple", *output_dir):
+    """The plans of all tables that a query writes on its way, and that of its result."""
+    session, mark = spark.newSession(), f"{mode} {uuid4()}"
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    session.conf.set(threshold, spark.conf.get(threshold))
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    session.conf.set("test.mark", mark)
+    result = QUERIES[name](session, data_dir, *output_dir)
+    return "".join([*written_plans.pop(mark, []), explained(result, mode)])
+
 
-def plan_of(spark, data_dir, name, mode="simple"):
-    with redirect_stdout(io.StringIO()) as printed:
-        QUERIES[name](spark, data_dir).explain(mode)
-    return printed.getvalue()
+@pytest.fixture(scope="module")
+def all_plans(spark, data_root):
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(plan_of, spark, f"{data_root}/sf0.001", name) for name in QUERIES}
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_pairing_no_python_and_no_raw_rows_in_one_task(spark, data_root, name):
-    plan = plan_of(spark, f"{data_root}/sf0.001", name)
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_pairing_no_python_and_no_raw_rows_in_one_task(all_plans, name):
+    plan = all_plans[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert bool(re.search("InArrow|InPandas|ArrowEvalPython", plan)) == (name in USE_NUMPY)
-    for position in re.finditer("Exchange SinglePartition", plan):
+    for position in re.finditer(r"Exchange SinglePartition|Coalesce 1\b", plan):
         operators, _, scan = plan[position.end() :].partition("FileScan")
-        on_the_state_map = "state_shapes" in scan.partition("\n")[0]
-        assert on_the_state_map or re.search("Aggregate|TakeOrdered", operators)
+        on_raw_rows = re.search(rf"/({FACT_TABLES})\.parquet", scan.partition("\n")[0])
+        assert not on_raw_rows or re.search("Aggregate|TakeOrdered", operators)
+
+
+@pytest.mark.parametrize("name", SUMMED_BEFORE_THE_LOOKUP)
+def test_facts_are_summed_before_their_first_shuffle(cramped_spark, data_root, name):
+    plan = plan_of(cramped_spark, f"{data_root}/sf0.001", name)
+    scans = list(re.finditer(rf"FileScan.*/({FACT_TABLES})\.parquet", plan))
+    assert scans
+    for scan in scans:
+        assert "partial_" in plan[: scan.start()].rpartition("Exchange")[2]
+
+
+def test_a_delivery_of_one_day_reads_only_its_month_and_the_latest(spark, tmp_path):
+    visits = [(f"D{month}", day(f"2023-{month:02d}-05"), 1990) for month in range(1, 13)]
+    data = write_tables(tmp_path / "data", visits=visits, deliveries=[(1, None, 200)])
+    QUERIES["refresh_on_arrival"](spark, data, f"{tmp_path}/out")
+    land(data, "visit_deliveries", [(1, "D1", day("2023-03-09"), 1990)])
+    plan = plan_of(spark, data, "refresh_on_arrival", "formatted", f"{tmp_path}/out")
+    scans = re.findall(r"Location.*visit_log.*", plan)
+    assert {scan.rpartition("table_part=")[2] for scan in scans} == {"2023-03-01]", "2023-12-01]"}
 
 
 @pytest.mark.parametrize("name", TRAILING)

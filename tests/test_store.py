@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemoline.runtime.files import create_text, read_text
-from hemoline.runtime.workspace import materialize, shared_folder
+from hemoline.runtime.workspace import materialize, scratch_space, shared_folder
 from hemoline.sources.incremental import UNDATED, DatedTable, KeyedTable
 from hemoline.sources.store import PART, Table, publish_all
 from tests.support import day, frame, rows_of
@@ -116,5 +116,22 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+
+@pytest.mark.parametrize("master, warehouse", [("local[2]", "file:/here"), ("yarn", "hdfs:/there")])
+def test_without_a_checkpoint_folder_the_warehouse_is_used(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+    assert shared_folder(session).startswith(f"{warehouse}/")
+
+
+def test_scratch_tables_go_with_their_job_and_its_result_stays(spark):
+    with scratch_space(spark) as scratch:
+        step = scratch.store(spark.range(3, numPartitions=1))
+        result = materialize(step)
+        file = Path(step.inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists() and result.count() == 3

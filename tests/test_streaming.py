@@ -7,7 +7,7 @@ import pytest
 
 from hemoline.catalog import all_queries, plain_sql
 from hemoline.jobs.ingest import FacilityIntake
-from hemoline.jobs.visit_store import VisitStore
+from hemoline.jobs.visit_store import VisitStore, daily_control_totals
 from hemoline.plans.donors.visit_log import visit_frequency
 from hemoline.plans.reports.retention import retention_mix
 from hemoline.sources.store import Table
@@ -78,20 +78,63 @@ def test_interrupted_csv_intake_stores_each_line_once(spark, interrupted_runs, a
 def test_refresh_also_republishes_the_retention_report(spark, interrupted_runs):
     _, output = interrupted_runs["refresh_on_arrival"].result()
     expected = retention_mix(visit_frequency(VisitStore(spark, output).read()))
-    assert rows_of(Table(spark, f"{output}/reports/retention_mix").read()) == rows_of(expected)
+    assert rows_of(spark.read.parquet(f"{output}/reports/retention_mix")) == rows_of(expected)
 
 
 @pytest.mark.parametrize("name", ["refresh_on_arrival", "merge_visit_deliveries"])
-def test_deliveries_that_land_twice_before_a_run_count_once(spark, awkward_data, tmp_path, name):
-    tables = awkward_tables()
+def test_a_delivery_is_all_its_rows_wherever_they_lie(spark, awkward_data, tmp_path, name):
+    tables, output = awkward_tables(), f"{tmp_path}/out"
     delivered = tables.pop("visit_deliveries")
-    data = write_tables(tmp_path, **tables)
-    for landing, files in (("first try", 2), ("second try", 3)):
-        for start in range(files):
-            land(data, "visit_deliveries", delivered[start::files], landing)
+    data = write_tables(tmp_path / "data", **tables)
     checking = spark.newSession()
     checking.conf.set(CHECK_SETTING, "true")
-    assert_matches_sql(QUERIES[name](checking, data), plain_sql(QUERIES[name]), awkward_data)
+    for start, folder in enumerate(("", "north", "north", "south/late")):
+        land(data, "visit_deliveries", delivered[start::4], folder)
+        if start >= 2:
+            result = QUERIES[name](checking, data, output)
+
+    assert_matches_sql(result, plain_sql(QUERIES[name]), awkward_data)
+    store = VisitStore(spark, output)
+    merged = plain_sql(QUERIES["merge_visit_deliveries"])
+    assert_matches_sql(daily_control_totals(store.read()), merged, awkward_data)
+    assert store.quarantine.read().where("delivery_id = 3").count() == sum(
+        row[0] == 3 for row in delivered
+    )
+
+
+def test_the_trend_store_holds_every_report_key(spark, interrupted_runs, awkward_data):
+    _, output = interrupted_runs["stream_monthly_trend"].result()
+    keys = load(spark, awkward_data, "facility_daily").select("report_date", "hospital").dropna()
+    stored = Table(spark, f"{output}/monthly_trend_store/facility_counts").read()
+    assert set(rows_of(keys)) <= set(rows_of(stored, *keys.columns))
+
+
+def test_only_streamed_donors_are_tracked(spark, interrupted_runs):
+    result, output = interrupted_runs["stream_donor_counts"].result()
+    tracked = Table(spark, f"{output}/donor_counts").read().select("donor_id").distinct()
+    assert rows_of(tracked) == rows_of(result, "donor_id")
+    assert not os.path.exists(f"{output}/checkpoints/donor_counts/state")
+
+
+def test_rows_count_once_their_delivery_is_logged_although_nothing_new_lands(
+    spark, awkward_data, tmp_path
+):
+    def run(name):
+        tables, output = awkward_tables(), f"{tmp_path}/{name}/out"
+        log = tables.pop("deliveries")
+        data = write_tables(tmp_path / name / "data", **tables, deliveries=log[::2])
+        QUERIES[name](spark, data, output)
+        land(data, "deliveries", log[1::2])
+        result = stop_at_each_commit(
+            lambda: QUERIES[name](spark, data, output), f"{output}/pending"
+        )
+        assert_matches_sql(result, plain_sql(QUERIES[name]), awkward_data)
+
+    by_delivery = ("visit_deliveries", "facility_updates")
+    with ThreadPoolExecutor(7) as pool:
+        list(
+            pool.map(run, [name for name, table in STREAMED_TABLE.items() if table in by_delivery])
+        )
 
 
 def test_a_delivery_that_comes_while_the_store_is_being_set_up_counts(spark, tmp_path, monkeypatch):
@@ -107,11 +150,14 @@ def test_a_delivery_that_comes_while_the_store_is_being_set_up_counts(spark, tmp
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_data, tmp_path):
     tables, data = awkward_tables(), str(tmp_path / "data")
-    for name in ("visits", "visit_deliveries"):
-        for start in range(3):
-            land(data, name, tables[name][start::3])
-    streams = [landed(spark, data, name, batch_bytes=1) for name in ("visits", "visit_deliveries")]
-    counts = track_donor_counts(*streams, load(spark, awkward_data, "deliveries"), str(tmp_path))
+    for start in range(3):
+        land(data, "visit_deliveries", tables["visit_deliveries"][start::3])
+    counts = track_donor_counts(
+        load(spark, awkward_data, "visits"),
+        landed(spark, data, "visit_deliveries", batch_bytes=1),
+        lambda: load(spark, awkward_data, "deliveries"),
+        str(tmp_path),
+    )
     assert_matches_sql(counts, plain_sql(QUERIES["stream_donor_counts"]), awkward_data)
     assert Table(spark, f"{tmp_path}/donor_counts").version() == 3
 
