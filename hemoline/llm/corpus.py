@@ -61,13 +61,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join rows to stored ``findings`` about their documents, at most one for each ``DOC_KEY``.
 
-    In a left join the findings' other columns replace those of the same name.
+    In a left join the findings' other columns replace those of the same name. Findings grow with
+    the corpus, so they are never broadcast.
     """
     key = _unused_names()
     keyed = docs.select("*", *doc_key(key))
     if how == "left":
         keyed = keyed.drop(*findings.drop(*DOC_KEY).columns)
-    return keyed.join(findings.withColumnsRenamed(dict(zip(DOC_KEY, key))), key, how).drop(*key)
+    renamed = findings.withColumnsRenamed(dict(zip(DOC_KEY, key)))
+    return keyed.join(renamed.hint("merge"), key, how).drop(*key)
 
 
 def _unused_names() -> list[str]:

@@ -38,6 +38,8 @@ _PROFILES = (
     "signatures array<long>"
 )
 _CHUNK_SHINGLES = 2**20
+# A chain costs the same with small chunks as with large ones, and spreads more evenly.
+_CHAIN_CHUNK_DOCS = 64
 
 
 def near_duplicate_groups(
@@ -119,7 +121,7 @@ class _Join:
         sizes, self._texts = concurrently(
             spark,
             lambda: self._store(sizes),
-            lambda: self._store(texts.join(wanted, DOC_KEY).select("node", "text")),
+            lambda: self._store(texts.join(wanted.hint("merge"), DOC_KEY).select("node", "text")),
         )
         chunk_size = F.least(F.ceil(_CHUNK_SHINGLES / F.pow(2, "band")), F.lit(chunk_docs))
         self._members = members.join(sizes, "neighbourhood").select(
@@ -128,7 +130,7 @@ class _Join:
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        chunks = _chunks(F.col("size"))
+        chunks = F.ceil(F.col("size") / F.least("chunk_size", F.lit(_CHAIN_CHUNK_DOCS)))
         chunk = _chunk_among(chunks)
         last_tile = F.greatest(chunks - 2, F.lit(0))
         tiles = F.sequence(F.greatest(chunk - 1, F.lit(0)), F.least(chunk, last_tile))
