@@ -29,14 +29,21 @@ Cuts = Literal["keep_space", "drop_space", "none"]
 ENCODER_PORTION_BYTES = 6 * 2**20
 _LIBRARY_PORTION_BYTES = 2**17
 _LINE_BYTES = 2**10
-_REMEMBERED_BYTES = 12 * 2**20
+_REMEMBERED_BYTES = 2**24
 # No segment can hold this, because it would have been cut before the space.
 _SEPARATOR = "\x7f \x01"
 _IDS = pa.list_(pa.int32())
 
+# How a byte-level vocabulary spells space, tab, line feed and carriage return.
+_BYTE_LEVEL_BLANKS = "ĠĉĊč"
+# Those, printable ASCII, and the UTF-8 bytes of Latin-1 letters, Cyrillic and common ideographs.
+_PLAIN_BYTES = (
+    *b" \t\n\r", *range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3, 0xD0, 0xD1, *range(0xE4, 0xEA)
+)
+
 # Normalisers and split patterns that treat a text alike whether or not it is cut before a space.
 _WORDWISE_NORMALIZERS = (
-    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
+    *({"type": name} for name in ("NFC", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 _WORDWISE_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
@@ -55,6 +62,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
+        self._token_bytes = _visible_bytes(self.tokenizer, json.loads(definition))
         if cuts != "none":
             self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._cuts = cuts
@@ -68,6 +76,7 @@ class Encoder:
             segments, firsts = self._cut(texts)
             ids, offsets = arrays.from_lists(self._look_up(segments))
             offsets = offsets[firsts]
+        pa.default_memory_pool().release_unused()
         if end_id is None:
             return ids.to_numpy(), offsets
         return np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -85,25 +94,50 @@ class Encoder:
         return arrays.to_binary(data, edges), np.searchsorted(edges, offsets)
 
     def _look_up(self, segments: pa.Array) -> pa.Array:
-        known = len(self._segments)
-        encoded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_segments(encoded.dictionary[known:])])
-        sizes = np.cumsum(pc.binary_length(encoded.dictionary).to_numpy())
-        kept = int(np.searchsorted(sizes, _REMEMBERED_BYTES))
-        self._segments, self._ids = encoded.dictionary[:kept], ids[:kept]
-        return ids.take(encoded.indices[known:])
+        encoded = segments.dictionary_encode()
+        # The remembered segments are looked for among these, which keeps the hash table small.
+        found = pc.index_in(self._segments, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._segments) + np.arange(len(new))
+
+        ids = pa.concat_arrays([self._ids, self._encode_segments(new)])
+        if self._segments.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._segments, self._ids = pa.concat_arrays([self._segments, new]), ids
+        return ids.take(places[encoded.indices.to_numpy()])
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        """Many segments go into one call, kept apart by a token that is taken out again."""
+        """Many segments go into each text for the library, and their ids are told apart again."""
         if self._cuts == "drop_space":
             segments = pc.binary_replace_slice(segments, 0, 1, b"")
-        ended = pc.binary_join_element_wise(segments, b"", _SEPARATOR.encode())
-        data, offsets = arrays.from_binary(ended)
-        lines = [0, *(line.stop for line in portions(ended, _LINE_BYTES))]
-        ids = self._encode_each(arrays.to_binary(data, offsets[lines])).flatten().to_numpy()
+        if self._token_bytes is None:
+            return self._split_at_separators(segments)
+        plain = _plain_words(*arrays.from_binary(segments))
+        both = [
+            self._split_by_bytes(segments.filter(plain)),
+            self._split_at_separators(segments.filter(~plain)),
+        ]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _split_at_separators(self, segments: pa.Array) -> pa.Array:
+        ids = self._encode_joined(pc.binary_join_element_wise(segments, b"", _SEPARATOR.encode()))
         ends = np.flatnonzero(ids == self.tokenizer.token_to_id(_SEPARATOR))
         return arrays.to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
+    def _split_by_bytes(self, segments: pa.Array) -> pa.Array:
+        """Twice as fast: a plain word ends where the tokens have used up its visible bytes."""
+        ids, (data, offsets) = self._encode_joined(segments), arrays.from_binary(segments)
+        used, given = arrays.offsets_of(self._token_bytes[ids]), arrays.offsets_of(data > 0x20)
+        if used[-1] != given[-1]:
+            return self._split_at_separators(segments)
+        return arrays.to_lists(ids, np.searchsorted(used, given[offsets]))
+
+    def _encode_joined(self, segments: pa.Array) -> np.ndarray:
+        data, offsets = arrays.from_binary(segments)
+        lines = [0, *(line.stop for line in portions(segments, _LINE_BYTES))]
+        return self._encode_each(arrays.to_binary(data, offsets[lines])).flatten().to_numpy()
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encoded = [pa.array([], _IDS)]
         for part in portions(texts, _LIBRARY_PORTION_BYTES):
@@ -184,6 +218,29 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
 
 
+def _visible_bytes(tokenizer: Tokenizer, config: dict) -> np.ndarray | None:
+    """For a byte-level BPE, how many bytes other than white space each id stands for."""
+    model, steps = config["model"], _steps(config["pre_tokenizer"], "pretokenizers")
+    byte_level = model.get("type") == "BPE" and any(step["type"] == "ByteLevel" for step in steps)
+    if not byte_level or model.get("continuing_subword_prefix"):
+        return None
+    vocabulary, suffix = tokenizer.get_vocab(), model.get("end_of_word_suffix") or ""
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    for token, number in vocabulary.items():
+        sizes[number] = sum(
+            letter not in _BYTE_LEVEL_BLANKS for letter in token.removesuffix(suffix)
+        )
+    return sizes
+
+
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which segments run from a space to a visible character and keep their size if normalised."""
+    unusual = np.ones(256, bool)
+    unusual[list(_PLAIN_BYTES)] = False
+    framed = (data[offsets[:-1]] == 0x20) & (data[offsets[1:] - 1] > 0x20)
+    return framed & ~arrays.row_sums(unusual[data], offsets)
+
+
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     """A mask of the spaces whose preceding character cannot be any kind of white space.
 

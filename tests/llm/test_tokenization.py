@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 TRICKY = st.text(
-    st.sampled_from("  \n\t\x1c\x7f\x85\xa0 　́'sSΣé漢🙂1.<|>") | st.characters(codec="utf-8")
+    st.sampled_from("  \n\t\x1c\x7f\x85\xa0 　́'sSΣéÉЙß漢🙂1.<|>") | st.characters(codec="utf-8")
 )
 
 
@@ -48,9 +48,10 @@ def test_segments_give_the_ids_of_any_text(name, texts):
 
 
 def test_a_full_memory_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 200)
-    for seed in (1, 2, 1):
-        assert_same_ids(*both_encoders(NAMES[0]), [prose(seed, 500)])
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 8000)
+    encoder = Encoder(definition(NAMES[0]), "keep_space")
+    for seed in (1, 2, 1, 2):
+        assert_same_ids(encoder, both_encoders(NAMES[0])[1], [prose(seed, 500)])
 
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
@@ -66,3 +67,10 @@ def test_special_tokens_can_be_read_as_text():
     library = Tokenizer.from_str(definition(NAMES[0]))
     library.encode_special_tokens = True
     assert_same_ids(encoder, library, ODD_TEXTS)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters():
+    encoder, library = both_encoders(NAMES[0])
+    # The damage is made up for the test.
+    ids, _ = encoder.encode(pa.array([b"one tw\x80o thr\xffee four"]))
+    assert ids.tolist() == library.encode("one tw\ufffdo thr\ufffdee four").ids
