@@ -48,7 +48,7 @@ def with_clashing_columns(docs):
 
 def prose(seed, words):
     """Words that practically never repeat."""
-    generator = random.Random(seed)
+    generator = random.Random(str(seed))
     return " ".join(
         "".join(generator.choices("abcdefghijklmnopqrstuvwxyzé", k=6)) for _ in range(words)
     )
