@@ -7,8 +7,9 @@
 3. A neighbourhood is cut into chunks of bounded size, and a *tile* is one or two chunks. There,
    bitmaps rule out most pairs and sorted arrays decide the rest.
 
-To find groups, a large neighbourhood is first tiled as a chain, which joins up a mass of near
-copies at linear cost. Only the classes left outside its largest group are compared with all others.
+To find groups, a large neighbourhood is first tiled as a chain, with its most typical class in
+every tile. That joins up a mass of near copies at linear cost, even if they link only through their
+original. Only the classes left outside the largest group are then compared with all others.
 """
 
 from __future__ import annotations
@@ -116,16 +117,17 @@ class _Join:
         self.classes, gathered = concurrently(spark, self._find_classes, self._gather)
 
         members = self._store(gathered.join(self.classes, "set_key").drop(*_SET))
-        sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("size")).where("size > 1")
+        pivot = F.max_by("node", "typicality").alias("pivot")
+        sizes = members.groupBy("neighbourhood").agg(F.count("*").alias("size"), pivot)
         wanted = members.select("node", *(f"first.{name}" for name in DOC_KEY)).distinct()
         sizes, self._texts = concurrently(
             spark,
-            lambda: self._store(sizes),
+            lambda: self._store(sizes.where("size > 1")),
             lambda: self._store(texts.join(wanted.hint("merge"), DOC_KEY).select("node", "text")),
         )
         chunk_size = F.least(F.ceil(_CHUNK_SHINGLES / F.pow(2, "band")), F.lit(chunk_docs))
         self._members = members.join(sizes, "neighbourhood").select(
-            "neighbourhood", "node", "size", chunk_size.alias("chunk_size")
+            "neighbourhood", "node", "size", "pivot", chunk_size.alias("chunk_size")
         )
 
     def components(self) -> DataFrame:
@@ -134,7 +136,9 @@ class _Join:
         chunk = _chunk_among(chunks)
         last_tile = F.greatest(chunks - 2, F.lit(0))
         tiles = F.sequence(F.greatest(chunk - 1, F.lit(0)), F.least(chunk, last_tile))
-        links = self._store(self._compare(_with_components(self._members), tiles, spanning=True))
+        chain = self._members.withColumn("tile", F.explode(tiles))
+        pivots = chain.where(chunks > 2).withColumn("node", F.col("pivot")).distinct()
+        links = self._store(self._compare(_with_components(chain.union(pivots)), spanning=True))
         components = connected_components(links)
 
         large = self._store(self._members.where(chunks > 2))
@@ -147,7 +151,8 @@ class _Join:
         """Every link, possibly several times."""
         chunks = _chunks(F.col("size"))
         tiles = _paired(_chunk_among(chunks), F.greatest(chunks, F.lit(2)))
-        return self._compare(_with_components(self._members), tiles, spanning=False)
+        placed = _with_components(self._members).withColumn("tile", F.explode(tiles))
+        return self._compare(placed, spanning=False)
 
     def _find_classes(self) -> DataFrame:
         first = F.min(F.struct(*DOC_KEY, "doc_id")).alias("first")
@@ -155,7 +160,7 @@ class _Join:
         return self._store(classes.withColumn("node", F.monotonically_increasing_id()))
 
     def _gather(self) -> DataFrame:
-        """The neighbourhoods of each ``set_key``.
+        """The neighbourhoods of each ``set_key``, and how widely its signatures are shared.
 
         Linked sets have several signatures in common and need to meet under only one, the rarest.
         So each set can leave out its most frequent ones, which keeps boilerplate from gathering
@@ -177,9 +182,13 @@ class _Join:
             postings.join(shared, "signature")
             .withColumn("band", F.pmod("signature", F.lit(BANDS)).cast("int"))
             .groupBy("set_key", "band")
-            .agg(F.collect_set(F.struct("uses", "signature", "least")).alias("found"))
-            .select("set_key", "band", F.explode(_rarest(F.get(needed, "band"))).alias("least"))
-            .select(F.xxhash64("least", "band").alias("neighbourhood"), "band", "set_key")
+            .agg(
+                F.collect_set(F.struct("uses", "signature", "least")).alias("found"),
+                F.sum(F.log("uses")).alias("typicality"),
+            )
+            .withColumn("least", F.explode(_rarest(F.get(needed, "band"))))
+            .withColumn("neighbourhood", F.xxhash64("least", "band"))
+            .drop("found", "least")
         )
 
     def _links_of_outsiders(self, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -194,16 +203,13 @@ class _Join:
             _paired(outer + _chunk_among(inner), outer),
         ).otherwise(_paired(_chunk_among(outer), outer + inner))
         divided = members.join(cores, "neighbourhood").where(outer > 0)
-        return self._compare(divided, tiles, spanning=True)
+        return self._compare(divided.withColumn("tile", F.explode(tiles)), spanning=True)
 
-    def _compare(self, members: DataFrame, tiles: Column, spanning: bool) -> DataFrame:
-        """Send each member's text to the numbered ``tiles`` of its neighbourhood and find links."""
+    def _compare(self, placed: DataFrame, spanning: bool) -> DataFrame:
+        """Send each member's text to its ``tile`` of its neighbourhood, and find the links."""
         return (
-            members.select("neighbourhood", "node", "component", F.explode(tiles).alias("number"))
-            .join(self._texts, "node")
-            .select(
-                F.xxhash64("neighbourhood", "number").alias("tile"), "node", "component", "text"
-            )
+            placed.join(self._texts, "node")
+            .select(F.xxhash64("neighbourhood", "tile").alias("tile"), "node", "component", "text")
             .repartition(useful_width(self._texts), "tile")
             .sortWithinPartitions("tile")
             .mapInArrow(

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hemoline.llm import jaccard_join
 from hemoline.llm.jaccard_join import drop_near_duplicates, linked_classes, near_duplicate_groups
 from hemoline.llm.queries import jaccard_groups_query
 from hemoline.llm.shingle_sets import BANDS, Similarity, shingle_sets, signatures
@@ -119,3 +120,22 @@ def test_query_on_sample_data(spark, small_data, sample_texts):
     assert rows_of(jaccard_groups_query(spark, small_data)) == [
         (doc_id, len(members), ids[first]) for doc_id, members, first in zip(ids, sets, components)
     ]
+
+
+def test_copies_that_link_only_through_their_original_take_linear_work(spark, monkeypatch):
+    def count_and_compare(join, placed, spanning):
+        sent.append(placed.count())
+        return compare(join, placed, spanning)
+
+    def edited(number):
+        places = random.Random(number).sample(range(2, 198), 3)
+        return " ".join(
+            f"{number}" if place in places else word for place, word in enumerate(words)
+        )
+
+    words, sent, compare = prose("original", 200).split(), [], jaccard_join._Join._compare
+    monkeypatch.setattr(jaccard_join._Join, "_compare", count_and_compare)
+    docs = documents(spark, [*map(edited, range(1500)), " ".join(words)])
+    groups = near_duplicate_groups(docs, Similarity(3, 90), chunk_docs=16)
+    assert rows_of(groups.select("component_id").distinct()) == [(0,)]
+    assert sum(sent) < 20 * 1500
