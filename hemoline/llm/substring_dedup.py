@@ -19,16 +19,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hemoline.llm import arrays, repeats
 from hemoline.llm.batches import with_computed
 from hemoline.llm.corpus import DOC_KEY, join_findings, keyed_texts, text_or_empty
 from hemoline.llm.words import Words
+from hemoline.runtime.sizing import useful_width
 from hemoline.runtime.workspace import scratch_space
 
-_SKETCHES = "part long, shard long, entries binary"
+_SKETCHES = "part int, shard int, entries binary"
 
 
 @dataclass(frozen=True)
@@ -94,14 +95,19 @@ def suspected_repeats(
     texts = keyed_texts(docs).drop("doc_id")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards, part_count = math.ceil(size / sketch.shard_bytes), math.ceil(size / sketch.part_bytes)
+    tasks = useful_width(texts)
+
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     # Both passes group the same rows by the same key, so Spark shuffles the texts only once.
-    parts = texts.withColumn("part", F.pmod("doc_hash", F.lit(part_count))).groupBy("part")
-    flagged = (
-        parts.applyInArrow(lambda part: _sketch_part(part, min_words, shards), _SKETCHES)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _merge_shard(shard, sketch), _SKETCHES)
+    part = F.pmod("doc_hash", F.lit(part_count)).cast("int")
+    parts = dealt_by(texts.withColumn("part", part), "part")
+    sketches = parts.applyInArrow(lambda part: _sketch_part(part, min_words, shards), _SKETCHES)
+    flagged = dealt_by(sketches, "shard").applyInArrow(
+        lambda shard: _merge_shard(shard, sketch), _SKETCHES
     )
-    return parts.cogroup(flagged.groupBy("part")).applyInArrow(
+    return parts.cogroup(dealt_by(flagged, "part")).applyInArrow(
         lambda part, entries: _flagged_snippets(part, entries, min_words, shards), repeats.SNIPPETS
     )
 
@@ -122,7 +128,7 @@ def _sketch_part(part: pa.Table, width: int, shards: int) -> pa.Table:
     return pa.table(
         {
             "part": pa.repeat(part["part"][0], len(firsts)),
-            "shard": (keys[firsts] >> 32).view(np.int64),
+            "shard": (keys[firsts] >> 32).astype(np.int32),
             "entries": arrays.to_binary(keys.astype("<u4"), np.append(firsts, len(keys))),
         }
     )
@@ -148,7 +154,8 @@ def _flagged_snippets(part: pa.Table, flagged: pa.Table, width: int, shards: int
     words = Words.find(*arrays.from_binary(part["text"].combine_chunks()))
     hashes = words.hashes()
     codes, offsets = _entries(flagged)
-    flagged_keys = np.repeat(flagged["shard"].to_numpy(), np.diff(offsets)) << 32 | codes
+    shard = flagged["shard"].to_numpy().astype(np.int64)
+    flagged_keys = np.repeat(shard, np.diff(offsets)) << 32 | codes
     keys = _sketch_keys(words, hashes, width, shards).view(np.int64)
     suspected = np.zeros(len(hashes), bool)
     suspected[words.window_starts(width)] = pc.is_in(keys, pa.array(flagged_keys))

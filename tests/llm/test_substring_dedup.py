@@ -93,3 +93,10 @@ def test_query_on_sample_data(spark, small_data, sample_texts):
         (doc_id, words, removed, sha256(b" ".join(kept)).hexdigest())
         for doc_id, (words, removed, _, kept) in zip(ids, expected)
     ]
+
+
+def test_both_passes_share_one_shuffle_of_the_texts(sample_docs):
+    suspects = suspected_repeats(sample_docs, sketch=SHARDED)
+    suspects.collect()
+    plan = suspects._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 3)
