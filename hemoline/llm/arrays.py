@@ -128,11 +128,6 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, edges, pa.py_buffer(values)])
 
 
-def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The given spans of ``data`` as Arrow binaries."""
-    return to_binary(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
-
-
 def from_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The values and offsets of Arrow lists. A null counts as empty."""
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())

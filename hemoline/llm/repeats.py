@@ -28,6 +28,7 @@ SNIPPETS = "doc_order long, doc_hash long, start long, anchor long, snippet bina
 SPANS = "array<struct<start: long, end: long>>"
 _VERDICTS = "doc_order long, doc_hash long, start long, windows long, snippet binary"
 _SNIPPET_WINDOWS = 128
+_BATCH_WINDOWS = 2**15
 
 
 class Windows(NamedTuple):
@@ -138,9 +139,11 @@ def _judge_buckets(grouper: Grouper, batches: Iterator[pa.RecordBatch]) -> Itera
         starts, ends = arrays.runs(later, firsts)
         yield _verdicts(batch, firsts, starts, ends, pa.nulls(len(starts), pa.binary()))
         in_partial = np.repeat(batch["partial"].to_numpy(zero_copy_only=False), windows.counts)
-        undecided = np.flatnonzero(in_partial & ~later)
-        texts = arrays.excerpts(data, windows.starts[undecided], windows.ends[undecided])
-        yield _verdicts(batch, firsts, undecided, undecided + 1, texts)
+        undecided, text = np.flatnonzero(in_partial & ~later), data.tobytes()
+        for some in np.array_split(undecided, len(undecided) // _BATCH_WINDOWS + 1):
+            spans = zip(windows.starts[some].tolist(), windows.ends[some].tolist())
+            texts = pa.array([text[start:end] for start, end in spans], pa.binary())
+            yield _verdicts(batch, firsts, some, some + 1, texts)
 
 
 def _verdicts(

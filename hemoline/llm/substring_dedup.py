@@ -176,13 +176,9 @@ def _flagged_snippets(part: pa.Table, flagged: pa.Table, width: int, shards: int
 
 
 def _single_spaced(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Runs of words with one space after each, so that equal windows have equal bytes."""
-    chosen = arrays.ranges(firsts, counts)
-    sizes = words.ends[chosen] - words.starts[chosen] + 1
-    offsets = arrays.offsets_of(sizes)
-    spaced = np.append(words.data, np.uint8(0))[arrays.ranges(words.starts[chosen], sizes)]
-    spaced[offsets[1:] - 1] = 0x20
-    return arrays.to_binary(spaced, offsets[arrays.offsets_of(counts)])
+    """Runs of words with single spaces between them, so that equal windows have equal bytes."""
+    chosen = words.spellings().take(arrays.ranges(firsts, counts))
+    return pc.binary_join(arrays.to_lists(chosen, arrays.offsets_of(counts)), b" ")
 
 
 def _group_windows(width: int, data: np.ndarray, offsets: np.ndarray) -> repeats.Windows:

@@ -51,11 +51,14 @@ class Words:
         hashes[longer] += arrays.row_sums(placed, arrays.offsets_of(further))
         return arrays.mix(hashes)
 
+    def spellings(self) -> pa.Array:
+        """The words as Arrow binaries."""
+        letters = self.data[arrays.inside(self.starts, self.ends, len(self.data))]
+        return arrays.to_binary(letters, arrays.offsets_of(self.ends - self.starts))
+
     def dictionary(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word in a list of the distinct ones, and that list."""
-        letters = self.data[arrays.inside(self.starts, self.ends, len(self.data))]
-        words = arrays.to_binary(letters, arrays.offsets_of(self.ends - self.starts))
-        encoded = words.dictionary_encode()
+        encoded = self.spellings().dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def window_starts(self, width: int) -> np.ndarray:
