@@ -15,6 +15,8 @@ from hemoline.llm.tokenization import Cuts
 
 MARKER = "▁"
 _UNIGRAM, _BPE = 1, 2
+# The wire types of protocol buffers, and the sizes of the two fixed ones.
+_VARINT, _LENGTH_PREFIXED, _FIXED_BYTES = 0, 2, {1: 8, 5: 4}
 
 
 class Kind(IntEnum):
@@ -65,15 +67,12 @@ class PieceModel:
             )
         except (IndexError, KeyError, TypeError, struct.error) as error:
             raise ValueError("not a SentencePiece model") from error
-        model_type, marks_word_ends, escapes_spaces = (
-            trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
-        )
-        if not pieces or model_type not in (
-            _UNIGRAM, _BPE
-        ) or marks_word_ends or not escapes_spaces:
-            raise ValueError(
-                "only unigram and BPE models that mark the start of words are supported"
-            )
+        model_type = trainer.get(3, _UNIGRAM)
+        if not pieces or model_type not in (_UNIGRAM, _BPE):
+            raise ValueError("not a unigram or BPE model")
+        marks_word_ends, escapes_spaces = trainer.get(24), normalizer.get(5, 1)
+        if marks_word_ends or not escapes_spaces:
+            raise ValueError("only models that mark the start of words are supported")
         return cls(
             pieces=pieces,
             unigram=model_type == _UNIGRAM,
@@ -172,13 +171,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     while position < len(message):
         tag, position = _varint(message, position)
         number, wire_type = divmod(tag, 8)
-        if wire_type == 0:
+        if wire_type in (_VARINT, _LENGTH_PREFIXED):
             value, position = _varint(message, position)
-        else:
-            size, position = _varint(message, position) if wire_type == 2 else (
-                {1: 8, 5: 4}[wire_type], position
-            )
-            [value], position = struct.unpack_from(f"{size}s", message, position), position + size
+        if wire_type != _VARINT:
+            size = value if wire_type == _LENGTH_PREFIXED else _FIXED_BYTES[wire_type]
+            [value] = struct.unpack_from(f"{size}s", message, position)
+            position += size
         yield number, value
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,39 +44,21 @@ def train_tagger(
     holds. Copies of a text count once. With no toxic or no clean example, and no spans, the tagger
     finds nothing.
     """
-    spans = F.lit(None)
-    if "toxic_spans" in labels.columns:
-        whole = F.filter(
-            "toxic_spans", lambda span: (span["start"] >= 0) & (span["start"] < span["end"])
-        )
-        spans = F.transform(whole, lambda span: F.struct(span["start"], span["end"]))
-    verdicts = (
-        labels.where(F.isnotnull("toxic"))
-        .groupBy("doc_id")
-        .agg(
-            F.max(F.col("toxic").cast("boolean")).alias("toxic"),
-            F.max(spans.cast(_SPANS)).alias("spans"),
-        )
-        .join(docs.select("doc_id").distinct(), "doc_id")
-    )
+    verdicts = _verdicts(labels).join(docs.select("doc_id").distinct(), "doc_id")
     quotas = {True: max_docs // 4, False: max_docs - max_docs // 4}
     with scratch_space(docs.sparkSession) as scratch:
         verdicts = scratch.store(verdicts)
         totals = dict(verdicts.groupBy("toxic").count().collect())
         drawn = F.broadcast(_draw(verdicts, F.xxhash64("doc_id"), quotas))
-        texts = scratch.store(
-            docs.select("doc_id", _valid_text().alias("text")).join(
-                drawn, "doc_id"
-            ).drop("doc_id").distinct()
-        )
+        labelled = docs.select("doc_id", _valid_text().alias("text")).join(drawn, "doc_id")
+        texts = scratch.store(labelled.drop("doc_id").distinct())
         sample = _within_bytes(texts, quotas, max_bytes / max_docs).toArrow()
 
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     texts, spans = (sample[name].combine_chunks() for name in ("text", "spans"))
     toxic = sample["toxic"].to_numpy().astype(bool)
-    importance = (
-        np.array([totals[label] for label in toxic]) / np.bincount(toxic)[toxic.astype(int)]
-    )
+    sampled = Counter(toxic)
+    importance = np.array([totals[label] / sampled[label] for label in toxic])
     return fit_tagger(texts, toxic, spans, importance / importance.min(initial=np.inf), settings)
 
 
@@ -94,6 +78,21 @@ def drop_toxic(docs: DataFrame, tagger: ToxicTagger, threshold: float = THRESHOL
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """One row for each labelled id: ``toxic``, and its well-formed ``spans`` or null."""
+
+    def well_formed(span: Column) -> Column:
+        return span["start"].between(0, span["end"] - 1)
+
+    spans = F.lit(None)
+    if "toxic_spans" in labels.columns:
+        given = F.filter("toxic_spans", well_formed)
+        spans = F.transform(given, lambda span: F.struct(span["start"], span["end"]))
+    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    by_id = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
+    return by_id.agg(toxic, F.max(spans.cast(_SPANS)).alias("spans"))
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 

@@ -24,9 +24,8 @@ def brute_force(text):
     }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), sum(
-        map(len, words)
-    ), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, repeated_lines, len(repeated), failed
 
 
 def test_measures_match_brute_force(spark):

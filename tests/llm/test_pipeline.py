@@ -40,12 +40,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         (n, text, len(text)) for n, text in final.items()
     ]
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    assert {
-        row.doc_id: np.frombuffer(row.ids, "<u4").tolist()
-        for row in pack(spark, docs, folder).collect()
-    } == {
-        n: [*library.encode(text).ids, 1] for n, text in final.items()
-    }
+    pieces = pack(spark, docs, folder).collect()
+    packed = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    assert packed == {n: [*library.encode(text).ids, 1] for n, text in final.items()}
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

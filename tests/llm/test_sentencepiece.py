@@ -61,9 +61,8 @@ def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra):
 
 @cache
 def backends(variant=None):
-    serialized = handmade_model(*variant) if variant else Path(
-        tokenizer_file("piece_bpe_32k.model")
-    ).read_bytes()
+    public_model = Path(tokenizer_file("piece_bpe_32k.model"))
+    serialized = handmade_model(*variant) if variant else public_model.read_bytes()
     model = PieceModel.parse(serialized)
     encoder = Encoder(model.encoding_tokenizer().to_str(), model.cuts)
     return encoder, model.decoding_tokenizer(), SentencePieceProcessor(model_proto=serialized)
