@@ -59,12 +59,9 @@ class DonorModel:
         features = _features()
         outcome = F.col("actual_days") > 0 if family == "binomial" else F.col("actual_days")
         exposure = F.log(F.col("horizon") / YEAR_DAYS).alias("exposure")
+        alike = standings.groupBy(exposure, *(x.alias(name) for name, x in features.items()))
         groups = materialize(
-            standings.groupBy(
-                exposure, *(value.alias(name) for name, value in features.items())
-            ).agg(
-                F.count("*").alias("donors"), F.avg(outcome.cast("double")).alias("label")
-            )
+            alike.agg(F.count("*").alias("donors"), F.avg(outcome.cast("double")).alias("label"))
         )
         donors = F.col("donors")
         sums = (total(donors * factor) for factor in (1, F.col("label"), F.exp("exposure")))

@@ -135,9 +135,8 @@ def _checked_types(
         raise DeliveryError(f"{file} is not readable as Parquet") from error
     require_columns(file, found, wanted)
     for name, declared in wanted.items():
-        if found[name] not in (
-            declared, *_ALSO_ACCEPTED.get(name, _ALSO_ACCEPTED.get(declared, ()))
-        ):
+        accepted = _ALSO_ACCEPTED.get(name) or _ALSO_ACCEPTED.get(declared, ())
+        if found[name] not in (declared, *accepted):
             raise DeliveryError(f"{file} holds {name} as {found[name]} instead of {declared}")
     return tuple((name, found[name]) for name in wanted)
 

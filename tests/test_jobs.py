@@ -284,10 +284,9 @@ def write_file(path, schema, rows):
 def test_one_bad_file_among_good_ones_stops_every_reader(spark, tmp_path, place, schema, row):
     data, output = write_tables(tmp_path / "in"), f"{tmp_path}/out"
     (tmp_path / "in" / "facility_daily.csv").write_text(HEADER)
+    good = "visits", [("D", day("2024-01-01"), 1990)]
     for number in range(3):
-        content = (schema, [row]) if number == place else (
-            "visits", [("D", day("2024-01-01"), 1990)]
-        )
+        content = (schema, [row]) if number == place else good
         write_file(tmp_path / "in" / "visits.parquet" / f"{number:03d}.parquet", *content)
     for job in (
         lambda: QUERIES["scan_parquet"](spark, data),
