@@ -24,7 +24,6 @@ from hemoline.llm import arrays
 from hemoline.llm.batches import portions
 from hemoline.llm.corpus import text_or_empty
 from hemoline.llm.tokenization import ENCODER_PORTION_BYTES, load_encoder
-from hemoline.runtime.sizing import shuffle_width
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SEQUENCE_BITS = 32
@@ -60,10 +59,11 @@ def pack_documents(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     groups = max(math.ceil(docs.count() / group_docs), 1)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)).cast("int")
     return (
         texts.mapInArrow(encode_and_cut, _PIECES)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)))
-        .repartition(max(groups, shuffle_width(docs)), "group")
+        .withColumn("group", group)
+        .repartitionById(groups, "group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "piece", "ids")
         .mapInArrow(partial(_pack_groups, capacity), f"{_PIECES}, sequence_id long, offset long")
     )
