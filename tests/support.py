@@ -53,10 +53,10 @@ def write_tables(folder, **tables):
 def run_sql(sql, data_dir):
     """The column types and the rows that DuckDB gives for ``sql`` over a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
