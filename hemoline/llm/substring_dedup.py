@@ -22,9 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hemoline.llm import arrays, repeats
+from hemoline.llm import arrays
 from hemoline.llm.batches import with_computed
 from hemoline.llm.corpus import DOC_KEY, join_findings, keyed_texts, text_or_empty
+from hemoline.llm.repeats import (
+    SNIPPETS,
+    SPANS,
+    Windows,
+    anchor_runs,
+    cut_out,
+    merge_spans,
+    repeated_spans,
+)
 from hemoline.llm.words import Words
 from hemoline.runtime.sizing import useful_width
 from hemoline.runtime.workspace import scratch_space
@@ -77,12 +86,12 @@ def remove_repeated_passages(
     with scratch_space(docs.sparkSession) as scratch:
         snippets = scratch.store(suspected_repeats(docs, min_words, sketch))
         grouper = partial(_group_windows, min_words)
-        spans = repeats.repeated_spans(snippets, grouper, min_words, crowd, scratch)
+        spans = repeated_spans(snippets, grouper, min_words, crowd, scratch)
     return with_computed(
         join_findings(docs, spans),
         _remove_spans,
         [text_or_empty(), F.col("removed_spans")],
-        f"n_words long, n_removed long, removed_spans {repeats.SPANS}, kept_text binary",
+        f"n_words long, n_removed long, removed_spans {SPANS}, kept_text binary",
     ).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
@@ -108,7 +117,7 @@ def suspected_repeats(
         lambda shard: _merge_shard(shard, sketch), _SKETCHES
     )
     return parts.cogroup(dealt_by(flagged, "part")).applyInArrow(
-        lambda part, entries: _flagged_snippets(part, entries, min_words, shards), repeats.SNIPPETS
+        lambda part, entries: _flagged_snippets(part, entries, min_words, shards), SNIPPETS
     )
 
 
@@ -163,7 +172,7 @@ def _flagged_snippets(part: pa.Table, flagged: pa.Table, width: int, shards: int
     anchor_words = max(width * 2 // 5, 1)
     phrases = arrays.slide(hashes, anchor_words, arrays.chain)
     anchors = arrays.slide(phrases, width - anchor_words + 1, np.minimum)
-    starts, ends = repeats.anchor_runs(anchors, suspected, words.offsets)
+    starts, ends = anchor_runs(anchors, suspected, words.offsets)
     doc = arrays.row_at(words.offsets, starts)
     return pa.table(
         {
@@ -181,13 +190,13 @@ def _single_spaced(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.A
     return pc.binary_join(arrays.to_lists(chosen, arrays.offsets_of(counts)), b" ")
 
 
-def _group_windows(width: int, data: np.ndarray, offsets: np.ndarray) -> repeats.Windows:
+def _group_windows(width: int, data: np.ndarray, offsets: np.ndarray) -> Windows:
     words = Words.find(data, offsets)
     numbers, _ = words.dictionary()
     firsts = words.window_starts(width)
     rows = np.lib.stride_tricks.sliding_window_view(numbers, width)[firsts]
     windows = arrays.to_binary(rows.ravel(), np.arange(len(firsts) + 1) * width)
-    return repeats.Windows(
+    return Windows(
         counts=words.counts - width + 1,
         starts=words.starts[firsts],
         ends=words.ends[firsts + width - 1],
@@ -198,8 +207,8 @@ def _group_windows(width: int, data: np.ndarray, offsets: np.ndarray) -> repeats
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> dict:
     data, offsets = arrays.from_binary(texts)
     words = Words.find(data, offsets)
-    firsts, afters, removed = repeats.merge_spans(spans, words.offsets)
+    firsts, afters, removed = merge_spans(spans, words.offsets)
     text_ends = offsets[arrays.row_at(words.offsets, firsts) + 1]
     ends = np.minimum(np.append(words.starts, len(data))[afters], text_ends)
-    kept = repeats.cut_out(data, offsets, words.starts[firsts], ends)
+    kept = cut_out(data, offsets, words.starts[firsts], ends)
     return {"n_words": words.counts, **removed, "kept_text": kept}

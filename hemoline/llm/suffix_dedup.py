@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoline.llm import arrays, repeats
+from hemoline.llm import arrays
 from hemoline.llm.batches import portions, with_computed
 from hemoline.llm.corpus import DOC_KEY, join_findings, keyed_texts, text_or_empty
+from hemoline.llm.repeats import SPANS, Windows, anchor_runs, cut_out, merge_spans, repeated_spans
 from hemoline.runtime.workspace import Scratch, scratch_space
 
 _RUNS = "doc_hash long, anchor long, span long, occurrences int"
@@ -46,12 +47,12 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, crowd: int = 10
         texts = keyed_texts(docs).select(*DOC_KEY, F.col("text").cast("binary"))
         snippets = scratch.store(_snippets(texts, _shared_runs(texts, min_bytes, scratch)))
         grouper = partial(_group_suffixes, min_bytes)
-        spans = repeats.repeated_spans(snippets, grouper, min_bytes, crowd, scratch)
+        spans = repeated_spans(snippets, grouper, min_bytes, crowd, scratch)
     return with_computed(
         join_findings(docs, spans),
         _remove_spans,
         [text_or_empty(), F.col("removed_spans")],
-        f"n_bytes long, n_removed long, removed_spans {repeats.SPANS}, kept_bytes binary",
+        f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes binary",
     ).withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
@@ -94,13 +95,13 @@ def _sort_within(sizes: np.ndarray, digits: np.ndarray) -> np.ndarray:
     return by_digit[regrouped & 0xFFFFFFFF]
 
 
-def _group_suffixes(depth: int, data: np.ndarray, offsets: np.ndarray) -> repeats.Windows:
+def _group_suffixes(depth: int, data: np.ndarray, offsets: np.ndarray) -> Windows:
     counts = np.maximum(np.diff(offsets) - depth + 1, 0)
     starts = arrays.ranges(offsets[:-1], counts)
     order, begins = sort_suffixes(data, starts, depth)
     groups = np.empty_like(order)
     groups[order] = np.cumsum(begins) - 1
-    return repeats.Windows(counts, starts, starts + depth, groups)
+    return Windows(counts, starts, starts + depth, groups)
 
 
 def _shared_runs(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
@@ -135,7 +136,7 @@ def _find_runs(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             anchors, leading = _anchors(data, depth, anchor_bytes)
             last = np.maximum(offsets[1:] - depth + 1, offsets[:-1])
             whole = arrays.inside(offsets[:-1], last, len(data))
-            starts, ends = repeats.anchor_runs(anchors, whole, offsets)
+            starts, ends = anchor_runs(anchors, whole, offsets)
             # A run that goes on after its anchor has slid out of the window holds it again.
             slid_out = np.flatnonzero(leading)
             again = np.searchsorted(slid_out, ends - 1) - np.searchsorted(slid_out, starts)
@@ -166,6 +167,6 @@ def _anchors(data: np.ndarray, depth: int, anchor_bytes: int) -> tuple[np.ndarra
 
 def _remove_spans(texts: pa.Array, spans: pa.Array) -> dict:
     data, offsets = arrays.from_binary(texts)
-    starts, ends, removed = repeats.merge_spans(spans, offsets)
-    kept = repeats.cut_out(data, offsets, starts, ends)
+    starts, ends, removed = merge_spans(spans, offsets)
+    kept = cut_out(data, offsets, starts, ends)
     return {"n_bytes": np.diff(offsets), **removed, "kept_bytes": kept}

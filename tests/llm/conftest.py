@@ -1,8 +1,30 @@
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from hemoline.llm.corpus import read_table
 
 
+class BareExecutor(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("hemoline"), f"executors would have to import {module}"
+        return str if module.endswith("broadcast") else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_library(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def dump_and_load(serializer, value):
+        pickled = dumps(serializer, value)
+        BareExecutor(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+
+
 @pytest.fixture(scope="session")
 def sample_docs(spark, small_data):
     return read_table(spark, small_data, "documents")
