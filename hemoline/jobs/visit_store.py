@@ -52,10 +52,16 @@ class VisitStore:
         log = self._log()
         return latest_period(log.read, log.parts())
 
-    def frequency(self) -> DataFrame:
-        """The log's ``visit_frequency``, from stored counts that are first brought up to date."""
+    def frequency(self, needed_for: DataFrame | None = None) -> DataFrame:
+        """The log's ``visit_frequency``, from stored counts that are first brought up to date.
+
+        If it is ``needed_for`` some visits only, other donors may be left out.
+        """
         self._update_counts()
-        return self._counts(self._count_changes.read())
+        changes = self._count_changes.read()
+        if needed_for is not None:
+            changes = prefilter(changes, needed_for, "donor_id")
+        return self._counts(changes)
 
     def distribution(self) -> DataFrame:
         """How many ``donors`` have each ``donation_count``. It is kept along with the counts."""

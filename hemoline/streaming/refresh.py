@@ -57,8 +57,8 @@ def refresh_donor_reports(
         return new.union(all_delivered().where(F.col("delivery_id").isin(grown))) if grown else new
 
     def republish() -> None:
-        counts, distribution = store.frequency(), store.distribution()
-        reports = donor_reports(store.latest_period(), counts, distribution=distribution)
+        recent = store.latest_period()
+        reports = donor_reports(recent, store.frequency(recent), distribution=store.distribution())
         commit_all(stage_reports(reports, output_dir))
 
     def apply(batch: DataFrame, log: DataFrame) -> None:
