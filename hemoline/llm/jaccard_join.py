@@ -126,8 +126,10 @@ class _Join:
             lambda: self._store(texts.join(wanted.hint("merge"), DOC_KEY).select("node", "text")),
         )
         chunk_size = F.least(F.ceil(_CHUNK_SHINGLES / F.pow(2, "band")), F.lit(chunk_docs))
-        self._members = members.join(sizes, "neighbourhood").select(
-            "neighbourhood", "node", "size", "pivot", chunk_size.alias("chunk_size")
+        sized = members.join(sizes, "neighbourhood").withColumn("chunk_size", chunk_size)
+        # Stored, since Spark splits a skewed join only if no later step reuses its partitioning.
+        self._members = self._store(
+            sized.select("neighbourhood", "node", "size", "pivot", "chunk_size")
         )
 
     def components(self) -> DataFrame:
