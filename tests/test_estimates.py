@@ -108,4 +108,8 @@ def test_panel_is_a_tenth_of_each_cohort_with_whole_histories(spark, data, tmp_p
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not plain_sql(query)])
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+    rows = QUERIES[name](spark, write_tables(tmp_path)).collect()
+    if name == "publish_donor_tables":
+        assert [row.row_count for row in rows] == [0] * 6
+    else:
+        assert rows == []
