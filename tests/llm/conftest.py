@@ -1,28 +1,29 @@
 import io
-import pickle
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 
 from hemoline.llm.corpus import read_table
 
 
-class BareExecutor(pickle.Unpickler):
-    def find_class(self, module, name):
-        assert not module.startswith("hemoline"), f"executors would have to import {module}"
-        return str if module.endswith("broadcast") else super().find_class(module, name)
+class SelfContainedPickler(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        reduced = super().reducer_override(value)
+        if reduced is NotImplemented and isinstance(value, (type, FunctionType)):
+            assert not value.__module__.startswith("hemoline"), f"executors must import {value}"
+        return reduced
 
 
 @pytest.fixture(autouse=True)
 def tasks_need_no_installed_library(monkeypatch):
-    dumps = CloudPickleSerializer.dumps
+    def dumps(_, value):
+        pickled = io.BytesIO()
+        SelfContainedPickler(pickled).dump(value)
+        return pickled.getvalue()
 
-    def dump_and_load(serializer, value):
-        pickled = dumps(serializer, value)
-        BareExecutor(io.BytesIO(pickled)).load()
-        return pickled
-
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dumps)
 
 
 @pytest.fixture(scope="session")
