@@ -105,7 +105,9 @@ class PrefixForest:
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """For each query, the rows with the longest prefixes in common: ``wanted`` or more."""
-        for keys in self._key_batches(queries):
+        for batch in self._key_batches(queries):
+            # With a row for each tree, all searches in a tree are made while it is in the cache.
+            keys = batch.T.copy()
             yield from map(np.flatnonzero, self._ascend(keys, *self._descend(keys), wanted))
 
     def _key_batches(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -123,10 +125,10 @@ class PrefixForest:
     def _ascend(
         self, keys: np.ndarray, places: np.ndarray, longest: np.ndarray, wanted: int
     ) -> np.ndarray:
-        taken, searching = np.zeros((len(keys), self._size), bool), np.ones(len(keys), bool)
-        lows, highs = places, places.copy()
+        taken = np.zeros((keys.shape[1], self._size), bool)
+        searching, lows, highs = np.ones(len(taken), bool), places, places.copy()
         for depth in range(longest.max(), -1, -1):
-            at = query, _ = np.nonzero(searching[:, None] & (longest >= depth))
+            at = _, query = np.nonzero(searching & (longest >= depth))
             subtree = 1 << (_HASH_BITS - depth)
             prefixes = keys[at] // subtree * subtree
             low, high = np.searchsorted(self._keys, [prefixes, prefixes + subtree])
@@ -176,14 +178,22 @@ def _search(segment: pa.Table, block: pa.Table, k: int, shape: ForestShape) -> p
     else:
         candidates = repeat(np.arange(len(ids)))
 
-    enough = k + len(ids) - len(np.unique(ids))
+    enough, buffer = k + len(ids) - len(np.unique(ids)), np.empty_like(vectors)
     best: dict[tuple[int, int], float] = {}
     for number, (query_id, rows) in enumerate(zip(block["vec_id"].to_pylist(), candidates)):
         rows = rows[ids[rows] != query_id]
-        products = np.einsum("ij,j->i", vectors[rows], queries[number])
+        gathered = vectors.take(rows, axis=0, out=buffer[: len(rows)], mode="clip")
+        products = np.einsum("ij,j->i", gathered, queries[number])
         scores = products / (lengths[rows] * query_lengths[number])
-        for place in np.lexsort((ids[rows], -scores))[:enough]:
+        for place in _best(scores, ids[rows], enough):
             pair = query_id, ids[rows[place]]
             best[pair] = max(scores[place], best.get(pair, -math.inf))
     matches = [dict(zip(_MATCHES.names, (*pair, score))) for pair, score in best.items()]
     return pa.Table.from_pylist(matches, _MATCHES)
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores, ties going to the smaller id."""
+    bar = np.partition(scores, -count)[-count] if count < len(scores) else -math.inf
+    places = np.flatnonzero(scores >= bar)
+    return places[np.lexsort((ids[places], -scores[places]))[:count]]
