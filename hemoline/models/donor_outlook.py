@@ -80,7 +80,11 @@ class DonorModel:
             maxIter=12,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        fitted = regression.fit(assembler.transform(groups))
+        examples = assembler.transform(groups).drop(*features).cache()
+        try:
+            fitted = regression.fit(examples)
+        finally:
+            examples.unpersist()
         weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
         return cls(family, {"intercept": fitted.intercept, **weights}, cases)
 
