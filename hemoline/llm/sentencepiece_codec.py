@@ -35,6 +35,7 @@ class SentencePieceCodec:
             return Tokenizer.from_str(definition)
 
         definition = model.encoding_tokenizer().to_str()
+        self._rules = model.rules
         self._encoder = share_encoder(spark, definition, model.cuts, threads=threads)
         self._decoder = once_per_worker(spark, model.decoding_tokenizer().to_str(), decoder)
         self._original = once_per_worker(
@@ -51,10 +52,11 @@ class SentencePieceCodec:
         A null or empty text has no ids. Names of control pieces in a text are ordinary text. Every
         row is returned, and the new columns replace any of the same name.
         """
-        encoder, decoder, original = self._encoder, self._decoder, self._original
+        rules, encoder = self._rules, self._encoder
+        decoder, original = self._decoder, self._original
 
         def encode(texts: pa.Array) -> dict:
-            ids, offsets = encoder().encode(texts)
+            ids, offsets = encoder().encode(rules.apply(texts))
             found = {"n_tokens": np.diff(offsets), "ids": arrays.to_lists(ids, offsets)}
             return found | _verify(texts, found["ids"], original(), decoder()) if verify else found
 

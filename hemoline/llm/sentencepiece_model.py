@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from hemoline.llm.character_map import CharacterMap
 from hemoline.llm.tokenization import Cuts
 
 MARKER = "▁"
@@ -87,10 +88,17 @@ class PieceModel:
     def cuts(self) -> Cuts:
         """Texts can be cut at spaces if each part gets its marker back and no piece spans one."""
         spanning = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
-        return "drop_space" if self.add_dummy_prefix and not spanning else "none"
+        return "drop_space" if self._tokenizer_adds_prefix and not spanning else "none"
+
+    @property
+    def rules(self) -> CharacterMap:
+        """The character map. Where spaces are kept, so is the prefix of a text that it empties."""
+        adds_prefix = self.character_map and self.add_dummy_prefix and not self.remove_extra_spaces
+        kept = tuple(self._texts(Kind.USER_DEFINED))
+        return CharacterMap(self.character_map, kept, b" " if adds_prefix else b"")
 
     def encoding_tokenizer(self) -> Tokenizer:
-        """A tokenizer that gives the model's ids."""
+        """A tokenizer that gives the model's ids, for texts that its ``rules`` have rewritten."""
         own = sorted(self._texts(Kind.USER_DEFINED), key=len, reverse=True)
         tokenizer = Tokenizer(self._unigram() if self.unigram else self._bpe(whole_words=bool(own)))
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
@@ -114,15 +122,17 @@ class PieceModel:
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
         return tokenizer
 
+    @property
+    def _tokenizer_adds_prefix(self) -> bool:
+        return self.add_dummy_prefix and not self.rules.prefix
+
     def _texts(self, kind: Kind) -> list[str]:
         return [piece.text for piece in self.pieces if piece.kind == kind]
 
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
-        if self.character_map:
-            yield normalizers.Precompiled(self.character_map)
         if self.remove_extra_spaces:
             yield normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), "")
-        if self.add_dummy_prefix:
+        if self._tokenizer_adds_prefix:
             yield normalizers.Prepend(MARKER)
         yield normalizers.Replace(" ", MARKER)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from hemoline.llm.queries import sentencepiece_ids_query
 from hemoline.llm.sentencepiece_codec import SentencePieceCodec
@@ -21,6 +21,11 @@ FRAGMENTS = [
     "a", "b", "c", "ab", " ", " ", "   ", "\n", "é", "🙂", "<s>", "<0x41>", "[x]", "==", "..."
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=4)
+# Characters that the standard maps replace, join, delete or turn into spaces.
+MAPPED = [*"Ae\uff41\ufb01\xa0\u3000\xa8\u0301\u0323\u1100\u1161\x00\x01\u200b\t", "\r\n", "[Y]"]
+MAPPED_TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS + MAPPED), max_size=12).map("".join), max_size=8
+)
 # Model type (1 unigram, 2 BPE), byte fallback, dummy prefix, removal of extra spaces.
 VARIANTS = [(1, 1, 1, 1), (1, 0, 1, 0), (1, 1, 0, 0), (2, 0, 1, 1), (2, 1, 0, 1)]
 
@@ -36,14 +41,17 @@ def field(number, value):
     return varint(number << 3 | 2) + varint(len(value)) + value
 
 
-def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra):
+def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra, rule=None):
     """A model file with a made-up vocabulary and scores."""
     generator = random.Random(0)
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
     normal = [*"▁<>s0x41", *words, *(f"▁{word}" for word in words[:12])]
     pieces = [
-        ("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), ("[x]", 0.0, Kind.USER_DEFINED)
+        ("<unk>", 0.0, Kind.UNKNOWN),
+        ("<s>", 0.0, Kind.CONTROL),
+        *((text, 0.0, Kind.USER_DEFINED) for text in ("[x]", "[Y]")),
     ]
+    rules = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() if rule else b""
     pieces += [(f"<0x{code:02X}>", 0.0, Kind.BYTE) for code in range(256 * byte_fallback)]
     # Multiples of a power of two add up alike in single and double precision.
     pieces += [(text, -generator.randrange(2048, 9216) / 1024, Kind.NORMAL) for text in normal]
@@ -54,7 +62,7 @@ def handmade_model(model_type, byte_fallback, dummy_prefix, remove_extra):
                 for text, score, kind in pieces
             ),
             field(2, field(3, model_type) + field(35, byte_fallback)),
-            field(3, field(3, dummy_prefix) + field(4, remove_extra)),
+            field(3, rules + field(3, dummy_prefix) + field(4, remove_extra)),
         ]
     )
 
@@ -65,12 +73,16 @@ def backends(variant=None):
     serialized = handmade_model(*variant) if variant else public_model.read_bytes()
     model = PieceModel.parse(serialized)
     encoder = Encoder(model.encoding_tokenizer().to_str(), model.cuts)
-    return encoder, model.decoding_tokenizer(), SentencePieceProcessor(model_proto=serialized)
+    return (
+        lambda texts: encoder.encode(model.rules.apply(texts)),
+        model.decoding_tokenizer(),
+        SentencePieceProcessor(model_proto=serialized),
+    )
 
 
 def assert_parity(texts, variant=None):
-    encoder, decoder, original = backends(variant)
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    encode, decoder, original = backends(variant)
+    ids, offsets = encode(pa.array(texts, pa.string()))
     expected = [original.encode(text) for text in texts]
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected
     assert decoder.decode_batch(expected) == [original.decode(ids) or "" for ids in expected]
@@ -89,6 +101,22 @@ def test_parity_on_any_text(texts):
     assert_parity(texts)
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("variant", VARIANTS)
+@settings(deadline=None)
+@given(texts=MAPPED_TEXTS)
+def test_parity_with_a_character_map(variant, rule, texts):
+    assert_parity([*texts, "e", "\u0301", "\x01", "a\r\nb", "\uff41\u0301"], (*variant, rule))
+
+
+def test_a_character_map_is_applied_in_tasks(spark, tmp_path):
+    path = tmp_path / "mapped.model"
+    path.write_bytes(handmade_model(*VARIANTS[0], "nmt_nfkc"))
+    docs = documents(spark, [*ODD_TEXTS, "".join(MAPPED) * 5000])
+    encoded = SentencePieceCodec(spark, str(path)).encode(docs, verify=True)
+    assert rows_of(encoded, "same_ids") == [(True,)] * docs.count()
+
+
 def test_parity_on_runs_whose_merges_tie():
     assert_parity(
         [
