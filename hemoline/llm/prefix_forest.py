@@ -11,8 +11,8 @@ of equal vectors spreads evenly. Every block of queries visits every segment.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -26,6 +26,9 @@ _HASH_BITS = 32
 _BATCH_ROWS = 256
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Given a segment's vectors and some queries, the rows that each query is to score.
+_Proposer = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ForestShape:
@@ -56,6 +59,26 @@ def nearest_neighbours(
     non-finite component. Only vectors of equal length are compared. A repeated id counts once,
     with its best score. If either table is empty, so is the result.
     """
+
+    def from_forest(segment: np.ndarray, block: np.ndarray) -> Iterator[np.ndarray]:
+        wanted = max(math.ceil(shape.candidate_share * len(segment)), shape.min_candidates, k + 1)
+        return PrefixForest(segment, shape.trees, shape.seed).candidates(block, wanted)
+
+    return _ranked_matches(vectors, queries, k, shape, from_forest)
+
+
+def exact_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, shape: ForestShape = ForestShape()
+) -> DataFrame:
+    """``nearest_neighbours`` by brute force, to measure ``recall`` on a sample of queries."""
+    return _ranked_matches(
+        vectors, queries, k, shape, lambda segment, _: repeat(np.arange(len(segment)))
+    )
+
+
+def _ranked_matches(
+    vectors: DataFrame, queries: DataFrame, k: int, shape: ForestShape, propose: _Proposer
+) -> DataFrame:
     segments = max(math.ceil(vectors.count() / shape.segment_rows), 1)
     blocks = max(math.ceil(queries.count() / shape.block_queries), 1)
     indexed = _usable(vectors).select("*", _one_of(segments, "segment"), _all_of(blocks, "block"))
@@ -65,7 +88,7 @@ def nearest_neighbours(
         indexed.groupBy(cell)
         .cogroup(asking.groupBy(cell))
         .applyInArrow(
-            lambda segment, block: _search(segment, block, k, shape),
+            lambda segment, block: _search(segment, block, k, propose),
             "query_id long, vec_id long, score double",
         )
     )
@@ -75,13 +98,6 @@ def nearest_neighbours(
     )
 
 
-def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, shape: ForestShape = ForestShape()
-) -> DataFrame:
-    """``nearest_neighbours`` by brute force, to measure ``recall`` on a sample of queries."""
-    return nearest_neighbours(vectors, queries, k, replace(shape, candidate_share=1.0))
-
-
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -166,18 +182,13 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _search(segment: pa.Table, block: pa.Table, k: int, shape: ForestShape) -> pa.Table:
+def _search(segment: pa.Table, block: pa.Table, k: int, propose: _Proposer) -> pa.Table:
     """The best ``k`` ids of one segment for each query of one block."""
     if not len(segment) or not len(block):
         return _MATCHES.empty_table()
     ids = segment["vec_id"].to_numpy()
     (vectors, lengths), (queries, query_lengths) = _matrix(segment), _matrix(block)
-    wanted = max(math.ceil(shape.candidate_share * len(ids)), shape.min_candidates, k + 1)
-    if wanted < len(ids):
-        candidates = PrefixForest(vectors, shape.trees, shape.seed).candidates(queries, wanted)
-    else:
-        candidates = repeat(np.arange(len(ids)))
-
+    candidates = propose(vectors, queries)
     enough, buffer = k + len(ids) - len(np.unique(ids)), np.empty_like(vectors)
     best: dict[tuple[int, int], float] = {}
     for number, (query_id, rows) in enumerate(zip(block["vec_id"].to_pylist(), candidates)):

@@ -33,6 +33,13 @@ def test_clustered_vectors_need_few_candidates():
     assert np.mean([np.isin(np.arange(10) + 10 * n, rows) for n, rows in enumerate(found)]) > 0.95
 
 
+@pytest.mark.parametrize("rows", [1, 2, 40])
+def test_a_small_forest_is_ascended_to_its_root(rows):
+    vectors, queries = np.random.default_rng(rows).normal(size=(2, rows, 8))
+    found = PrefixForest(vectors, trees=4, seed=0).candidates(np.vstack([queries, -vectors]), 50)
+    assert [candidates.tolist() for candidates in found] == [[*range(rows)]] * 2 * rows
+
+
 def test_recall_on_random_vectors_over_segments_and_blocks(cramped_spark):
     values = np.random.default_rng(1).normal(size=(5000, 64))
     vectors = frame(cramped_spark, VECTORS, enumerate(values.tolist()))
