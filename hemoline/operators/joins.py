@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, F.lit(salts), lookup, F.lit(salts), keys, how)
+    return _salted_join(facts, F.lit(salts), _copy_per_salt(lookup, F.lit(salts)), keys, how)
 
 
 def join_counted(
@@ -34,32 +35,44 @@ def join_counted(
     count: str,
     how: str = "inner",
     task_rows: int = 50_000,
+    task_keys: int = 500_000,
+    all_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``summary`` of themselves, whose ``count`` column counts each key's rows.
 
     Such a summary is too large to copy whole, but it says which keys need it: only those with
-    over ``task_rows`` rows are salted, and they are spread over all tasks.
+    over ``task_rows`` rows are salted, and they are spread over all tasks. If the summary holds
+    only some of the keys, pass the whole one as ``all_counts``, so that a hot key that it leaves
+    out is spread too.
+
+    The facts are never sorted. They stream past a hash table of the summary, and there are enough
+    tasks to keep each table near ``task_keys`` keys at most. The summary is read more than once,
+    so it should be a stored table.
     """
     if fits_broadcast(summary):
         return facts.join(F.broadcast(summary), key, how)
-    salts = F.when(F.col(count) > task_rows, shuffle_width(facts)).otherwise(1)
-    hot = materialize(summary.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
+    tasks = max(shuffle_width(facts), math.ceil(summary.count() / task_keys))
+    salts = F.when(F.col(count) > task_rows, tasks).otherwise(1)
+    counts = summary if all_counts is None else all_counts
+    hot = materialize(counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1))
     marked = join_lookup(facts, hot, key, how="left")
     # Rows without a key match nothing wherever they go, so they are spread as well.
-    fact_salts = F.coalesce("_salts", F.when(F.isnull(key), shuffle_width(facts)), F.lit(1))
-    return _salted_join(marked, fact_salts, summary, salts, [key], how).drop("_salts")
+    fact_salts = F.coalesce("_salts", F.when(F.isnull(key), tasks), F.lit(1))
+    copies = _copy_per_salt(summary, salts)
+    if tasks > shuffle_width(facts):
+        # Spark shuffles the facts into as many partitions to match.
+        copies = copies.repartition(tasks, key, _SALT)
+    return _salted_join(marked, fact_salts, copies.hint("shuffle_hash"), [key], how).drop("_salts")
+
+
+def _copy_per_salt(lookup: DataFrame, salts: Column) -> DataFrame:
+    return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _salted_join(
-    facts: DataFrame,
-    fact_salts: Column,
-    lookup: DataFrame,
-    lookup_salts: Column,
-    keys: Sequence[str],
-    how: str,
+    facts: DataFrame, fact_salts: Column, copies: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
     salted = facts.withColumn(_SALT, task_group(fact_salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), lookup_salts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

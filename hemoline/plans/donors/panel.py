@@ -7,24 +7,41 @@ from pyspark.sql import functions as F
 
 from hemoline.operators.joins import join_counted
 from hemoline.operators.sampling import stratified_sample
-from hemoline.plans.donors.visit_log import donor_visits
+from hemoline.plans.donors.visit_log import donor_visits, visit_frequency
 from hemoline.runtime.workspace import materialize, new_folder
 from hemoline.sources.store import publish
 from hemoline.sources.tables import load
 
 
-def donor_panel(visits: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """One in ``one_in`` donors of every yearly cohort, regardless of how often they came."""
+def store_donors(visits: DataFrame) -> DataFrame:
+    """Every donor's ``cohort_year`` and ``donation_count``, stored for several steps to read."""
     by_donor = donor_visits(visits).groupBy("donor_id")
     donors = by_donor.agg(
         F.year(F.min("visit_date")).alias("cohort_year"), F.count("*").alias("donation_count")
     )
-    return stratified_sample(materialize(donors), "donor_id", "cohort_year", one_in, seed)
+    return materialize(donors)
 
 
-def panel_visits(visits: DataFrame, panel: DataFrame) -> DataFrame:
-    """All eligible visits of the donors in ``panel``."""
-    return join_counted(donor_visits(visits), panel, "donor_id", "donation_count", "left_semi")
+def donor_panel(
+    visits: DataFrame, one_in: int = 10, seed: int = 0, donors: DataFrame | None = None
+) -> DataFrame:
+    """One in ``one_in`` donors of every yearly cohort, regardless of how often they came.
+
+    Passing ``store_donors(visits)`` as ``donors``, here and to ``panel_visits``, counts them once.
+    """
+    donors = store_donors(visits) if donors is None else donors
+    return stratified_sample(donors, "donor_id", "cohort_year", one_in, seed)
+
+
+def panel_visits(visits: DataFrame, panel: DataFrame, donors: DataFrame | None = None) -> DataFrame:
+    """All eligible visits of the donors in ``panel``.
+
+    The join needs the counts of all ``donors``: the busiest ids are seldom among the chosen ones.
+    """
+    donors = visit_frequency(visits) if donors is None else donors
+    return join_counted(
+        donor_visits(visits), panel, "donor_id", "donation_count", "left_semi", all_counts=donors
+    )
 
 
 def donor_panel_sample_query(
@@ -33,6 +50,7 @@ def donor_panel_sample_query(
     """Write a repeatable tenth of each cohort's donors, and their visits."""
     folder = output_dir or new_folder(spark)
     visits = load(spark, data_dir, "visits")
-    panel = publish(donor_panel(visits), folder, "donor_panel")
-    publish(panel_visits(visits, panel), folder, "donor_panel_visits")
+    donors = store_donors(visits)
+    panel = publish(donor_panel(visits, donors=donors), folder, "donor_panel")
+    publish(panel_visits(visits, panel, donors), folder, "donor_panel_visits")
     return panel
